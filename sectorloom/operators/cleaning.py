@@ -112,10 +112,18 @@ def fill_constant(
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep the rows without a null or NaN in any column."""
-    return rows.dropna("any")
+    present = [F.isnotnull(column(name)) for name in rows.columns]
+    return rows.where(all_of(present + [~F.isnan(column(name)) for name in _floating(rows)]))
 
 
 def drop_infinite(rows: DataFrame) -> DataFrame:
     """Keep the rows without an infinite value in any column."""
     allowed = (F.isnull(column(c)) | F.isnan(column(c)) | is_finite(c) for c in _floating(rows))
     return rows.where(all_of(allowed))
+
+
+def drop_unusable(rows: DataFrame) -> DataFrame:
+    """:func:`drop_incomplete` and :func:`drop_infinite` together, with one test per column."""
+    floating = _floating(rows)
+    usable = (is_finite(c) if c in floating else F.isnotnull(column(c)) for c in rows.columns)
+    return rows.where(all_of(usable))

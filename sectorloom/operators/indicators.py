@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorloom.functions import rolling, scalars
-from sectorloom.operators.cleaning import drop_incomplete, drop_infinite
+from sectorloom.operators.cleaning import drop_unusable
 from sectorloom.operators.smoothing import Smoothing, with_smoothing
 from sectorloom.series import Series
 
@@ -96,7 +96,7 @@ def with_features(rows: DataFrame, series: Series, *, keep_state: bool = False)
 
 def complete_rows(featured: DataFrame, leading: Sequence[str]) -> DataFrame:
     """The ``leading`` columns and the features, for the rows in which all of them are usable."""
-    return drop_infinite(drop_incomplete(featured.select(*leading, *FEATURE_COLUMNS)))
+    return drop_unusable(featured.select(*leading, *FEATURE_COLUMNS))
 
 
 def feature_table(rows: DataFrame, series: Series) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -33,3 +34,15 @@ def sample_data() -> str:
 @pytest.fixture(scope="session")
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change a session setting until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: object) -> None:
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change
