@@ -27,7 +27,7 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
         target, equals, text = assignment.partition("=")
         name, _, field = target.partition(".")
         if not equals or name not in settable:
-            raise ValueError(f"{job.__name__} takes NAME=VALUE for: {', '.join(settable) or 'nothing'}")
+            raise ValueError(f"{assignment!r} is not NAME=VALUE with a NAME among {settable}")
         value = _parse(text)
         if field:
             value = dataclasses.replace(arguments.get(name, defaults[name]), **{field: value})

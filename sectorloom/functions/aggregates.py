@@ -47,7 +47,9 @@ def mae(actual: Column | str, predicted: Column | str) -> Column:
 
 def r2(actual: Column | str, predicted: Column | str) -> Column:
     """The share of variance explained. It may be negative; null if the actuals are all equal."""
-    return 1 - F.try_divide(mse(actual, predicted), F.var_pop(actual))
+    # Merging partial variances leaves rounding dust, so equal actuals need a test of their own.
+    varies = F.min(actual) < F.max(actual)
+    return F.when(varies, 1 - F.try_divide(mse(actual, predicted), F.var_pop(actual)))
 
 
 def r2_clamped(actual: Column | str, predicted: Column | str) -> Column:

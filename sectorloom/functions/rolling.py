@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from sectorloom.functions.scalars import log_price, relative_change
 from sectorloom.series import Series
 
+_STRIDE = 5
+
 
 def row_number(series: Series) -> Column:
     """The row's place in its series, from 1."""
@@ -42,16 +45,26 @@ def log_returns(series: Series) -> Column:
 
 
 def moving_average(series: Series, length: int) -> Column:
-    """The mean of the last ``length`` values."""
-    return _over_full_window(F.avg, series, length)
+    """The mean of the last ``length`` values; null if there are fewer or one is null.
 
+    Spark adds up a sliding frame anew for every row. Lags of short sums need a fifth of the steps.
+    """
+    if length < 1:
+        raise ValueError(f"a window needs at least one row, not {length}")
 
-def moving_sd(series: Series, length: int, *, population: bool = False) -> Column:
-    """The sample, or population, standard deviation of the last ``length`` values."""
-    return _over_full_window(F.stddev_pop if population else F.stddev_samp, series, length)
+    def back(value: Column, offsets: range) -> list[Column]:
+        return [F.lag(value, offset).over(ordered) if offset else value for offset in offsets]
 
+    value = F.col(series.value)
+    ordered = series.ordered
+    in_strides = length - length % _STRIDE
+    stride = reduce(add, back(value, range(_STRIDE)))
+    parts = back(stride, range(0, in_strides, _STRIDE)) + back(value, range(in_strides, length))
+    return reduce(add, parts) / length
 
-def _over_full_window(aggregate: Callable[[str], Column], series: Series, length: int) -> Column:
-    """The aggregate of the trailing window; null if that is short or holds a null."""
+
+def moving_sd(series: Series, length: int, *, population: bool = False) -> Column:
+    """The sample, or population, deviation of the last ``length`` values, if all are there."""
+    deviation = F.stddev_pop if population else F.stddev_samp
     frame = series.trailing(length)
-    return F.when(F.count(series.value).over(frame) == length, aggregate(series.value).over(frame))
+    return F.when(F.count(series.value).over(frame) == length, deviation(series.value).over(frame))

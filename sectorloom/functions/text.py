@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sectorloom.functions.scalars import column, finite
+from sectorloom.functions.scalars import column
 
 MISSING_TEXT = "NA"
 PADDING = " \t"
@@ -21,9 +22,9 @@ _DAY_MONTH_YEAR = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def strip_padding(text: Column | str) -> Column:
-    """The text without spaces and tabs at either end."""
-    return F.btrim(text, F.lit(PADDING))
+def is_blank(line: Column | str) -> Column:
+    """True if the line holds nothing but spaces and tabs."""
+    return ~column(line).rlike(f"[^{PADDING}]")
 
 
 def split_fields(line: Column | str) -> Column:
@@ -37,7 +38,8 @@ def field_text(field: Column | str) -> Column:
     """What a CSV field says: its quotes resolved and its padding removed."""
     field = column(field)
     unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return strip_padding(F.when(field.contains('"'), unquoted).otherwise(field))
+    is_plain = ~field.contains('"') & ~field.contains("\t")
+    return F.when(is_plain, F.trim(field)).otherwise(F.btrim(unquoted, F.lit(PADDING)))
 
 
 def has_open_quote(line: Column | str) -> Column:
@@ -76,7 +78,8 @@ def folder_name(name: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number. A bare cast would also take ``12.5d``, ``NaN`` and ``0x1p3``."""
     text = column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = F.when(text.rlike(_DECIMAL), text).cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_dmy_date(text: Column | str) -> Column:

@@ -24,10 +24,11 @@ from sectorloom.models.lstm_math import Weights
 from sectorloom.models.network import WEIGHTS_LAYOUT, NetworkSettings
 from sectorloom.operators.datasets import NETWORK_INPUTS
 from sectorloom.series import Series
+from sectorloom.session import task_count
 from sectorloom.sources.store import Store
 
 POOLED_NETWORK = NetworkSettings(max_epochs=5, batch_size=64, learning_rate=0.005)
-SHARD_SAMPLES = 8192
+SHARD_SAMPLES = 4096
 
 
 def fit_pooled_network(
@@ -42,10 +43,10 @@ def fit_pooled_network(
     """Train on samples of ``x`` and ``y`` for ``max_epochs``, reusing the ``run``'s saved ones."""
     n_shards = max(1, math.ceil(train.count() / shard_samples))
     draw = F.xxhash64(*series.row_key)
-    samples = train.select(
-        F.pmod(draw, n_shards).alias("shard"), draw.alias("draw"), F.flatten("x").alias("x"), "y"
-    )
-    shards = tasks.spread(samples, ["shard"]).persist()
+    shard = F.pmod(draw, n_shards).cast("int")
+    x = F.flatten("x").cast("array<float>")
+    samples = train.select(shard.alias("shard"), draw.alias("draw"), x.alias("x"), "y")
+    shards = samples.repartitionById(task_count(store.spark), "shard").persist()
     rng = np.random.default_rng(settings.seed)
     weights = Weights.random(len(NETWORK_INPUTS), settings.hidden_size, rng)
     try:

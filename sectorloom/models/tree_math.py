@@ -45,21 +45,27 @@ def grow(
     """
     ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T])
     tree, row = np.nonzero(bags)
-    weight, sizes = bags[tree, row].astype(float), np.bincount(tree)
+    weight = bags[tree, row].astype(float)
+    sizes = np.bincount(tree)
     levels = []
     while sizes.size:
         starts, labels = np.cumsum(sizes) - sizes, y[row]
         draws = np.add.reduceat(weight, starts)
-        low, high = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
+        low = np.minimum.reduceat(labels, starts)
+        high = np.maximum.reduceat(labels, starts)
         value = np.clip(np.add.reduceat(weight * labels, starts) / draws, low, high)
-        feature, gain = np.full(sizes.size, LEAF, np.int16), np.zeros(sizes.size)
+        feature = np.full(sizes.size, LEAF, np.int16)
+        gain = np.zeros(sizes.size)
         is_open = (draws > node_size) & (low < high) & (len(levels) < max_depth)
         levels.append((feature, value, gain))
         if not is_open.any():
             break
 
-        stays, nodes = np.repeat(is_open, sizes), np.flatnonzero(is_open)
-        row, weight, sizes = row[stays], weight[stays], sizes[nodes]
+        stays = np.repeat(is_open, sizes)
+        nodes = np.flatnonzero(is_open)
+        row = row[stays]
+        weight = weight[stays]
+        sizes = sizes[nodes]
         residual = weight * (y[row] - np.repeat(value[nodes], sizes))
         shuffled = rng.permuted(np.tile(np.arange(len(ranks)), (nodes.size, 1)), axis=1)
         chosen, best, n_left, order = _best_splits(
@@ -67,8 +73,10 @@ def grow(
         )
 
         splits = best > 0
-        cut, chosen = (np.cumsum(sizes) - sizes + n_left)[splits], chosen[splits]
-        below, above = x[row[order[cut - 1]], chosen], x[row[order[cut]], chosen]
+        cut = (np.cumsum(sizes) - sizes + n_left)[splits]
+        chosen = chosen[splits]
+        below = x[row[order[cut - 1]], chosen]
+        above = x[row[order[cut]], chosen]
         middle, nodes = below / 2 + above / 2, nodes[splits]
         feature[nodes], gain[nodes] = chosen, best[splits]
         value[nodes] = np.where(middle < above, middle, below)
@@ -91,9 +99,12 @@ def _best_splits(
     Samples arrive grouped by node. Packing (node, rank, place in the node) into one integer lets
     a single plain sort per candidate put the samples of every node in feature order.
     """
-    starts, place = np.cumsum(sizes) - sizes, np.arange(row.size)
-    node, start = np.repeat(np.arange(sizes.size), sizes), np.repeat(starts, sizes)
-    n_rows, bits = ranks.shape[1], int(sizes.max()).bit_length()
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(row.size)
+    node = np.repeat(np.arange(sizes.size), sizes)
+    start = np.repeat(starts, sizes)
+    n_rows = ranks.shape[1]
+    bits = int(sizes.max()).bit_length()
     packed = np.int32 if (sizes.size * n_rows) << bits < 2**31 else np.int64
     keys = (ranks << bits).astype(packed).take(np.repeat(candidates * n_rows, sizes, axis=1) + row)
     keys += ((node * n_rows << bits) + place - start).astype(packed)
@@ -102,7 +113,8 @@ def _best_splits(
     keys >>= bits
 
     # Residuals add up to zero in every node, so one running sum serves all nodes.
-    gain, left = residual.take(order).cumsum(axis=1), weight.take(order).cumsum(axis=1)
+    gain = residual.take(order).cumsum(axis=1)
+    left = weight.take(order).cumsum(axis=1)
     draws = np.add.reduceat(weight, starts)
     left -= np.repeat(np.cumsum(draws) - draws, sizes)
     left *= np.repeat(draws, sizes) - left
@@ -121,16 +133,20 @@ def _best_splits(
 
 def heap_numbers(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
     """Every node's tree, and its number when the root is 1 and node k has 2k and 2k + 1."""
-    tree, number, level = np.arange(trees.value.size), np.ones(trees.value.size, int), trees.roots
+    tree = np.arange(trees.value.size)
+    number = np.ones(trees.value.size, int)
+    level = trees.roots
     while (parents := level[trees.feature[level] != LEAF]).size:
         level = trees.children[parents]
-        tree[level], number[level] = tree[parents, None], 2 * number[parents, None] + [0, 1]
+        tree[level] = tree[parents, None]
+        number[level] = 2 * number[parents, None] + [0, 1]
     return tree, number
 
 
 def votes(trees: Trees, x: np.ndarray) -> np.ndarray:
     """The forecast of every tree (first axis) for every row of ``x``."""
-    cell, flat = np.tile(np.arange(len(x)) * x.shape[1], trees.roots.size), x.ravel()
+    cell = np.tile(np.arange(len(x)) * x.shape[1], trees.roots.size)
+    flat = x.ravel()
     reached = _descend(trees, np.repeat(trees.roots, len(x)), lambda w, f: flat[cell[w] + f])
     return reached.reshape(trees.roots.size, len(x))
 
@@ -165,12 +181,16 @@ def _descend(
     trees: Trees, node: np.ndarray, read: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """The leaf value below each ``node``; ``read(walks, features)`` supplies the inputs."""
-    reached, walk = np.empty(node.size), np.arange(node.size)
+    reached = np.empty(node.size)
+    walk = np.arange(node.size)
     while walk.size:
         feature, value = trees.feature[node], trees.value[node]
         if (feature == LEAF).any():
             reached[walk] = value
             going = np.flatnonzero(feature != LEAF)
-            walk, node, feature, value = walk[going], node[going], feature[going], value[going]
+            walk = walk[going]
+            node = node[going]
+            feature = feature[going]
+            value = value[going]
         node = trees.children.take(2 * node + (read(walk, feature) > value))
     return reached

@@ -28,6 +28,15 @@ def designate_date(wide: DataFrame, name: str = "date") -> DataFrame:
     return wide.toDF(name, *wide.columns[1:])
 
 
+def as_prices(wide: DataFrame) -> DataFrame:
+    """Make every column after the first a double, null where it holds no finite number."""
+    prices = {
+        name: text.parse_number(F.trim(column(name))) if kind == "string" else finite(name)
+        for name, kind in wide.dtypes[1:]
+    }
+    return wide.withColumns({name: price.cast("double") for name, price in prices.items()})
+
+
 def _stack(rows: DataFrame, keep: Sequence[str], cells: Sequence[Column]) -> DataFrame:
     """One row per struct in ``cells``. Unlike ``unpivot``, this keeps the partitioning."""
     return rows.select(*map(column, keep), F.inline(F.array(*cells)))
@@ -40,7 +49,9 @@ def unpivot_prices(wide: DataFrame, ids: Sequence[str], companies: Sequence[str]
         blank = F.lit(None).cast("struct<company: string, price: double>")
         return _stack(wide, ids, [blank]).limit(0)
     cells = [
-        F.struct(F.lit(name).alias("company"), finite(column(name).try_cast("double")).alias("price"))
+        F.struct(
+            F.lit(name).alias("company"), finite(column(name).try_cast("double")).alias("price")
+        )
         for name in present
     ]
     return _stack(wide, ids, cells)
@@ -49,7 +60,8 @@ def unpivot_prices(wide: DataFrame, ids: Sequence[str], companies: Sequence[str]
 def _column_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every cell as ``by, column_name, number, text``; a missing one has neither of the two."""
     floating = _floating(rows)
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    no_number = F.lit(None).cast("double")
+    no_text = F.lit(None).cast("string")
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -85,7 +85,7 @@ def scaling_table(usable: DataFrame, series: Series) -> DataFrame:
 
 
 def standardize(usable: DataFrame, series: Series, fit_on: Column | None = None) -> DataFrame:
-    """Add ``z_<input>`` for each input, ``z_level``, and the ``scale_means`` and ``scale_sds`` used.
+    """Add every ``z_<input>``, ``z_level``, and the ``scale_means`` and ``scale_sds`` used.
 
     The statistics come from the whole series, or only from its rows where ``fit_on`` holds. A
     column that is constant there has no z-scores.
@@ -114,12 +114,13 @@ def sliding_sequences(scaled: DataFrame, series: Series, time_steps: int = TIME_
     """
     if time_steps < 1:
         raise ValueError("a sequence has at least one step")
-    step = F.array(*Z_INPUTS)
-    sample = {
-        "x": F.collect_list(step).over(series.ordered.rowsBetween(-time_steps, -1)),
-        "y": F.col("z_level"),
-    }
-    return scaled.withColumns(sample).where(F.size("x") == time_steps)
+    steps = (rolling.lagged(series.of("_step"), back) for back in range(time_steps, 0, -1))
+    return (
+        scaled.withColumn("_step", F.array(*Z_INPUTS))
+        .withColumns({"x": F.array(*steps), "y": F.col("z_level")})
+        .where(F.col("x")[0].isNotNull())
+        .drop("_step")
+    )
 
 
 def sequence_steps(samples: DataFrame, series: Series) -> DataFrame:

@@ -67,9 +67,12 @@ def round_metrics(report: DataFrame, places: int = REPORTED_PLACES) -> DataFrame
 
 
 def skill(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the error beside that of the no-change forecast, and how often the move is right."""
-    actual, predicted, prior = F.col("actual"), F.col("predicted"), F.col("prior")
-    model, naive = aggregates.rmse(actual, predicted), aggregates.rmse(actual, prior)
+    """Per group, the error beside that of the no-change forecast, and the rate of right calls."""
+    actual = F.col("actual")
+    predicted = F.col("predicted")
+    prior = F.col("prior")
+    model = aggregates.rmse(actual, predicted)
+    naive = aggregates.rmse(actual, prior)
     is_hit = F.signum(predicted - prior) == F.signum(actual - prior)
     return (
         pairs.where(prior.isNotNull())

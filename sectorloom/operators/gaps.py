@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from sectorloom.functions import rolling
 from sectorloom.operators.calendar import TradingCalendar
-from sectorloom.series import Series
+from sectorloom.series import CLOSES, Series
+from sectorloom.session import spread
 
 DIRECTIONS = ("down", "up", "downup", "updown")
 
-_CLOSES = Series(("company",), "day_no", "price")
-
 
 def known_point(position: Column, value: Column) -> Column:
     """A value together with its position; null if the value is."""
@@ -26,7 +25,8 @@ def known_point(position: Column, value: Column) -> Column:
 
 def on_line(before: Column, after: Column, position: Column) -> Column:
     """The value at ``position`` on the straight line between two :func:`known_point` columns."""
-    rise, run = after["value"] - before["value"], after["position"] - before["position"]
+    rise = after["value"] - before["value"]
+    run = after["position"] - before["position"]
     return before["value"] + F.try_divide(rise * (position - before["position"]), run)
 
 
@@ -34,7 +34,12 @@ def nearest(before: Column, after: Column, direction: str) -> Column:
     """Of the points on both sides of a gap, the one that ``direction`` carries into it."""
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
-    choices = {"down": [before], "up": [after], "downup": [before, after], "updown": [after, before]}
+    choices = {
+        "down": [before],
+        "up": [after],
+        "downup": [before, after],
+        "updown": [after, before],
+    }
     return F.coalesce(*choices[direction])
 
 
@@ -64,7 +69,8 @@ def fill_gaps(
     if direction:
         fills.append(nearest(before, after, direction)["value"])
     return (
-        with_neighbours(rows.withColumn("_position", rolling.row_number(series)), series, "_position")
+        rows.withColumn("_position", rolling.row_number(series))
+        .transform(with_neighbours, series, "_position")
         .withColumn(series.value, F.coalesce(series.value, *fills))
         .drop("_position", "_before", "_after")
     )
@@ -92,7 +98,7 @@ def drop_sparse_companies(
     closes: DataFrame, calendar: TradingCalendar, max_missing: int
 ) -> DataFrame:
     """The closes of the companies that lack one on at most ``max_missing`` trading days."""
-    counted = closes.withColumn("_missing", calendar.size - F.count("day_no").over(_CLOSES.whole))
+    counted = closes.withColumn("_missing", calendar.size - F.count("day_no").over(CLOSES.whole))
     return counted.where(F.col("_missing") <= max_missing).drop("_missing")
 
 
@@ -105,14 +111,16 @@ def _stretches(closes: DataFrame) -> DataFrame:
     return closes.select(
         "company",
         point.alias("_close"),
-        F.lead(point).over(_CLOSES.ordered).alias("_next"),
-        F.isnull(F.lag("day_no").over(_CLOSES.ordered)).alias("_is_first"),
+        F.lead(point).over(CLOSES.ordered).alias("_next"),
+        F.isnull(F.lag("day_no").over(CLOSES.ordered)).alias("_is_first"),
     ).where(F.isnotnull("_close") | F.isnull("_next"))
 
 
 def _every_day(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """A row per company and trading day: its ``close`` or null, ``_before`` and ``_after``."""
-    day, close, following = F.col("day_no"), F.col("_close"), F.col("_next")
+    day = F.col("day_no")
+    close = F.col("_close")
+    following = F.col("_next")
     start = F.when(F.col("_is_first"), 0).otherwise(close["position"])
     end = F.coalesce(following["position"], F.lit(calendar.size)) - 1
     return (
@@ -148,7 +156,7 @@ def interpolate_closes(
 
 def listed_prices(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """``company, trade_date, day_no, price`` without gaps from each first close to the last."""
-    prices = interpolate_closes(closes, calendar).where(F.isnotnull("price"))
+    prices = interpolate_closes(spread(closes, ["company"]), calendar).where(F.isnotnull("price"))
     return calendar.date(prices).select("company", "trade_date", "day_no", "price")
 
 
@@ -156,7 +164,8 @@ def carry_closes(
     closes: DataFrame, calendar: TradingCalendar, direction: str = "downup"
 ) -> DataFrame:
     """For every company and trading day the carried ``price``, its source day and how it came."""
-    source, day = nearest(F.col("_before"), F.col("_after"), direction), F.col("day_no")
+    source = nearest(F.col("_before"), F.col("_after"), direction)
+    day = F.col("day_no")
     kind = (
         F.when(source["position"] == day, "observed")
         .when(source["position"] < day, "down")
@@ -184,7 +193,8 @@ def gap_runs(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
             kind.alias("gap_kind"),
         )
 
-    day, next_day = F.col("_close.position"), F.col("_next.position")
+    day = F.col("_close.position")
+    next_day = F.col("_next.position")
     leading = gap(F.lit(0), day, F.when(day.isNull(), "all").otherwise("leading"))
     following = gap(day + 1, next_day, F.when(next_day.isNull(), "trailing").otherwise("interior"))
     return (

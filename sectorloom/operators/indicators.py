@@ -11,6 +11,7 @@ from sectorloom.functions import rolling, scalars
 from sectorloom.operators.cleaning import drop_unusable
 from sectorloom.operators.smoothing import Smoothing, with_smoothing
 from sectorloom.series import Series
+from sectorloom.session import spread
 
 # The window lengths, in rows, of the feature table.
 AVERAGE_LENGTHS = (5, 10, 20, 50)
@@ -21,7 +22,13 @@ MACD_SPANS, SIGNAL_SPAN = (12, 26), 9
 # The customary length and thresholds of the relative strength index.
 RSI_SPAN, OVERSOLD, OVERBOUGHT = 14, 30, 70
 
-FEATURE_SMOOTHING = Smoothing(AVERAGE_LENGTHS, MACD_SPANS, SIGNAL_SPAN)
+FEATURE_SMOOTHING = Smoothing(
+    ema_spans=AVERAGE_LENGTHS,
+    macd_spans=MACD_SPANS,
+    signal_span=SIGNAL_SPAN,
+    average_lengths=AVERAGE_LENGTHS,
+    volatility_lengths=VOLATILITY_LENGTHS,
+)
 FEATURE_COLUMNS = (
     "log_price",
     "returns",
@@ -74,26 +81,21 @@ def volatility_columns(
     return {f"{name}{length}": rolling.moving_sd(series, length) for length in lengths}
 
 
-def with_window_features(rows: DataFrame, series: Series) -> DataFrame:
-    """Add every feature that is not recursive. Spark prunes those that nobody selects."""
-    moves = series.of("log_returns")
+def with_features(rows: DataFrame, series: Series, *, keep_state: bool = False) -> DataFrame:
+    """Add all :data:`FEATURE_COLUMNS`, null where they are undefined, in one shuffle and sort."""
     calendar = {
         "day_of_week": scalars.weekday_label(series.time),
         "month": scalars.month_label(series.time),
     }
     return (
-        rows.withColumns(return_columns(series) | average_columns(series) | lag_columns(series))
-        .withColumns(volatility_columns(moves) | lag_columns(moves, name="log_return_lag"))
+        spread(rows, series.keys)
+        .withColumns(return_columns(series) | lag_columns(series))
+        .withColumns(lag_columns(series.of("log_returns"), name="log_return_lag"))
+        .transform(with_smoothing, series, FEATURE_SMOOTHING, keep_state=keep_state)
         .withColumns(calendar)
     )
 
 
-def with_features(rows: DataFrame, series: Series, *, keep_state: bool = False) -> DataFrame:
-    """Add all :data:`FEATURE_COLUMNS`, null where they are undefined, in one shuffle and sort."""
-    windowed = with_window_features(rows, series)
-    return with_smoothing(windowed, series, FEATURE_SMOOTHING, keep_state=keep_state)
-
-
 def complete_rows(featured: DataFrame, leading: Sequence[str]) -> DataFrame:
     """The ``leading`` columns and the features, for the rows in which all of them are usable."""
     return drop_unusable(featured.select(*leading, *FEATURE_COLUMNS))
@@ -111,13 +113,22 @@ def feature_table(rows: DataFrame, series: Series) -> DataFrame:
 def continue_features(new_rows: DataFrame, tails: DataFrame | None, series: Series) -> DataFrame:
     """Features for rows that follow the ``tails`` of earlier loads, without the older history.
 
-    Take :func:`new_features` and the next :func:`series_tails` from the result.
+    Rows up to the end of their series' tail have been loaded before and are left out. Take
+    :func:`new_features` and the next :func:`series_tails` from the result.
     """
     rows = new_rows.withColumn("_is_new", F.lit(True))
+    time = F.col(series.time)
+    is_new = F.col("_is_new")
     if tails is not None:
-        rows = rows.unionByName(tails, allowMissingColumns=True)
-    in_tail = rolling.row_count(series) - rolling.row_number(series) < WARMUP_ROWS
-    return with_features(rows.withColumn("_in_tail", in_tail), series, keep_state=True)
+        rows = rows.unionByName(tails.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+    is_repeat = is_new & (time <= F.max(F.when(~is_new, time)).over(series.whole))
+    return (
+        spread(rows, series.keys)
+        .withColumn("_is_repeat", is_repeat)
+        .where("_is_repeat IS NOT TRUE")
+        .withColumn("_in_tail", F.isnull(F.lead(time, WARMUP_ROWS).over(series.ordered)))
+        .transform(with_features, series, keep_state=True)
+    )
 
 
 def new_features(continued: DataFrame, series: Series) -> DataFrame:
@@ -187,7 +198,9 @@ def with_bollinger_bands(
     rows: DataFrame, series: Series, length: int = 20, width: float = 2.0
 ) -> DataFrame:
     """Add bands ``width`` population deviations around the mean, and the value's place in them."""
-    value, middle, reach = F.col(series.value), F.col("_middle"), F.col("_reach")
+    value = F.col(series.value)
+    middle = F.col("_middle")
+    reach = F.col("_reach")
     deviation = rolling.moving_sd(series, length, population=True)
     mean = F.when(deviation == 0, value).otherwise(rolling.moving_average(series, length))
     return rows.withColumns({"_middle": mean, "_reach": width * deviation}).select(

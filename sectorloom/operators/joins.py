@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorloom.session import spread
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -20,7 +22,8 @@ def sliced_join(
     """
     rows = rows.withColumn("_slice", slice_no)
     copies = lookup.join(rows.select(*keys, "_slice").distinct(), list(keys))
-    return rows.join(copies, [*keys, "_slice"], how).drop("_slice")
+    sliced_key = [*keys, "_slice"]
+    return spread(rows, sliced_key).join(copies.hint("merge"), sliced_key, how).drop("_slice")
 
 
 def lookup_join(
@@ -28,9 +31,10 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     slice_no: Column,
+    how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner join that broadcasts ``lookup`` if a count shows it small, and else slices."""
+    """A join that broadcasts ``lookup`` if a count shows it small, and else slices."""
     if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return sliced_join(rows, lookup, keys, slice_no)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return sliced_join(rows, lookup, keys, slice_no, how)

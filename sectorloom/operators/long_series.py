@@ -8,22 +8,23 @@ and the level of each exponential mean. The segments are then computed side by s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorloom.functions import rolling
 from sectorloom.operators import gaps
 from sectorloom.operators.smoothing import (
     Smoothing,
-    series_starts,
+    map_whole_series,
     solve_recurrence,
-    whole_series,
     with_smoothing,
 )
 from sectorloom.series import Series
+from sectorloom.session import spread
 
 SEGMENT_ROWS = 500_000
 
@@ -49,7 +50,7 @@ def cut_segments(
 def fill_segments(segmented: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``position``, from 1 in each series, and fill nulls as :func:`gaps.fill_gaps` does.
 
-    Series without any value give no rows.
+    ``segment_end`` is the last position of the row's segment. Series without a value give no rows.
     """
     segments = Series(tuple(keys), "segment", "n_rows")
     known_place = F.when(F.isnotnull(value), F.col("place"))
@@ -74,43 +75,51 @@ def fill_segments(segmented: DataFrame, keys: Sequence[str], value: str) -> Data
         .select(
             *segments.row_key,
             "shift",
+            (F.col("first_place") + F.col("n_rows") - 1 + F.col("shift")).alias("segment_end"),
             F.expr("lag(tail) IGNORE NULLS").over(segments.ordered).alias("earlier"),
             F.expr("lead(head) IGNORE NULLS").over(segments.ordered).alias("later"),
         )
     )
-    before, after = F.coalesce("_before", "earlier"), F.coalesce("_after", "later")
+    before = F.coalesce("_before", "earlier")
+    after = F.coalesce("_after", "later")
     line = gaps.on_line(before, after, F.col("position"))
     return (
-        segmented.join(context, segments.row_key)
+        spread(segmented, segments.row_key)
+        .join(context.hint("shuffle_hash"), segments.row_key)
         .withColumn("position", F.col("place") + F.col("shift"))
         .transform(gaps.with_neighbours, _inside(keys, value), "position")
         .withColumn(value, F.coalesce(value, line, before["value"], after["value"]))
         .where(F.isnotnull(value))
-        .select(*segmented.drop("place").columns, "position")
+        .select(*segmented.drop("place").columns, "position", "segment_end")
     )
 
 
 def smooth_segments(
-    filled: DataFrame, keys: Sequence[str], value: str, average_length: int, smoothing: Smoothing
+    filled: DataFrame, keys: Sequence[str], value: str, smoothing: Smoothing
 ) -> DataFrame:
-    """Add ``maN`` and the EMA and MACD columns of ``smoothing`` to :func:`fill_segments` rows."""
-    if smoothing.signal_span or smoothing.rsi_span:
+    """Add the ``maN``, ``emaN`` and ``macd`` of ``smoothing`` to :func:`fill_segments` rows."""
+    if smoothing.signal_span or smoothing.rsi_span or smoothing.volatility_lengths:
         raise ValueError("only means of the value itself can be carried across segments")
-    inside, position = _inside(keys, value), F.col("position")
-    rows = filled.withColumn("_end", F.max(position).over(inside.whole))
-    context = _carried_context(rows, keys, value, average_length - 1, smoothing.price_spans)
-
-    frame = inside.trailing(average_length)
-    lacking = (average_length - F.count("*").over(frame)).cast("int")
-    borrowed = F.aggregate(F.slice("_recent", 1, F.col("_lacking")), F.lit(0.0), lambda a, b: a + b)
-    total = F.col("_sum") + F.when(F.col("_lacking") > 0, borrowed).otherwise(0.0)
-    average = F.when(position >= average_length, total / average_length)
-    averaged = (
-        rows.withColumns({"_sum": F.sum(value).over(frame), "_lacking": lacking})
-        .join(context, list(inside.keys))
-        .select(*filled.columns, average.alias(f"ma{average_length}"), *smoothing.state_columns)
+    inside = _inside(keys, value)
+    lengths = smoothing.average_lengths
+    context = _carried_context(filled, keys, value, max(lengths, default=1), smoothing.price_spans)
+
+    def across_the_cut(length: int) -> Column:
+        """The mean of a window that begins before the row's segment."""
+        borrowed = F.slice("_recent", 1, length - F.col("_row_no"))
+        total = F.aggregate(borrowed, "_sum", lambda so_far, earlier: so_far + earlier)
+        return F.when((F.col("_row_no") < length) & (F.col("position") >= length), total / length)
+
+    running = {"_row_no": rolling.row_number(inside), "_sum": F.sum(value).over(inside.so_far)}
+    edges = [across_the_cut(length).alias(f"_edge{length}") for length in lengths]
+    return (
+        filled.withColumns(running)
+        .join(context.hint("shuffle_hash"), list(inside.keys))
+        .select(*filled.columns, *edges, *smoothing.state_columns)
+        .transform(with_smoothing, inside, smoothing)
+        .withColumns({f"ma{n}": F.coalesce(f"ma{n}", f"_edge{n}") for n in lengths})
+        .select(*filled.columns, *smoothing.columns)
     )
-    return with_smoothing(averaged, inside, smoothing)
 
 
 def _inside(keys: Sequence[str], value: str) -> Series:
@@ -125,7 +134,9 @@ def _carried_context(
     Over one segment a mean's level goes from ``x`` to ``keep * x + add``. Both terms are plain
     aggregates, and chaining them gives the level at which each segment starts.
     """
-    segments, position, end = Series(tuple(keys), "segment", "_last"), F.col("position"), F.col("_end")
+    segments = Series(tuple(keys), "segment", "_last")
+    position = F.col("position")
+    end = F.col("segment_end")
 
     def decay(since: Column, span: int) -> Column:
         steps = F.greatest(end - F.greatest(since, F.lit(span)), F.lit(0))
@@ -140,24 +151,21 @@ def _carried_context(
             F.sum(F.col(value) * weight * decay(position, span)).alias(f"_ema{span}_level"),
         ]
     last_values = F.collect_list(F.when(position > end - n_recent, F.struct(position, value)))
-    earlier = F.collect_list("_last").over(segments.ordered.rowsBetween(-max(n_recent, 1), -1))
+    earlier = F.collect_list("_last").over(segments.ordered.rowsBetween(-n_recent, -1))
     summaries = (
         rows.groupBy(*segments.row_key, end)
         .agg(F.sort_array(last_values)[value].alias("_last"), *terms)
         .withColumn("_recent", F.slice(F.reverse(F.flatten(earlier)), 1, n_recent))
-        .drop("_last", "_end")
+        .drop("_last", "segment_end")
     )
 
-    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_series(batches, keys):
-            follows = np.ones(len(table))
-            follows[series_starts(table, keys)] = 0
-            for span in spans:
-                name, keep = f"_ema{span}_level", table[f"_ema{span}_keep"].to_numpy()
-                at_end = solve_recurrence(keep * follows, table[name].to_numpy())
-                at_start = pa.array(np.roll(at_end, 1) * follows)
-                table = table.set_column(table.schema.get_field_index(name), name, at_start)
-            yield from table.to_batches()
-
-    arranged = summaries.repartition(*keys).sortWithinPartitions(*segments.row_key)
-    return arranged.mapInArrow(chain, summaries.schema)
+    def chain(table: pa.Table, age: np.ndarray) -> pa.Table:
+        for span in spans:
+            name = f"_ema{span}_level"
+            keep = table[f"_ema{span}_keep"].to_numpy()
+            at_end = solve_recurrence(keep * (age > 0), table[name].to_numpy())
+            at_start = pa.array(np.roll(at_end, 1) * (age > 0))
+            table = table.set_column(table.schema.get_field_index(name), name, at_start)
+        return table
+
+    return map_whole_series(summaries, segments, chain, summaries.schema)

@@ -9,7 +9,8 @@ from sectorloom.functions.scalars import finite, is_finite
 from sectorloom.operators.calendar import TradingCalendar
 from sectorloom.operators.ranking import latest_by
 
-CLOSE_KEY = ("company", "trade_date")
+# The date comes first so that saved closes are sorted by it, and a date filter skips row groups.
+CLOSE_KEY = ("trade_date", "company")
 ARRIVAL_ORDER = ("received_at", "quote_id")
 
 
@@ -50,7 +51,7 @@ def closes(usable: DataFrame, *extra: Column) -> DataFrame:
 def daily_closes(
     quotes: DataFrame, calendar: TradingCalendar, *, keep_unpriced: bool = False
 ) -> DataFrame:
-    """The closes as ``company, day_no, price``.
+    """The closes as ``day_no, company, price``.
 
     With ``keep_unpriced``, a company's unusable quotes leave one row with neither day nor price,
     so that companies without any close stay visible without a second pass over the feed.
@@ -62,7 +63,13 @@ def daily_closes(
     else:
         numbered = usable_quotes(quotes, calendar)
     candidates = numbered.select("company", "day_no", *ARRIVAL_ORDER, "price")
-    return latest_by(candidates, ["company", "day_no"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    return latest_by(candidates, ["day_no", "company"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+
+
+def within_dates(saved: DataFrame, batch: DataFrame) -> DataFrame:
+    """The saved rows from the batch's first ``trade_date`` to its last, filtered at the scan."""
+    first, last = batch.select(F.min("trade_date"), F.max("trade_date")).first()
+    return saved.where(F.col("trade_date").between(first, last))
 
 
 def newer_closes(incoming: DataFrame, saved: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def newer_closes(incoming: DataFrame, saved: DataFrame) -> DataFrame:
     return (
         incoming.join(standing, list(CLOSE_KEY), "left")
         .where(F.isnull("_saved") | (F.struct(*ARRIVAL_ORDER) > F.col("_saved")))
-        .drop("_saved")
+        .select(*incoming.columns)
     )
 
 
@@ -84,10 +91,12 @@ def compare_prices(history: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
+    before = history.select(*CLOSE_KEY, F.col("price").alias("old_price"))
+    after = incoming.select(*CLOSE_KEY, F.col("price").alias("new_price"))
     return (
-        history.select(*CLOSE_KEY, F.col("price").alias("old_price"))
-        .join(incoming.select(*CLOSE_KEY, F.col("price").alias("new_price")), [*CLOSE_KEY], "full")
-        .select(*CLOSE_KEY, old, F.coalesce(new, old).alias("price"), action.alias("merge_action"))
+        before.join(after, list(CLOSE_KEY), "full")
+        .withColumns({"price": F.coalesce(new, old), "merge_action": action})
+        .select("company", "trade_date", "old_price", "price", "merge_action")
     )
 
 

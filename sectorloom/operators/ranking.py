@@ -11,7 +11,9 @@ from sectorloom.functions import rolling
 from sectorloom.series import Series
 
 
-def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
+def latest_by(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+) -> DataFrame:
     """Per key, the row that comes last in ``order``, and any ``extra`` aggregates of the group.
 
     It is an aggregate rather than a window: each task sends on one row per key, however many it

@@ -18,7 +18,7 @@ from sectorloom.operators import gaps
 from sectorloom.operators.calendar import TradingCalendar
 from sectorloom.operators.quotes import ARRIVAL_ORDER
 from sectorloom.operators.ranking import ranked
-from sectorloom.series import SECTOR, Series
+from sectorloom.series import CLOSES, SECTOR, Series
 
 
 def members(mapping: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def index_as_known(usable: DataFrame, mapping: DataFrame, calendar: TradingCalen
     standing = (
         calendar.count_before(arrived, "known_on", to="known_from")
         .where(F.col("known_from") < calendar.size)
-        .groupBy(*news.row_key)
+        .groupBy("known_from", "company")
         .agg(F.max(F.struct("day_no", *ARRIVAL_ORDER, "price")).alias("quote"))
         .select(
             *news.row_key,
@@ -149,10 +149,9 @@ def top_movers(
     closes: DataFrame, mapping: DataFrame, calendar: TradingCalendar, top: int = 3
 ) -> DataFrame:
     """Per sector and day, the members whose close moved most, and what that added to the index."""
-    days = Series(("company",), "day_no", "price")
-    follows = rolling.lagged(days.of("day_no")) == F.col("day_no") - 1
-    change = F.when(follows, F.round(F.col("price") - rolling.lagged(days), 6))
-    moves = closes.select(*days.row_key, change.alias("price_change")).where("price_change != 0")
+    follows = rolling.lagged(CLOSES.of("day_no")) == F.col("day_no") - 1
+    change = F.when(follows, F.round(F.col("price") - rolling.lagged(CLOSES), 6))
+    moves = closes.select(*CLOSES.row_key, change.alias("price_change")).where("price_change != 0")
     leaders = ranked(
         assign_sectors(moves, mapping),
         ["day_no", "sector"],
@@ -173,6 +172,7 @@ def top_movers(
 def monthly_summary(index: DataFrame, series: Series = SECTOR) -> DataFrame:
     """Per series and month: range, closing level, return and volatility of daily log returns."""
     months = Series(series.keys, "month_start", "last_index")
+    follows = F.add_months(rolling.lagged(months.of("month_start")), 1) == F.col("month_start")
     return (
         index.withColumn("log_returns", rolling.log_returns(series))
         .groupBy(*series.keys, F.trunc(series.time, "month").alias("month_start"))
@@ -189,7 +189,7 @@ def monthly_summary(index: DataFrame, series: Series = SECTOR) -> DataFrame:
             "low_index",
             "high_index",
             "last_index",
-            rolling.simple_returns(months).alias("month_return"),
+            F.when(follows, rolling.simple_returns(months)).alias("month_return"),
             "volatility",
         )
     )
@@ -229,4 +229,6 @@ def sheet_rows(closes: DataFrame, columns: DataFrame, calendar: TradingCalendar)
         .groupBy("day_no", "sector")
         .agg(cells["close"].alias("prices"))
     )
-    return calendar.date(rows).select(*SECTOR.row_key, F.size("prices").alias("n_columns"), "prices")
+    return calendar.date(rows).select(
+        *SECTOR.row_key, F.size("prices").alias("n_columns"), "prices"
+    )

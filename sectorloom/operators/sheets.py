@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 from sectorloom.functions import rolling, text
 from sectorloom.operators.calendar import TradingCalendar
 from sectorloom.operators.cleaning import MAX_MISSING, fill_constant
-from sectorloom.operators.joins import sliced_join
+from sectorloom.operators.joins import lookup_join, sliced_join
+from sectorloom.operators.quotes import CLOSE_KEY
 from sectorloom.operators.ranking import latest_by
 from sectorloom.series import Series
 
 CELL_KEY = ("sheet_id", "line_no", "column_no")
 COLUMN_KEY = ("sheet_id", "column_no")
-SLICE_LINES = 50_000
+SLICE_LINES = 10_000
 
 
-def _slice_no(slice_lines: int = SLICE_LINES) -> Column:
-    return F.floor(F.col("line_no") / slice_lines)
+def _slice_no(line_no: str = "line_no") -> Column:
+    return F.floor(F.col(line_no) / SLICE_LINES)
+
+
+def _once(costly: Column) -> Column:
+    """The value itself, but from a generator, so that Spark doesn't copy it into every filter."""
+    return F.explode(F.array(costly))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -36,7 +42,9 @@ def header_columns(lines: DataFrame) -> DataFrame:
     return (
         _headers(lines)
         .select("sheet_id", F.posexplode("raw_names").alias("pos", "raw_name"))
-        .select("sheet_id", (F.col("pos") + 1).alias("column_no"), "raw_name", name.alias("column_name"))
+        .select(
+            "sheet_id", (F.col("pos") + 1).alias("column_no"), "raw_name", name.alias("column_name")
+        )
     )
 
 
@@ -47,24 +55,26 @@ def mark_repeated_names(columns: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank data lines with their ``fields``, the header's ``names`` and any ``problem``."""
+    """The non-blank data lines with their ``fields``, header ``names`` and any ``problem``."""
     names = _headers(lines).select(
         "sheet_id", F.transform("raw_names", text.normalize_name).alias("names")
     )
-    data = lines.where((F.col("line_no") != 1) & (text.strip_padding("line_text") != ""))
+    data = lines.where((F.col("line_no") != 1) & ~text.is_blank("line_text"))
     problem = F.when(text.has_open_quote("line_text"), "open_quote").when(
         F.size("fields") != F.size("names"), "field_count"
     )
     return (
         sliced_join(data, names, ["sheet_id"], _slice_no())
-        .withColumn("fields", text.split_fields("line_text"))
+        .withColumn("fields", _once(text.split_fields("line_text")))
         .withColumn("problem", problem)
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be matched to their header, unchanged, with the reason."""
-    return parsed.where(F.isnotnull("problem")).select("sheet_id", "line_no", "problem", "line_text")
+    return parsed.where(F.isnotnull("problem")).select(
+        "sheet_id", "line_no", "problem", "line_text"
+    )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.isnull("problem"))
         .withColumn("date_text", text.field_text(F.get("fields", 0)))
-        .withColumn("trade_date", text.parse_dmy_date("date_text"))
+        .withColumn("trade_date", _once(text.parse_dmy_date("date_text")))
     )
 
 
@@ -87,7 +97,7 @@ def all_fields(parsed: DataFrame) -> DataFrame:
             (F.col("pos") + 1).alias("column_no"),
             F.get("names", "pos").alias("company"),
             "trade_date",
-            text.field_text("col").alias("text"),
+            _once(text.field_text("col")).alias("text"),
         )
     )
 
@@ -102,7 +112,8 @@ def cells(parsed: DataFrame) -> DataFrame:
 
 def profile_fields(fields: DataFrame, columns: DataFrame) -> DataFrame:
     """Per header column: its inferred class and its counts of rows, missing and distinct values."""
-    missing, number = text.is_missing_text("text"), F.col("number")
+    missing = text.is_missing_text("text")
+    number = F.col("number")
     counts = (
         fields.groupBy(*COLUMN_KEY, "text")
         .count()
@@ -146,15 +157,15 @@ def missing_prices(prices: DataFrame, max_missing: int = MAX_MISSING) -> DataFra
 
 def clean_cells(prices: DataFrame, dropped: DataFrame) -> DataFrame:
     """The cells outside the ``dropped`` columns, with 0 and ``was_missing`` for a missing price."""
-    kept = sliced_join(prices, dropped.select(*COLUMN_KEY), COLUMN_KEY, _slice_no(), "anti")
+    kept = lookup_join(prices, dropped.select(*COLUMN_KEY), COLUMN_KEY, _slice_no(), "anti")
     flagged = kept.select(*prices.columns, F.isnull("price").alias("was_missing"))
     return fill_constant(flagged, ["price"])
 
 
 def latest_cells(prices: DataFrame) -> DataFrame:
     """One price per company and date: that of the latest export, its last line and last column."""
-    dated = prices.where(F.isnotnull("trade_date")).select(*CELL_KEY, "company", "trade_date", "price")
-    return latest_by(dated, ["company", "trade_date"], CELL_KEY).drop(*CELL_KEY)
+    dated = prices.select(*CELL_KEY, *CLOSE_KEY, "price").where(F.isnotnull("trade_date"))
+    return latest_by(dated, CLOSE_KEY, CELL_KEY).select("company", "trade_date", "price")
 
 
 def findings(parsed: DataFrame) -> DataFrame:
@@ -170,24 +181,24 @@ def findings(parsed: DataFrame) -> DataFrame:
         )
 
     dates = accepted_lines(parsed).select("sheet_id", "line_no", "date_text", "trade_date")
-    repeats = (
+    first_lines = (
         dates.groupBy("sheet_id", "trade_date")
-        .agg(F.min("line_no").alias("first_line_no"), F.collect_set(_slice_no()).alias("slices"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .withColumn("slice_no", F.explode("slices"))
-        .drop("slices", "n")
+        .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+        .where("first_line_no < last_line_no")
+        .withColumn(
+            "_slice", F.explode(F.sequence(*map(_slice_no, ("first_line_no", "last_line_no"))))
+        )
     )
     date_problem = F.when(F.isnull("trade_date"), "bad_date").when(
         F.col("line_no") > F.col("first_line_no"), "repeated_date"
     )
     bad_dates = (
-        dates.withColumn("slice_no", _slice_no())
-        .join(repeats, ["sheet_id", "trade_date", "slice_no"], "left")
+        dates.withColumn("_slice", _slice_no())
+        .join(first_lines, ["sheet_id", "trade_date", "_slice"], "left")
         .where(date_problem.isNotNull())
     )
-    bad_numbers = all_fields(parsed).where(
-        (F.col("column_no") > 1) & ~text.is_missing_text("text") & text.parse_number("text").isNull()
-    )
+    is_junk = ~text.is_missing_text("text") & text.parse_number("text").isNull()
+    bad_numbers = all_fields(parsed).where((F.col("column_no") > 1) & is_junk)
     return (
         finding(rejected_lines(parsed), F.lit(0), F.col("problem"), "line_text")
         .union(finding(bad_dates, F.lit(1), date_problem, "date_text"))
@@ -195,9 +206,7 @@ def findings(parsed: DataFrame) -> DataFrame:
     )
 
 
-def audit_dates(
-    dates: DataFrame, sheets: DataFrame, calendar: TradingCalendar, slice_lines: int = SLICE_LINES
-) -> DataFrame:
+def audit_dates(dates: DataFrame, sheets: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Per sheet: how many of its ``dates`` are bad, repeated or out of order, and what is absent.
 
     Order is checked inside slices of lines, and then between the ends of neighbouring slices.
@@ -207,7 +216,7 @@ def audit_dates(
     slices = Series(("sheet_id",), "slice_no", "ends_on")
     backward = (
         dates.where(date.isNotNull())
-        .withColumn("slice_no", _slice_no(slice_lines))
+        .withColumn("slice_no", _slice_no())
         .withColumn("steps_back", date < rolling.lagged(in_slice))
         .groupBy(*in_slice.keys)
         .agg(
@@ -238,7 +247,16 @@ def audit_dates(
     return (
         sheets.join(totals, "sheet_id", "left")
         .join(backward, "sheet_id", "left")
-        .select("sheet_id", "n_lines", "n_bad", "n_repeated", "n_backward", "first_date", "last_date", "n_absent")
+        .select(
+            "sheet_id",
+            "n_lines",
+            "n_bad",
+            "n_repeated",
+            "n_backward",
+            "first_date",
+            "last_date",
+            "n_absent",
+        )
         .fillna(0)
     )
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorloom.functions import rolling, scalars
 from sectorloom.operators import indicators
-from sectorloom.operators.smoothing import Smoothing, with_smoothing
+from sectorloom.operators.smoothing import with_smoothing
 from sectorloom.series import Series
 
 
@@ -85,10 +87,10 @@ def calendar_profile(rows: DataFrame, series: Series) -> DataFrame:
 def latest_board(rows: DataFrame, series: Series, as_of: Column) -> DataFrame:
     """Per series, trend, momentum and volatility on its last row with a value, and its age."""
     last_valued = F.max(F.when(F.isnotnull(series.value), F.col(series.time))).over(series.whole)
-    windowed = indicators.with_window_features(
-        rows.withColumn("_is_latest", F.col(series.time) == last_valued), series
-    ).select(*rows.columns, "_is_latest", "returns", "ma20", "ma50", "volatility20", "lag_1")
-    smoothing = Smoothing((20,), indicators.MACD_SPANS, indicators.SIGNAL_SPAN, indicators.RSI_SPAN)
+    is_latest = {"_is_latest": F.col(series.time) == last_valued}
+    steps = indicators.return_columns(series) | indicators.lag_columns(series, [1])
+    windowed = rows.withColumns(steps | is_latest)
+    smoothing = replace(indicators.FEATURE_SMOOTHING, ema_spans=(20,), rsi_span=indicators.RSI_SPAN)
     return (
         with_smoothing(windowed, series, smoothing)
         .where("_is_latest")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectorloom.functions import rolling
 from sectorloom.functions.scalars import share_of
 from sectorloom.series import Series
+from sectorloom.session import spread
 
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 42
@@ -25,7 +26,8 @@ def split_by_time(
     """
     sample_no = rolling.row_number(series).cast("long") - lead_in
     n_samples = F.greatest(rolling.row_count(series) - lead_in, F.lit(0))
-    return rows.withColumns({"sample_no": sample_no, "is_train": sample_no <= share_of(n_samples, share)})
+    is_train = sample_no <= share_of(n_samples, share)
+    return rows.withColumns({"sample_no": sample_no, "is_train": is_train})
 
 
 def split_by_quartile(
@@ -44,7 +46,8 @@ def split_by_quartile(
     bins = Series((*series.keys, "label_bin"), "_draw", series.value)
     n_train = share_of(rolling.row_count(bins), share, upward=True)
     return (
-        rows.withColumn("_cuts", F.percentile(value, [0.0, 0.25, 0.5, 0.75]).over(series.whole))
+        spread(rows, series.keys)
+        .withColumn("_cuts", F.percentile(value, [0.0, 0.25, 0.5, 0.75]).over(series.whole))
         .withColumns({"label_bin": 1 + sum(p.cast("int") for p in passed), "_draw": draw})
         .withColumn("is_train", rolling.row_number(bins) <= n_train)
         .drop("_cuts", "_draw")

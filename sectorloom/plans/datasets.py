@@ -89,13 +89,16 @@ def stratified_split(
 ) -> DataFrame:
     """Draw a seeded training sample of feature rows within each series' label quartiles.
 
-    Saves ``label_split``, whose folders ``part=train`` and ``part=holdout`` are two disjoint
-    tables that together hold every feature row.
+    Saves ``training_rows`` and ``holdout_rows``, which together hold every feature row once.
     """
-    split = splits.split_by_quartile(inputs.features(spark, data_dir), INDEX, share, seed)
-    filed = split.withColumn("part", F.when(F.col("is_train"), "train").otherwise("holdout"))
-    saved = Store(spark, output).save("label_split", filed, partition_by=["part"])
-    return saved.select(*INDEX.row_key, "label_bin", "is_train")
+    split = splits.split_by_quartile(inputs.features(spark, data_dir), INDEX, share, seed).persist()
+    try:
+        train, holdout = Store(spark, output).save_all(
+            training_rows=splits.training_rows(split), holdout_rows=splits.holdout_rows(split)
+        ).values()
+    finally:
+        split.unpersist()
+    return train.union(holdout).select(*INDEX.row_key, "label_bin", "is_train")
 
 
 def next_day_training_table(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:

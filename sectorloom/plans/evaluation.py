@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorloom.models.network import DEFAULT_NETWORK
 from sectorloom.operators import datasets, evaluation, run_log, splits
+from sectorloom.operators.indicators import clean_series
 from sectorloom.plans import inputs
 from sectorloom.series import INDEX
 from sectorloom.sources.store import Store
@@ -24,11 +25,13 @@ __all__ = [
 ]
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged forecast with its ``actual`` and ``prior``, which is computed only if used."""
+def _pairs(spark: SparkSession, data_dir: str, *, prior: bool = False) -> DataFrame:
+    """Each logged forecast with its ``actual`` and, if asked, the level before it."""
     forecasts = read_table(spark, data_dir, "run_forecasts").distinct()
     predictions = evaluation.in_index_points(forecasts, read_table(spark, data_dir, "model_runs"))
-    levels = evaluation.with_prior(inputs.levels(spark, data_dir), INDEX)
+    levels = clean_series(read_table(spark, data_dir, "index_levels"), INDEX)
+    if prior:
+        levels = evaluation.with_prior(levels, INDEX)
     return evaluation.with_actuals(predictions, levels)
 
 
@@ -48,12 +51,12 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each logged run beats the no-change forecast and calls the direction right."""
-    return evaluation.skill(_pairs(spark, data_dir), ["run_id"])
+    return evaluation.skill(_pairs(spark, data_dir, prior=True), ["run_id"])
 
 
 def worst_forecast_days(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Show the days on which each logged run missed most, beside the index's move that day."""
-    return evaluation.worst_misses(_pairs(spark, data_dir), ["run_id"], top)
+    return evaluation.worst_misses(_pairs(spark, data_dir, prior=True), ["run_id"], top)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +64,8 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
 
     Saves ``model_comparison`` to four decimals; the returned metrics keep all their digits.
     """
-    store, runs = Store(spark, output), read_table(spark, data_dir, "model_runs")
+    store = Store(spark, output)
+    runs = read_table(spark, data_dir, "model_runs")
     metrics = evaluation.measure(_pairs(spark, data_dir), ["run_id"])
     compared = store.save("model_metrics", run_log.compare_models(runs, metrics))
     store.save("model_comparison", evaluation.round_metrics(compared))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.functions.scalars import finite
-from sectorloom.operators import cleaning, gaps, indicators, long_series, quotes
+from sectorloom.operators import anomalies, cleaning, gaps, indicators, long_series, quotes
 from sectorloom.operators.smoothing import Smoothing
 from sectorloom.plans import inputs
-from sectorloom.series import COMPANY
+from sectorloom.series import CLOSES, COMPANY
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import check_tables, read_table
 
@@ -18,6 +18,8 @@ __all__ = [
     "approx_company_profile",
     "sparse_companies",
     "price_gap_runs",
+    "price_spikes",
+    "stale_price_runs",
     "interpolated_prices",
     "carried_prices",
     "company_indicators",
@@ -31,7 +33,8 @@ def quote_validation(spark: SparkSession, data_dir: str, output: str | None = No
     Saves every distinct quote exactly once, in ``accepted_quotes`` or in ``rejected_quotes``.
     """
     check_tables(spark, data_dir, "price_quotes")
-    store, feed = Store(spark, output), read_table(spark, data_dir, "price_quotes")
+    store = Store(spark, output)
+    feed = read_table(spark, data_dir, "price_quotes")
     checked = quotes.check_quotes(feed, inputs.calendar(spark, data_dir))
     flawed = checked.where(F.isnotnull("problem"))
     saved = store.save_all(
@@ -80,6 +83,27 @@ def price_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Find closes far above or below both their neighbours, such as a price sent in cents.
+
+    One such close moves an unweighted sector index and distorts its indicators for weeks.
+    """
+    closes, calendar = inputs.closes(spark, data_dir)
+    found = calendar.date(anomalies.spikes(closes, CLOSES, factor))
+    return found.select(*COMPANY.row_key, "price", "price_before", "price_after", "direction")
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str, min_closes: int = 5) -> DataFrame:
+    """List stretches in which a close never changed: hidden gaps that understate volatility."""
+    closes, calendar = inputs.closes(spark, data_dir)
+    return (
+        anomalies.stale_runs(closes, CLOSES, min_closes)
+        .transform(calendar.date, "first", to="first_date")
+        .transform(calendar.date, "last", to="last_date")
+        .select("company", "first_date", "last_date", "n_closes", "price")
+    )
+
+
 def interpolated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every company a row per trading day, with straight lines between its closes."""
     closes, calendar = inputs.closes(spark, data_dir, keep_unpriced=True)
@@ -120,6 +144,6 @@ def quote_series_indicators(
     cut = long_series.cut_segments(distinct, COMPANY.keys, order, segment_rows)
     segments = Store(spark, output).save("quote_segments", cut.drop("trade_date", "received_at"))
     filled = long_series.fill_segments(segments, COMPANY.keys, "price")
-    smoothing = Smoothing(ema_spans=(50,), macd_spans=indicators.MACD_SPANS)
-    smoothed = long_series.smooth_segments(filled, COMPANY.keys, "price", 20, smoothing)
+    smoothing = Smoothing(ema_spans=(50,), macd_spans=indicators.MACD_SPANS, average_lengths=(20,))
+    smoothed = long_series.smooth_segments(filled, COMPANY.keys, "price", smoothing)
     return smoothed.select("quote_id", "company", "price", "ma20", "ema50", "macd")

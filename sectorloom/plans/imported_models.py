@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorloom.models import network, node_forest
 from sectorloom.operators import datasets
-from sectorloom.operators.indicators import feature_table
+from sectorloom.operators.indicators import clean_series, feature_table
 from sectorloom.operators.ranking import top_features
 from sectorloom.plans import inputs
 from sectorloom.series import INDEX
@@ -25,7 +25,8 @@ __all__ = [
 def _forests_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The node table, and the examples of only those series that have a forest."""
     nodes = read_table(spark, data_dir, "forest_nodes")
-    levels = inputs.levels(spark, data_dir).join(nodes.select("index_id").distinct(), "index_id")
+    levels = clean_series(read_table(spark, data_dir, "index_levels"), INDEX)
+    levels = levels.join(nodes.select("index_id").distinct(), "index_id")
     return nodes, datasets.same_day_examples(feature_table(levels, INDEX), INDEX)
 
 
@@ -69,6 +70,7 @@ def saved_network_scores(
 
 def saved_network_rollout(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
     """Forecast a trading week ahead by feeding each imported LSTM its own forecasts."""
-    recent = network.recent_levels(inputs.levels(spark, data_dir), INDEX)
+    levels = clean_series(read_table(spark, data_dir, "index_levels"), INDEX)
+    recent = network.recent_levels(levels, INDEX)
     networks = read_table(spark, data_dir, "saved_networks")
     return network.roll_forward(recent.where(network.can_start()), networks, INDEX.keys, horizon)

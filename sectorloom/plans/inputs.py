@@ -9,6 +9,7 @@ from sectorloom.operators.indicators import clean_series, feature_table
 from sectorloom.operators.quotes import daily_closes
 from sectorloom.operators.sectors import filled_index
 from sectorloom.series import INDEX
+from sectorloom.session import spread
 from sectorloom.sources.csv_files import read_sheet_folder
 from sectorloom.sources.tables import read_table
 
@@ -22,7 +23,8 @@ def closes(
     spark: SparkSession, data_dir: str, *, keep_unpriced: bool = False
 ) -> tuple[DataFrame, TradingCalendar]:
     """The feed's daily closes, and the calendar that their day numbers belong to."""
-    days, quotes = calendar(spark, data_dir), read_table(spark, data_dir, "price_quotes")
+    days = calendar(spark, data_dir)
+    quotes = read_table(spark, data_dir, "price_quotes")
     return daily_closes(quotes, days, keep_unpriced=keep_unpriced), days
 
 
@@ -45,8 +47,8 @@ def sheet_lines(spark: SparkSession, data_dir: str, csv_folder: str | None = Non
 
 
 def levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index series, with one row per day and only finite levels."""
-    return clean_series(read_table(spark, data_dir, "index_levels"), INDEX)
+    """The index series, with one row per day and only finite levels, partitioned by series."""
+    return spread(clean_series(read_table(spark, data_dir, "index_levels"), INDEX), INDEX.keys)
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:

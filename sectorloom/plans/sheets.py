@@ -90,7 +90,8 @@ def clean_price_sheets(
     Saves what :func:`ingest_price_sheets` saves, the ``column_profile``, the ``dropped_columns``,
     the ``remaining_gaps`` before filling and the ``clean_prices``.
     """
-    store, lines = Store(spark, output), inputs.sheet_lines(spark, data_dir, csv_folder)
+    store = Store(spark, output)
+    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
     cells = _ingest(store, lines, column_profile=sheet_column_profile(spark, data_dir, csv_folder))
     return _clean(store, cells, max_missing)
 
@@ -107,7 +108,8 @@ def sheets_to_sector_features(
     The zeros that cleaning fills in count as prices. Saves the tables of the cleaning, the
     ``sector_index`` and the ``sector_features``.
     """
-    store, lines = Store(spark, output), inputs.sheet_lines(spark, data_dir, csv_folder)
+    store = Store(spark, output)
+    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
     cleaned = _clean(store, _ingest(store, lines), max_missing)
     prices = sectors.assign_sectors(sheets.latest_cells(cleaned), inputs.mapping(spark, data_dir))
     index = store.save("sector_index", sectors.cross_section_mean(prices))
@@ -116,7 +118,8 @@ def sheets_to_sector_features(
 
 def _ingest(store: Store, lines: DataFrame, **reports: DataFrame) -> DataFrame:
     parsed = sheets.parse_lines(lines)
-    cells, rejected = sheets.cells(parsed), sheets.rejected_lines(parsed)
+    cells = sheets.cells(parsed)
+    rejected = sheets.rejected_lines(parsed)
     return store.save_all(price_cells=cells, rejected_lines=rejected, **reports)["price_cells"]
 
 

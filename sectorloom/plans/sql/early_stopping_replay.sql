@@ -3,7 +3,8 @@ WITH epochs AS (
     FROM model_runs
 ), marked AS (
     SELECT *, loss < coalesce(min(loss) OVER (
-                  PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                  PARTITION BY run_id ORDER BY epoch
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
               ), 'infinity') AS improves
     FROM (SELECT *, if(isfinite(logged), logged, NULL) AS loss FROM epochs WHERE epoch <= 30)
 ), progress AS (

@@ -1,5 +1,6 @@
 WITH labels AS (
-    SELECT id AS index_id, trade_date, lead(trade_date) OVER w AS label_date, lead(p) OVER w AS label
+    SELECT id AS index_id, trade_date,
+           lead(trade_date) OVER w AS label_date, lead(p) OVER w AS label
     FROM ${index_series}
     WINDOW w AS (PARTITION BY id ORDER BY trade_date)
 )

@@ -9,8 +9,8 @@ WITH daily AS (
     FROM daily
     GROUP BY ALL
 )
-SELECT * EXCLUDE (volatility),
-       last_index / nullif(lag(last_index) OVER (PARTITION BY sector ORDER BY month_start), 0) - 1
-           AS month_return,
-       volatility
-FROM monthly
+SELECT this.* EXCLUDE (volatility),
+       this.last_index / nullif(previous.last_index, 0) - 1 AS month_return, this.volatility
+FROM monthly this
+LEFT JOIN monthly previous
+    ON previous.sector = this.sector AND previous.month_start + INTERVAL 1 MONTH = this.month_start

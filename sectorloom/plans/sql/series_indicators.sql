@@ -1,4 +1,4 @@
--- The window indicators plus the recursive ones, row by row. A null mean restarts at its plain mean.
+-- The window indicators plus the recursive ones, row by row. A mean restarts from its plain one.
 WITH RECURSIVE windowed AS MATERIALIZED ${series_windows},
 means(id, n, ema5, ema10, ema12, ema20, ema26, ema50, gain, loss) AS (
     SELECT id, n, ma5, ma10, ma12, ma20, ma26, ma50, up14, down14 FROM windowed WHERE n = 1

@@ -4,7 +4,8 @@ WITH cuts AS (
     FROM ${technical_indicators}
 ), binned AS (
     SELECT index_id, trade_date,
-           greatest(1, list_unique(list_filter(cuts, lambda cut: cut < index_level)))::INT AS label_bin
+           greatest(1, list_unique(list_filter(cuts, lambda cut: cut < index_level)))::INT
+               AS label_bin
     FROM cuts
 )
 SELECT *, row_number() OVER (w ORDER BY md5(concat_ws('|', 42, index_id, trade_date)))

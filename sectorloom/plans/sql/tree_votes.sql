@@ -1,4 +1,4 @@
--- The votes on a table inputs(index_id, trade_date, variant, feature, x) of the enclosing statement.
+-- The votes on inputs(index_id, trade_date, variant, feature, x) of the enclosing statement.
 WITH RECURSIVE walk AS (
     SELECT index_id, trade_date, variant, tree_no, 1::HUGEINT AS node_no
     FROM (SELECT DISTINCT index_id, trade_date, variant FROM inputs)

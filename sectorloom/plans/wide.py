@@ -1,4 +1,4 @@
-"""Jobs on typed wide tables, which have a price column per company and are stacked by venue."""
+"""Jobs on wide tables, which have a date and then a price column per company."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.functions.scalars import finite
-from sectorloom.functions.text import coerce_date, folder_name
+from sectorloom.functions.text import coerce_date, folder_name, parse_dmy_date
 from sectorloom.operators import cleaning, venues
 from sectorloom.plans import inputs
 from sectorloom.session import side_by_side
@@ -14,7 +14,38 @@ from sectorloom.sources.csv_files import read_wide_csv, wide_csv_writer
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import read_table
 
-__all__ = ["wide_csv_reload", "wide_missing_counts", "sector_prices", "venue_sector_index"]
+__all__ = [
+    "clean_wide_csv",
+    "wide_csv_reload",
+    "wide_missing_counts",
+    "sector_prices",
+    "venue_sector_index",
+]
+
+
+def clean_wide_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_missing: int = cleaning.MAX_MISSING,
+) -> DataFrame:
+    """Clean one wide CSV export and keep it wide: drop sparse companies and zero-fill the rest.
+
+    Here ``data_dir`` is the export itself: a file, or a folder of files with the same header.
+    """
+    return clean_wide_table(Store(spark, output), read_wide_csv(spark, data_dir), max_missing)
+
+
+def clean_wide_table(store: Store, export: DataFrame, max_missing: int) -> DataFrame:
+    """Clean a table of day/month/year text followed by a column per company.
+
+    Saves ``raw_prices`` under normalised names, its ``column_profile`` and the ``clean_prices``.
+    """
+    raw = store.save("raw_prices", cleaning.designate_date(cleaning.normalize_names(export)))
+    kept = cleaning.drop_sparse_series(cleaning.as_prices(raw), max_missing)
+    cleaned = cleaning.fill_constant(kept).withColumn("date", parse_dmy_date("date"))
+    saved = store.save_all(column_profile=cleaning.profile_columns(raw), clean_prices=cleaned)
+    return saved["clean_prices"]
 
 
 def wide_csv_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,7 +53,8 @@ def wide_csv_reload(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Writes the folder ``wide_prices_csv`` and the table ``wide_prices``; no digit is lost.
     """
-    store, wide = Store(spark, output), read_table(spark, data_dir, "wide_prices")
+    store = Store(spark, output)
+    wide = read_table(spark, data_dir, "wide_prices")
     prices = (finite(name).alias(name) for name in venues.companies(wide))
     typed = wide.select("venue_id", coerce_date("date_text").alias("trade_date"), *prices)
     folder = store.export("wide_prices_csv", wide_csv_writer(typed))
@@ -49,7 +81,8 @@ def sector_prices(spark: SparkSession, data_dir: str, output: str | None = None)
     Saves ``sector_prices`` with a folder per sector, from which :func:`load_sector` reads one
     alone, and sets the ``undated_rows`` aside.
     """
-    store, wide = Store(spark, output), read_table(spark, data_dir, "wide_prices")
+    store = Store(spark, output)
+    wide = read_table(spark, data_dir, "wide_prices")
     prices = venues.prices_by_sector(wide, inputs.mapping(spark, data_dir))
     filed = prices.withColumn("folder", folder_name("sector"))
     saved, _ = side_by_side(

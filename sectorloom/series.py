@@ -59,3 +59,4 @@ class Series:
 INDEX = Series(("index_id",), "trade_date", "index_level")
 SECTOR = Series(("sector",), "trade_date", "sector_index")
 COMPANY = Series(("company",), "trade_date", "price")
+CLOSES = Series(("company",), "day_no", "price")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,7 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the call site of every column expression takes longer than planning the query.
+    # Jobs and micro-batches share many stages; the default cache forgets their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -49,13 +51,19 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
-    """How many tasks to give a stage whose cost is computation rather than bytes.
+    """A task per core and wave, or the session's shuffle partitions if it sets more than that."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, waves * spark.sparkContext.defaultParallelism)
+
 
-    Adaptive execution sizes partitions by bytes, and would put hours of model fitting on a few
-    megabytes into one task. More ``waves`` per core even out tasks of unequal length.
+def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of a stage that costs more than its bytes say.
+
+    Adaptive execution sizes partitions by bytes alone, and would leave most of the cluster idle.
+    Windows and joins on the same keys reuse this shuffle, and Spark drops a repeat of it. More
+    ``waves`` even out tasks of unequal length.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, waves * spark.sparkContext.defaultParallelism)
+    return rows.repartition(task_count(rows.sparkSession, waves), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

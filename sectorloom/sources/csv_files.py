@@ -15,7 +15,9 @@ CSV_DIALECT = {"header": True, "nullValue": MISSING_TEXT, "escape": '"'}
 CELLS_PER_FILE = 5_000_000
 
 
-def read_wide_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_wide_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """CSV files that share one header, which must match ``schema``; without one, it is inferred."""
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
@@ -38,7 +40,7 @@ def locate_lines(texts: DataFrame) -> DataFrame:
 
 
 def sheet_id_of(file: Column) -> Column:
-    """The digits in a file's name, so ``prices-2024-01-31.csv`` is later than ``prices-2023-12-29.csv``.
+    """The digits in a file's name, so that ``prices-2024-01-31.csv`` follows ``prices-17.csv``.
 
     Any other file gets a negative hash of its path, and so counts as older than all numbered ones.
     """
@@ -55,9 +57,9 @@ def number_lines(located: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("file", "split").orderBy("_read_order")
     in_sheet = Window.partitionBy("sheet_id").orderBy("file", "split")
     clash = F.concat(F.lit("another file has the sheet id of "), "file")
-    offset = F.when(F.first("file").over(in_sheet) != F.col("file"), F.raise_error(clash)).otherwise(
-        F.sum("count").over(in_sheet) - F.col("count")
-    )
+    is_alone = F.first("file").over(in_sheet) == F.col("file")
+    lines_before = F.sum("count").over(in_sheet) - F.col("count")
+    offset = F.when(is_alone, lines_before).otherwise(F.raise_error(clash))
     splits = (
         located.groupBy("file", "split")
         .count()
@@ -96,9 +98,13 @@ def sector_sheet_writer(
     period = F.floor(F.unix_date("trade_date") * (F.col("n_columns") / cells_per_file))
     placed = rows.withColumn("task", F.pmod(F.hash("sector") + period, tasks).cast("int"))
     prices = F.array_join(F.col("prices").cast("array<string>"), ",", MISSING_TEXT)
-    body = placed.select("sector", "task", "trade_date", F.concat_ws(",", "trade_date", prices).alias("line"))
+    body = placed.select(
+        "sector", "task", "trade_date", F.concat_ws(",", "trade_date", prices).alias("line")
+    )
 
-    names = F.sort_array(F.collect_list(F.struct("column_no", quote_field("company").alias("name"))))
+    names = F.sort_array(
+        F.collect_list(F.struct("column_no", quote_field("company").alias("name")))
+    )
     headers = (
         columns.groupBy("sector")
         .agg(F.concat_ws(",", F.lit("Date"), names["name"]).alias("line"))

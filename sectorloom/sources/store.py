@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +30,7 @@ from sectorloom.session import new_run_folder, side_by_side
 # Reading reconciles the upserts since the last complete table, so after this many it is rewritten.
 MAX_PENDING_UPSERTS = 24
 
-_DESCRIPTION_FILE = re.compile(r"(\d+)-(replace|append|upsert)-?(.*)\.json")
+_DESCRIPTION_FILE = re.compile(r"((\d+)-(replace|append|upsert)-?(.*))\.json")
 
 
 class _Write(NamedTuple):
@@ -114,12 +114,17 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self._live(name))
+        return any(map(self._is_finished, self._started(name)))
 
     def is_done(self, name: str, batch: str) -> bool:
         """Whether this batch has been written to the table. One without a name never has."""
         return self._find(name, batch) is not None
 
+    def batches(self, name: str) -> list[str]:
+        """The names of the batches that have been written to the table, oldest first."""
+        finished = filter(self._is_finished, reversed(self._started(name)))
+        return [unquote(write.batch.replace("+", "%")) for write in finished if write.batch]
+
     def locations(self, name: str) -> list[str]:
         """The folders that make up the table or export now, oldest first."""
         return [write.path for write in self._live(name)]
@@ -154,12 +159,16 @@ class Store:
             stream.close()
         return path
 
-    def _started(self, name: str) -> Iterator[_Write]:
+    def _started(self, name: str) -> list[_Write]:
+        """Every write, finished or not, latest first."""
         table = self._hadoop_path(f"{self.folder}/{name}")
-        for entry in self._files.listStatus(table) if self._files.exists(table) else ():
-            if match := _DESCRIPTION_FILE.fullmatch(entry.getPath().getName()):
-                path = f"{self.folder}/{name}/{match[0].removesuffix('.json')}"
-                yield _Write(int(match[1]), match[2], match[3], path)
+        entries = self._files.listStatus(table) if self._files.exists(table) else ()
+        matches = (_DESCRIPTION_FILE.fullmatch(entry.getPath().getName()) for entry in entries)
+        writes = (
+            _Write(int(number), kind, batch, f"{self.folder}/{name}/{folder}")
+            for folder, number, kind, batch in (match.groups() for match in matches if match)
+        )
+        return sorted(writes, reverse=True)
 
     def _is_finished(self, write: _Write) -> bool:
         return self._files.exists(self._hadoop_path(f"{write.path}/_SUCCESS"))
@@ -170,7 +179,7 @@ class Store:
 
     def _live(self, name: str) -> list[_Write]:
         live = []
-        for write in filter(self._is_finished, sorted(self._started(name), reverse=True)):
+        for write in filter(self._is_finished, self._started(name)):
             live.append(write)
             if write.kind == "replace":
                 break

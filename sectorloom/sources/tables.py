@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes all waiting files in one micro-batch, or ``files_per_batch`` at a time."""
+    """A reader that takes all waiting files in one batch, or ``files_per_batch`` at a time."""
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

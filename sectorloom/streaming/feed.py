@@ -28,15 +28,16 @@ def stream_closing_prices(
 ) -> DataFrame:
     """Keep the daily closes current through copies, corrections and late quotes.
 
-    Upserts changed closes into ``closing_prices`` and appends unusable quotes to ``rejected_quotes``.
+    Upserts changed closes into ``closing_prices`` and sets aside the ``rejected_quotes``.
     """
-    store, calendar = Store(spark, output), inputs.calendar(spark, data_dir)
+    store = Store(spark, output)
+    calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     versions = state.drop_copies(quotes.usable_quotes(feed, calendar).drop("day_no"), ["quote_id"])
     closes = quotes.closes(versions, F.count("*").alias("n_versions"))
 
     def upsert(changed: DataFrame, batch: str) -> None:
-        rows = changed.select(*CLOSE_KEY, "price", "quote_id", "n_versions")
+        rows = changed.select("company", "trade_date", "price", "quote_id", "n_versions")
         store.upsert("closing_prices", rows, CLOSE_KEY, batch)
 
     def set_aside(rejected: DataFrame, batch: str) -> None:
@@ -62,15 +63,14 @@ def stream_sector_mean(
     Changed closes go into ``member_closes``. Only the sector days that they belong to are averaged
     again, from the files of those dates, and upserted into ``sector_means``.
     """
-    store, calendar = Store(spark, output), inputs.calendar(spark, data_dir)
+    store = Store(spark, output)
+    calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     mapping = inputs.mapping(spark, data_dir)
 
     def revise(rows: DataFrame, batch: str) -> None:
-        by_date = rows.select(*CLOSE_KEY, "price").sortWithinPartitions("trade_date")
-        changed = store.upsert("member_closes", by_date, CLOSE_KEY, batch)
-        first, last = changed.select(F.min("trade_date"), F.max("trade_date")).first()
-        closes = store.load("member_closes").where(F.col("trade_date").between(first, last))
+        changed = store.upsert("member_closes", rows.select(*CLOSE_KEY, "price"), CLOSE_KEY, batch)
+        closes = quotes.within_dates(store.load("member_closes"), changed)
         touched = sectors.assign_sectors(changed, mapping).select(*SECTOR.row_key).distinct()
         means = sectors.cross_section_mean(sectors.assign_sectors(closes, mapping))
         revised = means.join(touched, SECTOR.row_key, "semi")

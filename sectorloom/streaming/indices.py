@@ -17,7 +17,7 @@ __all__ = ["stream_indicators", "stream_network_forecast", "stream_forecast_erro
 
 LIVE_WINDOW = 20
 LIVE_COLUMNS = ("returns", "ma20", "ema20", "macd", "macd_signal", "volatility20")
-LIVE_INDICATORS = "index_id bigint, trade_date date, " + ", ".join(f"{c} double" for c in LIVE_COLUMNS)
+LIVE_INDICATORS = f"index_id bigint, trade_date date, {' double, '.join(LIVE_COLUMNS)} double"
 NEXT_FORECASTS = "index_id bigint, origin_date date, predicted double"
 ERROR_SUMS = "run_id bigint, month_start date, n_pairs bigint, squared double, absolute double"
 
@@ -38,8 +38,13 @@ def stream_indicators(
     smoothing = Smoothing((LIVE_WINDOW,), indicators.MACD_SPANS, indicators.SIGNAL_SPAN)
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        revised = indicators.with_window_features(rows, INDEX).where("is_revised")
-        live = revised.select(*INDEX.row_key, *LIVE_COLUMNS)
+        live = (
+            rows.withColumns(indicators.return_columns(INDEX))
+            .withColumns(indicators.average_columns(INDEX, [LIVE_WINDOW]))
+            .withColumns(indicators.volatility_columns(INDEX.of("log_returns"), [LIVE_WINDOW]))
+            .where("is_revised")
+            .select(*INDEX.row_key, *LIVE_COLUMNS)
+        )
         store.upsert("live_indicators", live, INDEX.row_key, batch)
 
     changes = state.revised_rows(levels, INDEX, smoothing, context=LIVE_WINDOW)
@@ -58,7 +63,8 @@ def stream_network_forecast(
 
     Only the last fifteen rows of a series are remembered. Upserts into ``next_forecasts``.
     """
-    store, networks = Store(spark, output), read_table(spark, data_dir, "saved_networks")
+    store = Store(spark, output)
+    networks = read_table(spark, data_dir, "saved_networks")
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
 
     def upsert(recent: DataFrame, batch: str) -> None:
@@ -82,7 +88,8 @@ def stream_forecast_errors(
     Whichever side comes first waits in the join's state. Each pair then comes out once, and its
     errors are added to the sums in ``monthly_errors``.
     """
-    store, month_key = Store(spark, output), ["run_id", "month_start"]
+    store = Store(spark, output)
+    month_key = ["run_id", "month_start"]
     forecasts = stream_table(spark, data_dir, "run_forecasts", files_per_batch)
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
     predictions = evaluation.in_index_points(

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sectorloom.session import task_count
 from sectorloom.sources.store import Store
 
 # State that is never evicted has to live on disk. A session's own choice of these takes precedence.
@@ -49,7 +50,8 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _defaults(stream.sparkSession, STATE_ON_DISK):
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(store.spark))}
+    with _defaults(store.spark, STATE_ON_DISK | partitions):
         return writer.start()
 
 

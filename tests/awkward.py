@@ -62,12 +62,17 @@ def quotes() -> list[tuple]:
             quote(company, day, 20)
     quote("once", DAYS[-1], 3)
     for company in ("never", "steady", None):
-        for day, price in ((DAYS[3], nan), (None, 4), (date(1970, 1, 1), 5), (date(2022, 10, 9), 6)):
+        for day, price in (
+            (DAYS[3], nan), (None, 4), (date(1970, 1, 1), 5), (date(2022, 10, 9), 6)
+        ):
             quote(company, day, price, timedelta(hours=23))
     quote("blank", DAYS[0], None)
 
-    numbered = [(quote_id, *row) for quote_id, row in zip(rng.sample(range(-50, 9999), len(rows)), rows)]
-    return rng.sample(numbered + numbered[-20:] + numbered[::9], len(numbered) + 20 + len(numbered[::9]))
+    numbered = [
+        (quote_id, *row) for quote_id, row in zip(rng.sample(range(-50, 9999), len(rows)), rows)
+    ]
+    with_copies = numbered + numbered[-20:] + numbered[::9]
+    return rng.sample(with_copies, len(with_copies))
 
 
 def sheet_lines() -> list[tuple]:
@@ -103,7 +108,13 @@ def sheet_lines() -> list[tuple]:
         f"{day_text(day)},{'NA' if n == 30 else f'{price:.2f}'},{price + 1:.2f}"
         for n, (day, price) in enumerate(zip(DAYS[120::-1], walk(121, 3)))
     ]
-    sheets = {1: broken, 2: sparse, 3: newest_first, 4: ["Date,Lonely"], 5: ["", "3/10/2022", "1,2"]}
+    sheets = {
+        1: broken,
+        2: sparse,
+        3: newest_first,
+        4: ["Date,Lonely"],
+        5: ["", "3/10/2022", "1,2"],
+    }
     rows = [(sheet, n, text) for sheet, lines in sheets.items() for n, text in enumerate(lines, 1)]
     far_apart = [(7, 1, "d,steady"), (7, 60_000, "5/10/2022,9"), (7, 2**31 - 1, "5/10/2022,8")]
     return [*rows, (6, 2, "3/10/2022,1"), *far_apart, (7, 200_000, "4/10/2022,7")]
@@ -113,19 +124,32 @@ def wide_prices():
     rng = random.Random(2)
 
     def cell():
-        return rng.choices([rng.uniform(1, 9), None, nan, inf, 0.0, -0.0, -1.0], [9, 4, 1, 1, 1, 1, 1])[0]
+        return rng.choices(
+            [rng.uniform(1, 9), None, nan, inf, 0.0, -0.0, -1.0], [9, 4, 1, 1, 1, 1, 1]
+        )[0]
 
     rows = [(1, str(day), cell(), cell(), cell(), cell()) for day in DAYS[:40:2]]
     rows += [(2, str(day), None, 2.0 if day == DAYS[9] else None, nan, 1.0) for day in DAYS[:367]]
-    bad_dates = [None, "total", "2023-1-4", "2023-02-30", " 2023-01-04", "2023-01-04\n", "0000-01-01"]
+    bad_dates = [
+        None,
+        "total",
+        "2023-1-4",
+        "2023-02-30",
+        " 2023-01-04",
+        "2023-01-04\n",
+        "0000-01-01",
+    ]
     rows += [(venue, text, 1.0, 2.0, 0.1 + 0.2, 1e-300) for text in bad_dates for venue in (1, 3)]
-    columns = "venue_id bigint, date_text string, steady double, `a.b_res.` double, busy double, unmapped double"
-    return arrow_table(rows + rows[::5], columns)
+    companies = "steady double, `a.b_res.` double, busy double, unmapped double"
+    return arrow_table(rows + rows[::5], f"venue_id bigint, date_text string, {companies}")
 
 
 def index_levels() -> list[tuple]:
     holes = walk(260, 2)
-    holes[60], holes[130], holes[131], holes[200] = None, nan, inf, 0.0
+    holes[60] = None
+    holes[130] = nan
+    holes[131] = inf
+    holes[200] = 0.0
     series = {
         1: walk(300, 1),
         2: holes,
@@ -138,7 +162,9 @@ def index_levels() -> list[tuple]:
         **{10 + length: walk(length, length) for length in (1, 6, 14, 15, 16, 17, 49, 50, 51)},
     }
     rows = [row for n, values in series.items() for row in level_rows(n, values, DAYS[0])]
-    rows += level_rows(-9, walk(30, 9), date(2021, 3, 1)) + level_rows(-9, walk(70, 10), date(2023, 12, 1))
+    rows += level_rows(-9, walk(30, 9), date(2021, 3, 1)) + level_rows(
+        -9, walk(70, 10), date(2023, 12, 1)
+    )
     return random.Random(3).sample(rows + rows[::7], len(rows) + len(rows[::7]))
 
 
@@ -166,7 +192,9 @@ def run_forecasts() -> list[tuple]:
     for run_id in (*range(1, 10), 77):
         centre = 0 if run_id in (4, 5) else 100
         for day in [*DAYS[:270], date(2022, 10, 9)]:
-            rows.append((run_id, day, rng.choices([rng.gauss(centre, 1), None, nan, inf], [30, 1, 1, 1])[0]))
+            rows.append(
+                (run_id, day, rng.choices([rng.gauss(centre, 1), None, nan, inf], [30, 1, 1, 1])[0])
+            )
     return rows + rows[::4]
 
 
@@ -184,11 +212,19 @@ def forest_nodes() -> list[tuple]:
         centre = 100 if feature.rstrip("0125_") in ("ma", "ema", "lag") else 0.001
         centre = 4 if feature in ("day_of_week", "month") else rng.gauss(centre, centre / 20)
         threshold = rng.choices([centre, None, nan], [30, 1, 1])[0]
-        rows.append((index_id, tree_no, node_no, feature, threshold, 5.0, rng.choice([1.0, 2.5, None, nan])))
+        rows.append(
+            (index_id, tree_no, node_no, feature, threshold, 5.0, rng.choice([1.0, 2.5, None, nan]))
+        )
         grow(index_id, tree_no, 2 * node_no)
         grow(index_id, tree_no, 2 * node_no + 1)
 
-    for index_id, tree_numbers in {1: range(-2, 130), 2: range(5), 3: [7], 11: [1], 999: [1]}.items():
+    for index_id, tree_numbers in {
+        1: range(-2, 130),
+        2: range(5),
+        3: [7],
+        11: [1],
+        999: [1],
+    }.items():
         for tree_no in tree_numbers:
             grow(index_id, tree_no, 1)
     deep = [(8, 1, 2**depth, "month", 12.0, None, 1.0) for depth in range(62)]
@@ -199,9 +235,16 @@ def saved_networks() -> list[tuple]:
     rng = np.random.default_rng(6)
 
     def network(index_id: int, hidden: int = 3, **changes) -> tuple:
-        sizes = {"w_input": 16 * hidden, "w_hidden": 4 * hidden**2, "gate_bias": 4 * hidden, "w_output": hidden}
+        sizes = {
+            "w_input": 16 * hidden,
+            "w_hidden": 4 * hidden**2,
+            "gate_bias": 4 * hidden,
+            "w_output": hidden,
+        }
         fields = {name: rng.uniform(-1, 1, size).tolist() for name, size in sizes.items()}
-        fields.update(output_bias=0.1, scale_means=[0.0] + [100.0] * 4, scale_sds=[0.01] + [5.0] * 4)
+        fields.update(
+            output_bias=0.1, scale_means=[0.0] + [100.0] * 4, scale_sds=[0.01] + [5.0] * 4
+        )
         return index_id, hidden, *(fields | changes).values()
 
     sound = [network(index_id) for index_id in (2, 4, 7, 8, 24, 25, 26, 999)]

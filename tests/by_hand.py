@@ -82,7 +82,9 @@ def sound_networks(data_dir: str) -> dict[int, dict]:
 
 def lstm(network: dict, sequence: Sequence[Sequence[float]]) -> float:
     """One forecast in index points, a number at a time."""
-    size, means, sds = network["hidden_size"], network["scale_means"], network["scale_sds"]
+    size = network["hidden_size"]
+    means = network["scale_means"]
+    sds = network["scale_sds"]
 
     def dot(name: str, row: int, vector: list[float]) -> float:
         weights = network[name][row * len(vector) : (row + 1) * len(vector)]
@@ -94,7 +96,10 @@ def lstm(network: dict, sequence: Sequence[Sequence[float]]) -> float:
     h, c = [0.0] * size, [0.0] * size
     for inputs in sequence:
         x = [(value - mean) / sd for value, mean, sd in zip(inputs, means, sds)]
-        z = [dot("w_input", r, x) + dot("w_hidden", r, h) + b for r, b in enumerate(network["gate_bias"])]
+        z = [
+            dot("w_input", r, x) + dot("w_hidden", r, h) + b
+            for r, b in enumerate(network["gate_bias"])
+        ]
         i, f, g, o = (z[n * size : (n + 1) * size] for n in range(4))
         c = [sigmoid(f[n]) * c[n] + sigmoid(i[n]) * math.tanh(g[n]) for n in range(size)]
         h = [sigmoid(o[n]) * math.tanh(c[n]) for n in range(size)]

@@ -66,11 +66,24 @@ def test_a_wide_export_reaches_the_sector_index(spark, export):
     assert tuples(sectors.present_sectors(mapping, prices)) == [("Oil",)]
     assert sectors.distinct_sectors(mapping).count() == 2
     members = sectors.assign_sectors(gaps.fill_gaps(prices, COMPANY), mapping)
-    expected = [("Oil", date(2010, 1, d), level, 2) for d, level in ((4, 15.0), (5, 17.0), (6, 18.0))]
+    expected = [
+        ("Oil", date(2010, 1, d), level, 2) for d, level in ((4, 15.0), (5, 17.0), (6, 18.0))
+    ]
     assert_identical(sectors.cross_section_mean(members), expected)
     assert cleaning.unpivot_prices(dated, ["trade_date"], ["absent"]).isEmpty()
 
 
+def test_a_wide_export_is_cleaned_and_stays_wide(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text(EXPORT + "31/2/2010,#N/A,23.5,NA,1\n")
+    store = Store(spark, tmp_path / "out")
+    cleaned = wide.clean_wide_csv(spark, str(tmp_path / "prices.csv"), store.folder, max_missing=2)
+    assert cleaned.columns == ["date", "north_res.", "smith_&_sons", "loner"]
+    days = [date(2010, 1, 4), date(2010, 1, 5), date(2010, 1, 6), None]
+    assert_identical(cleaned, zip(days, [10.0, 0.0, 14.0, 0.0], [20.0, 22.0, 0.0, 23.5], [1.0] * 4))
+    assert ("north_res.", "string", 4, 1, 4) in tuples(store.load("column_profile"))
+    assert "gone_ltd" in store.load("raw_prices").columns
+
+
 def test_rows_with_holes_are_filled_or_dropped(spark):
     values = [1.0, None, math.nan, math.inf, -math.inf]
     rows = frame(spark, [*enumerate(values), (None, 2.0)], "n int, `a.b` double")
@@ -92,7 +105,9 @@ def test_a_retyped_or_absent_feed_column_is_reported_before_any_work(spark, tmp_
         feed.quote_validation(spark, add_files(tmp_path, price_quotes=quotes))
 
 
-def test_files_read_in_many_splits_give_the_table_of_their_lines(spark, tmp_path, sample_data, setting):
+def test_files_read_in_many_splits_give_the_table_of_their_lines(
+    spark, tmp_path, sample_data, setting
+):
     setting("spark.sql.files.maxPartitionBytes", 8192)
     lines = read_input(sample_data, "sheet_lines")
     folder = write_sheets(tmp_path, lines)
@@ -109,7 +124,9 @@ def test_a_folder_of_files_is_cleaned_like_the_table_of_their_lines(spark, tmp_p
 def test_sheet_ids_come_from_file_names_and_may_not_clash(spark, tmp_path):
     for name in ("old prices.csv", "new prices 2024-01-31.csv"):
         (tmp_path / name).write_text("Date,A\n")
-    ids = sorted(row.sheet_id for row in csv_files.read_sheet_folder(spark, str(tmp_path)).collect())
+    ids = sorted(
+        row.sheet_id for row in csv_files.read_sheet_folder(spark, str(tmp_path)).collect()
+    )
     assert ids[0] < 0 and ids[1] == 20240131
     (tmp_path / "20240131.csv").write_text("Date,B\n")
     with pytest.raises(Exception, match="another file has the sheet id"):
@@ -130,9 +147,11 @@ def test_cleaning_saves_its_reports_and_a_rerun_replaces_them(spark, tmp_path, a
 
 
 def test_validation_quarantines_lines_unchanged_and_counts_findings(spark, tmp_path, awkward_data):
-    findings, store = sheets.sheet_validation(spark, awkward_data, str(tmp_path)), Store(spark, tmp_path)
+    findings = sheets.sheet_validation(spark, awkward_data, str(tmp_path))
+    store = Store(spark, tmp_path)
     quarantined = set(tuples(store.load("rejected_lines").drop("problem")))
-    assert len(quarantined) == 5 and quarantined < set(tuples(read_input(awkward_data, "sheet_lines")))
+    assert len(quarantined) == 5
+    assert quarantined < set(tuples(read_input(awkward_data, "sheet_lines")))
     assert store.load("finding_counts").agg(F.sum("count")).first()[0] == findings.count()
 
 
@@ -144,46 +163,63 @@ def test_accepted_and_rejected_quotes_add_up_to_the_distinct_feed(spark, tmp_pat
 
 
 @pytest.mark.parametrize("limit, thin", [(365, set()), (366, {"kept"}), (367, {"kept", "dropped"})])
-def test_dense_prices_cover_the_kept_companies_on_every_day(spark, tmp_path, awkward_data, limit, thin):
+def test_dense_prices_cover_the_kept_companies_on_every_day(
+    spark, tmp_path, awkward_data, limit, thin
+):
     counts = feed.sparse_companies(spark, awkward_data, str(tmp_path), limit)
     kept = {row.company for row in counts.where("NOT is_dropped").collect()}
     assert kept & {"kept", "dropped"} == thin
     closes = tuples(by_sql(awkward_data, "carried_prices"))
-    expected = [(c, day, p if kind == "observed" else 0.0) for c, day, p, _, kind in closes if c in kept]
+    expected = [
+        (c, day, p if kind == "observed" else 0.0) for c, day, p, _, kind in closes if c in kept
+    ]
     assert_identical(Store(spark, tmp_path).load("dense_prices"), expected)
 
 
 def test_one_sector_is_loaded_without_reading_the_others(spark, tmp_path, awkward_data):
-    everything, store = wide.sector_prices(spark, awkward_data, str(tmp_path)), Store(spark, tmp_path)
+    everything = wide.sector_prices(spark, awkward_data, str(tmp_path))
+    store = Store(spark, tmp_path)
     expected = everything.where("sector = 'Métaux/Ores'").toArrow()
     for other in tmp_path.glob("sector_prices/*/folder=Oil*/*.parquet"):
         other.write_bytes(b"spoilt on purpose: this file must not be opened")
     assert_identical(wide.load_sector(store, "Métaux/Ores"), expected)
-    assert len(expected) > 0 and store.load("undated_rows").count() == 14
+    assert len(expected) > 0
+    assert store.load("undated_rows").count() == 14
 
 
 def exported_prices(folder):
-    """Per sector folder, every (company, date, price) in its files, and how many files there are."""
-    prices, files = defaultdict(set), list(Path(folder).glob("*/part-*"))
+    """Per sector folder, every (company, date, price) in its files, and the number of files."""
+    prices = defaultdict(set)
+    files = list(Path(folder).glob("*/part-*"))
     for file in files:
         header, *lines = csv.reader(file.read_text(encoding="utf-8").splitlines())
-        assert header[0] == "Date" and header[1:] == sorted(header[1:]) and lines == sorted(lines)
+        assert header[0] == "Date"
+        assert header[1:] == sorted(header[1:])
+        assert lines == sorted(lines)
         for day, *cells in lines:
             values = (None if cell == "NA" else float(cell) for cell in cells)
             prices[file.parent] |= {(c, day, p) for c, p in zip(header[1:], values, strict=True)}
     return set(map(frozenset, prices.values())), len(files)
 
 
-def test_sector_sheets_read_back_as_the_closes_however_they_are_split(spark, tmp_path, awkward_data):
-    rows, store = sector_sheet_export(spark, awkward_data, str(tmp_path)), Store(spark, tmp_path)
-    columns, expected = store.load("sector_sheet_columns"), defaultdict(set)
+def test_sector_sheets_read_back_as_the_closes_however_they_are_split(
+    spark, tmp_path, awkward_data
+):
+    rows = sector_sheet_export(spark, awkward_data, str(tmp_path))
+    store = Store(spark, tmp_path)
+    columns = store.load("sector_sheet_columns")
+    expected = defaultdict(set)
     closes = tuples(by_sql(awkward_data, "carried_prices"))
     for sector, member, _ in tuples(columns):
         own = (row for row in closes if row[0] == member)
-        expected[sector] |= {(c, str(d), p if kind == "observed" else None) for c, d, p, _, kind in own}
+        expected[sector] |= {
+            (c, str(d), p if kind == "observed" else None) for c, d, p, _, kind in own
+        }
 
     whole = exported_prices(*store.locations("sector_sheets"))
-    split = exported_prices(store.export("split", csv_files.sector_sheet_writer(rows, columns, 100)))
+    split = exported_prices(
+        store.export("split", csv_files.sector_sheet_writer(rows, columns, 100))
+    )
     assert whole[0] == split[0] == set(map(frozenset, expected.values()))
     assert whole[1] == len(expected) < split[1]
 

@@ -15,6 +15,7 @@ from tests import by_hand
 from tests.helpers import (
     add_files,
     assert_identical,
+    assert_same_rows,
     by_sql,
     in_time_order,
     level_rows,
@@ -28,14 +29,17 @@ from tests.helpers import (
 @pytest.mark.parametrize("steps, counts", [(10, {2: 1, 3: 15}), (3, {1: 7, 2: 8, 3: 22})])
 def test_a_series_gives_a_sample_for_each_row_after_lags_and_steps(spark, tmp_path, steps, counts):
     levels = level_rows(1, walk(15)) + level_rows(2, walk(16)) + level_rows(3, walk(30))
-    flat = jobs.sequence_dataset(spark, add_files(tmp_path, index_levels=levels), str(tmp_path), steps)
+    flat = jobs.sequence_dataset(
+        spark, add_files(tmp_path, index_levels=levels), str(tmp_path), steps
+    )
     store = Store(spark, tmp_path)
     samples = store.load("sequence_samples").collect()
     assert Counter(sample.index_id for sample in samples) == counts
     assert {(len(sample.x), len(sample.x[0])) for sample in samples} == {(steps, 4)}
     assert flat.count() == len(samples) * steps
 
-    scaling, last = store.load("sequence_scaling").where("index_id = 3").first(), max(samples)
+    scaling = store.load("sequence_scaling").where("index_id = 3").first()
+    last = max(samples)
     assert scaling.feature_names == ["returns", "lag_1", "lag_2", "lag_5"]
     assert last.y * scaling.target_sd + scaling.target_mean == pytest.approx(walk(30)[-1])
 
@@ -43,7 +47,9 @@ def test_a_series_gives_a_sample_for_each_row_after_lags_and_steps(spark, tmp_pa
 def test_training_scores_do_not_depend_on_the_test_period(spark, tmp_path):
     calm = walk(115)
     levels = level_rows(1, calm) + level_rows(2, calm[:95] + [5 * level for level in calm[95:]])
-    scaled = jobs.train_only_scaling(spark, add_files(tmp_path, index_levels=levels)).where("is_train")
+    scaled = jobs.train_only_scaling(
+        spark, add_files(tmp_path, index_levels=levels)
+    ).where("is_train")
     first, second = (scaled.where(F.col("index_id") == n).drop("index_id") for n in (1, 2))
     assert first.count() == 90
     assert_identical(first, second)
@@ -58,7 +64,10 @@ def test_a_split_by_time_trains_on_the_earliest_rows(spark):
 def test_a_split_by_quartile_takes_its_share_of_every_bin(spark, share):
     rows = levels_of(spark, walk(403), [1] * 30 + [2, 3], [7] * 9)
     split = splits.split_by_quartile(rows, INDEX, share)
-    sizes = {(n, b): (train, test) for n, b, train, test in tuples(splits.split_sizes(split, ["index_id", "label_bin"]))}
+    sizes = {
+        (n, b): (train, test)
+        for n, b, train, test in tuples(splits.split_sizes(split, ["index_id", "label_bin"]))
+    }
     assert set(sizes) == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (3, 1)}
     assert all(train == ceil(share * (train + test)) for train, test in sizes.values())
     others = splits.holdout_complement(split, splits.training_rows(split), INDEX.row_key)
@@ -76,6 +85,17 @@ def test_the_draw_follows_the_seed_alone_and_spreads_over_time(spark):
     assert all(20 < alone[start : start + 200].count(False) < 60 for start in range(0, 800, 200))
 
 
+def test_training_rows_and_holdout_are_saved_as_two_disjoint_tables(spark, tmp_path, awkward_data):
+    jobs.stratified_split(spark, awkward_data, str(tmp_path))
+    train, holdout = (
+        Store(spark, tmp_path).load(name) for name in ("training_rows", "holdout_rows")
+    )
+    assert train.where("NOT is_train").isEmpty()
+    assert holdout.where("is_train").isEmpty()
+    both = train.union(holdout).drop("label_bin", "is_train")
+    assert_same_rows(both, by_sql(awkward_data, "technical_indicators"))
+
+
 def test_a_label_lies_as_many_rows_ahead_as_the_horizon(spark):
     examples = datasets.forecast_examples(levels_of(spark, walk(60)), INDEX, horizon=3)
     assert in_time_order(examples, "label") == walk(60)[52:]
@@ -90,7 +110,8 @@ def test_the_company_sketch_is_close_to_the_exact_profile(spark, request, data):
     profile = feed.approx_company_profile(spark, data_dir).collect()
     assert sorted(row.company for row in profile) == sorted(set(prices) - {None})
     for company, n_rows, n_missing, low, high, estimate in profile:
-        known, exact = [p for p in prices[company] if p is not None], len(set(prices[company]))
+        known = [p for p in prices[company] if p is not None]
+        exact = len(set(prices[company]))
         assert (n_rows, n_missing) == (len(prices[company]), prices[company].count(None))
         assert (low, high) == (min(known, default=None), max(known, default=None))
         assert abs(estimate - exact) <= max(1, 0.03 * exact)

@@ -47,7 +47,10 @@ def test_every_split_is_the_best_that_a_full_search_finds(seed, n_rows):
     x, y, bags, trees, gain = random_trees(seed, n_rows)
 
     def drop(rows, left):
-        return sum(sign * len(part) * y[part].var() for sign, part in ((1, rows), (-1, rows[left]), (-1, rows[~left])))
+        return sum(
+            sign * len(part) * y[part].var()
+            for sign, part in ((1, rows), (-1, rows[left]), (-1, rows[~left]))
+        )
 
     def check(node, rows):
         cuts = [x[rows, f] <= cut for f in range(3) for cut in np.unique(x[rows, f])[:-1]]
@@ -90,7 +93,9 @@ def toy(spark):
 
 @pytest.fixture(scope="module")
 def toy_forests(spark, toy):
-    fitted = forest.fit_forests(toy.where("is_train"), INDEX, TOY, permutation=True, node_gains=True)
+    fitted = forest.fit_forests(
+        toy.where("is_train"), INDEX, TOY, permutation=True, node_gains=True
+    )
     return Store(spark).save("forests", fitted)
 
 
@@ -103,7 +108,8 @@ def test_a_broken_series_is_recorded_and_the_others_are_fitted(toy_forests):
 def test_a_planted_feature_ranks_first_and_a_constant_series_has_none(toy_forests, measure):
     found = {(key, name): value for key, name, value in measure(toy_forests, INDEX.keys).collect()}
     assert found[1, "signal"] > 5 * abs(found[1, "noise"]) > found[1, "flat"] == 0
-    assert [found[2, name] for name in TOY.features] == [0, 0, 0] and len(found) == 6
+    assert [found[2, name] for name in TOY.features] == [0, 0, 0]
+    assert len(found) == 6
 
 
 def test_saved_unsaved_and_exported_forests_predict_alike(toy, toy_forests):
@@ -111,7 +117,9 @@ def test_saved_unsaved_and_exported_forests_predict_alike(toy, toy_forests):
     saved = forest.predict(toy_forests, holdout, INDEX, TOY.features)
     assert {row.predicted for row in saved.where("index_id = 2").collect()} == {0.1}
     assert_identical(saved, forest.mean_vote(forest.holdout_votes(toy.repartition(3), INDEX, TOY)))
-    exported = node_forest.score(holdout, forest.node_table(toy_forests, INDEX.keys), INDEX, TOY.features)
+    exported = node_forest.score(
+        holdout, forest.node_table(toy_forests, INDEX.keys), INDEX, TOY.features
+    )
     assert_same_rows(exported, saved.withColumn("n_votes", F.lit(150)))
 
 
@@ -137,22 +145,28 @@ def evaluated(spark, sample_data):
 
 def test_the_evaluation_reports_every_series_and_reconstructs_the_level(evaluated, sample_data):
     report, store = evaluated
-    split = Counter((key, is_train) for key, _, _, is_train in tuples(by_sql(sample_data, "stratified_split")))
-    assert set(report.index_id) == set(read_input(sample_data, "index_levels")["index_id"].to_pylist())
+    split = Counter(
+        (key, is_train) for key, _, _, is_train in tuples(by_sql(sample_data, "stratified_split"))
+    )
+    assert set(report.index_id) == set(
+        read_input(sample_data, "index_levels")["index_id"].to_pylist()
+    )
     predictions = grouped(store.load("forest_predictions"), "index_id")
     for row in report.itertuples():
         assert (row.n_train, row.n_test) == (split[row.index_id, True], split[row.index_id, False])
         assert row.status == ("ok" if row.n_test else "error")
         if row.n_test:
             scored = predictions[row.index_id]
-            assert row.rmse == pytest.approx(rmse(scored.actual, scored.predicted)) and row.rmse >= row.mae
+            assert row.rmse == pytest.approx(rmse(scored.actual, scored.predicted))
+            assert row.rmse >= row.mae
     assert report[report.n_train >= 400].r2.median() > 0.98
     assert report[report.status == "error"].rmse.isna().all()
     assert_same_rows(store.load("forest_report"), store.load("forest_metrics"), absolute=5e-5)
 
 
 def test_recent_levels_matter_more_than_the_weekday(spark, evaluated, sample_data):
-    (report, store), ranked = evaluated, forests.forest_permutation_importance(spark, sample_data)
+    report, store = evaluated
+    ranked = forests.forest_permutation_importance(spark, sample_data)
     ranked = store.save("ranked", ranked)
     assert_same_rows(ranked.where("is_top").drop("is_top"), store.load("forest_top_features"))
     tables = {key: t.set_index("feature") for key, t in grouped(ranked, "index_id").items()}
@@ -164,33 +178,43 @@ def test_recent_levels_matter_more_than_the_weekday(spark, evaluated, sample_dat
 
 
 def test_the_sweep_contains_the_default_forest_and_marks_one_best(spark, evaluated, sample_data):
-    sweep, columns = forests.forest_parameter_sweep(spark, sample_data).toPandas(), ["index_id", "n_test", "rmse"]
-    default, report = sweep.query("n_trees == 500 and n_candidates == 7"), evaluated[0].query("n_test > 0")
-    assert_same_rows(default[columns].itertuples(index=False), report[columns].itertuples(index=False))
+    sweep = forests.forest_parameter_sweep(spark, sample_data).toPandas()
+    columns = ["index_id", "n_test", "rmse"]
+    default = sweep.query("n_trees == 500 and n_candidates == 7")
+    report = evaluated[0].query("n_test > 0")
+    assert_same_rows(
+        default[columns].itertuples(index=False), report[columns].itertuples(index=False)
+    )
     for _, trials in sweep.groupby("index_id"):
         ordered = trials.sort_values(["rmse", "n_trees", "n_candidates"])
         assert list(ordered.is_best) == [True] + [False] * 5
         assert trials.rmse.nunique() == 6 or trials.rmse.max() == 0
 
 
-def test_a_split_by_time_beats_the_mean_but_cannot_leave_the_known_range(spark, tmp_path, sample_data):
+def test_a_split_by_time_beats_the_mean_but_cannot_leave_the_known_range(
+    spark, tmp_path, sample_data
+):
     predictions = grouped(forests.forest_time_split(spark, sample_data, str(tmp_path)), "index_id")
     features = grouped(by_sql(sample_data, "technical_indicators"), "index_id")
     assert set(predictions) == {key for key, rows in features.items() if len(rows) >= 2}
     for key, scored in predictions.items():
         rows = features[key].sort_values("trade_date")
-        train, test = rows.index_level[: len(rows) * 4 // 5], rows[len(rows) * 4 // 5 :]
+        train = rows.index_level[: len(rows) * 4 // 5]
+        test = rows[len(rows) * 4 // 5 :]
         assert sorted(scored.trade_date) == list(test.trade_date)
         assert scored.predicted.between(train.min(), train.max()).all()
         if len(train) >= 400 and train.nunique() > 1:
-            assert rmse(scored.actual, scored.predicted) < rmse(scored.actual, [train.mean()] * len(test))
+            of_mean = rmse(scored.actual, [train.mean()] * len(test))
+            assert rmse(scored.actual, scored.predicted) < of_mean
     assert Store(spark, tmp_path).load("forest_metrics").count() == len(predictions)
 
 
 def test_impurity_shares_add_up_and_go_to_the_price_features(spark, evaluated, sample_data):
     long = set(evaluated[0].query("n_train >= 400 and r2 == r2").index_id)
-    for key, shares in grouped(forests.forest_impurity_importance(spark, sample_data), "index_id").items():
-        assert sorted(shares.feature) == sorted(FOREST_FEATURES) and shares.importance.min() >= 0
+    importance = forests.forest_impurity_importance(spark, sample_data)
+    for key, shares in grouped(importance, "index_id").items():
+        assert sorted(shares.feature) == sorted(FOREST_FEATURES)
+        assert shares.importance.min() >= 0
         assert shares.importance.sum() in (0, pytest.approx(1))
         of_prices = shares[shares.feature.str.fullmatch(r"e?ma\d+|lag_\d")].importance.sum()
         assert of_prices > 0.8 or key not in long
@@ -198,18 +222,22 @@ def test_impurity_shares_add_up_and_go_to_the_price_features(spark, evaluated, s
 
 def test_walking_forward_forecasts_each_year_from_the_years_before(spark, tmp_path, sample_data):
     found = forests.forest_walk_forward(spark, sample_data, str(tmp_path))
-    folds, skilful = grouped(found, ["index_id", "test_year"]), []
+    folds = grouped(found, ["index_id", "test_year"])
+    skilful = []
     metrics = grouped(Store(spark, tmp_path).load("forest_metrics"), ["index_id", "test_year"])
     for key, rows in grouped(by_sql(sample_data, "next_day_training_table"), "index_id").items():
         years = np.array([day.year for day in rows.label_date])
         for year in sorted(set(years))[1:]:
-            train, scored = rows.label[years < year], folds.pop((key, year))
+            train = rows.label[years < year]
+            scored = folds.pop((key, year))
             assert sorted(scored.label_date) == sorted(rows.label_date[years == year])
             assert set(scored.n_train) == {len(train)}
             assert scored.predicted.between(train.min(), train.max()).all()
             if len(train) >= 400 and train.nunique() > 1:
                 error, naive = metrics[key, year].iloc[0][["rmse", "naive_rmse"]]
-                skilful.append(naive / 2 < error < rmse(scored.actual, [train.mean()] * len(scored)))
+                skilful.append(
+                    naive / 2 < error < rmse(scored.actual, [train.mean()] * len(scored))
+                )
     assert not folds and np.mean(skilful) > 0.8
 
 
@@ -217,7 +245,9 @@ def test_a_walk_forward_forecast_never_sees_its_own_day_or_later(spark, tmp_path
     past = walk(400)
     levels = level_rows(1, past) + level_rows(2, past[:330] + walk(70, 9))
     found = forests.forest_walk_forward(spark, add_files(tmp_path, index_levels=levels))
-    shared = found.where(F.col("label_date") <= weekdays(331)[-1]).groupBy("label_date", "predicted")
+    shared = found.where(F.col("label_date") <= weekdays(331)[-1]).groupBy(
+        "label_date", "predicted"
+    )
     assert {row["count"] for row in shared.count().collect()} == {2}
 
 
@@ -234,7 +264,8 @@ def test_exported_forests_are_whole_trees_in_the_imported_layout(spark, tmp_path
 def test_the_pooled_forest_forecasts_every_company_in_its_own_units(spark, tmp_path, sample_data):
     found = forests.pooled_company_forest(spark, sample_data, str(tmp_path))
     days = sorted(read_input(sample_data, "trading_days")["trade_date"].to_pylist())
-    day_before, first_test_day = dict(zip(days[1:], days)), days[len(days) * 4 // 5]
+    day_before = dict(zip(days[1:], days))
+    first_test_day = days[len(days) * 4 // 5]
     predictions, skilful = grouped(found, "company"), []
     for company, rows in grouped(by_sql(sample_data, "company_indicators"), "company").items():
         price = dict(zip(rows.trade_date, rows.price))
@@ -249,4 +280,5 @@ def test_the_pooled_forest_forecasts_every_company_in_its_own_units(spark, tmp_p
                 of_mean = rmse(scored.actual, [np.mean(train)] * len(scored))
                 skilful.append(naive / 2 < rmse(scored.actual, scored.predicted) < of_mean)
     assert not predictions and np.mean(skilful) > 0.8
-    assert PipelineModel.load(*Store(spark, tmp_path).locations("pooled_forest")).stages[-1].getNumTrees == 100
+    model = PipelineModel.load(*Store(spark, tmp_path).locations("pooled_forest"))
+    assert model.stages[-1].getNumTrees == 100

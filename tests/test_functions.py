@@ -87,7 +87,9 @@ def test_calendar_labels(spark):
 
 def test_unscaling_undoes_scaling(spark):
     def there_and_back(x):
-        return scalars.inverse_scale(scalars.z_score(x, F.lit(7.0), F.lit(4.0)), F.lit(7.0), F.lit(4.0))
+        return scalars.inverse_scale(
+            scalars.z_score(x, F.lit(7.0), F.lit(4.0)), F.lit(7.0), F.lit(4.0)
+        )
 
     assert evaluate(spark, there_and_back, [1.0, -2.5, None], "double") == [1.0, -2.5, None]
 
@@ -108,7 +110,9 @@ def test_repeatable_sums_ignore_order_and_partitioning(spark):
     values = [rng.uniform(-1, 1) * 10 ** rng.randrange(-2, 7) for _ in range(5000)]
     sums = set()
     for partitions in (1, 3, 7):
-        rows = frame(spark, zip(rng.sample(values, len(values))), "x double").repartition(partitions)
+        rows = frame(
+            spark, zip(rng.sample(values, len(values))), "x double"
+        ).repartition(partitions)
         sums.add(rows.agg(aggregates.repeatable_sum("x")).first()[0])
     assert list(sums) == [pytest.approx(math.fsum(values), rel=1e-15)]
 
@@ -120,6 +124,13 @@ def test_metrics_of_a_biased_and_of_a_constant_series(spark):
     assert_same_rows(metrics, [(1, 3, 1.0, 1.0, 1.0, -0.5, 0.0), (2, 7, 4.0, 2.0, 2.0, None, None)])
 
 
+def test_equal_actuals_have_no_r2_however_they_are_partitioned(spark):
+    pairs = spark.range(0, 20_000, numPartitions=7).selectExpr(
+        "id % 500 AS run", "(id % 500) / 7 AS actual", "1d AS predicted"
+    )
+    assert measure(pairs, ["run"]).where("r2 IS NOT NULL").isEmpty()
+
+
 def test_reported_metrics_send_ties_to_the_even_digit(spark):
     report = frame(spark, [(12345, 0.00125, 0.00135)], "n int, a double, b double")
     assert tuples(round_metrics(report)) == [(12345, 0.0012, 0.0014)]

@@ -1,6 +1,7 @@
 """Indicators against worked examples, plain loops and the laws that they obey."""
 
 from datetime import date
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,21 @@ from hypothesis import strategies as st
 
 from sectorloom import INDEX
 from sectorloom.operators import indicators, signals
-from sectorloom.operators.smoothing import Smoothing, smooth_one_series, whole_series
+from sectorloom.operators.smoothing import (
+    Smoothing,
+    smooth_one_series,
+    whole_series,
+    with_smoothing,
+)
 from sectorloom.sources.tables import SCHEMAS
 from tests import by_hand
 from tests.helpers import assert_identical, frame, in_time_order, level_rows, levels_of, walk
 
-# Eleven days of a health care index from 4 March 2010, and its published indicators on the last six.
+# Eleven days of a health care index from 4 March 2010, with published indicators for the last six.
 LEVELS = [36.58036, 37.03756, 36.85822, 36.81236, 36.81862]
 LEVELS += [37.01920, 36.92878, 37.09344, 37.25966, 37.24888, 37.60126]
 PUBLISHED = {
-    "returns": [0.0054477870, -0.0024425163, 0.0044588530, 0.0044811158, -0.0002893209, 0.0094601502],
+    "returns": [0.005447787, -0.0024425163, 0.004458853, 0.0044811158, -0.0002893209, 0.0094601502],
     "ma5": [36.90919, 36.88744, 36.93448, 37.02394, 37.10999, 37.22640],
     "ema5": [36.88436, 36.89916, 36.96392, 37.06250, 37.12463, 37.28351],
     "ema50": [37.03687, 37.03264, 37.03502, 37.04383, 37.05187, 37.07342],
@@ -38,7 +44,9 @@ def test_window_indicators_match_published_values(spark):
 
 
 def test_recursive_indicators_go_on_from_a_published_state(spark):
-    levels = dict(ema5=36.88436, ema50=37.03687, ema12=36.799087, ema26=36.821584, signal=-0.26048563)
+    levels = dict(
+        ema5=36.88436, ema50=37.03687, ema12=36.799087, ema26=36.821584, signal=-0.26048563
+    )
     state = [f"50d AS _{name}_seen, {level}d AS _{name}_level" for name, level in levels.items()]
     rows = levels_of(spark, LEVELS[6:]).selectExpr("*", *", ".join(state).split(", "))
     featured = indicators.with_features(rows, INDEX)
@@ -46,6 +54,19 @@ def test_recursive_indicators_go_on_from_a_published_state(spark):
         assert in_time_order(featured, name) == pytest.approx(PUBLISHED[name][1:], abs=2e-5)
 
 
+@pytest.mark.parametrize("length", [1, 3, 5, 12, 50])
+def test_window_means_and_array_means_equal_the_plain_mean(spark, length):
+    values = [*walk(60), None, *walk(60, 1)]
+    windows = (values[max(0, end - length) : end] for end in range(1, len(values) + 1))
+    expected = [fmean(w) if len(w) == length and None not in w else None for w in windows] * 2
+    rows = levels_of(spark, values, values)
+    by_window = rows.withColumns(indicators.average_columns(INDEX, [length]))
+    by_array = with_smoothing(rows, INDEX, Smoothing(average_lengths=(length,)))
+    for averaged in (by_window, by_array):
+        found = np.array(in_time_order(averaged, f"ma{length}"), float)
+        np.testing.assert_allclose(found, np.array(expected, float), rtol=1e-14)
+
+
 def test_an_ema_starts_at_the_plain_mean_and_restarts_after_a_null(spark):
     smoothed = indicators.with_emas(levels_of(spark, [1, 2, 6, 5, 10, None, 3, 3, 6]), INDEX, [3])
     expected = [None, None, 3, 4, 7, None, None, None, 4]
@@ -54,7 +75,8 @@ def test_an_ema_starts_at_the_plain_mean_and_restarts_after_a_null(spark):
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.lists(st.floats(-1e6, 1e6), max_size=60), min_size=1, max_size=4), st.integers(1, 12)
+    st.lists(st.lists(st.floats(-1e6, 1e6), max_size=60), min_size=1, max_size=4),
+    st.integers(1, 12),
 )
 def test_array_means_equal_the_plain_loop(runs, span):
     values = [value for run in runs for value in (*run, None)]
@@ -71,19 +93,30 @@ def test_a_century_of_days_does_not_wear_out_the_precision():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 4), max_size=30), st.integers(1, 7))
-def test_batches_are_cut_again_only_between_series(keys, batch_size):
-    table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    parts = [t["key"].to_pylist() for t in whole_series(table.to_batches(batch_size), ["key"])]
-    assert [key for part in parts for key in part] == sorted(keys)
-    assert sum(len(set(part)) for part in parts) == len(set(keys))
+@given(st.lists(st.integers(1, 9), max_size=6), st.integers(1, 7))
+def test_batches_are_cut_again_only_between_series(lengths, batch_size):
+    ages = [age for length in lengths for age in range(length)]
+    batches = pa.table({"_age": pa.array(ages, pa.int32())}).to_batches(batch_size)
+    parts = [table["_age"].to_pylist() for table in whole_series(batches)]
+    assert [age for part in parts for age in part] == ages
+    assert all(part[0] == 0 for part in parts)
+
+
+def test_series_stay_whole_when_a_join_before_them_is_replanned(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", "1kb")
+    levels = levels_of(spark, walk(400), walk(400, 1)).repartition(5)
+    joined = levels.join(spark.range(3).toDF("index_id"), "index_id")
+    assert_identical(indicators.with_emas(joined, INDEX), indicators.with_emas(levels, INDEX))
 
 
 def test_features_do_not_depend_on_other_series_or_on_batch_sizes(spark, setting):
     alone = indicators.feature_table(levels_of(spark, walk(120)), INDEX).toArrow()
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     setting("spark.sql.shuffle.partitions", 1)
-    together = indicators.feature_table(levels_of(spark, walk(120), [1e300] * 70, walk(99, 5)), INDEX)
+    together = indicators.feature_table(
+        levels_of(spark, walk(120), [1e300] * 70, walk(99, 5)), INDEX
+    )
     assert_identical(together.where("index_id = 1"), alone)
 
 
@@ -91,7 +124,8 @@ def test_the_feature_table_loses_the_warm_up_and_twenty_rows_after_a_zero(spark)
     with_zero = walk(100)
     with_zero[59] = 0
     features = indicators.feature_table(levels_of(spark, walk(49), walk(50), with_zero), INDEX)
-    assert in_time_order(features, "index_level") == walk(50)[49:] + with_zero[49:59] + with_zero[80:]
+    kept = walk(50)[49:] + with_zero[49:59] + with_zero[80:]
+    assert in_time_order(features, "index_level") == kept
 
 
 def test_macd_is_a_percentage_and_so_ignores_the_scale(spark):
@@ -114,7 +148,9 @@ def test_a_constant_series_has_collapsed_bands_and_no_crossings(spark):
     assert signals.crossovers(indicators.with_macd(constant, INDEX), INDEX).isEmpty()
 
 
-@pytest.mark.parametrize("wrong", [dict(ema_spans=(0,)), dict(macd_spans=(12,)), dict(signal_span=9)])
+@pytest.mark.parametrize(
+    "wrong", [dict(ema_spans=(0,)), dict(macd_spans=(12,)), dict(signal_span=9)]
+)
 def test_impossible_smoothing_is_refused(wrong):
     with pytest.raises(ValueError):
         Smoothing(**wrong)

@@ -38,7 +38,8 @@ def test_a_table_can_be_replaced_from_itself(store, rows):
 def test_partitioned_tables_keep_their_columns_even_when_empty(store, rows):
     assert_identical(store.save("t", rows(**{"007": 1}), partition_by=["key"]), [("007", 1)])
     store.save("t", rows(), partition_by=["key"])
-    assert store.load("t").dtypes == rows().dtypes and store.load("t").isEmpty()
+    assert store.load("t").dtypes == rows().dtypes
+    assert store.load("t").isEmpty()
 
 
 def test_a_named_batch_is_appended_once(store, rows):
