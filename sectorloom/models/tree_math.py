@@ -145,10 +145,12 @@ def heap_numbers(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
 
 def votes(trees: Trees, x: np.ndarray) -> np.ndarray:
     """The forecast of every tree (first axis) for every row of ``x``."""
-    cell = np.tile(np.arange(len(x)) * x.shape[1], trees.roots.size)
-    flat = x.ravel()
-    reached = _descend(trees, np.repeat(trees.roots, len(x)), lambda w, f: flat[cell[w] + f])
-    return reached.reshape(trees.roots.size, len(x))
+    own = np.tile(np.arange(len(x)) * x.shape[1], trees.roots.size)
+
+    def read(walk: np.ndarray, _: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        return x.take(own[walk] + feature)
+
+    return _descend(trees, np.repeat(trees.roots, len(x)), read).reshape(trees.roots.size, len(x))
 
 
 def swapped_votes(
@@ -156,31 +158,37 @@ def swapped_votes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each ``tree``'s vote on its ``row``: as it is, and with each feature taken from ``donor``.
 
-    Only a feature on the row's own path can change a vote, so only those are walked again.
+    A swap matters only from the first node of the row's path at which the donor's value would turn
+    the other way. So the plain walk notes those forks, and only they are followed afterwards.
     """
-    width, flat = x.shape[1], x.ravel()
-    on_path = np.zeros((row.size, width), bool)
-
-    def read_and_note(walk: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        on_path[walk, feature] = True
-        return flat[row[walk] * width + feature]
+    width = x.shape[1]
+    own, other = row * width, donor * width
+    fork = np.full(row.size * width, -1)
+
+    def read_and_note(walk: np.ndarray, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        value = x.take(own[walk] + feature)
+        threshold = trees.value[node]
+        turns = (value > threshold) != (x.take(other[walk] + feature) > threshold)
+        swap = walk * width + feature
+        first = np.flatnonzero(turns & (fork[swap] < 0))
+        fork[swap[first]] = node[first]
+        return value
 
     plain = _descend(trees, trees.roots[tree], read_and_note)
-    again, moved = np.nonzero(on_path)
-    own, other = row[again] * width, donor[again] * width
-    swapped = np.repeat(plain[:, None], width, axis=1)
-    swapped[again, moved] = _descend(
-        trees,
-        trees.roots[tree[again]],
-        lambda w, f: flat[np.where(f == moved[w], other[w], own[w]) + f],
-    )
-    return plain, swapped
-
-
-def _descend(
-    trees: Trees, node: np.ndarray, read: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """The leaf value below each ``node``; ``read(walks, features)`` supplies the inputs."""
+    forked = np.flatnonzero(fork >= 0)
+    origin, moved = np.divmod(forked, width)
+
+    def read_swapped(walk: np.ndarray, _: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        source = origin[walk]
+        return x.take(np.where(feature == moved[walk], other[source], own[source]) + feature)
+
+    swapped = np.repeat(plain, width)
+    swapped[forked] = _descend(trees, fork[forked], read_swapped)
+    return plain, swapped.reshape(row.size, width)
+
+
+def _descend(trees: Trees, node: np.ndarray, read: Callable[..., np.ndarray]) -> np.ndarray:
+    """The leaf value below each ``node``; ``read(walks, nodes, features)`` supplies the inputs."""
     reached = np.empty(node.size)
     walk = np.arange(node.size)
     while walk.size:
@@ -188,9 +196,6 @@ def _descend(
         if (feature == LEAF).any():
             reached[walk] = value
             going = np.flatnonzero(feature != LEAF)
-            walk = walk[going]
-            node = node[going]
-            feature = feature[going]
-            value = value[going]
-        node = trees.children.take(2 * node + (read(walk, feature) > value))
+            walk, node, feature, value = (part[going] for part in (walk, node, feature, value))
+        node = trees.children.take(2 * node + (read(walk, node, feature) > value))
     return reached

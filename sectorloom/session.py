@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sectorloom-"))
     return context.getCheckpointDir()
@@ -51,9 +51,15 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
-    """A task per core and wave, or the session's shuffle partitions if it sets more than that."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, waves * spark.sparkContext.defaultParallelism)
+    """The session's shuffle partitions, but at least a task per core and wave.
+
+    On a single machine Spark's default of 200 counts only if the session really asks for it.
+    """
+    configured = (
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    )
+    return max(int(configured), waves * spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
@@ -71,3 +77,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

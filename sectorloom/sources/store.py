@@ -4,6 +4,7 @@ Every write goes to a new numbered folder and counts once Spark has marked it fi
 
     closes/000001-replace/           a complete table; everything before it is superseded
     closes/000002-upsert-2024-05/    the rows that batch "2024-05" inserted or changed
+    closes/000027-merged-2/          stands for all writes from number 2 on, to keep reads cheap
 
 So a stopped job leaves the earlier table readable, the listing records which batches are done,
 and a batch writes only its own rows. Nothing is ever deleted; :meth:`Store.superseded` tells a
@@ -27,18 +28,27 @@ from pyspark.sql.types import StructType
 
 from sectorloom.session import new_run_folder, side_by_side
 
-# Reading reconciles the upserts since the last complete table, so after this many it is rewritten.
-MAX_PENDING_UPSERTS = 24
+# Reading an upserted table reconciles its folders, so beyond this many some are merged.
+MAX_FOLDERS = 24
 
-_DESCRIPTION_FILE = re.compile(r"((\d+)-(replace|append|upsert)-?(.*))\.json")
+_DESCRIPTION_FILE = re.compile(r"((\d+)-(replace|append|upsert|merged)-?(.*))\.json")
 
 
 class _Write(NamedTuple):
+    """One folder of a table. It takes the place of all earlier ones from ``covers_from`` on."""
+
     number: int
-    kind: str
+    covers_from: int
     batch: str
     path: str
 
+    @classmethod
+    def parse(cls, table: str, match: re.Match) -> _Write:
+        folder, number, kind, label = match.groups()
+        covers_from = {"replace": 0, "merged": label}.get(kind, number)
+        batch = "" if kind == "merged" else unquote(label.replace("+", "%"))
+        return cls(int(number), int(covers_from), batch, f"{table}/{folder}")
+
 
 class Store:
     """The tables of one output folder; without a folder, a new one in the shared folder."""
@@ -63,7 +73,7 @@ class Store:
         A run without a name is never resumed.
         """
         live = self._live(name) if run else []
-        if live and live[0].batch == _folder_safe(run):
+        if live and live[0].batch == run:
             return self.load(name)
         return self.save(name, build(), batch=run)
 
@@ -78,8 +88,12 @@ class Store:
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], batch: str = "") -> DataFrame:
         """As :meth:`append`, but the rows replace all saved rows that have their keys."""
-        if len(self._live(name)) > MAX_PENDING_UPSERTS and not self.is_done(name, batch):
-            self.save(name, self.load(name))
+        live = self._live(name)
+        if len(live) > MAX_FOLDERS:
+            recent = self._worth_merging(live)
+            merged = _latest([self._read(rows.schema, write.path) for write in recent], keys)
+            path = self._begin(name, "merged", str(recent[0].covers_from), rows.schema, keys)
+            _write(merged.write.format("parquet"), path)
         return self._add(name, "upsert", rows, keys, batch)
 
     def export(self, name: str, writer: DataFrameWriter) -> str:
@@ -123,16 +137,16 @@ class Store:
     def batches(self, name: str) -> list[str]:
         """The names of the batches that have been written to the table, oldest first."""
         finished = filter(self._is_finished, reversed(self._started(name)))
-        return [unquote(write.batch.replace("+", "%")) for write in finished if write.batch]
+        return [write.batch for write in finished if write.batch]
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up the table or export now, oldest first."""
         return [write.path for write in self._live(name)]
 
     def superseded(self, name: str) -> list[str]:
-        """The folders that a later complete table has made obsolete."""
+        """The folders, finished or not, that later writes have made obsolete."""
         live = self._live(name)
-        return [w.path for w in self._started(name) if live and w.number < live[0].number]
+        return [w.path for w in self._started(name) if live and w < live[-1] and w not in live]
 
     def _add(
         self, name: str, kind: str, rows: DataFrame, keys: Sequence[str], batch: str
@@ -151,7 +165,8 @@ class Store:
     ) -> str:
         """Claim the table's next folder by putting a description of its rows beside it."""
         number = 1 + max((write.number for write in self._started(name)), default=0)
-        path = f"{self.folder}/{name}/{number:06d}-{kind}" + (batch and f"-{_folder_safe(batch)}")
+        label = quote(batch, safe="").replace("%", "+")
+        path = f"{self.folder}/{name}/{number:06d}-{kind}" + (label and f"-{label}")
         stream = self._files.create(self._hadoop_path(f"{path}.json"), False)
         try:
             stream.write(json.dumps({"schema": schema.jsonValue(), "keys": list(keys)}).encode())
@@ -161,39 +176,39 @@ class Store:
 
     def _started(self, name: str) -> list[_Write]:
         """Every write, finished or not, latest first."""
-        table = self._hadoop_path(f"{self.folder}/{name}")
-        entries = self._files.listStatus(table) if self._files.exists(table) else ()
+        table = f"{self.folder}/{name}"
+        path = self._hadoop_path(table)
+        entries = self._files.listStatus(path) if self._files.exists(path) else ()
         matches = (_DESCRIPTION_FILE.fullmatch(entry.getPath().getName()) for entry in entries)
-        writes = (
-            _Write(int(number), kind, batch, f"{self.folder}/{name}/{folder}")
-            for folder, number, kind, batch in (match.groups() for match in matches if match)
-        )
-        return sorted(writes, reverse=True)
+        return sorted((_Write.parse(table, match) for match in matches if match), reverse=True)
 
     def _is_finished(self, write: _Write) -> bool:
         return self._files.exists(self._hadoop_path(f"{write.path}/_SUCCESS"))
 
     def _find(self, name: str, batch: str) -> str | None:
-        attempts = (w for w in self._started(name) if batch and w.batch == _folder_safe(batch))
+        attempts = (write for write in self._started(name) if batch and write.batch == batch)
         return next((write.path for write in attempts if self._is_finished(write)), None)
 
     def _live(self, name: str) -> list[_Write]:
         live = []
-        for write in filter(self._is_finished, self._started(name)):
-            live.append(write)
-            if write.kind == "replace":
-                break
+        for write in self._started(name):
+            if (not live or write.number < live[-1].covers_from) and self._is_finished(write):
+                live.append(write)
         return live[::-1]
 
+    def _worth_merging(self, live: list[_Write]) -> list[_Write]:
+        """All but the old folders that outweigh what came after, so a large table is left alone."""
+        sizes = [self._files.getContentSummary(self._hadoop_path(w.path)).getLength() for w in live]
+        first = 0
+        while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return live[first:]
+
 
 def _write(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
 
 
-def _folder_safe(batch: str) -> str:
-    return quote(batch, safe="").replace("%", "+")
-
-
 def _latest(versions: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """For every key, the rows of the last version that has it."""
     numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]

@@ -19,7 +19,7 @@ LIVE_WINDOW = 20
 LIVE_COLUMNS = ("returns", "ma20", "ema20", "macd", "macd_signal", "volatility20")
 LIVE_INDICATORS = f"index_id bigint, trade_date date, {' double, '.join(LIVE_COLUMNS)} double"
 NEXT_FORECASTS = "index_id bigint, origin_date date, predicted double"
-ERROR_SUMS = "run_id bigint, month_start date, n_pairs bigint, squared double, absolute double"
+MONTHLY_ERRORS = "run_id bigint, month_start date, n_pairs bigint, rmse double, mae double"
 
 
 def stream_indicators(
@@ -113,13 +113,12 @@ def stream_forecast_errors(
         sums = store.append("new_errors", add_up(new), batch)
         if store.exists("monthly_errors"):
             earlier = store.load("monthly_errors").join(sums, month_key, "semi")
-            sums = add_up(earlier.unionByName(sums))
-        store.upsert("monthly_errors", sums, month_key, batch)
+            sums = add_up(earlier.select(*sums.columns).union(sums))
+        means = {
+            "rmse": F.sqrt(F.col("squared") / F.col("n_pairs")),
+            "mae": F.col("absolute") / F.col("n_pairs"),
+        }
+        store.upsert("monthly_errors", sums.withColumns(means), month_key, batch)
 
     runner.finish(runner.start(errors, store, "new_errors", upsert, mode="append", every=every))
-    return store.load("monthly_errors", or_empty=ERROR_SUMS).select(
-        *month_key,
-        "n_pairs",
-        F.sqrt(F.col("squared") / F.col("n_pairs")).alias("rmse"),
-        (F.col("absolute") / F.col("n_pairs")).alias("mae"),
-    )
+    return store.load("monthly_errors", or_empty=MONTHLY_ERRORS).drop("squared", "absolute")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
 from itertools import count, groupby
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -136,6 +138,17 @@ def write_sheets(folder: Path, lines: pa.Table) -> str:
     return str(folder)
 
 
+def run_cases(request: pytest.FixtureRequest, case: Callable) -> dict[tuple, Future]:
+    """Call ``case`` with the parameters of each selected test that uses the requesting fixture.
+
+    Several run at a time, because a job on so little data leaves most cores idle.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    parameters = [item.callspec.params for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {tuple(given.values()): pool.submit(case, **given) for given in parameters}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

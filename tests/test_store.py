@@ -49,8 +49,8 @@ def test_a_named_batch_is_appended_once(store, rows):
     assert_identical(store.load("t"), [("a", 1)] * 2)
 
 
-def test_upserts_replace_by_key_through_a_rewrite(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_replace_by_key_through_merges(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store.save("t", rows(a=0, b=0))
     for n in range(1, 5):
         store.upsert("t", rows(a=n, **{f"k{n}": n}), ["key"], str(n))
@@ -59,6 +59,19 @@ def test_upserts_replace_by_key_through_a_rewrite(store, rows, monkeypatch):
     assert len(store.locations("t")) <= 3
 
 
+def test_merging_small_upserts_leaves_a_large_table_alone(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store.save("t", spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    (large,) = store.locations("t")
+    for n in range(1, 8):
+        store.upsert("t", rows(**{"0": n, str(n): 1}), ["key"], f"batch {n}")
+    assert store.locations("t")[0] == large
+    assert len(store.locations("t")) <= 4
+    assert store.batches("t") == [f"batch {n}" for n in range(1, 8)]
+    assert not set(store.superseded("t")) & set(store.locations("t"))
+    assert_identical(store.load("t").agg(F.count("*"), F.sum("value")), [(20_000, 14)])
+
+
 def test_an_upsert_replaces_all_rows_of_a_key(store, rows):
     store.upsert("t", rows(a=1, b=1).union(rows(a=2, b=2)), ["key"])
     store.upsert("t", rows(a=3), ["key"])
@@ -102,3 +115,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         Store(spark)
+
+
+def test_the_task_count_follows_the_session_but_covers_every_core(spark, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", 1)
+    assert session.task_count(spark, waves=3) == 3 * cores
+    setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 50_000)
+    assert session.task_count(spark) == 50_000
