@@ -42,9 +42,12 @@ def _stack(rows: DataFrame, keep: Sequence[str], cells: Sequence[Column]) -> Dat
     return rows.select(*map(column, keep), F.inline(F.array(*cells)))
 
 
-def unpivot_prices(wide: DataFrame, ids: Sequence[str], companies: Sequence[str]) -> DataFrame:
-    """``ids, company, price`` for those ``companies`` that are columns. Missing prices stay."""
-    present = [name for name in dict.fromkeys(companies) if name in wide.columns]
+def unpivot_prices(
+    wide: DataFrame, ids: Sequence[str], companies: Sequence[str] | None = None
+) -> DataFrame:
+    """``ids, company, price`` for the other columns, or those among ``companies``. Gaps stay."""
+    wanted = set(wide.columns if companies is None else companies).difference(ids)
+    present = [name for name in wide.columns if name in wanted]
     if not present:
         blank = F.lit(None).cast("struct<company: string, price: double>")
         return _stack(wide, ids, [blank]).limit(0)

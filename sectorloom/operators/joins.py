@@ -23,7 +23,9 @@ def sliced_join(
     rows = rows.withColumn("_slice", slice_no)
     copies = lookup.join(rows.select(*keys, "_slice").distinct(), list(keys))
     sliced_key = [*keys, "_slice"]
-    return spread(rows, sliced_key).join(copies.hint("merge"), sliced_key, how).drop("_slice")
+    left = spread(rows, sliced_key)
+    right = spread(copies, sliced_key)
+    return left.join(right.hint("merge"), sliced_key, how).drop("_slice")
 
 
 def lookup_join(

@@ -50,7 +50,8 @@ def cut_segments(
 def fill_segments(segmented: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``position``, from 1 in each series, and fill nulls as :func:`gaps.fill_gaps` does.
 
-    ``segment_end`` is the last position of the row's segment. Series without a value give no rows.
+    ``segment_end`` is the last position of the row's segment, and ``is_cut`` tells whether its
+    series has other segments. Series without any value give no rows.
     """
     segments = Series(tuple(keys), "segment", "n_rows")
     known_place = F.when(F.isnotnull(value), F.col("place"))
@@ -76,6 +77,7 @@ def fill_segments(segmented: DataFrame, keys: Sequence[str], value: str) -> Data
             *segments.row_key,
             "shift",
             (F.col("first_place") + F.col("n_rows") - 1 + F.col("shift")).alias("segment_end"),
+            (rolling.row_count(segments) > 1).alias("is_cut"),
             F.expr("lag(tail) IGNORE NULLS").over(segments.ordered).alias("earlier"),
             F.expr("lead(head) IGNORE NULLS").over(segments.ordered).alias("later"),
         )
@@ -84,13 +86,12 @@ def fill_segments(segmented: DataFrame, keys: Sequence[str], value: str) -> Data
     after = F.coalesce("_after", "later")
     line = gaps.on_line(before, after, F.col("position"))
     return (
-        spread(segmented, segments.row_key)
-        .join(context.hint("shuffle_hash"), segments.row_key)
+        _with_context(spread(segmented, segments.row_key), context, keys, "inner")
         .withColumn("position", F.col("place") + F.col("shift"))
         .transform(gaps.with_neighbours, _inside(keys, value), "position")
         .withColumn(value, F.coalesce(value, line, before["value"], after["value"]))
         .where(F.isnotnull(value))
-        .select(*segmented.drop("place").columns, "position", "segment_end")
+        .select(*segmented.drop("place").columns, "position", "segment_end", "is_cut")
     )
 
 
@@ -102,7 +103,8 @@ def smooth_segments(
         raise ValueError("only means of the value itself can be carried across segments")
     inside = _inside(keys, value)
     lengths = smoothing.average_lengths
-    context = _carried_context(filled, keys, value, max(lengths, default=1), smoothing.price_spans)
+    cut = filled.where("is_cut")
+    context = _carried_context(cut, keys, value, max(lengths, default=1), smoothing.price_spans)
 
     def across_the_cut(length: int) -> Column:
         """The mean of a window that begins before the row's segment."""
@@ -113,8 +115,7 @@ def smooth_segments(
     running = {"_row_no": rolling.row_number(inside), "_sum": F.sum(value).over(inside.so_far)}
     edges = [across_the_cut(length).alias(f"_edge{length}") for length in lengths]
     return (
-        filled.withColumns(running)
-        .join(context.hint("shuffle_hash"), list(inside.keys))
+        _with_context(filled.withColumns(running), context, keys, "left")
         .select(*filled.columns, *edges, *smoothing.state_columns)
         .transform(with_smoothing, inside, smoothing)
         .withColumns({f"ma{n}": F.coalesce(f"ma{n}", f"_edge{n}") for n in lengths})
@@ -126,6 +127,12 @@ def _inside(keys: Sequence[str], value: str) -> Series:
     return Series((*keys, "segment"), "position", value)
 
 
+def _with_context(rows: DataFrame, context: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Bring each segment's one context row to its rows, which stay where and as they are."""
+    segment_key = [*keys, "segment"]
+    return rows.join(spread(context, segment_key).hint("shuffle_hash"), segment_key, how)
+
+
 def _carried_context(
     rows: DataFrame, keys: Sequence[str], value: str, n_recent: int, spans: Sequence[int]
 ) -> DataFrame:

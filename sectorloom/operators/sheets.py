@@ -181,22 +181,19 @@ def findings(parsed: DataFrame) -> DataFrame:
         )
 
     dates = accepted_lines(parsed).select("sheet_id", "line_no", "date_text", "trade_date")
-    first_lines = (
-        dates.groupBy("sheet_id", "trade_date")
-        .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
-        .where("first_line_no < last_line_no")
-        .withColumn(
-            "_slice", F.explode(F.sequence(*map(_slice_no, ("first_line_no", "last_line_no"))))
-        )
+    dates = dates.withColumn("slice_no", _slice_no())
+    in_slice = ["sheet_id", "trade_date", "slice_no"]
+    first_line_no = F.min("first_in_slice").over(Window.partitionBy("sheet_id", "trade_date"))
+    slices_with_repeats = (
+        dates.groupBy(*in_slice)
+        .agg(F.min("line_no").alias("first_in_slice"), F.max("line_no").alias("last_in_slice"))
+        .withColumn("first_line_no", first_line_no)
+        .where("first_line_no < last_in_slice")
     )
     date_problem = F.when(F.isnull("trade_date"), "bad_date").when(
         F.col("line_no") > F.col("first_line_no"), "repeated_date"
     )
-    bad_dates = (
-        dates.withColumn("_slice", _slice_no())
-        .join(first_lines, ["sheet_id", "trade_date", "_slice"], "left")
-        .where(date_problem.isNotNull())
-    )
+    bad_dates = dates.join(slices_with_repeats, in_slice, "left").where(date_problem.isNotNull())
     is_junk = ~text.is_missing_text("text") & text.parse_number("text").isNull()
     bad_numbers = all_fields(parsed).where((F.col("column_no") > 1) & is_junk)
     return (

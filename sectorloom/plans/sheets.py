@@ -10,6 +10,7 @@ from sectorloom.operators.cleaning import MAX_MISSING
 from sectorloom.operators.indicators import feature_table
 from sectorloom.plans import inputs
 from sectorloom.series import SECTOR
+from sectorloom.session import side_by_side
 from sectorloom.sources.store import Store
 
 __all__ = [
@@ -75,7 +76,11 @@ def ingest_price_sheets(
 
     Saves ``price_cells`` and sets the ``rejected_lines`` aside.
     """
-    return _ingest(Store(spark, output), inputs.sheet_lines(spark, data_dir, csv_folder))
+    parsed = sheets.parse_lines(inputs.sheet_lines(spark, data_dir, csv_folder))
+    saved = Store(spark, output).save_all(
+        price_cells=sheets.cells(parsed), rejected_lines=sheets.rejected_lines(parsed)
+    )
+    return saved["price_cells"]
 
 
 def clean_price_sheets(
@@ -91,9 +96,12 @@ def clean_price_sheets(
     the ``remaining_gaps`` before filling and the ``clean_prices``.
     """
     store = Store(spark, output)
-    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
-    cells = _ingest(store, lines, column_profile=sheet_column_profile(spark, data_dir, csv_folder))
-    return _clean(store, cells, max_missing)
+    cleaned, _ = side_by_side(
+        spark,
+        lambda: _load_and_clean(store, data_dir, csv_folder, max_missing),
+        lambda: store.save("column_profile", sheet_column_profile(spark, data_dir, csv_folder)),
+    )
+    return cleaned
 
 
 def sheets_to_sector_features(
@@ -109,24 +117,21 @@ def sheets_to_sector_features(
     ``sector_index`` and the ``sector_features``.
     """
     store = Store(spark, output)
-    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
-    cleaned = _clean(store, _ingest(store, lines), max_missing)
+    cleaned = _load_and_clean(store, data_dir, csv_folder, max_missing)
     prices = sectors.assign_sectors(sheets.latest_cells(cleaned), inputs.mapping(spark, data_dir))
     index = store.save("sector_index", sectors.cross_section_mean(prices))
     return store.save("sector_features", feature_table(index.drop("n_members"), SECTOR))
 
 
-def _ingest(store: Store, lines: DataFrame, **reports: DataFrame) -> DataFrame:
-    parsed = sheets.parse_lines(lines)
-    cells = sheets.cells(parsed)
-    rejected = sheets.rejected_lines(parsed)
-    return store.save_all(price_cells=cells, rejected_lines=rejected, **reports)["price_cells"]
-
-
-def _clean(store: Store, cells: DataFrame, max_missing: int) -> DataFrame:
-    counts = sheets.missing_prices(cells, max_missing)
-    reports = store.save_all(
-        dropped_columns=counts.where("is_dropped").drop("is_dropped"),
+def _load_and_clean(
+    store: Store, data_dir: str, csv_folder: str | None, max_missing: int
+) -> DataFrame:
+    cells = ingest_price_sheets(store.spark, data_dir, store.folder, csv_folder)
+    counts = store.save("missing_prices", sheets.missing_prices(cells, max_missing))
+    dropped = counts.where("is_dropped").drop("is_dropped")
+    saved = store.save_all(
+        clean_prices=sheets.clean_cells(cells, dropped),
+        dropped_columns=dropped,
         remaining_gaps=counts.where("NOT is_dropped").drop("is_dropped"),
     )
-    return store.save("clean_prices", sheets.clean_cells(cells, reports["dropped_columns"]))
+    return saved["clean_prices"]

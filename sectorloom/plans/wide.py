@@ -28,22 +28,27 @@ def clean_wide_csv(
     data_dir: str,
     output: str | None = None,
     max_missing: int = cleaning.MAX_MISSING,
+    fill: float | None = 0.0,
 ) -> DataFrame:
     """Clean one wide CSV export and keep it wide: drop sparse companies and zero-fill the rest.
 
     Here ``data_dir`` is the export itself: a file, or a folder of files with the same header.
+    A ``fill`` of None leaves the gaps open, so that a later step can interpolate them.
     """
-    return clean_wide_table(Store(spark, output), read_wide_csv(spark, data_dir), max_missing)
+    return clean_wide_table(Store(spark, output), read_wide_csv(spark, data_dir), max_missing, fill)
 
 
-def clean_wide_table(store: Store, export: DataFrame, max_missing: int) -> DataFrame:
+def clean_wide_table(
+    store: Store, export: DataFrame, max_missing: int, fill: float | None
+) -> DataFrame:
     """Clean a table of day/month/year text followed by a column per company.
 
     Saves ``raw_prices`` under normalised names, its ``column_profile`` and the ``clean_prices``.
     """
     raw = store.save("raw_prices", cleaning.designate_date(cleaning.normalize_names(export)))
     kept = cleaning.drop_sparse_series(cleaning.as_prices(raw), max_missing)
-    cleaned = cleaning.fill_constant(kept).withColumn("date", parse_dmy_date("date"))
+    filled = kept if fill is None else cleaning.fill_constant(kept, value=fill)
+    cleaned = filled.withColumn("date", parse_dmy_date("date"))
     saved = store.save_all(column_profile=cleaning.profile_columns(raw), clean_prices=cleaned)
     return saved["clean_prices"]
 

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,7 +31,10 @@ def get_session(
     builder = SparkSession.builder.appName("sectorloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, task_count(spark))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +61,7 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     """
     configured = (
         spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+        or spark.conf.get(PARTITIONS_SETTING, "1" if _is_local(spark) else "200")
     )
     return max(int(configured), waves * spark.sparkContext.defaultParallelism)
 

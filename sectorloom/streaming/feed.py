@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectorloom.operators import quotes, sectors
 from sectorloom.operators.quotes import CLOSE_KEY
 from sectorloom.plans import inputs
+from sectorloom.plans.incremental import merge_quotes
 from sectorloom.series import SECTOR
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import stream_table
@@ -60,23 +61,22 @@ def stream_sector_mean(
 ) -> DataFrame:
     """Publish each sector's daily mean close, revised as late and corrected quotes arrive.
 
-    Changed closes go into ``member_closes``. Only the sector days that they belong to are averaged
-    again, from the files of those dates, and upserted into ``sector_means``.
+    Each micro-batch is merged into ``closing_prices``, which is all the state there is. Only the
+    sector days with a changed close are averaged again and upserted into ``sector_means``.
     """
     store = Store(spark, output)
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     mapping = inputs.mapping(spark, data_dir)
 
-    def revise(rows: DataFrame, batch: str) -> None:
-        changed = store.upsert("member_closes", rows.select(*CLOSE_KEY, "price"), CLOSE_KEY, batch)
-        closes = quotes.within_dates(store.load("member_closes"), changed)
+    def revise(arrived: DataFrame, batch: str) -> None:
+        changed = merge_quotes(store, arrived, calendar, batch)
+        closes = quotes.within_dates(store.load("closing_prices"), changed)
         touched = sectors.assign_sectors(changed, mapping).select(*SECTOR.row_key).distinct()
         means = sectors.cross_section_mean(sectors.assign_sectors(closes, mapping))
         revised = means.join(touched, SECTOR.row_key, "semi")
         named = revised.toDF(*SECTOR.row_key, "mean_price", "n_observed")
         store.upsert("sector_means", named, SECTOR.row_key, batch)
 
-    closes = quotes.closes(quotes.usable_quotes(feed, calendar))
-    runner.finish(runner.start(closes, store, "member_closes", revise, every=every))
+    runner.finish(runner.start(feed, store, "closing_prices", revise, every=every))
     return store.load("sector_means", or_empty=SECTOR_MEANS)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sectorloom.session import task_count
+from sectorloom.session import PARTITIONS_SETTING, task_count
 from sectorloom.sources.store import Store
 
 # State that is never evicted has to live on disk. A session's own choice of these takes precedence.
@@ -32,7 +32,9 @@ def start(
 ) -> StreamingQuery:
     """Call ``write(rows, batch)`` per micro-batch: ``every`` so often, or until the input ends.
 
-    ``write`` computes the rows once, by writing to ``table``, and goes on from what that saved.
+    The rows of a stateful stream must be computed only once, by a write to ``table``; later steps
+    go on from what that saved.
+
     A micro-batch that is repeated after a stop has the same rows and the same ``batch`` name, and
     the store skips the writes that it finished under that name. So each row takes effect once.
     """
@@ -50,7 +52,7 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    partitions = {"spark.sql.shuffle.partitions": str(task_count(store.spark))}
+    partitions = {PARTITIONS_SETTING: str(task_count(store.spark))}
     with _defaults(store.spark, STATE_ON_DISK | partitions):
         return writer.start()
 
