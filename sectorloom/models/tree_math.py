@@ -29,6 +29,28 @@ class Trees(NamedTuple):
         return cls(np.arange(n_trees), feature, value, np.stack([left, left + 1], axis=1))
 
 
+class _Level(NamedTuple):
+    """The samples in one level of all trees, node after node: row, draws, and samples per node."""
+
+    row: np.ndarray
+    weight: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def per_node(self, combine: np.ufunc, of_samples: np.ndarray) -> np.ndarray:
+        return combine.reduceat(of_samples, self.starts)
+
+    def per_sample(self, of_nodes: np.ndarray) -> np.ndarray:
+        return np.repeat(of_nodes, self.sizes, axis=-1)
+
+    def of_nodes(self, kept: np.ndarray) -> _Level:
+        stays = self.per_sample(kept)
+        return _Level(self.row[stays], self.weight[stays], self.sizes[kept])
+
+
 def grow(
     x: np.ndarray,
     y: np.ndarray,
@@ -45,90 +67,85 @@ def grow(
     """
     ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T])
     tree, row = np.nonzero(bags)
-    weight = bags[tree, row].astype(float)
-    sizes = np.bincount(tree)
-    levels = []
-    while sizes.size:
-        starts, labels = np.cumsum(sizes) - sizes, y[row]
-        draws = np.add.reduceat(weight, starts)
-        low = np.minimum.reduceat(labels, starts)
-        high = np.maximum.reduceat(labels, starts)
-        value = np.clip(np.add.reduceat(weight * labels, starts) / draws, low, high)
-        feature = np.full(sizes.size, LEAF, np.int16)
-        gain = np.zeros(sizes.size)
-        is_open = (draws > node_size) & (low < high) & (len(levels) < max_depth)
-        levels.append((feature, value, gain))
-        if not is_open.any():
+    level = _Level(row, bags[tree, row].astype(float), np.bincount(tree))
+    grown = []
+    while level.sizes.size:
+        labels = y[level.row]
+        draws = level.per_node(np.add, level.weight)
+        low = level.per_node(np.minimum, labels)
+        high = level.per_node(np.maximum, labels)
+        value = np.clip(level.per_node(np.add, level.weight * labels) / draws, low, high)
+        feature = np.full(value.size, LEAF, np.int16)
+        gain = np.zeros(value.size)
+        grown.append((feature, value, gain))
+        is_open = (draws > node_size) & (low < high)
+        if len(grown) > max_depth or not is_open.any():
             break
 
-        stays = np.repeat(is_open, sizes)
-        nodes = np.flatnonzero(is_open)
-        row = row[stays]
-        weight = weight[stays]
-        sizes = sizes[nodes]
-        residual = weight * (y[row] - np.repeat(value[nodes], sizes))
-        shuffled = rng.permuted(np.tile(np.arange(len(ranks)), (nodes.size, 1)), axis=1)
-        chosen, best, n_left, order = _best_splits(
-            ranks, shuffled[:, :n_candidates].T, row, weight, residual, sizes
+        # Labels are scaled to the range of their node, so no node's rounding swamps another.
+        level = level.of_nodes(is_open)
+        span = (high - low)[is_open]
+        scaled = (y[level.row] - level.per_sample(low[is_open])) / level.per_sample(span)
+        shuffled = rng.permuted(np.tile(np.arange(len(ranks)), (span.size, 1)), axis=1)
+        chosen, best, n_left, level = _best_splits(
+            level, scaled, ranks, shuffled[:, :n_candidates].T
         )
 
         splits = best > 0
-        cut = (np.cumsum(sizes) - sizes + n_left)[splits]
-        chosen = chosen[splits]
-        below = x[row[order[cut - 1]], chosen]
-        above = x[row[order[cut]], chosen]
-        middle, nodes = below / 2 + above / 2, nodes[splits]
-        feature[nodes], gain[nodes] = chosen, best[splits]
-        value[nodes] = np.where(middle < above, middle, below)
-        order = order[np.repeat(splits, sizes)]
-        row, weight = row[order], weight[order]
-        sizes = np.stack([n_left, sizes - n_left], axis=1)[splits].ravel()
-    return tuple(np.concatenate(part) for part in zip(*levels))
+        nodes = np.flatnonzero(is_open)[splits]
+        first_right = (level.starts + n_left)[splits]
+        below, above = (x[level.row[at], chosen[splits]] for at in (first_right - 1, first_right))
+        middle = below / 2 + above / 2
+        feature[nodes] = chosen[splits]
+        value[nodes] = np.where((below <= middle) & (middle < above), middle, below)
+        gain[nodes] = (best * span * span)[splits]
+        halves = np.stack([n_left, level.sizes - n_left], axis=1)[splits]
+        level = level.of_nodes(splits)._replace(sizes=halves.ravel())
+    return tuple(np.concatenate(part) for part in zip(*grown))
 
 
 def _best_splits(
-    ranks: np.ndarray,
-    candidates: np.ndarray,
-    row: np.ndarray,
-    weight: np.ndarray,
-    residual: np.ndarray,
-    sizes: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per node the best feature, its gain and its left size; and the samples, left ones first.
-
-    Samples arrive grouped by node. Packing (node, rank, place in the node) into one integer lets
-    a single plain sort per candidate put the samples of every node in feature order.
+    level: _Level, labels: np.ndarray, ranks: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Level]:
+    """Per node the best feature, its gain and its left size; and the level, left samples first.
+
+    Packing (node, rank, place in the node) into one integer lets a single plain sort per candidate
+    put the samples of every node in feature order.
     """
-    starts = np.cumsum(sizes) - sizes
+    row, weight, sizes = level
+    starts = level.starts
     place = np.arange(row.size)
-    node = np.repeat(np.arange(sizes.size), sizes)
-    start = np.repeat(starts, sizes)
+    node = level.per_sample(np.arange(sizes.size))
+    start = level.per_sample(starts)
     n_rows = ranks.shape[1]
     bits = int(sizes.max()).bit_length()
     packed = np.int32 if (sizes.size * n_rows) << bits < 2**31 else np.int64
-    keys = (ranks << bits).astype(packed).take(np.repeat(candidates * n_rows, sizes, axis=1) + row)
-    keys += ((node * n_rows << bits) + place - start).astype(packed)
+    keys = (ranks << bits).astype(packed).take(level.per_sample(candidates * n_rows) + row)
+    keys += (((node * n_rows) << bits) + place - start).astype(packed)
     keys.sort(axis=1)
-    order = (keys & (1 << bits) - 1) + start
+    order = (keys & (2**bits - 1)) + start
     keys >>= bits
 
-    # Residuals add up to zero in every node, so one running sum serves all nodes.
-    gain = residual.take(order).cumsum(axis=1)
-    left = weight.take(order).cumsum(axis=1)
-    draws = np.add.reduceat(weight, starts)
-    left -= np.repeat(np.cumsum(draws) - draws, sizes)
-    left *= np.repeat(draws, sizes) - left
-    left[:, starts + sizes - 1] = np.inf
+    # A cut gains (left residual)**2 * draws / (left draws * right draws). Residuals add up to zero
+    # in every node, so one running sum serves all nodes. No cut ends a node or parts equal values.
+    draws = level.per_node(np.add, weight)
+    means = level.per_node(np.add, weight * labels) / draws
+    gain = (weight * (labels - level.per_sample(means))).take(order).cumsum(axis=1)
+    balance = weight.take(order).cumsum(axis=1)
+    balance -= level.per_sample(np.cumsum(draws) - draws)
+    balance *= level.per_sample(draws) - balance
+    balance[:, starts + sizes - 1] = np.inf
     gain *= gain
-    gain /= left
+    gain /= balance
     gain[:, :-1][keys[:, 1:] == keys[:, :-1]] = 0
 
     top = gain.max(axis=0)
-    best = np.maximum.reduceat(top, starts)
-    last_left = np.minimum.reduceat(np.where(top == best[node], place, row.size), starts)
+    best = level.per_node(np.maximum, top)
+    last_left = level.per_node(np.minimum, np.where(top == best[node], place, row.size))
     winner = gain[:, last_left].argmax(axis=0)
     chosen = candidates[winner, np.arange(sizes.size)]
-    return chosen, best * draws, last_left - starts + 1, order.take(winner[node] * row.size + place)
+    order = order.take(winner[node] * row.size + place)
+    return chosen, best * draws, last_left - starts + 1, _Level(row[order], weight[order], sizes)
 
 
 def heap_numbers(trees: Trees) -> tuple[np.ndarray, np.ndarray]:

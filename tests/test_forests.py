@@ -4,6 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -68,6 +71,18 @@ def test_every_split_is_the_best_that_a_full_search_finds(seed, n_rows):
         check(root, np.repeat(np.arange(n_rows), bag))
 
 
+@settings(deadline=None, database=None)
+@given(arrays(float, (25, 3), elements=st.floats(-1e70, 1e70)))
+def test_a_tree_grown_to_single_rows_recalls_labels_of_any_magnitude(table):
+    x = np.column_stack([table[:, :2], np.arange(25)])
+    y = table[:, 2]
+    feature, value, _ = tree_math.grow(
+        x, y, np.ones((2, 25), int), 3, 1, 62, np.random.default_rng(0)
+    )
+    votes = tree_math.votes(Trees.in_level_order(2, feature, value), x)
+    np.testing.assert_array_equal(votes, [y, y])
+
+
 def test_walking_only_the_affected_paths_equals_scoring_every_variant():
     x, _, _, trees, _ = random_trees(5)
     tree, row = np.divmod(np.arange(5 * 40), 40)
@@ -81,11 +96,11 @@ def test_walking_only_the_affected_paths_equals_scoring_every_variant():
 
 @pytest.fixture(scope="module")
 def toy(spark):
-    """Series 1 follows its signal, series 2 is constant and series 3 has a broken label."""
+    """Series 1 follows its signal, 2 is constant, 3 has a broken label and 4 absurd ones."""
     rng, rows = np.random.default_rng(0), []
     for n, day in enumerate(weekdays(120)):
         signal, noise = rng.normal(size=2).tolist()
-        labels = {1: 10 * signal, 2: 0.1, 3: np.nan if n == 7 else noise}
+        labels = {1: 10 * signal, 2: 0.1, 3: np.nan if n == 7 else noise, 4: 1e300 * noise}
         rows += [(key, day, label, signal, noise, 1, n % 5 > 0) for key, label in labels.items()]
     columns = "label double, signal double, noise double, flat int, is_train boolean"
     return frame(spark, rows, f"index_id bigint, trade_date date, {columns}")
@@ -101,7 +116,7 @@ def toy_forests(spark, toy):
 
 def test_a_broken_series_is_recorded_and_the_others_are_fitted(toy_forests):
     sizes = toy_forests.groupBy("index_id").agg(F.sum("n_trees"), F.count("error_text"))
-    assert_identical(sizes, [(1, 150, 0), (2, 150, 0), (3, None, 2)])
+    assert_identical(sizes, [(1, 150, 0), (2, 150, 0), (3, None, 2), (4, None, 2)])
 
 
 @pytest.mark.parametrize("measure", [forest.permutation_importance, forest.impurity_importance])
