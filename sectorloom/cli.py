@@ -20,14 +20,13 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 
     A value is read as JSON if it is that, and as plain text otherwise.
     """
-    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
-    settable = [name for name in defaults if name not in ("spark", "data_dir", "output")]
+    defaults = _defaults(job)
     arguments = {}
     for assignment in assignments:
         target, equals, text = assignment.partition("=")
         name, _, field = target.partition(".")
-        if not equals or name not in settable:
-            raise ValueError(f"{assignment!r} is not NAME=VALUE with a NAME among {settable}")
+        if not equals or name not in defaults:
+            raise ValueError(f"{assignment!r} is not NAME=VALUE with a NAME among {[*defaults]}")
         value = _parse(text)
         if field:
             value = dataclasses.replace(arguments.get(name, defaults[name]), **{field: value})
@@ -35,6 +34,20 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
     return arguments
 
 
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.name not in ("spark", "data_dir", "output")}
+
+
+def _describe(defaults: dict[str, object], prefix: str = "") -> str:
+    return ", ".join(
+        _describe(dataclasses.asdict(value), f"{name}.")
+        if dataclasses.is_dataclass(value)
+        else f"{prefix}{name}={json.dumps(value)}"
+        for name, value in defaults.items()
+    )
+
+
 def _parse(text: str) -> object:
     try:
         value = json.loads(text)
@@ -52,7 +65,11 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command.add_argument("--output", help="the folder for saved tables, and for the result")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
         command.add_argument(
-            "--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
+            "--set",
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help=f"change a default: {_describe(_defaults(job)) or 'this job has none'}",
         )
     return parser
 

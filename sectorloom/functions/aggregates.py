@@ -14,14 +14,13 @@ def repeatable_sum(value: Column | str) -> Column:
     """A sum whose last bit does not depend on the order or the partitioning of the rows.
 
     Models amplify last-bit noise in their inputs into visibly different fits. Each value is
-    therefore cut into three parts on fixed binary grids, which add up without rounding for up to
-    2**24 rows a group; in larger groups the result is as good as an ordinary sum.
+    therefore cut into three parts on fixed binary grids, which add up without rounding. That holds
+    for values from 0.004 and up to 2**24 rows a group; beyond, it is as good as an ordinary sum.
     """
     whole = F.rint(column(value))
-    scaled_rest = F.nanvl(column(value) - whole, F.lit(0.0)) * _GRID
-    coarse = F.rint(scaled_rest)
-    fine = F.rint((scaled_rest - coarse) * _GRID)
-    return F.sum(whole) + (F.sum(coarse) + F.sum(fine) / _GRID) / _GRID
+    rest = F.nanvl(column(value) - whole, F.lit(0.0)) * _GRID
+    coarse = F.rint(rest)
+    return F.sum(whole) + (F.sum(coarse) + F.sum(rest - coarse)) / _GRID
 
 
 def repeatable_mean(value: Column | str) -> Column:

@@ -22,7 +22,6 @@ class TradingCalendar:
             raise ValueError("the calendar has more rows than there are dates")
         dates = listed["trade_date"].unique().sort()
         self.size = len(dates)
-        self.first_date = dates[0].as_py() if self.size else None
         self.last_date = dates[-1].as_py() if self.size else None
         self._days = trading_days.sparkSession.createDataFrame(
             pa.table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,10 @@ def _floating(rows: DataFrame) -> list[str]:
 
 def normalize_names(wide: DataFrame) -> DataFrame:
     """Lower-case the column names and turn each run of white space into one underscore."""
-    return wide.toDF(*(text.normalize_header(name) for name in wide.columns))
+    names = [text.normalize_header(name) for name in wide.columns]
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"several columns would be named {', '.join(repeated)}")
+    return wide.toDF(*names)
 
 
 def designate_date(wide: DataFrame, name: str = "date") -> DataFrame:

@@ -110,12 +110,13 @@ def cells(parsed: DataFrame) -> DataFrame:
     )
 
 
-def profile_fields(fields: DataFrame, columns: DataFrame) -> DataFrame:
+def profile_columns(lines: DataFrame) -> DataFrame:
     """Per header column: its inferred class and its counts of rows, missing and distinct values."""
     missing = text.is_missing_text("text")
     number = F.col("number")
     counts = (
-        fields.groupBy(*COLUMN_KEY, "text")
+        all_fields(parse_lines(lines))
+        .groupBy(*COLUMN_KEY, "text")
         .count()
         .withColumn("number", text.parse_number("text"))
         .groupBy(*COLUMN_KEY)
@@ -133,7 +134,8 @@ def profile_fields(fields: DataFrame, columns: DataFrame) -> DataFrame:
     )
     n_values = F.when(is_numeric, F.col("n_numbers")).otherwise(F.col("n_texts"))
     return (
-        columns.join(counts, list(COLUMN_KEY), "left")
+        header_columns(lines)
+        .join(counts, list(COLUMN_KEY), "left")
         .fillna(0)
         .select(
             *COLUMN_KEY,

@@ -11,6 +11,7 @@ from sectorloom.operators.sectors import filled_index
 from sectorloom.series import INDEX
 from sectorloom.session import spread
 from sectorloom.sources.csv_files import read_sheet_folder
+from sectorloom.sources.store import Store
 from sectorloom.sources.tables import read_table
 
 
@@ -40,9 +41,12 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_lines(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
-    """The lines of the CSV exports: from a folder of files if one is given, else from the table."""
+    """The lines of the CSV exports: from a folder of files if one is given, else from the table.
+
+    Files are numbered once and saved in the shared folder, since jobs read the lines repeatedly.
+    """
     if csv_folder:
-        return read_sheet_folder(spark, csv_folder)
+        return Store(spark).save("sheet_lines", read_sheet_folder(spark, csv_folder))
     return read_table(spark, data_dir, "sheet_lines")
 
 

@@ -36,9 +36,7 @@ def sheet_column_profile(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
     """Profile every column of every export: its class and its missing and distinct values."""
-    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
-    fields = sheets.all_fields(sheets.parse_lines(lines))
-    return sheets.profile_fields(fields, sheets.header_columns(lines))
+    return sheets.profile_columns(inputs.sheet_lines(spark, data_dir, csv_folder))
 
 
 def sheet_date_audit(
@@ -64,7 +62,7 @@ def sheet_validation(
     rejected = findings.where(F.col("column_no") == 0).withColumnRenamed("found_text", "line_text")
     store.save_all(
         rejected_lines=rejected.drop("column_no"),
-        finding_counts=findings.groupBy("sheet_id", "problem").count(),
+        finding_counts=findings.groupBy("sheet_id", "problem").agg(F.count("*").alias("n_found")),
     )
     return findings
 
@@ -76,11 +74,7 @@ def ingest_price_sheets(
 
     Saves ``price_cells`` and sets the ``rejected_lines`` aside.
     """
-    parsed = sheets.parse_lines(inputs.sheet_lines(spark, data_dir, csv_folder))
-    saved = Store(spark, output).save_all(
-        price_cells=sheets.cells(parsed), rejected_lines=sheets.rejected_lines(parsed)
-    )
-    return saved["price_cells"]
+    return _ingest(Store(spark, output), inputs.sheet_lines(spark, data_dir, csv_folder))
 
 
 def clean_price_sheets(
@@ -96,10 +90,11 @@ def clean_price_sheets(
     the ``remaining_gaps`` before filling and the ``clean_prices``.
     """
     store = Store(spark, output)
+    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
     cleaned, _ = side_by_side(
         spark,
-        lambda: _load_and_clean(store, data_dir, csv_folder, max_missing),
-        lambda: store.save("column_profile", sheet_column_profile(spark, data_dir, csv_folder)),
+        lambda: _clean(store, _ingest(store, lines), max_missing),
+        lambda: store.save("column_profile", sheets.profile_columns(lines)),
     )
     return cleaned
 
@@ -117,16 +112,22 @@ def sheets_to_sector_features(
     ``sector_index`` and the ``sector_features``.
     """
     store = Store(spark, output)
-    cleaned = _load_and_clean(store, data_dir, csv_folder, max_missing)
+    cells = _ingest(store, inputs.sheet_lines(spark, data_dir, csv_folder))
+    cleaned = _clean(store, cells, max_missing)
     prices = sectors.assign_sectors(sheets.latest_cells(cleaned), inputs.mapping(spark, data_dir))
     index = store.save("sector_index", sectors.cross_section_mean(prices))
     return store.save("sector_features", feature_table(index.drop("n_members"), SECTOR))
 
 
-def _load_and_clean(
-    store: Store, data_dir: str, csv_folder: str | None, max_missing: int
-) -> DataFrame:
-    cells = ingest_price_sheets(store.spark, data_dir, store.folder, csv_folder)
+def _ingest(store: Store, lines: DataFrame) -> DataFrame:
+    parsed = sheets.parse_lines(lines)
+    saved = store.save_all(
+        price_cells=sheets.cells(parsed), rejected_lines=sheets.rejected_lines(parsed)
+    )
+    return saved["price_cells"]
+
+
+def _clean(store: Store, cells: DataFrame, max_missing: int) -> DataFrame:
     counts = store.save("missing_prices", sheets.missing_prices(cells, max_missing))
     dropped = counts.where("is_dropped").drop("is_dropped")
     saved = store.save_all(

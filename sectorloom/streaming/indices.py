@@ -67,12 +67,13 @@ def stream_network_forecast(
     networks = read_table(spark, data_dir, "saved_networks")
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
 
-    def upsert(recent: DataFrame, batch: str) -> None:
+    def upsert(rows: DataFrame, batch: str) -> None:
+        recent = store.upsert("recent_levels", rows, INDEX.keys, batch)
         forecasts = network.roll_forward(recent, networks, INDEX.keys, horizon=1)
         store.upsert("next_forecasts", forecasts.drop("horizon"), INDEX.keys, batch)
 
     changes = state.recent_levels(levels, INDEX, network.rows_needed())
-    runner.finish(runner.start(changes, store, "next_forecasts", upsert, every=every))
+    runner.finish(runner.start(changes, store, "recent_levels", upsert, every=every))
     return store.load("next_forecasts", or_empty=NEXT_FORECASTS)
 
 
@@ -92,10 +93,9 @@ def stream_forecast_errors(
     month_key = ["run_id", "month_start"]
     forecasts = stream_table(spark, data_dir, "run_forecasts", files_per_batch)
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
-    predictions = evaluation.in_index_points(
-        state.drop_copies(forecasts, ["run_id", "trade_date"]),
-        read_table(spark, data_dir, "model_runs"),
-    )
+    runs = read_table(spark, data_dir, "model_runs")
+    predictions = evaluation.in_index_points(state.thin_copies(forecasts), runs)
+    predictions = predictions.dropDuplicates(["run_id", "trade_date"])
     pairs = evaluation.with_actuals(predictions, state.drop_copies(levels, INDEX.row_key))
     error = F.col("actual") - F.col("predicted")
     errors = pairs.select(

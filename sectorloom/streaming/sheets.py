@@ -35,7 +35,9 @@ def stream_sheet_intake(
     store = Store(spark, output)
 
     def take_in(arrived: DataFrame, batch: str) -> None:
-        parsed = sheets.parse_lines(number_lines(arrived) if csv_folder else arrived)
+        if csv_folder:
+            arrived = store.append("sheet_lines", number_lines(arrived), batch)
+        parsed = sheets.parse_lines(arrived)
         cells, _ = side_by_side(
             spark,
             lambda: store.append("price_cells", sheets.cells(parsed), batch),

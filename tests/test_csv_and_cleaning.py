@@ -92,6 +92,11 @@ def test_rows_with_holes_are_filled_or_dropped(spark):
     assert {row.n for row in cleaning.drop_infinite(rows).collect()} == {0, 1, 2, None}
 
 
+def test_headers_that_would_get_the_same_name_are_refused(spark):
+    with pytest.raises(ValueError, match="a_b"):
+        cleaning.normalize_names(frame(spark, [], "`A B` double, `a  b` double, c double"))
+
+
 def test_a_header_that_contradicts_the_declared_schema_is_an_error(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header"):
@@ -152,7 +157,7 @@ def test_validation_quarantines_lines_unchanged_and_counts_findings(spark, tmp_p
     quarantined = set(tuples(store.load("rejected_lines").drop("problem")))
     assert len(quarantined) == 5
     assert quarantined < set(tuples(read_input(awkward_data, "sheet_lines")))
-    assert store.load("finding_counts").agg(F.sum("count")).first()[0] == findings.count()
+    assert store.load("finding_counts").agg(F.sum("n_found")).first()[0] == findings.count()
 
 
 def test_accepted_and_rejected_quotes_add_up_to_the_distinct_feed(spark, tmp_path, awkward_data):
