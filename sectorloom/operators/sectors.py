@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorloom.functions import rolling
@@ -211,10 +211,15 @@ def price_quartiles(closes: DataFrame, mapping: DataFrame, accuracy: int = 1000)
 
 
 def sheet_columns(closes: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``sector, company, column_no``: each sector's priced members, numbered by name."""
-    by_name = Window.partitionBy("sector").orderBy("company")
+    """Each sector's priced members, with a ``place`` that ascends by name.
+
+    The places come from a range sort, which splits a large sector. Save them before use.
+    """
     priced = assign_sectors(closes.select("company").distinct(), mapping)
-    return priced.select("sector", "company", F.row_number().over(by_name).alias("column_no"))
+    by_name = priced.repartitionByRange(
+        "sector", "company"
+    ).sortWithinPartitions("sector", "company")
+    return by_name.select("sector", "company", F.monotonically_increasing_id().alias("place"))
 
 
 def sheet_rows(closes: DataFrame, columns: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -222,7 +227,7 @@ def sheet_rows(closes: DataFrame, columns: DataFrame, calendar: TradingCalendar)
 
     A group is exactly one row of the wide table, so no task holds more than the result needs.
     """
-    cells = F.sort_array(F.collect_list(F.struct("column_no", "close")))
+    cells = F.sort_array(F.collect_list(F.struct("place", "close")))
     rows = (
         gaps.unfilled_closes(closes, calendar)
         .join(columns, "company")

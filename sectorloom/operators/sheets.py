@@ -19,7 +19,10 @@ from sectorloom.series import Series
 
 CELL_KEY = ("sheet_id", "line_no", "column_no")
 COLUMN_KEY = ("sheet_id", "column_no")
-SLICE_LINES = 10_000
+
+# A sheet is parsed in slices of about this many bytes, and checked in slices of this many lines.
+SLICE_BYTES = 250_000
+SLICE_LINES = 5_000
 
 
 def _slice_no(line_no: str = "line_no") -> Column:
@@ -60,11 +63,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "sheet_id", F.transform("raw_names", text.normalize_name).alias("names")
     )
     data = lines.where((F.col("line_no") != 1) & ~text.is_blank("line_text"))
+    rough_offset = F.col("line_no").cast("long") * F.octet_length("line_text")
     problem = F.when(text.has_open_quote("line_text"), "open_quote").when(
         F.size("fields") != F.size("names"), "field_count"
     )
     return (
-        sliced_join(data, names, ["sheet_id"], _slice_no())
+        sliced_join(data, names, ["sheet_id"], F.floor(rough_offset / SLICE_BYTES))
         .withColumn("fields", _once(text.split_fields("line_text")))
         .withColumn("problem", problem)
     )

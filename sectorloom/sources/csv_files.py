@@ -12,7 +12,7 @@ from sectorloom.session import task_count
 from sectorloom.sources.tables import stream_reader
 
 CSV_DIALECT = {"header": True, "nullValue": MISSING_TEXT, "escape": '"'}
-CELLS_PER_FILE = 5_000_000
+CELLS_PER_FILE = 1_000_000
 
 
 def read_wide_csv(
@@ -102,9 +102,7 @@ def sector_sheet_writer(
         "sector", "task", "trade_date", F.concat_ws(",", "trade_date", prices).alias("line")
     )
 
-    names = F.sort_array(
-        F.collect_list(F.struct("column_no", quote_field("company").alias("name")))
-    )
+    names = F.sort_array(F.collect_list(F.struct("place", quote_field("company").alias("name"))))
     headers = (
         columns.groupBy("sector")
         .agg(F.concat_ws(",", F.lit("Date"), names["name"]).alias("line"))
