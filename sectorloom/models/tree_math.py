@@ -7,12 +7,16 @@ rather than once per node or row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
 
+# Many short sorts, cut between nodes, are quicker than one long one.
+_SORTED_AT_ONCE = 256
+
 
 class Trees(NamedTuple):
     """Nodes of several trees. ``value`` is a split's threshold or a leaf's forecast."""
@@ -109,8 +113,8 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Level]:
     """Per node the best feature, its gain and its left size; and the level, left samples first.
 
-    Packing (node, rank, place in the node) into one integer lets a single plain sort per candidate
-    put the samples of every node in feature order.
+    Packing (node, rank, place in the node) into one integer lets plain sorts put the samples of
+    many nodes at a time in feature order.
     """
     row, weight, sizes = level
     starts = level.starts
@@ -122,7 +126,8 @@ def _best_splits(
     packed = np.int32 if (sizes.size * n_rows) << bits < 2**31 else np.int64
     keys = (ranks << bits).astype(packed).take(level.per_sample(candidates * n_rows) + row)
     keys += (((node * n_rows) << bits) + place - start).astype(packed)
-    keys.sort(axis=1)
+    for first, beyond in pairwise([*start[::_SORTED_AT_ONCE].tolist(), None]):
+        keys[:, first:beyond].sort()
     order = (keys & (2**bits - 1)) + start
     keys >>= bits
 

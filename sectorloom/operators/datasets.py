@@ -109,8 +109,9 @@ def scalable_rows(standardized: DataFrame) -> DataFrame:
 
 
 def sliding_sequences(scaled: DataFrame, series: Series, time_steps: int = TIME_STEPS) -> DataFrame:
-    """A sample per row with ``time_steps`` rows before it: their inputs as ``x``, oldest first,
-    and the row's own scaled level as ``y``.
+    """A sample for each row that has ``time_steps`` rows before it.
+
+    ``x`` holds those rows' inputs, oldest first, and ``y`` is the row's own scaled level.
     """
     if time_steps < 1:
         raise ValueError("a sequence has at least one step")

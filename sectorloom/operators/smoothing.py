@@ -4,7 +4,7 @@ No window frame expresses a recurrence, so they are added in one Arrow pass. A b
 whole series and is solved with array operations; no Python runs per row or per series.
 
 Spark adds up a sliding frame anew for every row. Where this pass runs anyway, it can therefore
-take over the trailing means and deviations too, which makes a feature table three times faster.
+take over the trailing means and deviations too, which makes a feature table twice as fast.
 """
 
 from __future__ import annotations

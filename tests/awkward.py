@@ -61,10 +61,9 @@ def quotes() -> list[tuple]:
         for day in DAYS[100 : 100 + n_days]:
             quote(company, day, 20)
     quote("once", DAYS[-1], 3)
+    unusable = {DAYS[3]: nan, None: 4, date(1970, 1, 1): 5, date(2022, 10, 9): 6}
     for company in ("never", "steady", None):
-        for day, price in (
-            (DAYS[3], nan), (None, 4), (date(1970, 1, 1), 5), (date(2022, 10, 9), 6)
-        ):
+        for day, price in unusable.items():
             quote(company, day, price, timedelta(hours=23))
     quote("blank", DAYS[0], None)
 

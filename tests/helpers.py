@@ -102,19 +102,21 @@ def in_time_order(rows: DataFrame, name: str) -> list:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(cell) for cell in row if not isinstance(cell, float | list | None)]
+    exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, (float, list))]
     numbers = [cell for cell in row if isinstance(cell, float) and not math.isnan(cell)]
     return exact, numbers, repr(row)
 
 
 def _close(left: object, right: object, rel: float, absolute: float) -> bool:
-    if isinstance(left, tuple | list) and isinstance(right, tuple | list):
+    if left == right:
+        return True
+    if isinstance(left, (tuple, list)) and isinstance(right, (tuple, list)):
         pairs = zip(left, right)
         return len(left) == len(right) and all(_close(a, b, rel, absolute) for a, b in pairs)
-    if isinstance(left, float) and isinstance(right, float | int):
+    if isinstance(left, float) and isinstance(right, (float, int)):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=rel, abs_tol=absolute)
-    return left == right
+    return False
 
 
 def assert_same_rows(found, expected, rel: float = 1e-9, absolute: float = 1e-9) -> None:

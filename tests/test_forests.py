@@ -18,7 +18,7 @@ from sectorloom.operators.datasets import FOREST_FEATURES
 from sectorloom.plans import forests
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import SCHEMAS, check_columns
-from tests.by_hand import rmse
+from tests.by_hand import index_series, rmse
 from tests.helpers import (
     add_files,
     assert_identical,
@@ -181,9 +181,7 @@ def test_the_evaluation_reports_every_series_and_reconstructs_the_level(evaluate
     split = Counter(
         (key, is_train) for key, _, _, is_train in tuples(by_sql(sample_data, "stratified_split"))
     )
-    assert set(report.index_id) == set(
-        read_input(sample_data, "index_levels")["index_id"].to_pylist()
-    )
+    assert set(report.index_id) == set(index_series(sample_data))
     predictions = grouped(store.load("forest_predictions"), "index_id")
     for row in report.itertuples():
         assert (row.n_train, row.n_test) == (split[row.index_id, True], split[row.index_id, False])
