@@ -24,13 +24,22 @@ from sectorloom.operators.smoothing import (
     with_smoothing,
 )
 from sectorloom.series import Series
-from sectorloom.session import spread
+from sectorloom.session import spread, task_count
 
-SEGMENT_ROWS = 500_000
+# Segments are short enough for a task's memory, and long enough that their summaries stay few.
+SHORTEST_SEGMENT = 5_000
+LONGEST_SEGMENT = 500_000
+SEGMENTS_PER_TASK = 32
+
+
+def segment_length(rows: DataFrame) -> int:
+    """A length that gives every task many segments of this table, so that their loads even out."""
+    even = rows.count() // (SEGMENTS_PER_TASK * task_count(rows.sparkSession))
+    return min(max(even, SHORTEST_SEGMENT), LONGEST_SEGMENT)
 
 
 def cut_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int = SEGMENT_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int
 ) -> DataFrame:
     """Add ``place``, which ascends in ``order`` and has no holes inside a ``segment``.
 

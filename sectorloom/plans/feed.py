@@ -132,14 +132,15 @@ def quote_series_indicators(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    segment_rows: int = long_series.SEGMENT_ROWS,
+    segment_rows: int | None = None,
 ) -> DataFrame:
     """Fill gaps and compute averages and MACD quote by quote, however long a company's series is.
 
-    Saves the sorted ``quote_segments``, of which no task holds more than one at a time.
+    Saves the sorted ``quote_segments``, into which a long series is cut for many tasks.
     """
-    feed = read_table(spark, data_dir, "price_quotes").dropna(subset=COMPANY.row_key)
-    distinct = feed.withColumn("price", finite("price")).distinct()
+    feed = read_table(spark, data_dir, "price_quotes")
+    segment_rows = segment_rows or long_series.segment_length(feed)
+    distinct = feed.dropna(subset=COMPANY.row_key).withColumn("price", finite("price")).distinct()
     order = ["trade_date", *quotes.ARRIVAL_ORDER]
     cut = long_series.cut_segments(distinct, COMPANY.keys, order, segment_rows)
     segments = Store(spark, output).save("quote_segments", cut.drop("trade_date", "received_at"))
