@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from sectorloom.session import new_run_folder, side_by_side
 
 # Reading an upserted table reconciles its folders, so beyond this many some are merged.
-MAX_FOLDERS = 24
+MAX_FOLDERS = 12
 
 _DESCRIPTION_FILE = re.compile(r"((\d+)-(replace|append|upsert|merged)-?(.*))\.json")
 
