@@ -1,6 +1,6 @@
 """A generative model of noisy, correlated voters (Dawid and Skene, 1979; Ratner et al., 2017).
 
-A hidden class decides how likely each voter is to fire. Each voter also depends on one other, along
+A hidden class decides how likely each voter is to fire. Each voter may depend on one other, along
 the tree of the strongest correlations that remain within the classes (Chow and Liu, 1968), so that
 voters which repeat each other are not counted twice. The model is fitted by expectation
 maximisation to the counts of the vote patterns, which is all it needs to know of a corpus.
@@ -14,7 +14,11 @@ import numpy as np
 
 from sectorloom.llm.logistic import sigmoid
 
-ITERATIONS = 50
+MAX_ITERATIONS = 1_000
+SETTLED = 1e-6
+
+# Voters whose correlation within the classes is weaker than this count as independent.
+MIN_CORRELATION = 0.2
 
 # Every estimate leans on this many imagined documents.
 PRIOR_ROWS = 1.0
@@ -49,10 +53,12 @@ class LabelModel:
         if free.any() and len(set(known[~free])) == 2:
             weights[free] *= min(weights[~free].sum() / weights[free].sum(), 1)
         toxic = 1 - 0.2 ** votes.sum(axis=1)
-        for _ in range(ITERATIONS):
-            toxic = np.where(free, toxic, known)
-            model = cls._estimate(votes, weights * np.stack([1 - toxic, toxic]))
-            toxic = model.posterior(votes)
+        for _ in range(MAX_ITERATIONS):
+            assumed = np.where(free, toxic, known)
+            model = cls._estimate(votes, weights * np.stack([1 - assumed, assumed]))
+            previous, toxic = toxic, model.posterior(votes)
+            if np.allclose(toxic, previous, rtol=0, atol=SETTLED):
+                break
         return model
 
     @property
@@ -81,8 +87,9 @@ class LabelModel:
         spread = np.sqrt(np.abs(covariance.diagonal()) + PRIOR_ROWS)
         correlation = covariance / np.outer(spread, spread)
         parent = _strongest_tree(np.abs(correlation))
-
         voter = np.arange(len(parent))
+        parent = np.where(np.abs(correlation[voter, parent]) < MIN_CORRELATION, voter, parent)
+
         with_parent, parent_fired = together[:, voter, parent], fired[:, parent]
         hits = np.stack([fired - with_parent, with_parent], axis=1)
         cases = np.stack([size[:, None] - parent_fired, parent_fired], axis=1)

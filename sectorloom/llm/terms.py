@@ -21,6 +21,10 @@ SLICE_BYTES = 4 * 2**20
 MAX_CANDIDATES = 20_000
 NOMINATIONS = 2
 
+# The bound that a term needs to be a text's best marker, and to be any of its others.
+LEAST_BOUND = 0.5
+SURE_BOUND = 0.7
+
 _IS_LETTER = np.array([chr(byte).isalpha() or byte > 0x7F for byte in range(256)])
 
 
@@ -59,26 +63,29 @@ def marker_terms(examples: DataFrame) -> list[str]:
     """The terms that mark the positive rows of a table of ``text`` and ``label`` (from 0 to 1).
 
     Terms are ranked by a lower confidence bound of the positive share of their occurrences. Each
-    positive text then names its best few terms of every form, and those named twice remain. That
-    leaves out words which merely happen to stand in positive texts or in their copies.
+    positive text then names its best term and its best few sure ones of every form, and those
+    named twice remain. That leaves out words which merely happen to stand in positive texts.
     """
     tallies = examples.select("text", "label").mapInArrow(
         _tally, "term string, n double, positive double, positive_texts double"
     )
     totals = tallies.groupBy("term").sum().toDF(*tallies.columns)
     ranked = totals.withColumn("bound", _lower_bound(F.col("positive"), F.col("n")))
-    ranked = ranked.where((F.col("positive_texts") > 1.5) & (F.col("bound") > 0.4))
+    ranked = ranked.where((F.col("positive_texts") > 1.5) & (F.col("bound") > LEAST_BOUND))
     best = ranked.orderBy(F.desc(F.round("bound", 9)), "term").limit(MAX_CANDIDATES)
-    candidates = [row.term for row in best.select("term").collect()]
+    bounds = dict(best.select("term", "bound").collect())
+    candidates, n_sure = list(bounds), sum(bound > SURE_BOUND for bound in bounds.values())
     forms = np.array([*map(stem_length, candidates)], int)
 
     def nominate(texts: pa.Array) -> pa.Array:
         found = count_terms(texts, candidates)
         ballot = found.row * (max(STEM_LENGTHS) + 1) + forms[found.term]
-        place = arrays.ranges(0, np.bincount(ballot))
-        named = np.argsort(ballot, kind="stable")[place < NOMINATIONS]
-        bounds = np.searchsorted(found.row[named], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds, found.term[named])
+        place = np.zeros(len(ballot), int)
+        place[np.argsort(ballot, kind="stable")] = arrays.ranges(0, np.bincount(ballot))
+        is_best = np.diff(found.row, prepend=-1) > 0
+        named = is_best | (place < NOMINATIONS) & (found.term < n_sure)
+        firsts = np.searchsorted(found.row[named], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(firsts, found.term[named])
 
     named = arrays.per_slice(nominate, F.col("text"), "array<long>", SLICE_BYTES)
     votes = examples.where(F.col("label") >= 0.5).select(F.explode(named).alias("number"))
