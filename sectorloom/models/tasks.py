@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +52,21 @@ def per_group(
     rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Columns], result: StructType
 ) -> DataFrame:
     """The keys and the columns that ``step`` returns for each group. Spread the rows first."""
+    return per_group_in_parts(rows, keys, lambda table: [step(table)], result)
+
+
+def per_group_in_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[pa.Table], Iterable[Columns]],
+    result: StructType,
+) -> DataFrame:
+    """As :func:`per_group`, for a step whose parts are sent on as soon as it yields them."""
     schema, assemble = _assembler(rows, keys, result)
 
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        # Having freed one large block, the C allocator keeps that much instead of returning every
-        # temporary array to the system, which takes a quarter off the time to grow a forest.
-        np.empty(2**24, np.uint8)
-        return assemble(key, step(table))
+    def run(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in step(pa.Table.from_batches(batches)):
+            yield from assemble(key, columns).to_batches()
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 

@@ -1,7 +1,7 @@
 """The array steps that one task runs on one block of regression trees.
 
 All trees of a block advance together, one level at a time, so the loops run once per level
-rather than once per node or row.
+rather than once per node or row. A tree still depends on its own draws alone, to the last bit.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ LEAF = -1
 # Many short sorts, cut between nodes, are quicker than one long one.
 _SORTED_AT_ONCE = 256
 
+# The two multipliers of the SplitMix64 generator.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 class Trees(NamedTuple):
     """Nodes of several trees. ``value`` is a split's threshold or a leaf's forecast."""
@@ -62,16 +65,18 @@ def grow(
     n_candidates: int,
     node_size: int,
     max_depth: int,
-    rng: np.random.Generator,
+    seeds: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow one tree for each row of ``bags``, which counts how often the tree drew each sample.
 
     A node with more than ``node_size`` draws is split where one of ``n_candidates`` random
-    features lowers the squared error most. Returns every node's feature, value and gain.
+    features lowers the squared error most. The candidates follow from the tree's entry in ``seeds``
+    and the way to the node. Returns every node's feature, value and gain.
     """
     ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x.T])
     tree, row = np.nonzero(bags)
     level = _Level(row, bags[tree, row].astype(float), np.bincount(tree))
+    seeds = seeds.astype(np.uint64)
     grown = []
     while level.sizes.size:
         labels = y[level.row]
@@ -90,10 +95,9 @@ def grow(
         level = level.of_nodes(is_open)
         span = (high - low)[is_open]
         scaled = (y[level.row] - level.per_sample(low[is_open])) / level.per_sample(span)
-        shuffled = rng.permuted(np.tile(np.arange(len(ranks)), (span.size, 1)), axis=1)
-        chosen, best, n_left, level = _best_splits(
-            level, scaled, ranks, shuffled[:, :n_candidates].T
-        )
+        seeds = seeds[is_open]
+        candidates = _shuffled(seeds, len(ranks))[:, :n_candidates].T
+        chosen, best, n_left, level = _best_splits(level, scaled, ranks, candidates)
 
         splits = best > 0
         nodes = np.flatnonzero(is_open)[splits]
@@ -105,9 +109,28 @@ def grow(
         gain[nodes] = (best * span * span)[splits]
         halves = np.stack([n_left, level.sizes - n_left], axis=1)[splits]
         level = level.of_nodes(splits)._replace(sizes=halves.ravel())
+        seeds = _draws(~seeds[splits], 2).ravel()
     return tuple(np.concatenate(part) for part in zip(*grown))
 
 
+def _draws(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each seed a row of random 64-bit numbers."""
+    bits = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * _MIXERS[1]
+    for shift, multiplier in zip((30, 27), _MIXERS):
+        bits ^= bits >> shift
+        bits *= multiplier
+    return bits ^ (bits >> 31)
+
+
+def _shuffled(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each seed the numbers below ``count`` in random order."""
+    low = np.uint32(2 ** count.bit_length() - 1)
+    keys = _draws(seeds, (count + 1) // 2).view(np.uint32)[:, :count] & ~low
+    keys |= np.arange(count, dtype=np.uint32)
+    keys.sort()
+    return (keys & low).astype(np.intp)
+
+
 def _best_splits(
     level: _Level, labels: np.ndarray, ranks: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Level]:
@@ -132,10 +155,13 @@ def _best_splits(
     keys >>= bits
 
     # A cut gains (left residual)**2 * draws / (left draws * right draws). Residuals add up to zero
-    # in every node, so one running sum serves all nodes. No cut ends a node or parts equal values.
+    # in every node, so one running sum serves all nodes. They are whole numbers, as fine as doubles
+    # can add exactly, so no rounding carries over. No cut ends a node or parts equal values.
     draws = level.per_node(np.add, weight)
-    means = level.per_node(np.add, weight * labels) / draws
-    gain = (weight * (labels - level.per_sample(means))).take(order).cumsum(axis=1)
+    grid = np.floor(2.0**52 / np.square(draws))
+    steps = np.rint(labels * level.per_sample(grid))
+    totals = level.per_sample(level.per_node(np.add, weight * steps))
+    gain = (weight * (steps * level.per_sample(draws) - totals)).take(order).cumsum(axis=1)
     balance = weight.take(order).cumsum(axis=1)
     balance -= level.per_sample(np.cumsum(draws) - draws)
     balance *= level.per_sample(draws) - balance
@@ -150,7 +176,8 @@ def _best_splits(
     winner = gain[:, last_left].argmax(axis=0)
     chosen = candidates[winner, np.arange(sizes.size)]
     order = order.take(winner[node] * row.size + place)
-    return chosen, best * draws, last_left - starts + 1, _Level(row[order], weight[order], sizes)
+    best /= draws * grid * grid
+    return chosen, best, last_left - starts + 1, _Level(row[order], weight[order], sizes)
 
 
 def heap_numbers(trees: Trees) -> tuple[np.ndarray, np.ndarray]:

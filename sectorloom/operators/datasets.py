@@ -17,6 +17,11 @@ NETWORK_INPUTS = ("returns", "lag_1", "lag_2", "lag_5")
 Z_INPUTS = tuple(f"z_{name}" for name in NETWORK_INPUTS)
 TIME_STEPS = 10
 
+IN_PRICE_UNITS = (
+    *(f"{kind}{length}" for length in indicators.AVERAGE_LENGTHS for kind in ("ma", "ema")),
+    *(f"lag_{steps}" for steps in indicators.LAGS),
+)
+
 
 def project_features(features: DataFrame, series: Series, *leading: Column | str) -> DataFrame:
     """The row key, the ``leading`` columns and the forest's features, all as numbers."""
@@ -57,6 +62,27 @@ def next_day_examples(features: DataFrame, series: Series) -> DataFrame:
     return project_features(adjacent, series, series.value, *labels)
 
 
+def relative_features(examples: DataFrame, level: str) -> DataFrame:
+    """Take the features in price units relative to the row's own ``level``."""
+    return examples.withColumns({c: scalars.relative_change(c, level) for c in IN_PRICE_UNITS})
+
+
+def as_moves(examples: DataFrame, level: str) -> DataFrame:
+    """Examples with :func:`relative_features`, whose ``label`` is the relative move from ``level``.
+
+    A forest can't leave the range of its labels, and moves stay in range where levels don't. The
+    old label is kept as ``next_level``.
+    """
+    labels = {"next_level": F.col("label"), "label": scalars.relative_change("label", level)}
+    return relative_features(examples, level).withColumns(labels)
+
+
+def as_levels(scored: DataFrame, level: str) -> DataFrame:
+    """Turn the ``actual`` and ``predicted`` moves of :func:`as_moves` examples back into levels."""
+    levels = {"actual": F.col("next_level"), "predicted": F.col(level) * (1 + F.col("predicted"))}
+    return scored.withColumns(levels).drop("next_level")
+
+
 def network_rows(rows: DataFrame, series: Series) -> DataFrame:
     """The rows that have a value and all :data:`NETWORK_INPUTS`, which the first five never do."""
     returns = scalars.finite(rolling.simple_returns(series))

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With glibc, Python workers then reuse the memory of temporary arrays instead of returning it.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(2**25),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(2**26),
 }
 
 

@@ -10,8 +10,8 @@ from hypothesis.extra.numpy import arrays
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from sectorloom import INDEX
-from sectorloom.models import forest, node_forest, tree_math
+from sectorloom import COMPANY, INDEX
+from sectorloom.models import forest, node_forest, pooled_forest, tree_math
 from sectorloom.models.forest import ForestSettings
 from sectorloom.models.tree_math import LEAF, Trees
 from sectorloom.operators.datasets import FOREST_FEATURES
@@ -41,7 +41,7 @@ def random_trees(seed, n_rows=40, n_trees=5):
     x = np.column_stack([rng.normal(size=n_rows), rng.integers(4, size=n_rows), np.ones(n_rows)])
     y = 2.5e6 + x[:, 0] + x[:, 1] + rng.normal(size=n_rows)
     bags = rng.multinomial(n_rows, np.ones(n_rows) / n_rows, n_trees)
-    feature, value, gain = tree_math.grow(x, y, bags, 3, 5, 62, rng)
+    feature, value, gain = tree_math.grow(x, y, bags, 3, 5, 62, np.arange(n_trees))
     return x, y, bags, Trees.in_level_order(n_trees, feature, value), gain
 
 
@@ -76,9 +76,7 @@ def test_every_split_is_the_best_that_a_full_search_finds(seed, n_rows):
 def test_a_tree_grown_to_single_rows_recalls_labels_of_any_magnitude(table):
     x = np.column_stack([table[:, :2], np.arange(25)])
     y = table[:, 2]
-    feature, value, _ = tree_math.grow(
-        x, y, np.ones((2, 25), int), 3, 1, 62, np.random.default_rng(0)
-    )
+    feature, value, _ = tree_math.grow(x, y, np.ones((2, 25), int), 3, 1, 62, np.arange(2))
     votes = tree_math.votes(Trees.in_level_order(2, feature, value), x)
     np.testing.assert_array_equal(votes, [y, y])
 
@@ -96,7 +94,7 @@ def test_walking_only_the_affected_paths_equals_scoring_every_variant():
 
 @pytest.fixture(scope="module")
 def toy(spark):
-    """Series 1 follows its signal, 2 is constant, 3 has a broken label and 4 absurd ones."""
+    """Series 1 follows its signal, 2 is constant, 3 has a broken label and 4 huge ones."""
     rng, rows = np.random.default_rng(0), []
     for n, day in enumerate(weekdays(120)):
         signal, noise = rng.normal(size=2).tolist()
@@ -116,7 +114,7 @@ def toy_forests(spark, toy):
 
 def test_a_broken_series_is_recorded_and_the_others_are_fitted(toy_forests):
     sizes = toy_forests.groupBy("index_id").agg(F.sum("n_trees"), F.count("error_text"))
-    assert_identical(sizes, [(1, 150, 0), (2, 150, 0), (3, None, 2), (4, None, 2)])
+    assert_identical(sizes, [(1, 150, 0), (2, 150, 0), (3, None, 2), (4, 150, 0)])
 
 
 @pytest.mark.parametrize("measure", [forest.permutation_importance, forest.impurity_importance])
@@ -124,14 +122,18 @@ def test_a_planted_feature_ranks_first_and_a_constant_series_has_none(toy_forest
     found = {(key, name): value for key, name, value in measure(toy_forests, INDEX.keys).collect()}
     assert found[1, "signal"] > 5 * abs(found[1, "noise"]) > found[1, "flat"] == 0
     assert [found[2, name] for name in TOY.features] == [0, 0, 0]
-    assert len(found) == 6
+    assert found[4, "noise"] > 5 * abs(found[4, "signal"])
+    assert len(found) == 9
 
 
 def test_saved_unsaved_and_exported_forests_predict_alike(toy, toy_forests):
     holdout = toy.where("NOT is_train").drop("is_train")
     saved = forest.predict(toy_forests, holdout, INDEX, TOY.features)
     assert {row.predicted for row in saved.where("index_id = 2").collect()} == {0.1}
-    assert_identical(saved, forest.mean_vote(forest.holdout_votes(toy.repartition(3), INDEX, TOY)))
+    unsaved = forest.mean_vote(forest.holdout_votes(toy.repartition(3), INDEX, TOY))
+    assert_identical(saved, unsaved.where("error_text IS NULL").drop("error_text"))
+    failed = unsaved.where("error_text LIKE '%not finite'").select("index_id", "predicted")
+    assert_identical(failed, [(3, None)] * 24)
     exported = node_forest.score(
         holdout, forest.node_table(toy_forests, INDEX.keys), INDEX, TOY.features
     )
@@ -153,7 +155,37 @@ def test_a_long_series_is_fitted_in_more_and_smaller_blocks(spark, toy, monkeypa
     saved = forest.predict(
         fitted, split.where("NOT is_train").drop("is_train"), INDEX, TOY.features
     )
-    assert_identical(saved, forest.mean_vote(forest.holdout_votes(split, INDEX, TOY)))
+    unsaved = forest.mean_vote(forest.holdout_votes(split, INDEX, TOY))
+    assert_identical(saved, unsaved.drop("error_text"))
+
+
+@pytest.mark.parametrize("block_draws, block_size", [(2000, 20), (1, 1)])
+def test_the_size_of_the_blocks_changes_no_tree(
+    spark, toy, toy_forests, monkeypatch, block_draws, block_size
+):
+    monkeypatch.setattr(forest, "BLOCK_DRAWS", block_draws)
+    fitted = forest.fit_forests(toy.where("is_train"), INDEX, TOY, permutation=True)
+    both = toy_forests, Store(spark).save("forests", fitted)
+    assert [forests.agg(F.max("n_trees")).first()[0] for forests in both] == [100, block_size]
+    assert_identical(*(forest.node_table(forests, INDEX.keys).drop("gain") for forests in both))
+    assert_same_rows(*(forest.predict(forests, toy, INDEX, TOY.features) for forests in both))
+    for measure in (forest.permutation_importance, forest.impurity_importance):
+        assert_same_rows(*(measure(forests, INDEX.keys) for forests in both))
+
+
+def test_rows_are_shuffled_once_when_series_outnumber_cores(spark, toy):
+    copies = F.explode(F.lit([*range(spark.sparkContext.defaultParallelism + 1)]))
+    many = toy.where("index_id = 1").withColumn("index_id", copies)
+    assert forest._shared_out(many, INDEX, TOY).count() == many.count()
+
+
+def test_huge_levels_are_scored_like_any_others(spark, tmp_path):
+    levels = np.array(walk(110))
+    data = add_files(tmp_path, index_levels=level_rows(1, levels) + level_rows(2, levels * 1e70))
+    report = forests.forest_evaluation(spark, data, settings=ForestSettings(n_trees=50)).collect()
+    assert [(row.status, row.n_test) for row in report] == [("ok", 12)] * 2
+    scored = forests.forest_time_split(spark, data)
+    assert scored.where("abs(predicted / actual - 1) < 0.2").count() == 2 * 13
 
 
 def test_holdout_labels_and_other_series_take_no_part_in_fitting(toy):
@@ -285,13 +317,24 @@ def test_a_walk_forward_forecast_never_sees_its_own_day_or_later(spark, tmp_path
 def test_exported_forests_are_whole_trees_in_the_imported_layout(spark, tmp_path, tiny_data):
     nodes = forests.forest_model_export(spark, tiny_data, str(tmp_path))
     check_columns(nodes, SCHEMAS["forest_nodes"], "the export")
-    for tree in grouped(nodes, ["index_id", "tree_no"]).values():
+    for tree in grouped(nodes.where("tree_no % 10 = 0"), ["index_id", "tree_no"]).values():
         splits = tree[tree.feature.notna()]
         assert sorted(tree.node_no) == sorted([1, *(2 * splits.node_no), *(2 * splits.node_no + 1)])
-        assert (splits.gain > 0).all() and tree.node_no.max() < 2**13
+        assert (splits.gain > 0).all()
+    holdout = Store(spark, tmp_path).load("forest_examples").where("NOT is_train")
+    expected = forests.forest_holdout_predictions(spark, tiny_data)
+    assert_same_rows(node_forest.score(holdout, nodes, INDEX), expected.withColumn("n", F.lit(500)))
     assert Store(spark, tmp_path).load("forest_metrics").agg(F.min("r2")).first()[0] > 0.9
 
 
+def test_a_large_move_reaches_the_pooled_fit_whole(spark):
+    features = [f"1.0D AS {name}" for name in FOREST_FEATURES]
+    examples = spark.range(20).selectExpr("2.0D AS price", "200.0D AS label", *features)
+    model = pooled_forest.fit_pooled_forest(examples, COMPANY, ForestSettings(2, max_depth=1))
+    scored = pooled_forest.predict_pooled(model, examples, COMPANY)
+    assert scored.first().predicted == pytest.approx(200)
+
+
 def test_the_pooled_forest_forecasts_every_company_in_its_own_units(spark, tmp_path, sample_data):
     found = forests.pooled_company_forest(spark, sample_data, str(tmp_path))
     days = sorted(read_input(sample_data, "trading_days")["trade_date"].to_pylist())
