@@ -102,7 +102,7 @@ def drop_sparse_companies(
     return counted.where(F.col("_missing") <= max_missing).drop("_missing")
 
 
-def _stretches(closes: DataFrame) -> DataFrame:
+def _stretches(closes: DataFrame, *extra: Column) -> DataFrame:
     """Each close with the ``_next`` one and whether it ``_is_first`` for its company.
 
     The marker row of unusable quotes is kept only for a company that has nothing else.
@@ -113,19 +113,19 @@ def _stretches(closes: DataFrame) -> DataFrame:
         point.alias("_close"),
         F.lead(point).over(CLOSES.ordered).alias("_next"),
         F.isnull(F.lag("day_no").over(CLOSES.ordered)).alias("_is_first"),
+        *extra,
     ).where(F.isnotnull("_close") | F.isnull("_next"))
 
 
-def _every_day(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """A row per company and trading day: its ``close`` or null, ``_before`` and ``_after``."""
+def _every_day(stretches: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """A row per day of each stretch: its ``close`` or null, ``_before`` and ``_after``."""
     day = F.col("day_no")
     close = F.col("_close")
     following = F.col("_next")
     start = F.when(F.col("_is_first"), 0).otherwise(close["position"])
     end = F.coalesce(following["position"], F.lit(calendar.size)) - 1
     return (
-        _stretches(closes)
-        .withColumn("day_no", F.explode(F.when(start <= end, F.sequence(start, end))))
+        stretches.withColumn("day_no", F.explode(F.when(start <= end, F.sequence(start, end))))
         .select(
             "company",
             "day_no",
@@ -138,7 +138,7 @@ def _every_day(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
 
 def unfilled_closes(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """``company, day_no, close`` for every trading day, with nulls where there is no close."""
-    return _every_day(closes, calendar).select("company", "day_no", "close")
+    return _every_day(_stretches(closes), calendar).select("company", "day_no", "close")
 
 
 def interpolate_closes(
@@ -148,10 +148,21 @@ def interpolate_closes(
 
     Before the first close and after the last, ``price`` is null, or with ``fill_ends`` that close.
     """
+    return _interpolated(_every_day(_stretches(closes), calendar), fill_ends)
+
+
+def refill_around(closes: DataFrame, calendar: TradingCalendar, is_changed: Column) -> DataFrame:
+    """The days of :func:`interpolate_closes`, ends filled, that lie next to a changed close."""
+    is_moved = (is_changed | F.lead(is_changed).over(CLOSES.ordered)).alias("_is_moved")
+    moved = _stretches(closes, is_moved).where("_is_moved")
+    return _interpolated(_every_day(moved, calendar), fill_ends=True)
+
+
+def _interpolated(days: DataFrame, fill_ends: bool) -> DataFrame:
     before, after = F.col("_before"), F.col("_after")
     ends = [nearest(before, after, "downup")["value"]] if fill_ends else []
     price = F.coalesce("close", on_line(before, after, F.col("day_no")), *ends)
-    return _every_day(closes, calendar).select("company", "day_no", "close", price.alias("price"))
+    return days.select("company", "day_no", "close", price.alias("price"))
 
 
 def listed_prices(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -172,7 +183,7 @@ def carry_closes(
         .when(source["position"] > day, "up")
         .otherwise("missing")
     )
-    return _every_day(closes, calendar).select(
+    return _every_day(_stretches(closes), calendar).select(
         "company",
         "day_no",
         source["value"].alias("price"),

@@ -113,20 +113,14 @@ def feature_table(rows: DataFrame, series: Series) -> DataFrame:
 def continue_features(new_rows: DataFrame, tails: DataFrame | None, series: Series) -> DataFrame:
     """Features for rows that follow the ``tails`` of earlier loads, without the older history.
 
-    Rows up to the end of their series' tail have been loaded before and are left out. Take
-    :func:`new_features` and the next :func:`series_tails` from the result.
+    Take :func:`new_features` and the next :func:`series_tails` from the result.
     """
     rows = new_rows.withColumn("_is_new", F.lit(True))
-    time = F.col(series.time)
-    is_new = F.col("_is_new")
     if tails is not None:
         rows = rows.unionByName(tails.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
-    is_repeat = is_new & (time <= F.max(F.when(~is_new, time)).over(series.whole))
     return (
         spread(rows, series.keys)
-        .withColumn("_is_repeat", is_repeat)
-        .where("_is_repeat IS NOT TRUE")
-        .withColumn("_in_tail", F.isnull(F.lead(time, WARMUP_ROWS).over(series.ordered)))
+        .withColumn("_in_tail", F.isnull(F.lead(series.time, WARMUP_ROWS).over(series.ordered)))
         .transform(with_features, series, keep_state=True)
     )
 

@@ -9,7 +9,6 @@ from sectorloom.functions.scalars import finite, is_finite
 from sectorloom.operators.calendar import TradingCalendar
 from sectorloom.operators.ranking import latest_by
 
-# The date comes first so that saved closes are sorted by it, and a date filter skips row groups.
 CLOSE_KEY = ("trade_date", "company")
 ARRIVAL_ORDER = ("received_at", "quote_id")
 
@@ -66,12 +65,6 @@ def daily_closes(
     return latest_by(candidates, ["day_no", "company"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
-def within_dates(saved: DataFrame, batch: DataFrame) -> DataFrame:
-    """The saved rows from the batch's first ``trade_date`` to its last, filtered at the scan."""
-    first, last = batch.select(F.min("trade_date"), F.max("trade_date")).first()
-    return saved.where(F.col("trade_date").between(first, last))
-
-
 def newer_closes(incoming: DataFrame, saved: DataFrame) -> DataFrame:
     """The incoming closes that are new, or that arrived after the saved close of their day."""
     standing = saved.select(*CLOSE_KEY, F.struct(*ARRIVAL_ORDER).alias("_saved"))

@@ -19,6 +19,7 @@ from sectorloom.series import Series
 
 CELL_KEY = ("sheet_id", "line_no", "column_no")
 COLUMN_KEY = ("sheet_id", "column_no")
+NO_HEADER = "no_header"
 
 # A sheet is parsed in slices of about this many bytes, and checked in slices of this many lines.
 SLICE_BYTES = 250_000
@@ -64,63 +65,73 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     data = lines.where((F.col("line_no") != 1) & ~text.is_blank("line_text"))
     rough_offset = F.col("line_no").cast("long") * F.octet_length("line_text")
-    problem = F.when(text.has_open_quote("line_text"), "open_quote").when(
-        F.size("fields") != F.size("names"), "field_count"
+    problem = (
+        F.when(F.isnull("names"), NO_HEADER)
+        .when(text.has_open_quote("line_text"), "open_quote")
+        .when(F.size("fields") != F.size("names"), "field_count")
     )
     return (
-        sliced_join(data, names, ["sheet_id"], F.floor(rough_offset / SLICE_BYTES))
+        sliced_join(data, names, ["sheet_id"], F.floor(rough_offset / SLICE_BYTES), "left")
         .withColumn("fields", _once(text.split_fields("line_text")))
-        .withColumn("problem", problem)
-    )
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that cannot be matched to their header, unchanged, with the reason."""
-    return parsed.where(F.isnotnull("problem")).select(
-        "sheet_id", "line_no", "problem", "line_text"
+        .withColumn("problem", _once(problem))
+        .withColumn("trade_date", _once(text.parse_dmy_date(text.field_text(F.get("fields", 0)))))
     )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines, with the first field as ``date_text`` and as ``trade_date``."""
-    return (
-        parsed.where(F.isnull("problem"))
-        .withColumn("date_text", text.field_text(F.get("fields", 0)))
-        .withColumn("trade_date", _once(text.parse_dmy_date("date_text")))
-    )
+    """The lines that match their header."""
+    return parsed.where(F.isnull("problem"))
 
 
-def all_fields(parsed: DataFrame) -> DataFrame:
-    """One row per field of an accepted line, the date included, with its ``text``."""
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """All that one parse finds; cells, rejected lines, profiles and findings are views of it.
+
+    Each field of an accepted line, the date included, is a row with its ``text`` and its ``price``,
+    which is null unless the text is a number. A rejected line is one row, as column 0, with its
+    ``problem`` and its whole text.
+    """
+    is_accepted = F.isnull("problem")
+    parts = F.when(is_accepted, F.col("fields")).otherwise(F.array("line_text"))
     return (
-        accepted_lines(parsed)
-        .select("sheet_id", "line_no", "trade_date", "names", F.posexplode("fields"))
+        parse_lines(lines)
+        .select("sheet_id", "line_no", "trade_date", "names", "problem", F.posexplode(parts))
         .select(
             "sheet_id",
             "line_no",
-            (F.col("pos") + 1).alias("column_no"),
+            F.when(is_accepted, F.col("pos") + 1).otherwise(0).alias("column_no"),
             F.get("names", "pos").alias("company"),
             "trade_date",
-            _once(text.field_text("col")).alias("text"),
+            "problem",
+            _once(F.when(is_accepted, text.field_text("col")).otherwise(F.col("col"))).alias("text"),
         )
+        .withColumn("price", text.parse_number("text"))
     )
 
 
-def cells(parsed: DataFrame) -> DataFrame:
-    """The company fields with their ``price``, which is null unless the field is a number."""
-    company_fields = all_fields(parsed).where(F.col("column_no") > 1)
-    return company_fields.select(
-        *CELL_KEY, "company", "trade_date", text.parse_number("text").alias("price")
+def without_number_texts(fields: DataFrame) -> DataFrame:
+    """The fields, smaller to save: without the text of prices, which only a profile needs."""
+    is_price = (F.col("column_no") > 1) & F.isnotnull("price")
+    return fields.withColumn("text", F.when(~is_price, F.col("text")))
+
+
+def rejected_lines(fields: DataFrame) -> DataFrame:
+    """The lines that cannot be matched to a header, unchanged, with the reason."""
+    return fields.where(F.col("column_no") == 0).select(
+        "sheet_id", "line_no", "problem", F.col("text").alias("line_text")
     )
 
 
-def profile_columns(lines: DataFrame) -> DataFrame:
+def cells(fields: DataFrame) -> DataFrame:
+    """The company fields with their date and ``price``."""
+    return fields.where(F.col("column_no") > 1).select(*CELL_KEY, "company", "trade_date", "price")
+
+
+def profile_columns(columns: DataFrame, fields: DataFrame) -> DataFrame:
     """Per header column: its inferred class and its counts of rows, missing and distinct values."""
     missing = text.is_missing_text("text")
     number = F.col("number")
     counts = (
-        all_fields(parse_lines(lines))
-        .groupBy(*COLUMN_KEY, "text")
+        fields.groupBy(*COLUMN_KEY, "text")
         .count()
         .withColumn("number", text.parse_number("text"))
         .groupBy(*COLUMN_KEY)
@@ -138,8 +149,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     )
     n_values = F.when(is_numeric, F.col("n_numbers")).otherwise(F.col("n_texts"))
     return (
-        header_columns(lines)
-        .join(counts, list(COLUMN_KEY), "left")
+        columns.join(counts, list(COLUMN_KEY), "left")
         .fillna(0)
         .select(
             *COLUMN_KEY,
@@ -174,20 +184,24 @@ def latest_cells(prices: DataFrame) -> DataFrame:
     return latest_by(dated, CLOSE_KEY, CELL_KEY).select("company", "trade_date", "price")
 
 
-def findings(parsed: DataFrame) -> DataFrame:
+def traced_cells(prices: DataFrame) -> DataFrame:
+    """The winner among the priced cells of each company and date, with its place and ``n_cells``."""
+    return latest_by(prices.dropna(), CLOSE_KEY, CELL_KEY, F.count("*").alias("n_cells"))
+
+
+def with_file_names(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace ``sheet_id, line_no`` by ``file_name, file_line``."""
+    named = lookup_join(rows, files, ["sheet_id"], _slice_no())
+    return named.withColumnRenamed("line_no", "file_line").drop("sheet_id")
+
+
+def findings(fields: DataFrame) -> DataFrame:
     """Every rejected line (as column 0), bad or repeated date and cell that is no number."""
 
-    def finding(rows: DataFrame, column_no: Column, problem: Column, found: str) -> DataFrame:
-        return rows.select(
-            "sheet_id",
-            "line_no",
-            column_no.alias("column_no"),
-            problem.alias("problem"),
-            F.col(found).alias("found_text"),
-        )
+    def finding(rows: DataFrame, problem: Column) -> DataFrame:
+        return rows.select(*CELL_KEY, problem.alias("problem"), F.col("text").alias("found_text"))
 
-    dates = accepted_lines(parsed).select("sheet_id", "line_no", "date_text", "trade_date")
-    dates = dates.withColumn("slice_no", _slice_no())
+    dates = fields.where(F.col("column_no") == 1).withColumn("slice_no", _slice_no())
     in_slice = ["sheet_id", "trade_date", "slice_no"]
     first_line_no = F.min("first_in_slice").over(Window.partitionBy("sheet_id", "trade_date"))
     slices_with_repeats = (
@@ -200,12 +214,11 @@ def findings(parsed: DataFrame) -> DataFrame:
         F.col("line_no") > F.col("first_line_no"), "repeated_date"
     )
     bad_dates = dates.join(slices_with_repeats, in_slice, "left").where(date_problem.isNotNull())
-    is_junk = ~text.is_missing_text("text") & text.parse_number("text").isNull()
-    bad_numbers = all_fields(parsed).where((F.col("column_no") > 1) & is_junk)
+    is_junk = (F.col("column_no") > 1) & ~text.is_missing_text("text") & F.isnull("price")
     return (
-        finding(rejected_lines(parsed), F.lit(0), F.col("problem"), "line_text")
-        .union(finding(bad_dates, F.lit(1), date_problem, "date_text"))
-        .union(finding(bad_numbers, F.col("column_no"), F.lit("bad_number"), "text"))
+        finding(fields.where(F.col("problem") != NO_HEADER), F.col("problem"))
+        .union(finding(bad_dates, date_problem))
+        .union(finding(fields.where(is_junk), F.lit("bad_number")))
     )
 
 

@@ -9,8 +9,9 @@ from sectorloom.operators import sectors, sheets
 from sectorloom.operators.cleaning import MAX_MISSING
 from sectorloom.operators.indicators import feature_table
 from sectorloom.plans import inputs
-from sectorloom.series import SECTOR
+from sectorloom.series import COMPANY, SECTOR
 from sectorloom.session import side_by_side
+from sectorloom.sources.csv_files import read_sheet_folder
 from sectorloom.sources.store import Store
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "ingest_price_sheets",
     "clean_price_sheets",
     "sheets_to_sector_features",
+    "csv_folder_history",
 ]
 
 
@@ -36,7 +38,8 @@ def sheet_column_profile(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
     """Profile every column of every export: its class and its missing and distinct values."""
-    return sheets.profile_columns(inputs.sheet_lines(spark, data_dir, csv_folder))
+    lines = inputs.sheet_lines(spark, data_dir, csv_folder)
+    return sheets.profile_columns(sheets.header_columns(lines), sheets.parse_fields(lines))
 
 
 def sheet_date_audit(
@@ -57,8 +60,8 @@ def sheet_validation(
     Saves ``sheet_findings``, the ``rejected_lines`` and ``finding_counts`` per sheet and problem.
     """
     store = Store(spark, output)
-    parsed = sheets.parse_lines(inputs.sheet_lines(spark, data_dir, csv_folder))
-    findings = store.save("sheet_findings", sheets.findings(parsed))
+    fields = _parse(store, inputs.sheet_lines(spark, data_dir, csv_folder))
+    findings = store.save("sheet_findings", sheets.findings(fields))
     rejected = findings.where(F.col("column_no") == 0).withColumnRenamed("found_text", "line_text")
     store.save_all(
         rejected_lines=rejected.drop("column_no"),
@@ -74,7 +77,8 @@ def ingest_price_sheets(
 
     Saves ``price_cells`` and sets the ``rejected_lines`` aside.
     """
-    return _ingest(Store(spark, output), inputs.sheet_lines(spark, data_dir, csv_folder))
+    store = Store(spark, output)
+    return _ingest(store, _parse(store, inputs.sheet_lines(spark, data_dir, csv_folder)))
 
 
 def clean_price_sheets(
@@ -91,10 +95,13 @@ def clean_price_sheets(
     """
     store = Store(spark, output)
     lines = inputs.sheet_lines(spark, data_dir, csv_folder)
-    cleaned, _ = side_by_side(
+    fields = store.save("sheet_fields", sheets.parse_fields(lines))
+    profile = sheets.profile_columns(sheets.header_columns(lines), fields)
+    cleaned, *_ = side_by_side(
         spark,
-        lambda: _clean(store, _ingest(store, lines), max_missing),
-        lambda: store.save("column_profile", sheets.profile_columns(lines)),
+        lambda: _clean(store, sheets.cells(fields), max_missing),
+        lambda: _ingest(store, fields),
+        lambda: store.save("column_profile", profile),
     )
     return cleaned
 
@@ -112,17 +119,47 @@ def sheets_to_sector_features(
     ``sector_index`` and the ``sector_features``.
     """
     store = Store(spark, output)
-    cells = _ingest(store, inputs.sheet_lines(spark, data_dir, csv_folder))
-    cleaned = _clean(store, cells, max_missing)
+    fields = _parse(store, inputs.sheet_lines(spark, data_dir, csv_folder))
+    cleaned, _ = side_by_side(
+        spark,
+        lambda: _clean(store, sheets.cells(fields), max_missing),
+        lambda: _ingest(store, fields),
+    )
     prices = sectors.assign_sectors(sheets.latest_cells(cleaned), inputs.mapping(spark, data_dir))
     index = store.save("sector_index", sectors.cross_section_mean(prices))
     return store.save("sector_features", feature_table(index.drop("n_members"), SECTOR))
 
 
-def _ingest(store: Store, lines: DataFrame) -> DataFrame:
-    parsed = sheets.parse_lines(lines)
+def csv_folder_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a folder of exports into one price history that traces every price to its file and line.
+
+    Here ``data_dir`` is that folder. Of the priced cells of a company and date, the one in the file
+    with the largest number wins, then the last line, then the last column. Saves ``price_history``
+    and sets the ``rejected_lines`` aside.
+    """
+    store = Store(spark, output)
+    lines = store.save("sheet_lines", read_sheet_folder(spark, data_dir))
+    fields, files = side_by_side(
+        spark,
+        lambda: _parse(store, lines.drop("file_name")),
+        lambda: store.save("sheet_files", lines.select("sheet_id", "file_name").distinct()),
+    )
+    history = sheets.with_file_names(sheets.traced_cells(sheets.cells(fields)), files)
+    saved = store.save_all(
+        price_history=history.select(*COMPANY.row_key, "price", "file_name", "file_line", "n_cells"),
+        rejected_lines=sheets.with_file_names(sheets.rejected_lines(fields), files),
+    )
+    return saved["price_history"]
+
+
+def _parse(store: Store, lines: DataFrame) -> DataFrame:
+    """Split every line once; all other tables are made from the saved ``sheet_fields``."""
+    return store.save("sheet_fields", sheets.without_number_texts(sheets.parse_fields(lines)))
+
+
+def _ingest(store: Store, fields: DataFrame) -> DataFrame:
     saved = store.save_all(
-        price_cells=sheets.cells(parsed), rejected_lines=sheets.rejected_lines(parsed)
+        price_cells=sheets.cells(fields), rejected_lines=sheets.rejected_lines(fields)
     )
     return saved["price_cells"]
 

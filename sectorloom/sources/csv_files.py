@@ -35,7 +35,7 @@ def locate_lines(texts: DataFrame) -> DataFrame:
     return texts.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 
 
@@ -44,12 +44,13 @@ def sheet_id_of(file: Column) -> Column:
 
     Any other file gets a negative hash of its path, and so counts as older than all numbered ones.
     """
-    name = F.regexp_replace(F.substring_index(file, "/", -1), r"(?i)\.csv.*|%[0-9a-f]{2}|\D", "")
+    not_the_number = r"(?i)\.csv.*|%[0-9a-f]{2}|(?!\A-\d)\D"
+    name = F.regexp_replace(F.substring_index(file, "/", -1), not_the_number, "")
     return F.coalesce(name.try_cast("long"), F.xxhash64(file).bitwiseOR(-(2**63)))
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """``sheet_id, line_no, line_text`` for the rows of :func:`locate_lines`.
+    """``sheet_id, line_no, line_text, file_name`` for the rows of :func:`locate_lines`.
 
     Lines are counted inside each split and shifted by the length of the file's earlier splits,
     so a large file is read by many tasks. Two files with the same id fail the job.
@@ -60,30 +61,32 @@ def number_lines(located: DataFrame) -> DataFrame:
     is_alone = F.first("file").over(in_sheet) == F.col("file")
     lines_before = F.sum("count").over(in_sheet) - F.col("count")
     offset = F.when(is_alone, lines_before).otherwise(F.raise_error(clash))
+    escaped_name = F.substring_index("file", "/", -1)
     splits = (
         located.groupBy("file", "split")
         .count()
         .withColumn("sheet_id", sheet_id_of(F.col("file")))
         .withColumn("offset", offset)
+        .withColumn("file_name", F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))))
     )
     line_no = (F.col("offset") + F.row_number().over(in_split)).cast("int")
     return (
         located.withColumn("_read_order", F.monotonically_increasing_id())
         .join(splits, ["file", "split"])
-        .select("sheet_id", line_no.alias("line_no"), "line_text")
+        .select("sheet_id", line_no.alias("line_no"), "line_text", "file_name")
     )
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV exports, each with its own columns, as the table of their lines."""
-    return number_lines(locate_lines(spark.read.text(folder)))
+    return number_lines(locate_lines(spark.read.text(folder, lineSep="\n")))
 
 
 def stream_sheet_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The located lines of the exports that land in a folder; number them batch by batch."""
-    return locate_lines(stream_reader(spark, files_per_batch).text(folder))
+    return locate_lines(stream_reader(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def sector_sheet_writer(

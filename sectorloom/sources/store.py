@@ -1,54 +1,26 @@
 """Named Parquet tables in one output folder, written all or nothing.
 
-Every write goes to a new numbered folder and counts once Spark has marked it finished::
-
-    closes/000001-replace/           a complete table; everything before it is superseded
-    closes/000002-upsert-2024-05/    the rows that batch "2024-05" inserted or changed
-    closes/000027-merged-2/          stands for all writes from number 2 on, to keep reads cheap
-
-So a stopped job leaves the earlier table readable, the listing records which batches are done,
-and a batch writes only its own rows. Nothing is ever deleted; :meth:`Store.superseded` tells a
-retention job what it may remove. A table has one writer at a time.
+Every write goes to a new folder. It counts once a numbered note beside it says which folders make
+up the table from then on, so a stopped job leaves the earlier table readable and a read is always a
+plain scan. Nothing is deleted; :meth:`Store.superseded` tells a retention job what it may remove.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from sectorloom.session import new_run_folder, side_by_side
 
-# Reading an upserted table reconciles its folders, so beyond this many some are merged.
-MAX_FOLDERS = 12
-
-_DESCRIPTION_FILE = re.compile(r"((\d+)-(replace|append|upsert|merged)-?(.*))\.json")
-
-
-class _Write(NamedTuple):
-    """One folder of a table. It takes the place of all earlier ones from ``covers_from`` on."""
-
-    number: int
-    covers_from: int
-    batch: str
-    path: str
-
-    @classmethod
-    def parse(cls, table: str, match: re.Match) -> _Write:
-        folder, number, kind, label = match.groups()
-        covers_from = {"replace": 0, "merged": label}.get(kind, number)
-        batch = "" if kind == "merged" else unquote(label.replace("+", "%"))
-        return cls(int(number), int(covers_from), batch, f"{table}/{folder}")
-
 
 class Store:
     """The tables of one output folder; without a folder, a new one in the shared folder."""
@@ -58,24 +30,20 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else new_run_folder(spark)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._versions: dict[str, int] = {}
 
     def save(
         self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: str = ""
     ) -> DataFrame:
         """Replace the table and return it as saved, which also cuts the lineage of ``rows``."""
-        path = self._begin(name, "replace", batch, rows.schema)
+        path = self._begin(name)
         _write(rows.write.format("parquet").partitionBy(*partition_by), path)
+        self._commit(name, batch, rows.schema, {"": path})
         return self._read(rows.schema, path)
 
     def stage(self, name: str, build: Callable[[], DataFrame], run: str) -> DataFrame:
-        """The table if this ``run`` has saved it already; otherwise build and save it now.
-
-        A run without a name is never resumed.
-        """
-        live = self._live(name) if run else []
-        if live and live[0].batch == run:
-            return self.load(name)
-        return self.save(name, build(), batch=run)
+        """The table if this named ``run`` has saved it already; otherwise build and save it now."""
+        return self.load(name) if self.is_done(name, run) else self.save(name, build(), batch=run)
 
     def save_all(self, run: str = "", /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Save several independent tables side by side, each as a :meth:`stage` of the run."""
@@ -83,139 +51,132 @@ class Store:
         return dict(zip(tables, side_by_side(self.spark, *saves)))
 
     def append(self, name: str, rows: DataFrame, batch: str = "") -> DataFrame:
-        """Add the rows, unless this batch is done already, and return the batch as saved."""
-        return self._add(name, "append", rows, (), batch)
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], batch: str = "") -> DataFrame:
-        """As :meth:`append`, but the rows replace all saved rows that have their keys."""
-        live = self._live(name)
-        if len(live) > MAX_FOLDERS:
-            recent = self._worth_merging(live)
-            merged = _latest([self._read(rows.schema, write.path) for write in recent], keys)
-            path = self._begin(name, "merged", str(recent[0].covers_from), rows.schema, keys)
-            _write(merged.write.format("parquet"), path)
-        return self._add(name, "upsert", rows, keys, batch)
+        """Add the rows, unless this batch has just been added, and return the batch as saved."""
+        if not self.is_done(name, batch):
+            path = self._begin(name)
+            _write(rows.write.format("parquet"), path)
+            self._commit(name, batch, rows.schema, {"": path}, appends=True)
+        return self._read(rows.schema, *self._latest(name)["folders"].values())
+
+    def rewrite(
+        self, name: str, rows: DataFrame, partition: str, parts: Collection[int], batch: str = ""
+    ) -> None:
+        """Let ``rows`` replace the ``parts`` of a table, which the SQL ``partition`` numbers."""
+        before = self._latest(name)
+        if before and before.get("partition") != partition:
+            raise ValueError(f"{name} is not partitioned by {partition}; start a new output")
+        path = self._begin(name)
+        filed = rows.withColumn("_part", F.expr(partition)).hint("rebalance", "_part")
+        _write(filed.write.format("parquet").partitionBy("_part"), path)
+        new = {str(part): f"{path}/_part={part}" for part in parts}
+        folders = {part: at for part, at in before.get("folders", {}).items() if part not in new}
+        folders |= {part: at for part, at in new.items() if self._exists(at)}
+        self._commit(name, batch, rows.schema, folders, partition=partition)
 
     def export(self, name: str, writer: DataFrameWriter) -> str:
         """Replace an export in the writer's own format and return its folder."""
-        path = self._begin(name, "replace", "", StructType())
+        path = self._begin(name)
         _write(writer, path)
+        self._commit(name, "", StructType(), {"": path})
         return path
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Replace an MLlib model and return the folder that it loads from."""
-        path = self._begin(name, "replace", "", StructType())
+        path = self._begin(name)
         model.save(path)
-        self._files.create(self._hadoop_path(f"{path}/_SUCCESS")).close()
+        self._commit(name, "", StructType(), {"": path})
         return path
 
-    def load(self, name: str, *, or_empty: str | None = None) -> DataFrame:
-        """The table's current rows; if it was never written, none with the schema ``or_empty``."""
-        live = self._live(name)
-        if not live:
-            if or_empty is None:
-                raise FileNotFoundError(f"no table {name} in {self.folder}")
-            return self.spark.createDataFrame([], or_empty).limit(0)
-        stream = self._files.open(self._hadoop_path(f"{live[-1].path}.json"))
-        try:
-            description = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-        schema = StructType.fromJson(description["schema"])
-        if description["keys"] and len(live) > 1:
-            return _latest([self._read(schema, write.path) for write in live], description["keys"])
-        return self._read(schema, *(write.path for write in live))
+    def load(
+        self, name: str, *, parts: Collection[int] | None = None, or_empty: str | None = None
+    ) -> DataFrame:
+        """The table or some of its ``parts``; if never written, no rows of schema ``or_empty``."""
+        if note := self._latest(name):
+            return self._read(StructType.fromJson(note["schema"]), *self.locations(name, parts))
+        if or_empty is None:
+            raise FileNotFoundError(f"no table {name} in {self.folder}")
+        return self._read(StructType.fromDDL(or_empty))
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
-        return any(map(self._is_finished, self._started(name)))
+        return self._exists(self._note_path(name, 1))
+
+    def last_batch(self, name: str) -> str:
+        """The name of the table's latest write, if it has one."""
+        return self._latest(name).get("batch", "")
 
     def is_done(self, name: str, batch: str) -> bool:
-        """Whether this batch has been written to the table. One without a name never has."""
-        return self._find(name, batch) is not None
+        """Whether this named batch was the table's latest write, as when it is repeated."""
+        return bool(batch) and self.last_batch(name) == batch
 
     def batches(self, name: str) -> list[str]:
-        """The names of the batches that have been written to the table, oldest first."""
-        finished = filter(self._is_finished, reversed(self._started(name)))
-        return [write.batch for write in finished if write.batch]
-
-    def locations(self, name: str) -> list[str]:
-        """The folders that make up the table or export now, oldest first."""
-        return [write.path for write in self._live(name)]
+        """The names of all batches that have been written to the table, oldest first."""
+        return [note["batch"] for note in self._notes(name) if note["batch"]][::-1]
+
+    def locations(self, name: str, parts: Collection[int] | None = None) -> list[str]:
+        """The folders that make up the table, or those ``parts`` of it, oldest first."""
+        found = []
+        for note in self._notes(name):
+            found[:0] = [at for n, at in note["folders"].items() if parts is None or int(n) in parts]
+            if not note.get("appends"):
+                break
+        return found
 
     def superseded(self, name: str) -> list[str]:
-        """The folders, finished or not, that later writes have made obsolete."""
-        live = self._live(name)
-        return [w.path for w in self._started(name) if live and w < live[-1] and w not in live]
-
-    def _add(
-        self, name: str, kind: str, rows: DataFrame, keys: Sequence[str], batch: str
-    ) -> DataFrame:
-        path = self._find(name, batch)
-        if path is None:
-            path = self._begin(name, kind, batch, rows.schema, keys)
-            _write(rows.write.format("parquet"), path)
-        return self._read(rows.schema, path)
+        """The folders that later writes have made obsolete."""
+        ever = {at for note in self._notes(name) for at in note["folders"].values()}
+        return sorted(ever.difference(self.locations(name)))
 
     def _read(self, schema: StructType, *paths: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
         return self.spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
 
-    def _begin(
-        self, name: str, kind: str, batch: str, schema: StructType, keys: Sequence[str] = ()
-    ) -> str:
-        """Claim the table's next folder by putting a description of its rows beside it."""
-        number = 1 + max((write.number for write in self._started(name)), default=0)
-        label = quote(batch, safe="").replace("%", "+")
-        path = f"{self.folder}/{name}/{number:06d}-{kind}" + (label and f"-{label}")
-        stream = self._files.create(self._hadoop_path(f"{path}.json"), False)
+    def _begin(self, name: str) -> str:
+        return f"{self.folder}/{name}/{self._version(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, name: str, batch: str, schema: StructType, folders: dict, **more) -> None:
+        relative = {part: at.removeprefix(self.folder) for part, at in folders.items()}
+        note = {"batch": batch, "schema": schema.jsonValue(), "folders": relative, **more}
+        path = self._note_path(name, self._version(name) + 1)
+        draft = self._hadoop_path(f"{path}.{uuid.uuid4().hex[:8]}")
+        stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps({"schema": schema.jsonValue(), "keys": list(keys)}).encode())
+            stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        return path
-
-    def _started(self, name: str) -> list[_Write]:
-        """Every write, finished or not, latest first."""
-        table = f"{self.folder}/{name}"
-        path = self._hadoop_path(table)
-        entries = self._files.listStatus(path) if self._files.exists(path) else ()
-        matches = (_DESCRIPTION_FILE.fullmatch(entry.getPath().getName()) for entry in entries)
-        return sorted((_Write.parse(table, match) for match in matches if match), reverse=True)
-
-    def _is_finished(self, write: _Write) -> bool:
-        return self._files.exists(self._hadoop_path(f"{write.path}/_SUCCESS"))
-
-    def _find(self, name: str, batch: str) -> str | None:
-        attempts = (write for write in self._started(name) if batch and write.batch == batch)
-        return next((write.path for write in attempts if self._is_finished(write)), None)
-
-    def _live(self, name: str) -> list[_Write]:
-        live = []
-        for write in self._started(name):
-            if (not live or write.number < live[-1].covers_from) and self._is_finished(write):
-                live.append(write)
-        return live[::-1]
-
-    def _worth_merging(self, live: list[_Write]) -> list[_Write]:
-        """All but the old folders that outweigh what came after, so a large table is left alone."""
-        sizes = [self._files.getContentSummary(self._hadoop_path(w.path)).getLength() for w in live]
-        first = 0
-        while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-            first += 1
-        return live[first:]
+        if not self._files.rename(draft, self._hadoop_path(path)):
+            raise OSError(f"could not write {path}")
+
+    def _latest(self, name: str) -> dict:
+        return next(self._notes(name), {})
+
+    def _notes(self, name: str) -> Iterator[dict]:
+        for version in range(self._version(name), 0, -1):
+            stream = self._files.open(self._hadoop_path(self._note_path(name, version)))
+            try:
+                note = json.loads(bytes(stream.readAllBytes()))
+            finally:
+                stream.close()
+            yield note | {"folders": {n: self.folder + at for n, at in note["folders"].items()}}
+
+    def _version(self, name: str) -> int:
+        """The number of the latest note, found in doubling steps from the last one seen."""
+        version, step = self._versions.get(name, 0), 1
+        while step:
+            if self._exists(self._note_path(name, version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._versions[name] = version
+        return version
+
+    def _note_path(self, name: str, version: int) -> str:
+        return f"{self.folder}/{name}/{version:06d}.json"
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
 
 
 def _write(writer: DataFrameWriter, path: str) -> None:
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-
-
-def _latest(versions: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For every key, the rows of the last version that has it."""
-    numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .withColumn("_age", F.rank().over(newest_first))
-        .where(F.col("_age") == 1)
-        .drop("_version", "_age")
-    )
+    writer.mode("errorifexists").save(path)

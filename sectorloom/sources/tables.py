@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -62,15 +64,26 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def table_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """``path, length, modificationTime`` of these tables' files, none of which is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return files.load([f"{data_dir}/{name}.parquet" for name in names]).drop("content")
+
+
 def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A token that changes when a file of these tables is added, removed or rewritten.
+    """A token that changes when a file of these tables is added, removed or rewritten."""
+    return files_version(table_files(spark, data_dir, *names))
 
-    It comes from the listing alone; no file is opened.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load([f"{data_dir}/{name}.parquet" for name in names])
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.select(F.hex(F.zeroifnull(digest))).first()[0]
+
+def files_version(files: DataFrame) -> str:
+    """A token for exactly these rows of :func:`table_files`."""
+    return files.select(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns))))).first()[0]
+
+
+def read_files(files: DataFrame, name: str) -> DataFrame:
+    """The rows of an input table that lie in these of its files."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    return files.sparkSession.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def check_columns(rows: DataFrame, expected: str, name: str) -> None:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sectorloom.operators import quotes, sectors
-from sectorloom.operators.quotes import CLOSE_KEY
+from sectorloom.operators import quotes
 from sectorloom.plans import inputs
-from sectorloom.plans.incremental import merge_quotes
-from sectorloom.series import SECTOR
+from sectorloom.plans.incremental import daily_table, merge_quotes, revised_means, set_quotes_aside
+from sectorloom.series import COMPANY, SECTOR
+from sectorloom.session import side_by_side
+from sectorloom.sources.keyed_table import KeyedTable
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import stream_table
-from sectorloom.streaming import runner, state
+from sectorloom.streaming import runner
 
 __all__ = ["stream_closing_prices", "stream_sector_mean"]
 
@@ -26,30 +28,40 @@ def stream_closing_prices(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Keep the daily closes current through copies, corrections and late quotes.
 
-    Upserts changed closes into ``closing_prices`` and sets aside the ``rejected_quotes``.
+    Upserts changed closes into ``closing_prices`` and sets aside the ``rejected_quotes``. Copies
+    are recognised by the ``seen_quotes``. A micro-batch reads and rewrites only the partitions, one
+    per ``period``, of its own dates, and the stream keeps no other state.
     """
     store = Store(spark, output)
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
-    versions = state.drop_copies(quotes.usable_quotes(feed, calendar).drop("day_no"), ["quote_id"])
-    closes = quotes.closes(versions, F.count("*").alias("n_versions"))
-
-    def upsert(changed: DataFrame, batch: str) -> None:
-        rows = changed.select("company", "trade_date", "price", "quote_id", "n_versions")
-        store.upsert("closing_prices", rows, CLOSE_KEY, batch)
-
-    def set_aside(rejected: DataFrame, batch: str) -> None:
-        store.append("rejected_quotes", rejected, batch)
-
-    unusable = state.drop_copies(quotes.rejected_quotes(feed, calendar), ["quote_id"])
-    runner.finish(
-        runner.start(closes, store, "closing_prices", upsert, every=every),
-        runner.start(unusable, store, "rejected_quotes", set_aside, every=every),
-    )
-    return store.load("closing_prices", or_empty=CLOSES)
+    closes = daily_table(store, "closing_prices", COMPANY, period)
+    seen = KeyedTable(store, "seen_quotes", ["quote_id"], closes.partition)
+
+    def merge(arrived: DataFrame, batch: str) -> None:
+        usable = quotes.usable_quotes(arrived, calendar).drop("day_no")
+        rivals = usable.withColumn("n_versions", F.lit(1).cast("long"))
+        if store.exists(seen.name):
+            rivals = rivals.join(seen.around(usable), "quote_id", "anti")
+            contested = rivals.select(*closes.keys).distinct()
+            rivals = rivals.unionByName(closes.around(usable).join(contested, closes.keys))
+        counted = quotes.closes(rivals, F.sum("n_versions").alias("n_quotes")).drop("n_versions")
+        closes.upsert(counted.withColumnRenamed("n_quotes", "n_versions"), batch)
+        seen.merge(usable.select("trade_date", "quote_id"), batch)
+
+    def take_in(arrived: DataFrame, batch: str) -> None:
+        side_by_side(
+            spark,
+            lambda: merge(arrived, batch),
+            lambda: set_quotes_aside(store, arrived, calendar, batch, period),
+        )
+
+    runner.run(feed, store, "arrived_quotes", take_in, reduce=runner.distinct, every=every)
+    return store.load(closes.name, or_empty=CLOSES).to(StructType.fromDDL(CLOSES))
 
 
 def stream_sector_mean(
@@ -58,6 +70,7 @@ def stream_sector_mean(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Publish each sector's daily mean close, revised as late and corrected quotes arrive.
 
@@ -68,15 +81,13 @@ def stream_sector_mean(
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     mapping = inputs.mapping(spark, data_dir)
+    closes = daily_table(store, "closing_prices", COMPANY, period)
+    means = daily_table(store, "sector_means", SECTOR, period)
 
     def revise(arrived: DataFrame, batch: str) -> None:
-        changed = merge_quotes(store, arrived, calendar, batch)
-        closes = quotes.within_dates(store.load("closing_prices"), changed)
-        touched = sectors.assign_sectors(changed, mapping).select(*SECTOR.row_key).distinct()
-        means = sectors.cross_section_mean(sectors.assign_sectors(closes, mapping))
-        revised = means.join(touched, SECTOR.row_key, "semi")
-        named = revised.toDF(*SECTOR.row_key, "mean_price", "n_observed")
-        store.upsert("sector_means", named, SECTOR.row_key, batch)
-
-    runner.finish(runner.start(feed, store, "closing_prices", revise, every=every))
+        changed = merge_quotes(store, arrived, calendar, batch, period)
+        revised = revised_means(closes, changed, mapping)
+        means.upsert(revised.toDF(*SECTOR.row_key, "mean_price", "n_observed"), batch)
+
+    runner.run(feed, store, "arrived_quotes", revise, every=every)
     return store.load("sector_means", or_empty=SECTOR_MEANS)

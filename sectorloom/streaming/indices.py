@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from sectorloom.models import network
 from sectorloom.operators import evaluation, indicators
 from sectorloom.operators.smoothing import Smoothing
-from sectorloom.series import INDEX
+from sectorloom.plans.incremental import daily_table
+from sectorloom.series import INDEX, Series
+from sectorloom.session import side_by_side
+from sectorloom.sources.keyed_table import KeyedTable, by_bucket
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import read_table, stream_table
 from sectorloom.streaming import runner, state
@@ -45,10 +48,10 @@ def stream_indicators(
             .where("is_revised")
             .select(*INDEX.row_key, *LIVE_COLUMNS)
         )
-        store.upsert("live_indicators", live, INDEX.row_key, batch)
+        daily_table(store, "live_indicators", INDEX).upsert(live, batch)
 
     changes = state.revised_rows(levels, INDEX, smoothing, context=LIVE_WINDOW)
-    runner.finish(runner.start(changes, store, "live_indicators", upsert, every=every))
+    runner.run(changes, store, "changed_series", upsert, every=every)
     return store.load("live_indicators", or_empty=LIVE_INDICATORS)
 
 
@@ -66,14 +69,14 @@ def stream_network_forecast(
     store = Store(spark, output)
     networks = read_table(spark, data_dir, "saved_networks")
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
+    current = KeyedTable(store, "next_forecasts", INDEX.keys, by_bucket("index_id"))
 
-    def upsert(rows: DataFrame, batch: str) -> None:
-        recent = store.upsert("recent_levels", rows, INDEX.keys, batch)
+    def upsert(recent: DataFrame, batch: str) -> None:
         forecasts = network.roll_forward(recent, networks, INDEX.keys, horizon=1)
-        store.upsert("next_forecasts", forecasts.drop("horizon"), INDEX.keys, batch)
+        current.upsert(forecasts.drop("horizon"), batch)
 
     changes = state.recent_levels(levels, INDEX, network.rows_needed())
-    runner.finish(runner.start(changes, store, "recent_levels", upsert, every=every))
+    runner.run(changes, store, "recent_levels", upsert, every=every)
     return store.load("next_forecasts", or_empty=NEXT_FORECASTS)
 
 
@@ -86,39 +89,36 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Monitor each run's error by month, joining the stream of forecasts to that of levels.
 
-    Whichever side comes first waits in the join's state. Each pair then comes out once, and its
-    errors are added to the sums in ``monthly_errors``.
+    Whichever side comes first waits in ``seen_forecasts`` or ``seen_levels``. Both are partitioned
+    by month, and a micro-batch measures again only the runs and months that it brings rows for.
     """
     store = Store(spark, output)
-    month_key = ["run_id", "month_start"]
-    forecasts = stream_table(spark, data_dir, "run_forecasts", files_per_batch)
-    levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
     runs = read_table(spark, data_dir, "model_runs")
-    predictions = evaluation.in_index_points(state.thin_copies(forecasts), runs)
-    predictions = predictions.dropDuplicates(["run_id", "trade_date"])
-    pairs = evaluation.with_actuals(predictions, state.drop_copies(levels, INDEX.row_key))
-    error = F.col("actual") - F.col("predicted")
-    errors = pairs.select(
-        "run_id",
-        F.trunc("trade_date", "month").alias("month_start"),
-        F.lit(1).alias("n_pairs"),
-        (error * error).alias("squared"),
-        F.abs(error).alias("absolute"),
-    )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*month_key).agg(*(F.sum(c).alias(c) for c in errors.columns[2:]))
-
-    def upsert(new: DataFrame, batch: str) -> None:
-        sums = store.append("new_errors", add_up(new), batch)
-        if store.exists("monthly_errors"):
-            earlier = store.load("monthly_errors").join(sums, month_key, "semi")
-            sums = add_up(earlier.select(*sums.columns).union(sums))
-        means = {
-            "rmse": F.sqrt(F.col("squared") / F.col("n_pairs")),
-            "mae": F.col("absolute") / F.col("n_pairs"),
-        }
-        store.upsert("monthly_errors", sums.withColumns(means), month_key, batch)
-
-    runner.finish(runner.start(errors, store, "new_errors", upsert, mode="append", every=every))
-    return store.load("monthly_errors", or_empty=MONTHLY_ERRORS).drop("squared", "absolute")
+    predictions = evaluation.in_index_points(
+        stream_table(spark, data_dir, "run_forecasts", files_per_batch), runs
+    ).drop("model_kind")
+    actuals = stream_table(spark, data_dir, "index_levels", files_per_batch)
+    forecasts = daily_table(store, "seen_forecasts", Series(("run_id",), "trade_date", "predicted"))
+    levels = daily_table(store, "seen_levels", INDEX)
+    errors = daily_table(store, "monthly_errors", Series(("run_id",), "month_start", "rmse"))
+    month = F.trunc("trade_date", "month").alias("month_start")
+
+    def revise(arrived: DataFrame, batch: str) -> None:
+        is_level = F.isnull("run_id")
+        side_by_side(
+            spark,
+            lambda: levels.merge(arrived.where(is_level).select(*actuals.columns), batch),
+            lambda: forecasts.merge(arrived.where(~is_level).select(*predictions.columns), batch),
+        )
+        touched = arrived.select("index_id", month).distinct()
+        pairs = evaluation.with_actuals(forecasts.around(arrived), levels.around(arrived))
+        measured = (
+            pairs.groupBy("index_id", "run_id", month)
+            .agg(F.count("*").alias("n_pairs"), *evaluation.metric_columns(["rmse", "mae"]))
+            .join(touched, touched.columns, "semi")
+        )
+        errors.upsert(measured.select(*errors.keys, "n_pairs", "rmse", "mae"), batch)
+
+    both = predictions.unionByName(actuals, allowMissingColumns=True)
+    runner.run(both, store, "arrived_rows", revise, reduce=runner.distinct, every=every)
+    return store.load(errors.name, or_empty=MONTHLY_ERRORS)

@@ -1,4 +1,4 @@
-"""Starting and finishing the streaming queries of a job."""
+"""Running the streaming query of a job."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sectorloom.session import PARTITIONS_SETTING, task_count
 from sectorloom.sources.store import Store
@@ -21,19 +20,24 @@ STATE_ON_DISK = {
 }
 
 
-def start(
+def distinct(rows: DataFrame) -> DataFrame:
+    """Drop exact copies. Each task does so before the shuffle, so one row may come in a flood."""
+    return rows.distinct()
+
+
+def run(
     stream: DataFrame,
     store: Store,
     table: str,
     write: Callable[[DataFrame, str], object],
     *,
-    mode: str = "update",
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     every: str | None = None,
-) -> StreamingQuery:
+) -> None:
     """Call ``write(rows, batch)`` per micro-batch: ``every`` so often, or until the input ends.
 
-    The rows of a stateful stream must be computed only once, by a write to ``table``; later steps
-    go on from what that saved.
+    The micro-batch is computed once, passed through ``reduce`` and saved as ``table``; ``write``
+    gets the saved rows.
 
     A micro-batch that is repeated after a stop has the same rows and the same ``batch`` name, and
     the store skips the writes that it finished under that name. So each row takes effect once.
@@ -44,28 +48,21 @@ def start(
         if store.is_done(table, batch):
             # The write will be skipped, but state advances only if the rows are computed.
             rows.write.format("noop").mode("append").save()
-        write(rows, batch)
+        write(store.stage(table, lambda: reduce(rows), batch), batch)
 
     writer = (
-        stream.writeStream.outputMode(mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder}/_checkpoints/{table}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
     partitions = {PARTITIONS_SETTING: str(task_count(store.spark))}
     with _defaults(store.spark, STATE_ON_DISK | partitions):
-        return writer.start()
-
-
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for all queries to end. If one fails, stop the others and raise its error."""
+        query = writer.start()
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 @contextmanager

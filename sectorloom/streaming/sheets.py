@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorloom.operators import sheets
 from sectorloom.session import side_by_side
 from sectorloom.sources.csv_files import number_lines, stream_sheet_folder
+from sectorloom.sources.keyed_table import KeyedTable, by_bucket
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import stream_table
 from sectorloom.streaming import runner
@@ -30,28 +31,30 @@ def stream_sheet_intake(
     """Take in exports as they land, each one whole, and keep every company's coverage current.
 
     Watches ``csv_folder``, or else the table of lines. Appends to ``price_cells`` and
-    ``rejected_lines``, and adds each batch's counts to ``company_coverage``.
+    ``rejected_lines``, and adds each batch's counts to ``company_coverage``. Lines that arrive
+    without their header are rejected.
     """
     store = Store(spark, output)
+    table = KeyedTable(store, "company_coverage", ["company"], by_bucket("company"))
 
-    def take_in(arrived: DataFrame, batch: str) -> None:
-        if csv_folder:
-            arrived = store.append("sheet_lines", number_lines(arrived), batch)
-        parsed = sheets.parse_lines(arrived)
+    def take_in(lines: DataFrame, batch: str) -> None:
+        parsed = sheets.without_number_texts(sheets.parse_fields(lines))
+        fields = store.stage("sheet_fields", lambda: parsed, batch)
         cells, _ = side_by_side(
             spark,
-            lambda: store.append("price_cells", sheets.cells(parsed), batch),
-            lambda: store.append("rejected_lines", sheets.rejected_lines(parsed), batch),
+            lambda: store.append("price_cells", sheets.cells(fields), batch),
+            lambda: store.append("rejected_lines", sheets.rejected_lines(fields), batch),
         )
         coverage = sheets.company_coverage(cells)
-        if store.exists("company_coverage"):
-            earlier = store.load("company_coverage").join(coverage, "company", "semi")
+        if store.exists(table.name):
+            earlier = table.around(cells).join(coverage, "company", "semi")
             coverage = sheets.combine_coverage(coverage.unionByName(earlier))
-        store.upsert("company_coverage", coverage, ["company"], batch)
+        table.upsert(coverage, batch)
 
     if csv_folder:
-        lines = stream_sheet_folder(spark, csv_folder, files_per_batch)
+        files = stream_sheet_folder(spark, csv_folder, files_per_batch)
+        runner.run(files, store, "arrived_lines", take_in, reduce=number_lines, every=every)
     else:
         lines = stream_table(spark, data_dir, "sheet_lines", files_per_batch)
-    runner.finish(runner.start(lines, store, "price_cells", take_in, mode="append", every=every))
-    return store.load("company_coverage", or_empty=COVERAGE)
+        runner.run(lines, store, "arrived_lines", take_in, every=every)
+    return store.load(table.name, or_empty=COVERAGE)
