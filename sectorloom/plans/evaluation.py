@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.models.network import DEFAULT_NETWORK
-from sectorloom.operators import datasets, evaluation, run_log, splits
+from sectorloom.operators import datasets, evaluation, portfolio, run_log, splits
 from sectorloom.operators.indicators import clean_series
 from sectorloom.plans import inputs
 from sectorloom.series import INDEX
@@ -19,6 +19,7 @@ __all__ = [
     "forecast_skill",
     "worst_forecast_days",
     "model_comparison",
+    "forecast_portfolio_backtest",
     "naive_baseline_metrics",
     "early_stopping_replay",
     "run_status_report",
@@ -72,6 +73,17 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
     return compared
 
 
+def forecast_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each day the indices that a kind of model expects to rise, against holding them all.
+
+    The forecasts are those of the runs that :func:`model_comparison` ranks.
+    """
+    pairs = Store(spark).save("forecast_pairs", _pairs(spark, data_dir, prior=True))
+    runs = read_table(spark, data_dir, "model_runs")
+    chosen = run_log.standing_runs(runs, pairs.select("run_id").distinct())
+    return portfolio.backtest(pairs.join(chosen, "run_id", "semi"), ["model_kind"])
+
+
 def naive_baseline_metrics(
     spark: SparkSession, data_dir: str, time_steps: int = datasets.TIME_STEPS
 ) -> DataFrame:

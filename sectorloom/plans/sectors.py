@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorloom.operators import sectors
+from sectorloom.operators import peers, sectors
 from sectorloom.operators.indicators import feature_table
 from sectorloom.operators.quotes import usable_quotes
 from sectorloom.plans import inputs
@@ -22,6 +22,7 @@ __all__ = [
     "fill_method_comparison",
     "sector_index_movers",
     "sector_monthly_summary",
+    "sector_peer_correlations",
     "approx_sector_quartiles",
     "sector_sheet_export",
 ]
@@ -80,6 +81,13 @@ def sector_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.monthly_summary(inputs.sector_index(spark, data_dir))
 
 
+def sector_peer_correlations(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Find for every sector the others whose daily log returns follow its own most closely."""
+    arrays = peers.return_arrays(inputs.sector_index(spark, data_dir), SECTOR)
+    closest = peers.closest_peers(Store(spark).save("sector_returns", arrays), top)
+    return closest.withColumnsRenamed({"name": "sector", "peer": "peer_sector"})
+
+
 def approx_sector_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each sector's closes, as cut points for stratified samples."""
     closes, _ = inputs.closes(spark, data_dir)

@@ -27,19 +27,29 @@ def clean_wide_csv(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    csv_path: str | None = None,
     max_missing: int = cleaning.MAX_MISSING,
     fill: float | None = 0.0,
 ) -> DataFrame:
-    """Clean one wide CSV export and keep it wide: drop sparse companies and zero-fill the rest.
+    """Clean wide price tables and keep them wide: drop sparse companies and zero-fill the rest.
 
-    Here ``data_dir`` is the export itself: a file, or a folder of files with the same header.
-    A ``fill`` of None leaves the gaps open, so that a later step can interpolate them.
+    Cleans the export at ``csv_path``, a file or a folder of files with one header, or else each
+    venue's table in ``wide_prices``. There a column that a venue drops is null in its rows, and is
+    listed in ``dropped_columns``. A ``fill`` of None leaves gaps open for interpolation.
     """
-    return clean_wide_table(Store(spark, output), read_wide_csv(spark, data_dir), max_missing, fill)
+    store = Store(spark, output)
+    if csv_path:
+        return clean_wide_table(store, read_wide_csv(spark, csv_path), max_missing, fill)
+    raw = store.save("raw_prices", read_table(spark, data_dir, "wide_prices").distinct())
+    sparse = store.save("dropped_columns", venues.sparse_columns(raw, max_missing))
+    return store.save("clean_prices", venues.clean_rows(raw, sparse, fill))
 
 
 def clean_wide_table(
-    store: Store, export: DataFrame, max_missing: int, fill: float | None
+    store: Store,
+    export: DataFrame,
+    max_missing: int = cleaning.MAX_MISSING,
+    fill: float | None = 0.0,
 ) -> DataFrame:
     """Clean a table of day/month/year text followed by a column per company.
 

@@ -76,7 +76,8 @@ def test_a_wide_export_reaches_the_sector_index(spark, export):
 def test_a_wide_export_is_cleaned_and_stays_wide(spark, tmp_path):
     (tmp_path / "prices.csv").write_text(EXPORT + "31/2/2010,#N/A,23.5,NA,1\n")
     store = Store(spark, tmp_path / "out")
-    cleaned = wide.clean_wide_csv(spark, str(tmp_path / "prices.csv"), store.folder, max_missing=2)
+    export = str(tmp_path / "prices.csv")
+    cleaned = wide.clean_wide_csv(spark, "", store.folder, csv_path=export, max_missing=2)
     assert cleaned.columns == ["date", "north_res.", "smith_&_sons", "loner"]
     days = [date(2010, 1, 4), date(2010, 1, 5), date(2010, 1, 6), None]
     assert_identical(cleaned, zip(days, [10.0, 0.0, 14.0, 0.0], [20.0, 22.0, 0.0, 23.5], [1.0] * 4))
@@ -117,7 +118,7 @@ def test_files_read_in_many_splits_give_the_table_of_their_lines(
     lines = read_input(sample_data, "sheet_lines")
     folder = write_sheets(tmp_path, lines)
     assert spark.read.text(folder).rdd.getNumPartitions() > 30
-    assert_identical(csv_files.read_sheet_folder(spark, folder), lines)
+    assert_identical(csv_files.read_sheet_folder(spark, folder).drop("file_name"), lines)
 
 
 def test_a_folder_of_files_is_cleaned_like_the_table_of_their_lines(spark, tmp_path, tiny_data):
@@ -148,7 +149,7 @@ def test_cleaning_saves_its_reports_and_a_rerun_replaces_them(spark, tmp_path, a
     assert_identical(store.load("dropped_columns"), [(2, 3, "dropped", 367), (2, 5, "blank", 380)])
     assert (2, 2, "kept", 366) in tuples(store.load("remaining_gaps"))
     rejected = store.load("rejected_lines").select("sheet_id", "line_no")
-    assert_identical(rejected, [(1, 6), (1, 7), (1, 8), (1, 19), (5, 3)])
+    assert_identical(rejected, [(1, 6), (1, 7), (1, 8), (1, 19), (5, 3), (6, 2)])
 
 
 def test_validation_quarantines_lines_unchanged_and_counts_findings(spark, tmp_path, awkward_data):
@@ -235,3 +236,24 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     for limit in (3, 4):
         joined = joins.lookup_join(rows, lookup, ["key"], F.col("id") % 7, max_broadcast_rows=limit)
         assert_same_rows(joined, rows.join(lookup, "key"))
+
+
+def test_a_folder_of_exports_becomes_one_traceable_history(spark, tmp_path):
+    files = {
+        "-20.csv": "Date,A\n2/1/2023,5\n",
+        "9.csv": "Date,A,B\r\n2/1/2023,1,0\r\n3/1/2023,2,NA\r\n",
+        "my export 10.csv": '#NAME?,a,A\n\n"open\n2/1/2023,3,4\n3/1/2023,,x\ry\nsoon,8,8',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    store = Store(spark)
+    assert_identical(
+        sheets.csv_folder_history(spark, str(tmp_path), store.folder),
+        [
+            ("a", date(2023, 1, 2), 4.0, "my export 10.csv", 4, 4),
+            ("a", date(2023, 1, 3), 2.0, "9.csv", 3, 1),
+            ("b", date(2023, 1, 2), 0.0, "9.csv", 2, 1),
+        ],
+    )
+    rejected = store.load("rejected_lines").select("file_name", "file_line", "line_text")
+    assert_identical(rejected, [("my export 10.csv", 3, '"open')])

@@ -14,7 +14,7 @@ from sectorloom.sources.store import Store
 from sectorloom.sources.tables import SCHEMAS
 from tests.helpers import add_files, assert_same_rows, by_sql, read_input, run_cases
 
-TABLE_JOBS = [name for name in catalog.jobs() if name != "clean_wide_csv"]
+TABLE_JOBS = [name for name in catalog.jobs() if name != "csv_folder_history"]
 
 
 def plan(rows: DataFrame) -> str:
@@ -68,6 +68,23 @@ def test_the_feature_table_takes_one_shuffle_and_sort_after_copies_are_dropped(s
     assert [text.count(step) for step in ("Exchange", "Sort [", "MapInArrow")] == [2, 1, 1]
 
 
+def saved_plans(spark, name, data_dir):
+    with mock.patch.object(store_module, "_write", side_effect=store_module._write) as write:
+        catalog.jobs()[name](spark, data_dir)
+    return [plan(call.args[0]._df) for call in write.call_args_list]
+
+
+@pytest.mark.parametrize("name", ["ingest_price_sheets", "clean_price_sheets", "sheet_validation"])
+def test_the_data_lines_of_a_sheet_are_split_once(spark, tiny_data, name):
+    plans = "".join(saved_plans(spark, name, tiny_data))
+    assert len(re.findall(r"Generate explode\(array\(CASE WHEN Contains\(line_text", plans)) == 1
+
+
+def test_live_closes_need_no_python_stage(spark, tiny_data):
+    plans = "".join(saved_plans(spark, "stream_closing_prices", tiny_data))
+    assert not re.search("InArrow|Python|Pandas", plans)
+
+
 def test_quotes_are_reduced_before_their_first_shuffle(spark, tiny_data):
     text = plan(inputs.closes(spark, tiny_data)[0])
     assert "partial_max" in text.partition("Exchange hashpartitioning")[2]
