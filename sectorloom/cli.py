@@ -74,9 +74,11 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None
+) -> None:
     """Run a job and show its first rows. With ``--output`` all rows are saved as ``result``."""
-    jobs = catalog.jobs()
+    jobs = jobs or catalog.jobs()
     parser = _parser(jobs)
     options = parser.parse_args(argv)
     job = jobs[options.job]
