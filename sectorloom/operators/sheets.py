@@ -92,6 +92,7 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     """
     is_accepted = F.isnull("problem")
     parts = F.when(is_accepted, F.col("fields")).otherwise(F.array("line_text"))
+    content = F.when(is_accepted, text.field_text("col")).otherwise(F.col("col"))
     return (
         parse_lines(lines)
         .select("sheet_id", "line_no", "trade_date", "names", "problem", F.posexplode(parts))
@@ -102,7 +103,7 @@ def parse_fields(lines: DataFrame) -> DataFrame:
             F.get("names", "pos").alias("company"),
             "trade_date",
             "problem",
-            _once(F.when(is_accepted, text.field_text("col")).otherwise(F.col("col"))).alias("text"),
+            _once(content).alias("text"),
         )
         .withColumn("price", text.parse_number("text"))
     )
@@ -185,7 +186,7 @@ def latest_cells(prices: DataFrame) -> DataFrame:
 
 
 def traced_cells(prices: DataFrame) -> DataFrame:
-    """The winner among the priced cells of each company and date, with its place and ``n_cells``."""
+    """The latest priced cell of each company and date, with its place and ``n_cells``."""
     return latest_by(prices.dropna(), CLOSE_KEY, CELL_KEY, F.count("*").alias("n_cells"))
 
 

@@ -145,8 +145,9 @@ def csv_folder_history(spark: SparkSession, data_dir: str, output: str | None =
         lambda: store.save("sheet_files", lines.select("sheet_id", "file_name").distinct()),
     )
     history = sheets.with_file_names(sheets.traced_cells(sheets.cells(fields)), files)
+    trace = "file_name", "file_line", "n_cells"
     saved = store.save_all(
-        price_history=history.select(*COMPANY.row_key, "price", "file_name", "file_line", "n_cells"),
+        price_history=history.select(*COMPANY.row_key, "price", *trace),
         rejected_lines=sheets.with_file_names(sheets.rejected_lines(fields), files),
     )
     return saved["price_history"]

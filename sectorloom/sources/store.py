@@ -117,7 +117,8 @@ class Store:
         """The folders that make up the table, or those ``parts`` of it, oldest first."""
         found = []
         for note in self._notes(name):
-            found[:0] = [at for n, at in note["folders"].items() if parts is None or int(n) in parts]
+            listed = note["folders"].items()
+            found[:0] = [at for part, at in listed if parts is None or int(part) in parts]
             if not note.get("appends"):
                 break
         return found

@@ -161,7 +161,7 @@ def test_an_episode_ends_at_a_gap(spark, tmp_path):
 
 
 def test_each_return_counts_for_its_weekday_and_its_month(spark, tmp_path):
-    rows = [*level_rows(1, [4, 6, 3, 0, 5], THU)]
+    rows = level_rows(1, [4, 6, 3, 0, 5], THU)
     assert_same_rows(
         indicators.calendar_return_profile(spark, add_files(tmp_path, index_levels=rows)),
         [
@@ -176,9 +176,10 @@ def test_each_return_counts_for_its_weekday_and_its_month(spark, tmp_path):
 
 def test_the_board_shows_the_last_row_that_has_a_level(spark, tmp_path):
     rows = level_rows(1, [*range(1, 21), None]) + level_rows(2, [None])
+    trend = 10.5, None, 10.5, None, None, None
     assert_same_rows(
         indicators.latest_indicator_board(spark, add_files(tmp_path, index_levels=rows)),
-        [(1, date(2023, 1, 27), 20.0, 1 / 19, 10.5, None, 10.5, *[None] * 3, 100.0, "overbought", 3)],
+        [(1, date(2023, 1, 27), 20.0, 1 / 19, *trend, 100.0, "overbought", 3)],
     )
 
 
@@ -215,7 +216,7 @@ def test_skill_leaves_out_the_first_day_and_no_move_is_a_direction(spark, one_ru
     assert_same_rows(evaluation.forecast_skill(spark, one_run), [expected])
 
 
-def test_of_equal_misses_the_earlier_ranks_first(spark, one_run):
+def test_of_equal_misses_the_earlier_day_ranks_first(spark, one_run):
     assert_same_rows(
         evaluation.worst_forecast_days(spark, one_run, top=2),
         [(1, 1, MON, 9.0, 13.0, 4.0, -3.0), (1, 2, FRI, 12.0, 11.0, 1.0, 2.0)],
