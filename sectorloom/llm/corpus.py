@@ -52,13 +52,15 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return math.ceil((total or 1) / block_bytes)
 
 
-def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """Deal the documents into numbered blocks by their ids, one ``block`` to a task.
+def in_blocks(docs: DataFrame, n_blocks: int, per_task: int = 1) -> DataFrame:
+    """Deal the documents into a numbered ``block`` by their ids, up to ``per_task`` to a task.
 
     Ids are unique, so no source or group of copies can crowd a block.
     """
     block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_blocks)).cast("int")
-    return docs.withColumn("block", block).repartitionById(n_blocks, "block")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, max(math.ceil(n_blocks / per_task), cores))
+    return docs.withColumn("block", block).repartitionById(n_tasks, "block")
 
 
 def saved(rows: DataFrame) -> DataFrame:

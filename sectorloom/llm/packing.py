@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from sectorloom.llm import arrays, corpus
 from sectorloom.llm.tokens import SLICE_BYTES, TOKEN_TYPE, Tokenizer
 
+# A block is packed so quickly that a task for each would be mostly overhead.
+BLOCKS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -131,7 +134,7 @@ def pack_documents(
             }
         )
 
-    blocks = corpus.in_blocks(docs, corpus.block_count(docs, settings.block_bytes))
+    blocks = corpus.in_blocks(docs, corpus.block_count(docs, settings.block_bytes), BLOCKS_PER_TASK)
     return blocks.groupBy("block").applyInArrow(
         pack,
         "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "

@@ -142,7 +142,7 @@ class Tokenizer:
         joinable = _starts_piece(data, bounds)[bounds[:-1]]
         runs = arrays.cut_bytes(data, np.union1d(bounds[:-1][~joinable], [0, len(data)]))
         matches = map(regex.compile(SPLIT_PATTERN).findall, map(bytes.decode, runs.to_pylist()))
-        pieces = map(str.encode, chain.from_iterable(matches))
+        pieces = chain.from_iterable(matches)
         compiled = self._compiled()
         parts = [np.zeros(0, np.int32)]
         while batch := list(islice(pieces, PIECES_PER_RUN)):

@@ -20,6 +20,7 @@ from sectorloom.llm.arrays import ranges
 
 # This byte occurs in no UTF-8 text, so it can mark the end of a piece.
 END = 0xFF
+_END_AS_TEXT = bytes([END]).decode(errors="surrogateescape")
 
 MAX_STATES = 200_000
 
@@ -32,17 +33,21 @@ Guess = tuple[tuple[int, ...], bytes]
 # The piece so far while it may become a token that merging can't reach, else None; then the
 # guesses, of which the last is the one in which a token has just ended.
 State = tuple[bytes | None, tuple[Guess, ...]]
+_START: State = b"", (((), b""),)
 
 
 def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The definition of the encoding: keep joining the leftmost neighbours of the lowest rank."""
     parts = [data[n : n + 1] for n in range(len(data))]
-    while len(parts) > 1:
-        joined = [ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-        if (lowest := min(joined)) == math.inf:
-            break
+    joined = [ranks.get(data[n : n + 2], math.inf) for n in range(len(data) - 1)]
+    while joined and (lowest := min(joined)) != math.inf:
         at = joined.index(lowest)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts[at] += parts.pop(at + 1)
+        del joined[at]
+        if at > 0:
+            joined[at - 1] = ranks.get(parts[at - 1] + parts[at], math.inf)
+        if at < len(joined):
+            joined[at] = ranks.get(parts[at] + parts[at + 1], math.inf)
     return [ranks[part] for part in parts]
 
 
@@ -64,7 +69,7 @@ class Transducer:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._open = _proper_prefixes(ranks)
-        self._unreachable = unreachable
+        self._unreachable, self._reachable = unreachable, ranks.keys() - unreachable
         self._toward_unreachable = _proper_prefixes(unreachable) | unreachable
         self._max_states = max_states
         self._forget()
@@ -74,11 +79,12 @@ class Transducer:
         """How many states have been compiled."""
         return len(self._states)
 
-    def encode(self, pieces: Sequence[bytes]) -> np.ndarray:
-        """The token ids of the UTF-8 pieces end to end, each piece encoded by itself."""
+    def encode(self, pieces: Sequence[str]) -> np.ndarray:
+        """The token ids of the pieces end to end, each piece encoded by itself."""
         if self.n_states > self._max_states:
             self._forget()
-        return self.emitted(np.frombuffer(bytes([END]).join([*pieces, b""]), np.uint8))
+        symbols = _END_AS_TEXT.join([*pieces, ""]).encode(errors="surrogateescape")
+        return self.emitted(np.frombuffer(symbols, np.uint8))
 
     def emitted(self, symbols: np.ndarray) -> np.ndarray:
         """The tokens that are certain after these symbols, even if the last piece is not over."""
@@ -106,7 +112,7 @@ class Transducer:
         self._rows, self._edges = array("i"), array("i", [0] * 16)
         self._targets, self._output_bounds = array("i", [0]), array("i", [0, 0])
         self._outputs = array("i")
-        self._number((b"", (((), b""),)))
+        self._number(_START)
 
     def _number(self, state: State) -> int:
         number = self._numbers.setdefault(state, len(self._states))
@@ -142,21 +148,24 @@ class Transducer:
         piece, guesses = state
         if symbol == END:
             output = (self._ranks[piece],) if piece in self._unreachable else guesses[-1][0]
-            return output, self._states[0]
+            return output, _START
 
         byte = bytes([symbol])
         longer = [(held, begun + byte) for held, begun in guesses]
-        held, token = next(guess for guess in longer if self._may_end(*guess))
+        # Exactly one guess can end a token here, so the last that has one needs no test.
+        *rivals, last = [guess for guess in longer if guess[1] in self._reachable]
+        held, token = next(filter(self._stays_apart, rivals), last)
         alive = [guess for guess in longer if guess[1] in self._open]
         alive.append(((*held, self._ranks[token]), b""))
         if piece is not None and piece + byte in self._toward_unreachable:
             return (), (piece + byte, tuple(alive))
+        if not alive[0][0]:
+            return (), (None, tuple(alive))
         agreed = commonprefix([held for held, _ in alive])
         return agreed, (None, tuple((held[len(agreed) :], begun) for held, begun in alive))
 
-    def _may_end(self, held: tuple[int, ...], token: bytes) -> bool:
-        if token not in self._ranks or token in self._unreachable:
-            return False
+    def _stays_apart(self, guess: Guess) -> bool:
+        held, token = guess
         if not held:
             return True
         pair = [held[-1], self._ranks[token]]
