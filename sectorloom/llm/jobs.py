@@ -85,13 +85,13 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, *, vocabulary: str = MULTILINGUAL_VOCABULARY
 ) -> DataFrame:
     """Encode and decode every document, and give its token count and the digests of both forms."""
-    tokenizer = load_tokenizer(spark, vocabulary)
-    encoded = tokens.with_token_ids(read(spark, data_dir, "documents"), tokenizer)
-    return encoded.select(
+    both = load_tokenizer(spark, vocabulary).round_trip(corpus.whole_text())
+    coded = read(spark, data_dir, "documents").select("doc_id", both.alias("both"))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        tokens.token_count(F.col("both.token_ids")).alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

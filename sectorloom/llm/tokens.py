@@ -113,6 +113,16 @@ class Tokenizer:
         """The text of token ids. Unknown ids and broken characters give U+FFFD; null is empty."""
         return arrays.per_slice(self._decode_texts, token_ids, "string")
 
+    def round_trip(self, text: Column) -> Column:
+        """The ``token_ids`` of a text and their ``decoded`` text, from one Python worker."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            decoded = self._decode_texts(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return arrays.per_slice(both, text, "token_ids binary, decoded string", SLICE_BYTES)
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """:meth:`encode` inside a task. Each distinct word of the texts is encoded only once."""
         data, bounds = arrays.byte_view(texts)
@@ -166,8 +176,12 @@ class Tokenizer:
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Every row is encoded whole; a null text has no tokens."""
     encoded = docs.withColumn("token_ids", tokenizer.encode(whole_text()))
-    n_tokens = F.octet_length("token_ids") / TOKEN_TYPE.itemsize
-    return encoded.withColumn("n_tokens", n_tokens.cast("long"))
+    return encoded.withColumn("n_tokens", token_count(F.col("token_ids")))
+
+
+def token_count(token_ids: Column) -> Column:
+    """How many ids a value holds."""
+    return (F.octet_length(token_ids) / TOKEN_TYPE.itemsize).cast("long")
 
 
 def _starts_piece(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ guesses agree on, so tokens come out after a lookahead that depends on the vocab
 
 from __future__ import annotations
 
+import marshal
 import math
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
@@ -35,6 +36,9 @@ Guess = tuple[tuple[int, ...], bytes]
 State = tuple[bytes | None, tuple[Guess, ...]]
 _START: State = b"", (((), b""),)
 
+# The last version of the marshal format in which equal values always give equal bytes.
+_PACKING = 2
+
 
 def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The definition of the encoding: keep joining the leftmost neighbours of the lowest rank."""
@@ -106,8 +110,9 @@ class Transducer:
         return _take(self._outputs, ranges(first, _take(self._output_bounds, taken + 1) - first))
 
     def _forget(self) -> None:
-        self._states: list[State] = []
-        self._numbers: dict[State, int] = {}
+        # States are kept packed, which takes a quarter of the memory of their tuples.
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         # Row 0 and edge 0 stand for "not compiled yet".
         self._rows, self._edges = array("i"), array("i", [0] * 16)
         self._targets, self._output_bounds = array("i", [0]), array("i", [0, 0])
@@ -115,9 +120,10 @@ class Transducer:
         self._number(_START)
 
     def _number(self, state: State) -> int:
-        number = self._numbers.setdefault(state, len(self._states))
+        packed = marshal.dumps(state, _PACKING)
+        number = self._numbers.setdefault(packed, len(self._states))
         if number == len(self._states):
-            self._states.append(state)
+            self._states.append(packed)
             self._rows.extend([0] * 16)
         return number
 
@@ -137,7 +143,7 @@ class Transducer:
             self._edges.extend([0] * 16)
         low = self._rows[high] + (symbol & 15)
         if not self._edges[low]:
-            output, target = self._determinise(self._states[state], symbol)
+            output, target = self._determinise(marshal.loads(self._states[state]), symbol)
             self._edges[low] = len(self._targets)
             self._targets.append(self._number(target))
             self._outputs.extend(output)
