@@ -56,10 +56,13 @@ def _n_repeat_words(text: Column) -> Column:
     """The words that lie in a window of five which the text has more than once."""
 
     def windows(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(REPEAT_WINDOW)))
-        )
+        n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+        shifted = (F.slice(words, n + 1, n_windows).alias(f"w{n}") for n in range(REPEAT_WINDOW))
+        return F.arrays_zip(*shifted)
+
+    def spelled(window: Column, at: Column) -> Column:
+        words = F.concat_ws(" ", *(window[f"w{n}"] for n in range(REPEAT_WINDOW)))
+        return F.struct(words.alias("words"), at.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
@@ -73,9 +76,10 @@ def _n_repeat_words(text: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, n: total + n)
 
     def count(each: Column) -> Column:
-        numbered = F.transform(each, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        starts = _once(F.sort_array(numbered), starts_of_repeats)
-        return F.when(_n_repeats(each) == 0, 0).otherwise(_once(starts, covered))
+        # Distinct hashes prove that nothing repeats, which spares most texts the sort.
+        is_clear = _n_repeats(F.transform(each, lambda window: F.xxhash64(window))) == 0
+        starts = _once(F.sort_array(F.transform(each, spelled)), starts_of_repeats)
+        return F.when(is_clear, 0).otherwise(_once(starts, covered))
 
     return _once(_once(_words(text), windows), count)
 
