@@ -21,6 +21,10 @@ CELL_KEY = ("sheet_id", "line_no", "column_no")
 COLUMN_KEY = ("sheet_id", "column_no")
 NO_HEADER = "no_header"
 
+# Which of the parsed fields are cells, and what a cell has.
+IS_CELL = "column_no > 1"
+CELL_COLUMNS = (*CELL_KEY, "company", "trade_date", "price")
+
 # A sheet is parsed in slices of about this many bytes, and checked in slices of this many lines.
 SLICE_BYTES = 250_000
 SLICE_LINES = 5_000
@@ -111,7 +115,7 @@ def parse_fields(lines: DataFrame) -> DataFrame:
 
 def without_number_texts(fields: DataFrame) -> DataFrame:
     """The fields, smaller to save: without the text of prices, which only a profile needs."""
-    is_price = (F.col("column_no") > 1) & F.isnotnull("price")
+    is_price = F.expr(IS_CELL) & F.isnotnull("price")
     return fields.withColumn("text", F.when(~is_price, F.col("text")))
 
 
@@ -124,7 +128,7 @@ def rejected_lines(fields: DataFrame) -> DataFrame:
 
 def cells(fields: DataFrame) -> DataFrame:
     """The company fields with their date and ``price``."""
-    return fields.where(F.col("column_no") > 1).select(*CELL_KEY, "company", "trade_date", "price")
+    return fields.where(IS_CELL).select(*CELL_COLUMNS)
 
 
 def profile_columns(columns: DataFrame, fields: DataFrame) -> DataFrame:
@@ -215,7 +219,7 @@ def findings(fields: DataFrame) -> DataFrame:
         F.col("line_no") > F.col("first_line_no"), "repeated_date"
     )
     bad_dates = dates.join(slices_with_repeats, in_slice, "left").where(date_problem.isNotNull())
-    is_junk = (F.col("column_no") > 1) & ~text.is_missing_text("text") & F.isnull("price")
+    is_junk = F.expr(IS_CELL) & ~text.is_missing_text("text") & F.isnull("price")
     return (
         finding(fields.where(F.col("problem") != NO_HEADER), F.col("problem"))
         .union(finding(bad_dates, date_problem))

@@ -50,6 +50,15 @@ class Store:
         saves = (partial(self.stage, name, partial(tables.get, name), run) for name in tables)
         return dict(zip(tables, side_by_side(self.spark, *saves)))
 
+    def save_subset(self, name: str, of: str, where: str, columns: Sequence[str]) -> DataFrame:
+        """Replace the table by ``columns`` of a saved one, ``where`` they meet a condition.
+
+        The two share their files, so renew the subset whenever the other table is replaced.
+        """
+        (path,) = self.locations(of)
+        self._commit(name, "", self.load(of).select(*columns).schema, {"": path}, where=where)
+        return self.load(name)
+
     def append(self, name: str, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add the rows, unless this batch has just been added, and return the batch as saved."""
         if not self.is_done(name, batch):
@@ -92,7 +101,8 @@ class Store:
     ) -> DataFrame:
         """The table or some of its ``parts``; if never written, no rows of schema ``or_empty``."""
         if note := self._latest(name):
-            return self._read(StructType.fromJson(note["schema"]), *self.locations(name, parts))
+            rows = self._read(StructType.fromJson(note["schema"]), *self.locations(name, parts))
+            return rows.where(note["where"]) if "where" in note else rows
         if or_empty is None:
             raise FileNotFoundError(f"no table {name} in {self.folder}")
         return self._read(StructType.fromDDL(or_empty))

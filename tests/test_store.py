@@ -50,6 +50,14 @@ def test_partitioned_tables_keep_their_columns_even_when_empty(store, rows):
     assert store.load("t").isEmpty()
 
 
+def test_a_subset_shares_files_and_outlasts_a_change_of_its_source(store, rows):
+    store.save("t", rows(a=1, b=2))
+    store.save_subset("part", "t", "value > 1", ["value"])
+    assert store.locations("part") == store.locations("t")
+    store.save("t", rows(c=3))
+    assert_identical(store.load("part"), [(2,)])
+
+
 def test_a_named_batch_is_appended_once(store, rows):
     store.append("t", rows(a=1), "2024/05: [late]")
     assert_identical(store.append("t", rows(a=9), "2024/05: [late]"), [("a", 1)])
