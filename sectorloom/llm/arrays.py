@@ -83,7 +83,12 @@ def per_slice(
         for batch in batches:
             yield from map(step, slices(batch, size))
 
-    return F.arrow_udf(run, result)(texts)
+    return computed_once(run, result)(texts)
+
+
+def computed_once(function: Callable, result: str) -> Callable[..., Column]:
+    """An Arrow function that Spark does not run a second time for a filter on its result."""
+    return F.arrow_udf(function, result).asNondeterministic()
 
 
 def word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

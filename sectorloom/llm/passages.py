@@ -76,10 +76,11 @@ def remove_repeated_passages(
     """Cut from ``text`` the stretches of ``min_words`` or more that repeat earlier text.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; the first
-    occurrence stays. Comparison is byte for byte, and cuts are whole words. The added column
-    ``report`` has the ``n_words`` removed and the ``spans``: each cut's ``start`` and exclusive
-    ``end`` in code points of the old text. If the chunk at an end of a passage came first in some
-    third text, the stretch ends where that text differs, which can leave a few words uncounted.
+    occurrence stays. Comparison is byte for byte, adjacent repeats are one stretch, and cuts are
+    whole words. The added column ``report`` has the ``n_words`` removed and the ``spans``: each
+    cut's ``start`` and exclusive ``end`` in code points of the old text. If the chunk at an end of
+    a passage came first in some third text, the stretch ends where that text differs, which can
+    leave a few words uncounted.
 
     Null, empty and short texts stay as they are, and a full copy keeps only its outer white space.
     Rows without an id are left out, and rows that share one count once. Other columns are kept.
@@ -105,7 +106,7 @@ def remove_repeated_passages(
         return pa.array((ends and _cut(text, ends, min_words) for text, ends in rows), result)
 
     column = F.col(name)
-    cut = F.arrow_udf(cut_all, _CUT)(F.when(column.isNotNull(), data), column)
+    cut = arrays.computed_once(cut_all, _CUT)(F.when(column.isNotNull(), data), column)
     joined = sifted_join(docs, found, "doc_id", keep_unmatched=True).withColumn(name, cut)
     removed = F.struct(
         F.coalesce(column["n_words"], F.lit(0)).alias("n_words"),
@@ -183,8 +184,8 @@ def _margins(texts: DataFrame, edges: DataFrame, min_words: int, store: Store) -
         margins = (around(text.as_py(), each.as_py()) for text, each in zip(texts, spots))
         return pa.array(margins, pa.list_(pa.binary()))
 
-    sources = sifted_join(texts, wanted, "doc_id")
-    fetched = sources.withColumn("margin", F.arrow_udf(fetch, "array<binary>")("data", "spots"))
+    margins = arrays.computed_once(fetch, "array<binary>")("data", "spots")
+    fetched = sifted_join(texts, wanted, "doc_id").withColumn("margin", margins)
     pairs = fetched.select("doc_id", F.inline(F.arrays_zip("spots", "margin")))
     return pairs.select(F.col("doc_id").alias("source_id"), "spots.*", "margin")
 
