@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sectorloom.llm.arrays import ranges
-from sectorloom.session import spread
+from sectorloom.session import task_count
 
 BLOCK_VALUES = 2**21
 DIMENSION_BLOCKS = 8
@@ -55,18 +55,18 @@ def top_k(
         raise ValueError("k must be at least 1")
     components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in components) else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
-
     (n_queries, query_width), (n_candidates, candidate_width) = map(_shape, (queries, candidates))
     block_rows = math.ceil(block_values / max(query_width, candidate_width, k))
-    query_blocks = math.ceil(max(n_queries, 1) / block_rows)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = math.ceil(max(n_candidates / block_rows, cores / query_blocks))
-    tile = ["query_block", "candidate_block"]
-    asked = queries.withColumn(tile[0], _own(query_blocks))
-    asked = asked.withColumn(tile[1], _every(candidate_blocks))
-    offered = candidates.withColumn(tile[0], _every(query_blocks))
-    offered = offered.withColumn(tile[1], _own(candidate_blocks))
+    rows = math.ceil(max(n_queries, 1) / block_rows)
+    columns = math.ceil(max(n_candidates / block_rows, cores / rows))
+
+    def in_tiles(vectors: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = _usable(vectors, number).select("*", row.alias("row"), column.alias("column"))
+        tile = F.col("row") * columns + F.col("column")
+        tiled = placed.select("vec_id", "embedding", tile.alias("tile"))
+        n_tasks = min(rows * columns, task_count(vectors.sparkSession, waves=4))
+        return tiled.repartitionById(n_tasks, "tile").groupBy("tile")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, scores = pa.int64(), pa.int64() if number == "long" else pa.float64()
@@ -74,8 +74,9 @@ def top_k(
         found = _search_tile(left, right, k, exclude_own) if len(left) and len(right) else []
         return pa.Table.from_batches([pa.record_batch(part, schema) for part in found], schema)
 
-    left, right = (spread(side, tile, waves=2).groupBy(*tile) for side in (asked, offered))
-    best = left.cogroup(right).applyInArrow(search, f"query_id long, vec_id long, score {number}")
+    asked = in_tiles(queries, _own(rows), _every(columns))
+    tiles = asked.cogroup(in_tiles(candidates, _every(rows), _own(columns)))
+    best = tiles.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

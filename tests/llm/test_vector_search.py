@@ -37,7 +37,8 @@ def test_integer_scores_with_many_ties_and_a_crowded_vector(spark, block_values)
 
 def test_doubles_of_very_different_lengths(spark):
     rng = np.random.default_rng(1)
-    vectors = dict(enumerate((rng.normal(size=(3000, 32)) * rng.lognormal(size=(3000, 1))).tolist()))
+    values = rng.normal(size=(3000, 32)) * rng.lognormal(size=(3000, 1))
+    vectors = dict(enumerate(values.tolist()))
     rows = table(spark, vectors.items(), "double")
     found = vector_search.top_k(rows.where("vec_id < 10"), rows, 3)
     assert_same_rows(found, brute_force(vectors, range(10), 3))
