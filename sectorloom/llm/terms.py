@@ -17,13 +17,14 @@ STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 SLICE_BYTES = 4 * 2**20
 
-# The most terms that are considered as markers, and how many of a form one document may name.
-MAX_CANDIDATES = 20_000
+# How many terms of one form a document may name as its markers.
 NOMINATIONS = 2
 
-# The bound that a term needs to be a text's best marker, and to be any of its others.
-LEAST_BOUND = 0.5
-SURE_BOUND = 0.7
+# A marker's occurrences are surely positive to at least this share.
+LEAST_BOUND = 0.4
+
+# A text weighs at most this much in a term's share, however often it repeats the term.
+MAX_WEIGHT = 5
 
 _IS_LETTER = np.array([chr(byte).isalpha() or byte > 0x7F for byte in range(256)])
 
@@ -59,12 +60,12 @@ def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> TermCounts:
     return TermCounts(row, term, count, count / np.sqrt(np.bincount(rows)[row] + 50))
 
 
-def marker_terms(examples: DataFrame) -> list[str]:
+def marker_terms(examples: DataFrame, max_candidates: int) -> list[str]:
     """The terms that mark the positive rows of a table of ``text`` and ``label`` (from 0 to 1).
 
     Terms are ranked by a lower confidence bound of the positive share of their occurrences. Each
-    positive text then names its best term and its best few sure ones of every form, and those
-    named twice remain. That leaves out words which merely happen to stand in positive texts.
+    positive text then names its best few terms of every form, and those named twice remain. That
+    leaves out most words which merely happen to stand in positive texts.
     """
     tallies = examples.select("text", "label").mapInArrow(
         _tally, "term string, n double, positive double, positive_texts double"
@@ -72,18 +73,15 @@ def marker_terms(examples: DataFrame) -> list[str]:
     totals = tallies.groupBy("term").sum().toDF(*tallies.columns)
     ranked = totals.withColumn("bound", _lower_bound(F.col("positive"), F.col("n")))
     ranked = ranked.where((F.col("positive_texts") > 1.5) & (F.col("bound") > LEAST_BOUND))
-    best = ranked.orderBy(F.desc(F.round("bound", 9)), "term").limit(MAX_CANDIDATES)
-    bounds = dict(best.select("term", "bound").collect())
-    candidates, n_sure = list(bounds), sum(bound > SURE_BOUND for bound in bounds.values())
+    best = ranked.orderBy(F.desc(F.round("bound", 9)), "term").limit(max_candidates)
+    candidates = [row.term for row in best.select("term").collect()]
     forms = np.array([*map(stem_length, candidates)], int)
 
     def nominate(texts: pa.Array) -> pa.Array:
         found = count_terms(texts, candidates)
         ballot = found.row * (max(STEM_LENGTHS) + 1) + forms[found.term]
-        place = np.zeros(len(ballot), int)
-        place[np.argsort(ballot, kind="stable")] = arrays.ranges(0, np.bincount(ballot))
-        is_best = np.diff(found.row, prepend=-1) > 0
-        named = is_best | (place < NOMINATIONS) & (found.term < n_sure)
+        place = arrays.ranges(0, np.bincount(ballot))
+        named = np.argsort(ballot, kind="stable")[place < NOMINATIONS]
         firsts = np.searchsorted(found.row[named], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(firsts, found.term[named])
 
@@ -108,14 +106,15 @@ def _lower_bound(hits: Column, trials: Column) -> Column:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's occurrences, of which those within one text count less and less."""
+    """Each term's weighted occurrences: all, those in positive texts, and those texts."""
     for batch in batches:
         for texts, labels in labelled_slices(batch):
             rows, words = _words(texts)
             for form in map(pc.dictionary_encode, _forms(words.dictionary)):
                 term = form.indices.fill_null(-1).to_numpy()[words.indices]
                 pair, count = np.unique(rows[term >= 0] << 32 | term[term >= 0], return_counts=True)
-                label, term, n = labels[pair >> 32], pair & (2**32 - 1), 3 - 2 / count
+                label, term = labels[pair >> 32], pair & (2**32 - 1)
+                n = np.minimum(count, MAX_WEIGHT)
                 sums = [np.bincount(term, part).astype(float) for part in (n, n * label, label)]
                 names = ["term", "n", "positive", "positive_texts"]
                 yield pa.record_batch([form.dictionary, *sums], names)

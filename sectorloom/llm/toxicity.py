@@ -27,7 +27,8 @@ from sectorloom.llm.voters import LEXICONS, PATTERNS, Lexicon, Pattern
 # The counts of the vote patterns are collected, so their number must be bounded.
 MAX_VOTERS = 20
 
-# An induced lexicon fires on one hit in 100 words, or on four in 2,500.
+# An induced lexicon fires on two hits in up to 575 words, or on four in 2,450.
+INDUCED_HITS = 2
 INDUCED_STRENGTH = 0.08
 
 # Puts the strength of a term on the scale of its log count.
@@ -39,13 +40,15 @@ class ToxicitySettings:
     """The voters, the bounds of the training sample and the classifier's L2 penalty.
 
     The classifier and the induced lexicons learn from at most ``max_labelled`` labelled documents
-    and about ``max_unlabelled`` others. Votes are counted, and scores given, for all documents.
+    and about ``max_unlabelled`` others, and choose among the ``max_terms`` most telling terms.
+    Votes are counted, and scores given, for all documents.
     """
 
     lexicons: Sequence[Lexicon] = LEXICONS
     patterns: Sequence[Pattern] = PATTERNS
     max_labelled: int = 12_000
     max_unlabelled: int = 12_000
+    max_terms: int = 20_000
     penalty: float = 0.1
 
 
@@ -72,8 +75,9 @@ class Panel:
         votes = np.zeros((len(texts), len(self.names)), bool)
         for n, lexicon in enumerate(self.lexicons):
             own = np.isin(vocabulary, lexicon.terms)[found.term]
+            hits = np.bincount(found.row[own], found.count[own], len(texts))
             strength = np.bincount(found.row[own], found.strength[own], len(texts))
-            votes[:, n] = strength > lexicon.min_strength
+            votes[:, n] = (hits >= lexicon.min_hits) & (strength >= lexicon.min_strength)
         for n, voter in enumerate(self.patterns, len(self.lexicons)):
             votes[:, n] = pc.match_substring_regex(texts, voter.pattern, ignore_case=True)
         return votes
@@ -137,7 +141,7 @@ def fit_toxicity(
     with corpus.scratch(spark) as store:
         distinct = drawn.groupBy("text").agg(F.max("label").alias("label"))
         sample = store.save("sample", distinct.repartition(cores).sortWithinPartitions("text"))
-        markers = terms.marker_terms(sample.where(F.col("label").isNotNull()))
+        markers = terms.marker_terms(sample.where(F.col("label").isNotNull()), settings.max_terms)
         panel = Panel([*settings.lexicons, *_induced_lexicons(markers)], settings.patterns)
         label_model = _fit_label_model(texts, panel)
 
@@ -147,7 +151,7 @@ def fit_toxicity(
         soft = arrays.per_slice(posterior, F.col("text"), "double", terms.SLICE_BYTES)
         taught = store.save("taught", sample.withColumn("label", F.coalesce("label", soft)))
         listed = (term for lexicon in panel.lexicons for term in lexicon.terms)
-        vocabulary = sorted({*listed, *terms.marker_terms(taught)})
+        vocabulary = sorted({*listed, *terms.marker_terms(taught, settings.max_terms)})
         weights, bias = _fit_classifier(taught, vocabulary, settings.penalty)
     return ToxicityModel(vocabulary, weights, bias, panel, label_model)
 
@@ -175,6 +179,7 @@ def _induced_lexicons(markers: Sequence[str]) -> list[Lexicon]:
         Lexicon(
             f"induced_stems_{length}" if length else "induced_words",
             [term for term in markers if terms.stem_length(term) == length],
+            INDUCED_HITS,
             INDUCED_STRENGTH,
         )
         for length in (0, *terms.STEM_LENGTHS)

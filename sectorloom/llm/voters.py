@@ -7,13 +7,14 @@ from typing import NamedTuple
 
 
 class Lexicon(NamedTuple):
-    """Votes toxic when its terms reach ``min_strength``, or with the default when any occurs.
+    """Votes toxic when its terms together have ``min_hits`` and reach ``min_strength``.
 
     A term is a word in lower case, or the first four to seven letters of one followed by ``*``.
     """
 
     name: str
     terms: Sequence[str]
+    min_hits: int = 1
     min_strength: float = 0.0
 
 
