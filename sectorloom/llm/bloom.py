@@ -19,6 +19,9 @@ from sectorloom.llm.corpus import unused_name
 WORDS = 8
 BITS_PER_KEY = 16
 
+# With fewer bits than this for each key, nearly everything passes the filter.
+LEAST_BITS_PER_KEY = 2
+
 # The filter is broadcast, so it stops growing at 32 MB, or 16 million keys. More keys only raise
 # the share of false positives, which is about 0.1% until then.
 MAX_BLOCKS = 2**19
@@ -32,10 +35,11 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
+    def of(
+        cls, rows: DataFrame, key: Column, n_keys: int, max_blocks: int = MAX_BLOCKS
+    ) -> BloomFilter:
         """The filter of the rows' keys. Each task merges its own bits before the shuffle."""
-        wanted = math.ceil(rows.count() * BITS_PER_KEY / (64 * WORDS))
-        n_blocks = min(max(wanted, 1), max_blocks)
+        n_blocks = min(max(math.ceil(n_keys * BITS_PER_KEY / (64 * WORDS)), 1), max_blocks)
         words = F.array(*map(F.bit_or, _masks(key)))
         blocks = rows.groupBy(_block(key, n_blocks).alias("block")).agg(words.alias("words"))
         return cls(blocks, n_blocks)
@@ -61,10 +65,12 @@ def sifted_join(
     """An exact inner or left join in which only rows that pass the lookup's filter are shuffled.
 
     ``lookup`` is read several times, so it should be a saved table. That also lets Spark split the
-    partition of a crowded key.
+    partition of a crowded key. A lookup that would fill the filter up is joined without it.
     """
-    bloom = BloomFilter.of(lookup, F.col(key).cast(rows.schema[key].dataType), max_blocks)
-    possible, absent = bloom.split(rows, F.col(key))
+    possible, absent = rows, rows.limit(0)
+    if (n_keys := lookup.count()) * LEAST_BITS_PER_KEY <= max_blocks * 64 * WORDS:
+        own_key = F.col(key).cast(rows.schema[key].dataType)
+        possible, absent = BloomFilter.of(lookup, own_key, n_keys, max_blocks).split(rows, own_key)
     if not keep_unmatched:
         return possible.join(lookup, key)
     return absent.unionByName(possible.join(lookup, key, "left"), allowMissingColumns=True)
