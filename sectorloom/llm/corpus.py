@@ -9,12 +9,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorloom.session import new_run_folder
+from sectorloom.session import new_run_folder, task_count
 from sectorloom.sources.store import Store
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
 
+MAX_BLOCKS_PER_TASK = 32
+
 
 def whole_text(name: str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
@@ -52,15 +54,19 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return math.ceil((total or 1) / block_bytes)
 
 
-def in_blocks(docs: DataFrame, n_blocks: int, per_task: int = 1) -> DataFrame:
-    """Deal the documents into a numbered ``block`` by their ids, up to ``per_task`` to a task.
+def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
+    """Deal the documents into a numbered ``block`` by their ids, and shuffle them :func:`by_block`.
 
     Ids are unique, so no source or group of copies can crowd a block.
     """
     block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_blocks)).cast("int")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_blocks, max(math.ceil(n_blocks / per_task), cores))
-    return docs.withColumn("block", block).repartitionById(n_tasks, "block")
+    return by_block(docs.withColumn("block", block), n_blocks)
+
+
+def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Give every task the same number of whole blocks, which hashing their numbers would not."""
+    n_tasks = max(task_count(rows.sparkSession), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
+    return rows.repartitionById(min(n_tasks, n_blocks), "block")
 
 
 def saved(rows: DataFrame) -> DataFrame:

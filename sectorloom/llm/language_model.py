@@ -199,7 +199,7 @@ def _add_up(
         return result.append_column("learned", block["learned"])
 
     columns = ["n_terms long", *(f"{name} double" for name in measures)]
-    values = values.select("block", "term", "value").repartitionById(n_blocks, "block")
+    values = corpus.by_block(values.select("block", "term", "value"), n_blocks)
     return (
         blocks.groupBy("block")
         .cogroup(values.groupBy("block"))
