@@ -72,6 +72,8 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
             last = max(np.searchsorted(bounds, bounds[first] + size, "right") - 1, first + 1)
             yield chunk[first:last]
             first = last
+    # Workers outlive their tasks, and Arrow's pool would keep the working memory of the last slice.
+    pa.default_memory_pool().release_unused()
 
 
 def per_slice(

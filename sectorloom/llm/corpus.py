@@ -17,6 +17,18 @@ ROW_BYTES = 64
 
 MAX_BLOCKS_PER_TASK = 32
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself.
+
+    Both sides hold several copies of a batch outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def whole_text(name: str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""

@@ -152,6 +152,7 @@ def find_secrets(
     Spans are whole matches, leftmost and not overlapping within a kind. Every row is scanned by
     itself and whole; a null or empty text has no findings.
     """
+    corpus.bound_batches(docs.sparkSession)
     result = to_arrow_type(DataType.fromDDL(FINDINGS))
 
     def step(texts: pa.Array) -> pa.Array:
@@ -173,6 +174,7 @@ def redact_secrets(
 
     Texts without findings, null ones among them, stay as they are.
     """
+    corpus.bound_batches(docs.sparkSession)
 
     def step(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)

@@ -41,6 +41,7 @@ def count_contexts(docs: DataFrame, learn: Column | bool = True, order: int = OR
     A term is ``order`` bytes of context and the byte after them, as a big-endian number. Only
     documents where ``learn`` holds are counted; the terms of the others get the count 0.
     """
+    corpus.bound_batches(docs.sparkSession)
     terms = _byte_terms(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

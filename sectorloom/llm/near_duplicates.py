@@ -75,6 +75,7 @@ def duplicate_classes(
     shingle matches only texts of the same words; null, empty and blank texts form one class. Rows
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
+    corpus.bound_batches(docs.sparkSession)
     texts = corpus.one_row_per_id(
         docs.select(F.col("doc_id").cast("long"), corpus.whole_text().alias("text"))
     )

@@ -87,6 +87,7 @@ def remove_repeated_passages(
     """
     if min_words < HASH_WORDS + 2:
         raise ValueError(f"min_words must be at least {HASH_WORDS + 2}")
+    corpus.bound_batches(docs.sparkSession)
     docs = corpus.one_row_per_id(docs)
     data = corpus.whole_text().cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), data.alias("data"))

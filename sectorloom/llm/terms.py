@@ -15,7 +15,7 @@ from sectorloom.llm import arrays
 
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # How many terms of one form a document may name as its markers.
 NOMINATIONS = 2

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.llm import arrays
-from sectorloom.llm.corpus import whole_text
+from sectorloom.llm.corpus import bound_batches, whole_text
 from sectorloom.llm.transducer import Transducer, unreachable_tokens
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -100,6 +100,7 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
+        bound_batches(spark)
         ranks = {token: rank for token, rank in ranks.items() if token}
         self._shared = spark.sparkContext.broadcast(
             {"ranks": ranks, "unreachable": unreachable_tokens(ranks)}

@@ -131,6 +131,7 @@ def fit_toxicity(
     toxic. A null text counts as empty. With no documents the model calls everything clean.
     """
     spark = docs.sparkSession
+    corpus.bound_batches(spark)
     texts = docs.select("doc_id", corpus.whole_text().alias("text"))
     texts = _with_known_labels(texts, labels, settings.max_labelled)
     share = settings.max_unlabelled / max(docs.count(), 1)
