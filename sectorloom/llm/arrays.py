@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -65,6 +65,8 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with at most ``size`` bytes; a longer text is by itself."""
+    # Arrow's own pool would keep its peak for as long as the worker lives, on top of NumPy's.
+    pa.set_memory_pool(pa.system_memory_pool())
     for chunk in getattr(texts, "chunks", [texts]):
         _, bounds = byte_view(chunk)
         first = 0
@@ -72,8 +74,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
             last = max(np.searchsorted(bounds, bounds[first] + size, "right") - 1, first + 1)
             yield chunk[first:last]
             first = last
-    # Workers outlive their tasks, and Arrow's pool would keep the working memory of the last slice.
-    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_slice(

@@ -123,7 +123,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The runs of letters in lower case, and the number of the text that each stands in."""
     data, bounds = arrays.byte_view(pc.utf8_lower(texts))
-    is_letter = _IS_LETTER.take(data)
+    is_letter = _IS_LETTER[data]
     # These bytes begin the Latin-1 signs, general punctuation and symbols, and emoji.
     for first, length in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
         is_letter[np.flatnonzero(data == first)[:, None] + np.arange(length)] = False

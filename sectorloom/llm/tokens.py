@@ -30,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which white space can begin in UTF-8.
 _MAY_BE_SPACE = arrays.IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
-SLICE_BYTES = 4 * 2**20
-PIECES_PER_RUN = 2**15
+SLICE_BYTES = 2_500_000
+PIECES_PER_RUN = 2**14
 TOKENS_PER_FEED = 2**12
 
 # How many continuation bytes each byte announces.
@@ -188,6 +188,6 @@ def token_count(token_ids: Column) -> Column:
 def _starts_piece(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks spaces before anything but white space: there a match of the pattern always begins."""
     marks = data == 0x20
-    marks[:-1] &= ~_MAY_BE_SPACE.take(data[1:])
+    marks[:-1] &= ~_MAY_BE_SPACE[data[1:]]
     marks[bounds[bounds > 0] - 1] = False
     return marks
