@@ -77,8 +77,8 @@ def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
 
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Give every task the same number of whole blocks, which hashing their numbers would not."""
-    n_tasks = max(task_count(rows.sparkSession), math.ceil(n_blocks / MAX_BLOCKS_PER_TASK))
-    return rows.repartitionById(min(n_tasks, n_blocks), "block")
+    per_task = min(max(n_blocks // task_count(rows.sparkSession), 1), MAX_BLOCKS_PER_TASK)
+    return rows.repartitionById(math.ceil(n_blocks / per_task), "block")
 
 
 def saved(rows: DataFrame) -> DataFrame:
