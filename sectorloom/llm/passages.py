@@ -2,39 +2,46 @@
 
 A gear rolling hash (Xia et al., 2016) runs over each text. A chunk begins at every word where that
 hash is the lowest of some window of words, so cuts depend on nearby content alone and an insertion
-moves only the cuts around it. Chunks are deduplicated by digest. Each run of repeated chunks is
-then widened, by comparing bytes with the first occurrence, to where the repeat really begins and
-ends. Only digests are shuffled for all documents; texts move only if they take part in a repeat.
+moves only the cuts around it. A passage is any run of ``min_words`` words. It is *led* by the first
+chunk that its own words decide, so equal passages are led by equal chunks.
+
+Chunks are deduplicated by digest, together with a digest of their *context*: the text of all the
+passages that they lead. That settles unique text and the inside of every repeat. Only where a chunk
+has several contexts, as at the ends of a repeat, are its passages compared one by one.
+
+Digests are only ever grouped, with a partial aggregate, and joins go by a place in a document. So
+no task is crowded however many documents share a passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from os.path import commonprefix
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from sectorloom.llm import arrays, corpus
-from sectorloom.llm.bloom import sifted_join
+from sectorloom.llm.bloom import BloomFilter, sifted_join
 from sectorloom.sources.store import Store
 
 MIN_WORDS = 50
 
 # A 16-bit gear hash forgets a byte after 16 more, which are at most eight words.
-HASH_BYTES = 16
 HASH_WORDS = 8
 GEAR = arrays.mix(np.arange(1, 257, dtype=np.uint64) * arrays.GOLDEN).astype(np.uint16)
 
 # The first bytes of U+3000 to U+9FFF: kana and Chinese characters, written without spaces.
 _STARTS_OWN_WORD = np.isin(np.arange(256), range(0xE3, 0xEA))
 
+# A row of a working table stands for the ``n`` passages that begin from word ``first`` on.
+_PLACE = ["doc_id", "first"]
+
 _CUT = "struct<text: string, n_words: long, spans: array<struct<start: int, end: int>>>"
 
 
@@ -54,36 +61,34 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_cuts(data: bytes, min_words: int = MIN_WORDS) -> np.ndarray:
-    """The positions between which the chunks lie; none in a text of under ``min_words`` words.
+def chunk_cuts(
+    data: bytes, starts: np.ndarray, min_words: int = MIN_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words between which the chunks lie, and of the passages that they lead.
 
-    Past its first few words, a passage of ``min_words`` holds two separate windows. The cuts from
-    the lowest hash of the one to that of the other are the same wherever the passage stands, so
-    all its occurrences share at least one chunk.
+    ``starts`` are those of at least ``min_words`` words. Past its first few words, a passage holds
+    two separate windows. The chunk that begins at the lowest hash of the first ends by that of the
+    second, so it is the same wherever the passage stands.
     """
-    starts, _ = word_spans(data)
-    if len(starts) < min_words:
-        return starts[:0]
-    windows = sliding_window_view(gear_hashes(data)[starts], _window(min_words))
-    is_cut = np.zeros(len(starts), bool)
-    is_cut[windows.argmin(axis=1) + np.arange(len(windows))] = True
-    return starts[is_cut]
+    windows = sliding_window_view(gear_hashes(data)[starts], (min_words - HASH_WORDS) // 2)
+    lowest = windows.argmin(axis=1) + np.arange(len(windows))
+    moves = np.flatnonzero(np.diff(lowest, prepend=-1))
+    return lowest[moves], (moves - HASH_WORDS).clip(0, len(starts) - min_words + 1)
 
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, *, report: str = "removed"
 ) -> DataFrame:
-    """Cut from ``text`` the stretches of ``min_words`` or more that repeat earlier text.
+    """Cut from ``text`` exactly the words that lie in a run of ``min_words`` which came earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; the first
-    occurrence stays. Comparison is byte for byte, adjacent repeats are one stretch, and cuts are
-    whole words. The added column ``report`` has the ``n_words`` removed and the ``spans``: each
-    cut's ``start`` and exclusive ``end`` in code points of the old text. If the chunk at an end of
-    a passage came first in some third text, the stretch ends where that text differs, which can
-    leave a few words uncounted.
+    occurrence stays. Comparison is byte for byte, and shorter repeats stay even side by side. The
+    added column ``report`` has the ``n_words`` removed and the ``spans``: each cut's ``start`` and
+    exclusive ``end`` in code points of the old text.
 
     Null, empty and short texts stay as they are, and a full copy keeps only its outer white space.
-    Rows without an id are left out, and rows that share one count once. Other columns are kept.
+    Rows without an id are left out, and rows that share one count once. Other columns are kept, and
+    an empty table stays empty.
     """
     if min_words < HASH_WORDS + 2:
         raise ValueError(f"min_words must be at least {HASH_WORDS + 2}")
@@ -91,20 +96,18 @@ def remove_repeated_passages(
     docs = corpus.one_row_per_id(docs)
     data = corpus.whole_text().cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), data.alias("data"))
+    name = corpus.unused_name(docs, "_repeats")
     with corpus.scratch(docs.sparkSession) as store:
-        repeats = _repeated_chunks(store.save("chunks", _chunks(texts, min_words)), store)
-        edges = store.save("edges", _run_edges(repeats))
-        margins = store.save("margins", _margins(texts, edges, min_words, store))
-        listed = F.sort_array(F.collect_list(F.struct("at", "margin")))
-        name = corpus.unused_name(docs, "_edges")
-        by_document = edges.join(margins, ["source_id", "source_at", "is_end"]).groupBy("doc_id")
-        found = corpus.saved(by_document.agg(listed.alias(name)))
+        found = corpus.saved(_by_document(_repeated_passages(texts, min_words, store), name))
 
     result = to_arrow_type(DataType.fromDDL(_CUT))
 
-    def cut_all(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        rows = ((text.as_py(), ends.as_py()) for text, ends in zip(texts, edges))
-        return pa.array((ends and _cut(text, ends, min_words) for text, ends in rows), result)
+    def cut_all(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        cuts = (
+            _cut(text.as_py(), *_unpack(own), min_words) if own.is_valid else None
+            for text, own in zip(texts, repeats)
+        )
+        return pa.array(cuts, result)
 
     column = F.col(name)
     cut = arrays.computed_once(cut_all, _CUT)(F.when(column.isNotNull(), data), column)
@@ -117,104 +120,104 @@ def remove_repeated_passages(
     return rewritten.drop(name)
 
 
-def _window(min_words: int) -> int:
-    return (min_words - HASH_WORDS) // 2
+def _repeated_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """The ``doc_id, first, n`` of all passages that came earlier."""
+    chunks = store.save("chunks", _chunks(texts, min_words))
+    suspects = store.save("suspects", _possibly_shared(chunks, store))
+    originals = store.save("originals", _earliest(suspects, "digest", "context"))
+    contexts = originals.groupBy("digest").agg(F.count("*"), *map(F.min, _PLACE))
+    settled = contexts.toDF("digest", "n_contexts", *_PLACE).where(F.col("n_contexts") == 1)
+    in_doubt = store.save("in_doubt", _by_document(originals.join(settled, _PLACE, "anti"), "led"))
+
+    singles = store.save("singles", _one_by_one(sifted_join(texts, in_doubt, "doc_id"), min_words))
+    singles = _possibly_shared(singles, store)
+    whole = suspects.join(originals, _PLACE, "anti").select(*_PLACE, "n")
+    partial = singles.join(_earliest(singles, "digest"), _PLACE, "anti")
+    return whole.union(partial.select(*_PLACE, F.lit(1)))
+
+
+def _possibly_shared(rows: DataFrame, store: Store) -> DataFrame:
+    """All rows whose digest occurs twice or more. Any others that pass are their own originals."""
+    shared = store.save("shared", rows.groupBy("digest").count().where(F.col("count") > 1))
+    digest = F.col("digest")
+    return BloomFilter.of(shared, digest, shared.count()).split(rows, digest)[0]
+
+
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
+    rest = [name for name in rows.columns if name not in (*keys, *_PLACE)]
+    earliest = F.min(F.struct(*_PLACE, *rest)).alias("earliest")
+    return rows.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")
+
+
+def _by_document(passages: DataFrame, name: str) -> DataFrame:
+    """Each document's ``first, n`` in order, as a list that is no longer than its text."""
+    listed = F.sort_array(F.collect_list(F.struct("first", "n")))
+    return passages.groupBy("doc_id").agg(listed.alias(name))
+
+
+def _unpack(listed: pa.ListScalar) -> list[np.ndarray]:
+    return [field.to_numpy() for field in listed.values.flatten()]
 
 
 def _chunks(texts: DataFrame, min_words: int) -> DataFrame:
-    """One row per chunk. Its digest also covers the bytes that its first cut was hashed from."""
+    """The chunks that lead a passage. A digest also covers the words that decided its first cut."""
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts, digests = [], []
-            for text in batch["data"]:
-                data = text.as_py()
-                cuts.append(chunk_cuts(data, min_words).astype(np.int32))
-                spans = zip((cuts[-1] - HASH_BYTES).clip(0).tolist(), cuts[-1][1:].tolist())
-                each = [xxhash.xxh3_64_digest(data[start:end]) for start, end in spans]
-                digests.append(np.frombuffer(b"".join(each), np.int64))
-            lists = pa.array(cuts, pa.list_(pa.int32())), pa.array(digests, pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "cuts", "digests"])
-
-    chunked = texts.mapInArrow(chunk, "doc_id long, cuts array<int>, digests array<long>")
-    numbered = chunked.select("doc_id", "cuts", F.posexplode("digests").alias("n", "digest"))
-    start, end = (F.col("cuts")[F.col("n") + step] for step in (0, 1))
-    return numbered.select("digest", "doc_id", start.alias("start"), (end - start).alias("length"))
-
-
-def _repeated_chunks(chunks: DataFrame, store: Store) -> DataFrame:
-    """The chunks whose digest came earlier, each with that first place as ``source``."""
-    place = F.struct("doc_id", "start")
-    firsts = chunks.groupBy("digest").agg(F.min(place).alias("source"), F.count("*").alias("n"))
-    shared = store.save("shared", firsts.where(F.col("n") > 1).drop("n"))
-    return sifted_join(chunks, shared, "digest").where(place != F.col("source"))
-
-
-def _run_edges(repeats: DataFrame) -> DataFrame:
-    """Both ends of every run of adjacent repeated chunks, and the same spot in the source."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    start, length = F.col("start"), F.col("length")
-    opens = ~F.lag(start + length).over(in_order).eqNullSafe(start)
-    closes = ~F.lead(start).over(in_order).eqNullSafe(start + length)
-    sides = F.array_compact(F.array(F.when(opens, False), F.when(closes, True)))
-    edges = repeats.withColumn("sides", sides).withColumn("is_end", F.explode("sides"))
-    into_chunk = F.when(F.col("is_end"), length).otherwise(0)
-    return edges.select(
-        "doc_id",
-        (start + into_chunk).alias("at"),
-        "is_end",
-        F.col("source.doc_id").alias("source_id"),
-        (F.col("source.start") + into_chunk).alias("source_at"),
-    )
+    def chunk(data: bytes) -> list[np.ndarray] | None:
+        starts, ends = word_spans(data)
+        if len(starts) < min_words:
+            return None
+        cuts, bounds = chunk_cuts(data, starts, min_words)
+        leading = np.flatnonzero(bounds[:-1] < bounds[1:])
+        first, last = bounds[leading], bounds[leading + 1] - 1
+        digests = _digests(data, starts[cuts[leading] - HASH_WORDS], starts[cuts[leading + 1]])
+        contexts = _digests(data, starts[first], ends[last + min_words - 1])
+        return [first, last - first + 1, digests, contexts]
+
+    return _rows_per_text(texts, chunk, "first", "n", "digest", "context")
+
+
+def _one_by_one(texts: DataFrame, min_words: int) -> DataFrame:
+    """The digest of every passage that is listed beside its text."""
 
+    def digest(data: bytes, listed: pa.ListScalar) -> list[np.ndarray]:
+        starts, ends = word_spans(data)
+        first = arrays.ranges(*_unpack(listed))
+        return [first, _digests(data, starts[first], ends[first + min_words - 1])]
 
-def _margins(texts: DataFrame, edges: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """The words that lie beyond each edge in its source, fetched once however many ask."""
-    reach = _window(min_words) + HASH_WORDS
-    spots = F.collect_set(F.struct("source_at", "is_end")).alias("spots")
-    wanted = store.save("wanted", edges.groupBy(F.col("source_id").alias("doc_id")).agg(spots))
-
-    def around(data: bytes, spots: list[dict]) -> list[bytes]:
-        bounds = np.concatenate([[0], word_spans(data)[0], [len(data)]])
-        at = [spot["source_at"] for spot in spots]
-        steps = [reach if spot["is_end"] else -reach for spot in spots]
-        far = bounds.take(np.searchsorted(bounds, at) + steps, mode="clip").tolist()
-        return [data[min(ends) : max(ends)] for ends in zip(at, far)]
-
-    def fetch(texts: pa.Array, spots: pa.Array) -> pa.Array:
-        margins = (around(text.as_py(), each.as_py()) for text, each in zip(texts, spots))
-        return pa.array(margins, pa.list_(pa.binary()))
-
-    margins = arrays.computed_once(fetch, "array<binary>")("data", "spots")
-    fetched = sifted_join(texts, wanted, "doc_id").withColumn("margin", margins)
-    pairs = fetched.select("doc_id", F.inline(F.arrays_zip("spots", "margin")))
-    return pairs.select(F.col("doc_id").alias("source_id"), "spots.*", "margin")
-
-
-def _cut(data: bytes, edges: list[dict], min_words: int) -> tuple[str, int, list] | None:
-    """The text without its long repeats, their words and their spans; None if there are none."""
-    widened = []
-    for opening, closing in zip(edges[::2], edges[1::2]):
-        (start, before), (end, after) = opening.values(), closing.values()
-        start -= len(commonprefix([data[max(start - len(before), 0) : start][::-1], before[::-1]]))
-        end += len(commonprefix([data[end : end + len(after)], after]))
-        widened.append((start, end))
-    stretches = []
-    for start, end in sorted(widened):
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = max(stretches[-1][1], end)
-        else:
-            stretches.append([start, end])
+    return _rows_per_text(texts, digest, "first", "digest")
 
+
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = zip(starts.tolist(), ends.tolist())
+    each = [xxhash.xxh3_64_digest(data[start:end]) for start, end in spans]
+    return np.frombuffer(b"".join(each), np.int64)
+
+
+def _rows_per_text(texts: DataFrame, step: Callable[..., list | None], *names: str) -> DataFrame:
+    """``doc_id`` beside the columns of longs that ``step`` makes of a text and what follows it."""
+    names = ["doc_id", *names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [
+                [np.full(len(columns[0]), doc_id.as_py()), *columns]
+                for doc_id, data, *more in zip(*batch.columns)
+                if (columns := step(data.as_py(), *more))
+            ]
+            if parts:
+                yield pa.record_batch([*map(np.concatenate, zip(*parts))], names)
+
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _cut(data: bytes, first: np.ndarray, n: np.ndarray, min_words: int) -> tuple[str, int, list]:
+    """The text without the listed passages, the number of their words, and their spans."""
+    past = first + n + min_words - 1
+    apart = first[1:] > past[:-1]
+    first, past = first[np.append(True, apart)], past[np.append(apart, True)]
     starts, ends = word_spans(data)
-    kept, spans, n_words, done, position = [], [], 0, 0, 0
-    for start, end in stretches:
-        first, last = starts.searchsorted(start), ends.searchsorted(end, "right")
-        if last - first >= min_words:
-            kept.append(data[done : starts[first]].decode())
-            done = ends[last - 1]
-            span_start = position + len(kept[-1])
-            position = span_start + len(data[starts[first] : done].decode())
-            spans.append((span_start, position))
-            n_words += int(last - first)
-    return ("".join(kept) + data[done:].decode(), n_words, spans) if spans else None
+    bounds = [0, *np.column_stack([starts[first], ends[past - 1]]).ravel().tolist(), len(data)]
+    parts = [data[start:end].decode() for start, end in zip(bounds, bounds[1:])]
+    positions = np.cumsum([*map(len, parts)]).tolist()
+    spans = [*zip(positions[::2], positions[1::2])]
+    return "".join(parts[::2]), int((past - first).sum()), spans

@@ -11,7 +11,8 @@ from tests.llm.samples import ODD_TEXTS, by_id, docs_of, prose, with_clashes, wo
 
 def chunks(text):
     data = text.encode()
-    cuts = passages.chunk_cuts(data)
+    starts, _ = passages.word_spans(data)
+    cuts = starts[passages.chunk_cuts(data, starts)[0]]
     return {data[start:end] for start, end in zip(cuts, cuts[1:])}
 
 
@@ -67,17 +68,45 @@ def test_cuts_equal_those_of_comparing_every_window(spark):
     assert sum(row.removed.n_words > 0 for row in found.values()) > 50
 
 
+def test_short_repeats_side_by_side_stay_until_they_come_again_in_that_order(spark):
+    lines = [prose(40, f"line {n}") for n in range(3)]
+    seams = [" ".join(" ".join(lines).split()[seam - 24 : seam + 24]) for seam in (40, 80)]
+    parts = enumerate([*lines, *seams])
+    texts = [f"{prose(30, n)} <{n}> {part} [{n}] {prose(30, -n - 1)}" for n, part in parts]
+    texts += [" ".join(lines), f"again {' '.join(lines)} !"]
+    found = by_id(passages.remove_repeated_passages(docs_of(spark, texts)))
+    assert [found[n].text for n in range(len(texts))] == [*texts[:-1], "again  !"]
+
+
+@pytest.mark.parametrize("min_words", [11, 50])
+def test_texts_spliced_from_each_other_equal_comparing_every_window(spark, min_words):
+    rng = random.Random(min_words)
+    spliced = [words(300, "origin"), rng.choices("ab", k=300), list("xyz") * 60]
+    for _ in range(400):
+        own = []
+        for source in rng.choices(spliced, k=rng.randint(1, 5)):
+            own += source[rng.randrange(len(source)) :][: rng.randint(1, 3 * min_words)]
+            own += words(rng.choice([0, 0, 1, 60]), rng.random())
+        spliced.append(own)
+    rng.shuffle(spliced)
+    texts = [" ".join(own) for own in spliced]
+    found = by_id(passages.remove_repeated_passages(docs_of(spark, texts), min_words))
+    kept = [found[n].text.split() for n in range(len(texts))]
+    assert kept == [*without_repeats(texts, min_words)]
+    assert 50 < sum(row.removed.n_words > 0 for row in found.values()) < 350
+
+
 def test_odd_and_repeated_rows(spark):
     unspaced = "".join(chr(0x4E00 + 37 * n % 997) for n in range(80))
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(90, 0), unspaced, f"あ{unspaced}い", "a " * 5_000]
     docs = docs_of(spark, texts)
     unnamed = frame(spark, [(None, "no id")], "doc_id long, text string")
-    odd = with_clashes(docs.union(docs).union(unnamed), "_edges", "digest", "row", "removed")
+    odd = with_clashes(docs.union(docs).union(unnamed), "_repeats", "digest", "row", "removed")
     found = by_id(passages.remove_repeated_passages(odd))
     *kept, periodic = (found[n].text for n in range(len(found)))
     assert kept == [*texts[:-2], "あい"]
     assert 0 < len(periodic.split()) < 50
-    assert {row["_edges"] for row in found.values()} == {"extra"}
+    assert {row["_repeats"] for row in found.values()} == {"extra"}
 
 
 def test_an_empty_table(spark):
