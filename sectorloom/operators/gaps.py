@@ -148,21 +148,27 @@ def interpolate_closes(
 
     Before the first close and after the last, ``price`` is null, or with ``fill_ends`` that close.
     """
-    return _interpolated(_every_day(_stretches(closes), calendar), fill_ends)
+    return _interpolated(_every_day(_stretches(closes), calendar), fill_ends=fill_ends)
 
 
 def refill_around(closes: DataFrame, calendar: TradingCalendar, is_changed: Column) -> DataFrame:
-    """The days of :func:`interpolate_closes`, ends filled, that lie next to a changed close."""
+    """The days of :func:`interpolate_closes`, ends filled, that lie next to a changed close.
+
+    ``closes`` needs only the changed ones and their neighbours. So that those can be looked up next
+    time, each day has the numbers of its nearest closes, ``close_before`` and ``close_after``.
+    """
     is_moved = (is_changed | F.lead(is_changed).over(CLOSES.ordered)).alias("_is_moved")
-    moved = _stretches(closes, is_moved).where("_is_moved")
-    return _interpolated(_every_day(moved, calendar), fill_ends=True)
+    moved = _stretches(closes, is_moved, is_changed.alias("_is_changed")).where("_is_moved")
+    moved = moved.withColumn("_is_first", F.col("_is_first") & F.col("_is_changed"))
+    sides = (F.col(f"_{side}.position").alias(f"close_{side}") for side in ("before", "after"))
+    return _interpolated(_every_day(moved, calendar), *sides, fill_ends=True)
 
 
-def _interpolated(days: DataFrame, fill_ends: bool) -> DataFrame:
+def _interpolated(days: DataFrame, *extra: Column, fill_ends: bool) -> DataFrame:
     before, after = F.col("_before"), F.col("_after")
     ends = [nearest(before, after, "downup")["value"]] if fill_ends else []
     price = F.coalesce("close", on_line(before, after, F.col("day_no")), *ends)
-    return days.select("company", "day_no", "close", price.alias("price"))
+    return days.select("company", "day_no", "close", price.alias("price"), *extra)
 
 
 def listed_prices(closes: DataFrame, calendar: TradingCalendar) -> DataFrame:
