@@ -42,8 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack the documents: one row per piece, with its place and its token ids."""
-    pieces = packing.pack_documents(docs, jobs.load_tokenizer(spark, jobs.PACKING_VOCABULARY))
-    return jobs.piece_manifest(pieces, "token_ids")
+    tokenizer = jobs.load_tokenizer(spark, jobs.PACKING_VOCABULARY, bulk=True)
+    return jobs.piece_manifest(packing.pack_documents(docs, tokenizer), "token_ids")
 
 
 STAGES = [

@@ -166,7 +166,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences, and list every piece with its checksum."""
     docs = read(spark, data_dir, "documents")
-    return piece_manifest(packing.pack_documents(docs, load_tokenizer(spark, vocabulary), settings))
+    tokenizer = load_tokenizer(spark, vocabulary, bulk=True)
+    return piece_manifest(packing.pack_documents(docs, tokenizer, settings))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +200,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "labels").where(~corpus.is_held_out(TOXICITY_FOLDS))
 
 
-def load_tokenizer(spark: SparkSession, vocabulary: str) -> tokens.Tokenizer:
+def load_tokenizer(spark: SparkSession, vocabulary: str, *, bulk: bool = False) -> tokens.Tokenizer:
     """The tokenizer of a vocabulary file; a relative path starts at ``TOKENIZER_DIR`` if set."""
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)
-    return tokens.Tokenizer(spark, tokens.read_ranks(path))
+    return (tokens.BulkTokenizer if bulk else tokens.Tokenizer)(spark, tokens.read_ranks(path))
 
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ SLICE_BYTES = 2_500_000
 PIECES_PER_RUN = 2**14
 TOKENS_PER_FEED = 2**12
 
+# The merge loop of tiktoken can take quadratic time in a word, and its matcher has a bounded stack.
+LONGEST_LIBRARY_WORD = 4096
+
 # How many continuation bytes each byte announces.
 _ANNOUNCED = [(0xC2 <= b <= 0xF4) + (0xE0 <= b <= 0xF4) + (0xF0 <= b <= 0xF4) for b in range(256)]
 
@@ -148,32 +152,60 @@ class Tokenizer:
         return pa.array(["".join(self.decode_stream(ids)) for ids in each], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        return self._encode_by(self._transduce, words)
+
+    def _encode_by(
+        self, encoder: Callable[[Iterable[str]], Iterable[np.ndarray]], words: pa.Array
+    ) -> pa.Array:
         data, bounds = arrays.byte_view(words)
         # Words that begin a piece whatever precedes them can be split in one go.
         joinable = _starts_piece(data, bounds)[bounds[:-1]]
         runs = arrays.cut_bytes(data, np.union1d(bounds[:-1][~joinable], [0, len(data)]))
-        matches = map(regex.compile(SPLIT_PATTERN).findall, map(bytes.decode, runs.to_pylist()))
-        pieces = chain.from_iterable(matches)
-        compiled = self._compiled()
-        parts = [np.zeros(0, np.int32)]
-        while batch := list(islice(pieces, PIECES_PER_RUN)):
-            parts.append(compiled["transducer"].encode(batch))
-        ids = np.concatenate(parts).astype(TOKEN_TYPE)
-        id_bounds = np.searchsorted(arrays.bounds_of(compiled["lengths"][ids]), bounds)
+        parts = encoder(map(bytes.decode, runs.to_pylist()))
+        ids = np.concatenate([np.zeros(0, np.int32), *parts]).astype(TOKEN_TYPE)
+        id_bounds = np.searchsorted(arrays.bounds_of(self._compiled()["lengths"][ids]), bounds)
         return arrays.cut_bytes(ids.view(np.uint8), id_bounds * TOKEN_TYPE.itemsize)
 
+    def _transduce(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        shared = self._shared.value
+        pieces = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, texts))
+        while batch := list(islice(pieces, PIECES_PER_RUN)):
+            if "transducer" not in shared:
+                shared["transducer"] = Transducer(shared["ranks"], shared["unreachable"])
+            yield shared["transducer"].encode(batch)
+
     def _compiled(self) -> dict:
         shared = self._shared.value
-        if "transducer" not in shared:
+        if "tokens" not in shared:
             ranks = shared["ranks"]
             tokens = np.full(max(ranks.values()) + 2, "�".encode(), object)
             for token, rank in ranks.items():
                 tokens[rank] = token
             shared["tokens"], shared["lengths"] = tokens, np.fromiter(map(len, tokens), np.int64)
-            shared["transducer"] = Transducer(ranks, shared["unreachable"])
         return shared
 
 
+class BulkTokenizer(Tokenizer):
+    """The same ids for less work, where whole texts are at hand: tiktoken merges ordinary words.
+
+    Overlong words still go to the transducer, which is linear in their length.
+    """
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_long = np.diff(arrays.byte_view(words)[1]) > LONGEST_LIBRARY_WORD
+        ordinary = self._encode_by(self._merge, words.filter(~is_long))
+        both = pa.concat_arrays([ordinary, super()._encode_words(words.filter(is_long))])
+        return both.take(is_long.argsort(kind="stable").argsort(kind="stable"))
+
+    def _merge(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        shared = self._shared.value
+        if "encoding" not in shared:
+            shared["encoding"] = tiktoken.Encoding(
+                "bulk", pat_str=SPLIT_PATTERN, mergeable_ranks=shared["ranks"], special_tokens={}
+            )
+        return map(shared["encoding"].encode_to_numpy, texts)
+
+
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Every row is encoded whole; a null text has no tokens."""
     encoded = docs.withColumn("token_ids", tokenizer.encode(whole_text()))
