@@ -75,10 +75,10 @@ def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     return by_block(docs.withColumn("block", block), n_blocks)
 
 
-def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+def by_block(rows: DataFrame, n_blocks: int, number: str = "block") -> DataFrame:
     """Give every task the same number of whole blocks, which hashing their numbers would not."""
     per_task = min(max(n_blocks // task_count(rows.sparkSession), 1), MAX_BLOCKS_PER_TASK)
-    return rows.repartitionById(math.ceil(n_blocks / per_task), "block")
+    return rows.repartitionById(math.ceil(n_blocks / per_task), number)
 
 
 def saved(rows: DataFrame) -> DataFrame:
