@@ -15,11 +15,14 @@ from sectorloom.llm import (
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
     quality,
+    sentence_pieces,
     tokens,
     toxicity,
     urls,
     vector_search,
+    whitening,
 )
 
 __all__ = [
@@ -33,10 +36,14 @@ __all__ = [
     "toxicity_scores",
     "packed_pieces",
     "secret_findings",
+    "repetition_report",
+    "whitened_embeddings",
+    "piece_round_trip",
 ]
 
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 LANGUAGE_MODEL_FOLDS = 10
 TOXICITY_FOLDS = 5
@@ -190,6 +197,68 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repetition_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_words: int = periodic_runs.MIN_WORDS,
+    min_repeats: int = periodic_runs.MIN_REPEATS,
+) -> DataFrame:
+    """Find the stretches in which a document loops, and report each document's longest."""
+    docs = read(spark, data_dir, "documents")
+    return run_summary(periodic_runs.find_runs(docs, min_words, min_repeats))
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scale: int = 1024,
+    zero_point: int = 100_000,
+    settings: whitening.WhiteningSettings = whitening.WhiteningSettings(),
+) -> DataFrame:
+    """Give every finite embedding's whitened coordinate on each leading principal component.
+
+    Entries become the fixed-point numbers ``floor(scale * x) + zero_point``. That makes
+    ``deviation`` exact: the squared distance from the mean times n squared, or null if a long
+    can't hold it.
+    """
+    fixed = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")) + zero_point)
+    rows = read(spark, data_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    rows = rows.select("vec_id", fixed.alias("embedding"))
+    fit = whitening.fit_whitening(rows, settings=settings)
+
+    n, sums = F.lit(fit.n).cast("long"), F.lit(fit.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: n * F.zeroifnull(x) - total)
+    zero = F.lit(0).cast("long")
+    deviation = F.aggregate(gaps, zero, lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    coordinates = fit.whiten(F.col("embedding")).alias("coordinates")
+    return (
+        rows.select("vec_id", deviation.alias("deviation"), coordinates)
+        .select("vec_id", "deviation", F.posexplode("coordinates").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(fit.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(fit.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, *, model: str = PIECE_MODEL) -> DataFrame:
+    """Encode every document with SentencePiece and decode it, and give the digests of both forms."""
+    tokenizer = sentence_pieces.PieceTokenizer(spark, tokenizer_path(model))
+    return tokenizer.encode(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -200,10 +269,15 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "labels").where(~corpus.is_held_out(TOXICITY_FOLDS))
 
 
+def tokenizer_path(name: str) -> str:
+    """Where a tokenizer's file lies; a relative path starts at ``TOKENIZER_DIR`` if that is set."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+
+
 def load_tokenizer(spark: SparkSession, vocabulary: str, *, bulk: bool = False) -> tokens.Tokenizer:
-    """The tokenizer of a vocabulary file; a relative path starts at ``TOKENIZER_DIR`` if set."""
-    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)
-    return (tokens.BulkTokenizer if bulk else tokens.Tokenizer)(spark, tokens.read_ranks(path))
+    """The byte-level tokenizer of a vocabulary file."""
+    ranks = tokens.read_ranks(tokenizer_path(vocabulary))
+    return (tokens.BulkTokenizer if bulk else tokens.Tokenizer)(spark, ranks)
 
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
@@ -212,3 +286,23 @@ def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more
     )
+
+
+def run_summary(searched: DataFrame) -> DataFrame:
+    """Per searched document: its number of runs, the first of the longest, and digests of all.
+
+    The digest of the collapsed text is that of its words joined by single spaces.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    longest = F.array_min(ranked)["run"]
+    fields = periodic_runs.RUN_FIELDS
+    lines = F.transform("runs", lambda run: F.printf(F.lit("%d,%d,%d\n"), *map(run.getField, fields)))
+    words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return searched.withColumns({name: longest[name] for name in fields}).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *fields,
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(words, 256).alias("collapsed_sha256"),
+    )
