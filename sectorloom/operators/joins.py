@@ -40,3 +40,10 @@ def lookup_join(
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return sliced_join(rows, lookup, keys, slice_no, how)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a key of ``wanted``, picked without a shuffle if a count shows those few."""
+    wanted = wanted.select(*keys).distinct()
+    is_small = wanted.count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(wanted) if is_small else wanted, list(keys), "semi")

@@ -159,8 +159,8 @@ def _parse(store: Store, lines: DataFrame) -> DataFrame:
 
 
 def _ingest(store: Store, fields: DataFrame) -> DataFrame:
-    store.save("rejected_lines", sheets.rejected_lines(fields))
-    return store.save_subset("price_cells", "sheet_fields", sheets.IS_CELL, sheets.CELL_COLUMNS)
+    tables = {"price_cells": sheets.cells(fields), "rejected_lines": sheets.rejected_lines(fields)}
+    return store.save_all(**tables)["price_cells"]
 
 
 def _clean(store: Store, cells: DataFrame, max_missing: int) -> DataFrame:

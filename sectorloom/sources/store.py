@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 
 from sectorloom.session import new_run_folder, side_by_side
 
+# So many appends in a row become one file if they are this small together. The folders of a table
+# then follow its size, and not its age.
+SMALL_APPENDS, SMALL_BYTES = 16, 2**25
+
 
 class Store:
     """The tables of one output folder; without a folder, a new one in the shared folder."""
@@ -50,37 +54,34 @@ class Store:
         saves = (partial(self.stage, name, partial(tables.get, name), run) for name in tables)
         return dict(zip(tables, side_by_side(self.spark, *saves)))
 
-    def save_subset(self, name: str, of: str, where: str, columns: Sequence[str]) -> DataFrame:
-        """Replace the table by ``columns`` of a saved one, ``where`` they meet a condition.
-
-        The two share their files, so renew the subset whenever the other table is replaced.
-        """
-        (path,) = self.locations(of)
-        self._commit(name, "", self.load(of).select(*columns).schema, {"": path}, where=where)
-        return self.load(name)
-
     def append(self, name: str, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add the rows, unless this batch has just been added, and return the batch as saved."""
         if not self.is_done(name, batch):
-            path = self._begin(name)
-            _write(rows.write.format("parquet"), path)
-            self._commit(name, batch, rows.schema, {"": path}, appends=True)
-        return self._read(rows.schema, *self._latest(name)["folders"].values())
+            folders, pieces = self.locations(name), [rows]
+            recent = folders[-SMALL_APPENDS:]
+            if len(recent) == SMALL_APPENDS and self.size(*recent) < SMALL_BYTES:
+                folders = folders[:-SMALL_APPENDS]
+                pieces = [self._read(rows.schema, *recent).coalesce(1), rows]
+            for piece in pieces:
+                folders.append(self._begin(name))
+                _write(piece.write.format("parquet"), folders[-1])
+            self._commit(name, batch, rows.schema, dict(enumerate(folders)))
+        return self._read(rows.schema, self.locations(name)[-1])
 
     def rewrite(
-        self, name: str, rows: DataFrame, partition: str, parts: Collection[int], batch: str = ""
+        self, name: str, rows: DataFrame, layout: str, parts: Collection[int], batch: str = ""
     ) -> None:
-        """Let ``rows`` replace the ``parts`` of a table, which the SQL ``partition`` numbers."""
-        before = self._latest(name)
-        if before and before.get("partition") != partition:
-            raise ValueError(f"{name} is not partitioned by {partition}; start a new output")
+        """Replace ``parts`` of a table by the rows, which go where their column ``_part`` says."""
+        before = self._latest(name) or {"layout": layout, "folders": {}, "bytes": {}}
+        if before.get("layout") != layout:
+            raise ValueError(f"{name} is not partitioned by {layout}; start a new output")
         path = self._begin(name)
-        filed = rows.withColumn("_part", F.expr(partition)).hint("rebalance", "_part")
-        _write(filed.write.format("parquet").partitionBy("_part"), path)
-        new = {str(part): f"{path}/_part={part}" for part in parts}
-        folders = {part: at for part, at in before.get("folders", {}).items() if part not in new}
-        folders |= {part: at for part, at in new.items() if self._exists(at)}
-        self._commit(name, batch, rows.schema, folders, partition=partition)
+        _write(rows.hint("rebalance", "_part").write.format("parquet").partitionBy("_part"), path)
+        listed = (at.getPath().getName() for at in self._files.listStatus(self._hadoop_path(path)))
+        new = {at.partition("=")[2]: f"{path}/{at}" for at in listed if at.startswith("_part=")}
+        kept = {part: at for part, at in before["folders"].items() if int(part) not in parts}
+        sizes = {part: before["bytes"][part] for part in kept} | {n: self.size(new[n]) for n in new}
+        self._commit(name, batch, rows.drop("_part").schema, kept | new, layout=layout, bytes=sizes)
 
     def export(self, name: str, writer: DataFrameWriter) -> str:
         """Replace an export in the writer's own format and return its folder."""
@@ -101,8 +102,7 @@ class Store:
     ) -> DataFrame:
         """The table or some of its ``parts``; if never written, no rows of schema ``or_empty``."""
         if note := self._latest(name):
-            rows = self._read(StructType.fromJson(note["schema"]), *self.locations(name, parts))
-            return rows.where(note["where"]) if "where" in note else rows
+            return self._read(StructType.fromJson(note["schema"]), *self.locations(name, parts))
         if or_empty is None:
             raise FileNotFoundError(f"no table {name} in {self.folder}")
         return self._read(StructType.fromDDL(or_empty))
@@ -125,13 +125,17 @@ class Store:
 
     def locations(self, name: str, parts: Collection[int] | None = None) -> list[str]:
         """The folders that make up the table, or those ``parts`` of it, oldest first."""
-        found = []
-        for note in self._notes(name):
-            listed = note["folders"].items()
-            found[:0] = [at for part, at in listed if parts is None or int(part) in parts]
-            if not note.get("appends"):
-                break
-        return found
+        listed = self._latest(name).get("folders", {}).items()
+        return [at for part, at in listed if parts is None or int(part) in parts]
+
+    def part_sizes(self, name: str) -> dict[int, int]:
+        """The bytes of every part of a table that is kept by :meth:`rewrite`."""
+        return {int(part): size for part, size in self._latest(name).get("bytes", {}).items()}
+
+    def size(self, *folders: str) -> int:
+        """The bytes in these folders of the store."""
+        paths = map(self._hadoop_path, folders)
+        return sum(self._files.getContentSummary(path).getLength() for path in paths)
 
     def superseded(self, name: str) -> list[str]:
         """The folders that later writes have made obsolete."""

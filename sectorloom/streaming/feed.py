@@ -33,19 +33,19 @@ def stream_closing_prices(
     """Keep the daily closes current through copies, corrections and late quotes.
 
     Upserts changed closes into ``closing_prices`` and sets aside the ``rejected_quotes``. Copies
-    are recognised by the ``seen_quotes``. A micro-batch reads and rewrites only the partitions, one
-    per ``period``, of its own dates, and the stream keeps no other state.
+    are recognised by the ``seen_quotes``. A micro-batch reads and rewrites only the partitions of
+    its own keys in the ``period`` of their dates, and the stream keeps no other state.
     """
     store = Store(spark, output)
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     closes = daily_table(store, "closing_prices", COMPANY, period)
-    seen = KeyedTable(store, "seen_quotes", ["quote_id"], closes.partition)
+    seen = KeyedTable(store, "seen_quotes", ["quote_id"], closes.period)
 
     def merge(arrived: DataFrame, batch: str) -> None:
         usable = quotes.usable_quotes(arrived, calendar).drop("day_no")
         rivals = usable.withColumn("n_versions", F.lit(1).cast("long"))
-        if store.exists(seen.name):
+        if seen.exists():
             rivals = rivals.join(seen.around(usable), "quote_id", "anti")
             contested = rivals.select(*closes.keys).distinct()
             rivals = rivals.unionByName(closes.around(usable).join(contested, closes.keys))

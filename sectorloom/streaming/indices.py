@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from sectorloom.models import network
 from sectorloom.operators import evaluation, indicators
+from sectorloom.operators.joins import semi_join
 from sectorloom.operators.smoothing import Smoothing
 from sectorloom.plans.incremental import daily_table
 from sectorloom.series import INDEX, Series
 from sectorloom.session import side_by_side
-from sectorloom.sources.keyed_table import KeyedTable, by_bucket
+from sectorloom.sources.keyed_table import KeyedTable
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import read_table, stream_table
 from sectorloom.streaming import runner, state
@@ -69,10 +70,11 @@ def stream_network_forecast(
     store = Store(spark, output)
     networks = read_table(spark, data_dir, "saved_networks")
     levels = stream_table(spark, data_dir, "index_levels", files_per_batch)
-    current = KeyedTable(store, "next_forecasts", INDEX.keys, by_bucket("index_id"))
+    current = KeyedTable(store, "next_forecasts", INDEX.keys)
 
     def upsert(recent: DataFrame, batch: str) -> None:
-        forecasts = network.roll_forward(recent, networks, INDEX.keys, horizon=1)
+        needed = semi_join(networks, recent, INDEX.keys)
+        forecasts = network.roll_forward(recent, needed, INDEX.keys, horizon=1)
         current.upsert(forecasts.drop("horizon"), batch)
 
     changes = state.recent_levels(levels, INDEX, network.rows_needed())
@@ -90,7 +92,7 @@ def stream_forecast_errors(
     """Monitor each run's error by month, joining the stream of forecasts to that of levels.
 
     Whichever side comes first waits in ``seen_forecasts`` or ``seen_levels``. Both are partitioned
-    by month, and a micro-batch measures again only the runs and months that it brings rows for.
+    by month and index, and a micro-batch measures again only those that it brings rows for.
     """
     store = Store(spark, output)
     runs = read_table(spark, data_dir, "model_runs")
@@ -98,7 +100,8 @@ def stream_forecast_errors(
         stream_table(spark, data_dir, "run_forecasts", files_per_batch), runs
     ).drop("model_kind")
     actuals = stream_table(spark, data_dir, "index_levels", files_per_batch)
-    forecasts = daily_table(store, "seen_forecasts", Series(("run_id",), "trade_date", "predicted"))
+    per_run = Series(("index_id", "run_id"), "trade_date", "predicted")
+    forecasts = daily_table(store, "seen_forecasts", per_run)
     levels = daily_table(store, "seen_levels", INDEX)
     errors = daily_table(store, "monthly_errors", Series(("run_id",), "month_start", "rmse"))
     month = F.trunc("trade_date", "month").alias("month_start")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorloom.operators import sheets
 from sectorloom.session import side_by_side
 from sectorloom.sources.csv_files import number_lines, stream_sheet_folder
-from sectorloom.sources.keyed_table import KeyedTable, by_bucket
+from sectorloom.sources.keyed_table import KeyedTable
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import stream_table
 from sectorloom.streaming import runner
@@ -35,7 +35,7 @@ def stream_sheet_intake(
     without their header are rejected.
     """
     store = Store(spark, output)
-    table = KeyedTable(store, "company_coverage", ["company"], by_bucket("company"))
+    table = KeyedTable(store, "company_coverage", ["company"])
 
     def take_in(lines: DataFrame, batch: str) -> None:
         parsed = sheets.without_number_texts(sheets.parse_fields(lines))
@@ -46,7 +46,7 @@ def stream_sheet_intake(
             lambda: store.append("rejected_lines", sheets.rejected_lines(fields), batch),
         )
         coverage = sheets.company_coverage(cells)
-        if store.exists(table.name):
+        if table.exists():
             earlier = table.around(cells).join(coverage, "company", "semi")
             coverage = sheets.combine_coverage(coverage.unionByName(earlier))
         table.upsert(coverage, batch)

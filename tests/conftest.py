@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sectorloom.session import get_session
+from sectorloom.sources import buckets
 from tests import awkward
 
 
@@ -57,3 +58,9 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
         yield change
+
+
+@pytest.fixture
+def small_buckets(setting: Callable[[str, object], None]) -> None:
+    """Divide keyed tables at a few kilobytes, so that small ones behave like large ones."""
+    setting(buckets.MIN_BYTES_SETTING, 4_000)

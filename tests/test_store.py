@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorloom import session
-from sectorloom.sources.keyed_table import KeyedTable, by_bucket, by_period
+from sectorloom.sources.keyed_table import KeyedTable, by_period
 from sectorloom.sources.store import Store
 from tests.helpers import assert_identical, frame
 
@@ -22,7 +22,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def table(store):
-    return KeyedTable(store, "t", ["key"], by_bucket("key", 2))
+    return KeyedTable(store, "t", ["key"], "pmod(xxhash64(key), 2)")
 
 
 @pytest.fixture
@@ -50,12 +50,20 @@ def test_partitioned_tables_keep_their_columns_even_when_empty(store, rows):
     assert store.load("t").isEmpty()
 
 
-def test_a_subset_shares_files_and_outlasts_a_change_of_its_source(store, rows):
-    store.save("t", rows(a=1, b=2))
-    store.save_subset("part", "t", "value > 1", ["value"])
-    assert store.locations("part") == store.locations("t")
-    store.save("t", rows(c=3))
-    assert_identical(store.load("part"), [(2,)])
+def test_small_appends_are_gathered_and_a_read_opens_no_older_note(store, rows, monkeypatch):
+    monkeypatch.setattr("sectorloom.sources.store.SMALL_APPENDS", 3)
+    for n in range(8):
+        assert_identical(store.append("t", rows(a=n), f"batch {n}"), [("a", n)])
+        assert len(store.locations("t")) <= 3
+    monkeypatch.setattr("sectorloom.sources.store.SMALL_BYTES", 1)
+    before = store.locations("t")
+    for n in range(8, 11):
+        store.append("t", rows(a=n))
+    assert store.locations("t")[:-3] == before
+
+    with mock.patch.object(store, "_note_path", side_effect=store._note_path) as notes:
+        assert_identical(store.load("t"), [("a", n) for n in range(11)])
+    assert min(call.args[1] for call in notes.call_args_list) == 11
 
 
 def test_a_named_batch_is_appended_once(store, rows):
