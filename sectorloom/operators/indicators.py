@@ -105,9 +105,11 @@ def feature_table(rows: DataFrame, series: Series) -> DataFrame:
     """The input columns and all features, without the rows in which any of them is missing.
 
     Rows go last, so a price of zero still feeds the averages while it removes its own row and,
-    through the volatility, the next twenty.
+    through the volatility, the next twenty. A series that brings the state columns of its means
+    goes on from them.
     """
-    return complete_rows(with_features(rows, series), rows.columns)
+    given = [name for name in rows.columns if name not in FEATURE_SMOOTHING.state_columns]
+    return complete_rows(with_features(rows, series), given)
 
 
 def continue_features(new_rows: DataFrame, tails: DataFrame | None, series: Series) -> DataFrame:

@@ -10,7 +10,7 @@ take over the trailing means and deviations too, which makes a feature table twi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -115,11 +115,22 @@ def map_whole_series(
 
 def smooth_one_series(values: np.ndarray, smoothing: Smoothing) -> dict[str, np.ndarray]:
     """The recursive columns of a series that a task holds already, NaN meaning null."""
-    table = pa.table({"value": values, "lag_1": np.r_[np.nan, values[:-1]]})
-    results = _Means(table, np.arange(len(values))).all("value", smoothing)
+    results = _all_of_one_series(values, smoothing)
     return {c: np.where(np.isfinite(results[c]), results[c], np.nan) for c in smoothing.columns}
 
 
+def state_of_one_series(values: np.ndarray, smoothing: Smoothing) -> dict[str, np.ndarray]:
+    """The state columns with which :func:`with_smoothing` can start at any row of the series."""
+    recursive = replace(smoothing, average_lengths=(), volatility_lengths=())
+    results = _all_of_one_series(values, recursive)
+    return {name: results[name] for name in smoothing.state_columns}
+
+
+def _all_of_one_series(values: np.ndarray, smoothing: Smoothing) -> dict[str, np.ndarray]:
+    table = pa.table({"value": values, "lag_1": np.r_[np.nan, values[:-1]]})
+    return _Means(table, np.arange(len(values))).all("value", smoothing)
+
+
 def solve_recurrence(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
     """``level[t] = keep[t] * level[t - 1] + add[t]``, doubling the history covered at each pass.
 
