@@ -32,13 +32,14 @@ def designate_date(wide: DataFrame, name: str = "date") -> DataFrame:
     return wide.toDF(name, *wide.columns[1:])
 
 
-def as_prices(wide: DataFrame) -> DataFrame:
-    """Make every column after the first a double, null where it holds no finite number."""
-    prices = {
-        name: text.parse_number(F.trim(column(name))) if kind == "string" else finite(name)
-        for name, kind in wide.dtypes[1:]
-    }
-    return wide.withColumns({name: price.cast("double") for name, price in prices.items()})
+def as_prices(wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Make all columns but the first and those to ``keep`` doubles, null unless finite numbers."""
+
+    def price(cell: Column, kind: str) -> Column:
+        return text.parse_number(F.trim(cell)) if kind == "string" else finite(cell.cast("double"))
+
+    prices = {name: price(column(name), kind) for name, kind in wide.dtypes[1:] if name not in keep}
+    return wide.withColumns(prices)
 
 
 def _stack(rows: DataFrame, keep: Sequence[str], cells: Sequence[Column]) -> DataFrame:

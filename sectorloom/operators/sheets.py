@@ -131,8 +131,11 @@ def cells(fields: DataFrame) -> DataFrame:
     return fields.where(IS_CELL).select(*CELL_COLUMNS)
 
 
-def profile_columns(columns: DataFrame, fields: DataFrame) -> DataFrame:
-    """Per header column: its inferred class and its counts of rows, missing and distinct values."""
+def profile_columns(columns: DataFrame, fields: DataFrame, **extra: Column) -> DataFrame:
+    """Per header column: its inferred class and its counts of rows, missing and distinct values.
+
+    ``extra`` names further aggregates, of each distinct ``text`` of a column.
+    """
     missing = text.is_missing_text("text")
     number = F.col("number")
     counts = (
@@ -146,6 +149,7 @@ def profile_columns(columns: DataFrame, fields: DataFrame) -> DataFrame:
             F.count_if(~missing).alias("n_texts"),
             F.count(number).alias("n_numeric_texts"),
             F.count_distinct(number).alias("n_numbers"),
+            *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
     is_numeric = F.col("n_numeric_texts") == F.col("n_texts")
@@ -163,6 +167,7 @@ def profile_columns(columns: DataFrame, fields: DataFrame) -> DataFrame:
             "n_rows",
             "n_missing",
             (n_values + (F.col("n_missing") > 0).cast("long")).alias("n_distinct"),
+            *extra,
         )
     )
 

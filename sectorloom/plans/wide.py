@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.functions.scalars import finite
 from sectorloom.functions.text import coerce_date, folder_name, parse_dmy_date
-from sectorloom.operators import cleaning, venues
+from sectorloom.operators import cleaning, inference, venues
 from sectorloom.plans import inputs
 from sectorloom.session import side_by_side
 from sectorloom.sources.csv_files import read_wide_csv, wide_csv_writer
@@ -15,6 +17,7 @@ from sectorloom.sources.store import Store
 from sectorloom.sources.tables import read_table
 
 __all__ = [
+    "inferred_csv_load",
     "clean_wide_csv",
     "wide_csv_reload",
     "wide_missing_counts",
@@ -23,6 +26,47 @@ __all__ = [
 ]
 
 
+def inferred_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    venue_columns: Sequence[str] = ("venue_id",),
+    max_missing: int = cleaning.MAX_MISSING,
+    fill: float | None = 0.0,
+) -> DataFrame:
+    """Load one wide CSV of unknown columns and types, clean it, and report on every column.
+
+    Here ``data_dir`` is that CSV: a file, or a folder of files with one header. Its first column
+    holds day/month/year dates. The ``venue_columns`` that it has divide it into tables that are
+    cleaned each by itself, and all others are companies. A venue drops a company with more than
+    ``max_missing`` cells that hold no number, undated rows included; other such cells are filled.
+
+    Saves the ``column_profile``, the typed ``raw_prices`` under normalised names, the
+    ``dropped_columns`` per venue and the ``clean_prices``.
+    """
+    store = Store(spark, output)
+    export = read_wide_csv(spark, data_dir, as_text=True)
+    texts = cleaning.normalize_names(cleaning.designate_date(export))
+    by = [name for name in texts.columns[1:] if name in venue_columns]
+    profile = store.save("column_profile", inference.profile_texts(texts))
+    raw = store.save("raw_prices", inference.with_inferred_types(texts, profile))
+
+    prices = cleaning.as_prices(raw, keep=by)
+    dated = prices.withColumn("date", parse_dmy_date(F.col("date").cast("string")))
+    judged = inference.judge_columns(prices.drop("date"), by, max_missing)
+    verdicts = store.save("column_verdicts", judged)
+    store.save_all(
+        dropped_columns=verdicts.where("is_dropped").drop("n_prices", "total", "is_dropped"),
+        clean_prices=inference.clean_groups(dated, verdicts, by, fill),
+    )
+
+    is_company = ~F.col("column_name").isin("date", *by)
+    counts = {c: F.when(is_company, F.zeroifnull(c)) for c in ("n_venues_dropped", "n_filled")}
+    report = profile.join(inference.cleaning_summary(verdicts, fill), "column_name", "left")
+    report = report.withColumns(counts).select(*profile.columns, *counts, "mean_price")
+    return report.drop("spark_type")
+
+
 def clean_wide_csv(
     spark: SparkSession,
     data_dir: str,

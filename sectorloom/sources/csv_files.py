@@ -16,11 +16,14 @@ CELLS_PER_FILE = 1_000_000
 
 
 def read_wide_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, as_text: bool = False
 ) -> DataFrame:
-    """CSV files that share one header, which must match ``schema``; without one, it is inferred."""
+    """CSV files that share one header, which must match ``schema``.
+
+    Without one, Spark infers the types, or every column is left ``as_text``.
+    """
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=schema is None and not as_text)
 
 
 def wide_csv_writer(wide: DataFrame) -> DataFrameWriter:

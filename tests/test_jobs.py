@@ -14,7 +14,8 @@ from sectorloom.sources.store import Store
 from sectorloom.sources.tables import SCHEMAS
 from tests.helpers import add_files, assert_same_rows, by_sql, read_input, run_cases
 
-TABLE_JOBS = [name for name in catalog.jobs() if name != "csv_folder_history"]
+CSV_JOBS = ("csv_folder_history", "inferred_csv_load")
+TABLE_JOBS = [name for name in catalog.jobs() if name not in CSV_JOBS]
 
 
 def plan(rows: DataFrame) -> str:
