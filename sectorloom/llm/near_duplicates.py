@@ -1,38 +1,31 @@
 """Grouping near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-Equal texts are reduced to one. Bands of each text's signature put it in buckets, the texts of a
-bucket are compared by their exact weighted Jaccard similarity, and the links that this confirms
-are closed into classes. A bucket is compared in tiles of bounded size, each of which returns at
-most one link per text, so no list of pairs is ever made and no candidate is dropped.
+Equal texts are reduced to one before anything is counted. Bands of each text's signature put it in
+buckets, the texts of a bucket are compared by their exact weighted Jaccard similarity, and the
+links that this confirms are closed into classes. Texts are compared in tiles of bounded size, each
+of which returns at most one link per text, so no list of pairs is ever made. A small bucket is one
+tile. The members of crowded ones pass the exact filter of :mod:`crowds`; no candidate is dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorloom.llm import arrays, corpus
+from sectorloom.llm import corpus, crowds
 from sectorloom.llm.bloom import sifted_join
 from sectorloom.llm.components import component_roots
-from sectorloom.llm.shingles import WeightedMinHash, count_shingles, similarities, weigh_shingles
-from sectorloom.session import spread
+from sectorloom.llm.frequencies import Weighing, count_frequencies
+from sectorloom.llm.shingles import WeightedMinHash, similarities
+from sectorloom.session import task_count
 from sectorloom.sources.store import Store
 
-# At most this many shingles are common enough for an IDF of their own.
-MAX_COMMON = 2**19
-
-# The counters that rule out rare shingles, and the segments in which tasks send them.
-N_COUNTERS = 4 * MAX_COMMON
-N_SEGMENTS = 256
-
 # A text with more shingles than this takes the room of several in a tile.
 SHINGLES_PER_SEAT = 1_000
 
@@ -44,25 +37,44 @@ TOLERANCE = 1e-9
 class NearDuplicateSettings:
     """What counts as a near duplicate, and how candidates are found.
 
-    With 24 bands of 6 samples, two texts at the threshold of 0.8 share a bucket with probability
-    0.9993. Shingles in under ``rare_share`` of the distinct texts all get the highest IDF;
-    otherwise a family of copies would devalue just the shingles that reveal it. A task compares
-    about ``2 * slice_texts`` texts at a time, which changes no result.
+    The ``samples`` of a signature form the longest bands with which two texts at the ``threshold``
+    share a bucket with probability ``recall``: 24 bands of 6 at 0.8, or 48 of 3 at 0.5. Shingles in
+    under ``rare_share`` of the distinct texts all get the highest IDF; otherwise a family of copies
+    would devalue just the shingles that reveal it.
+
+    A task compares at most about ``2 * slice_texts`` texts at a time, and a bucket with a quarter
+    of ``slice_texts`` is crowded. Tables of over ``max_broadcast`` shingles are joined instead of
+    being broadcast. Neither changes a weight or loses a candidate.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 24
-    band_samples: int = 6
+    samples: int = 144
+    recall: float = 0.998
     rare_share: float = 0.001
     slice_texts: int = 500
+    max_broadcast: int = 2**19
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.shingle_words, self.bands, self.band_samples, self.slice_texts) < 1:
-            raise ValueError("shingle_words, bands, band_samples and slice_texts are positive")
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold is above 0 and at most 1")
+        if min(self.shingle_words, self.samples, self.slice_texts) < 1:
+            raise ValueError("shingle_words, samples and slice_texts are positive")
+        if not 0 < self.threshold <= 1 or not 0 <= self.rare_share <= 1:
+            raise ValueError("the threshold is above 0, and both it and rare_share are at most 1")
+        if not self.band_samples:
+            raise ValueError("this recall needs more samples")
+
+    @property
+    def band_samples(self) -> int:
+        """The samples in one band."""
+        lengths = np.arange(1, self.samples + 1)
+        missed = (1 - self.threshold**lengths) ** (self.samples // lengths)
+        return int(lengths[missed <= 1 - self.recall].max(initial=0))
+
+    @property
+    def bands(self) -> int:
+        """The number of bands, and so of each text's buckets."""
+        return self.samples // self.band_samples
 
 
 def duplicate_classes(
@@ -71,36 +83,28 @@ def duplicate_classes(
     """One row per document: ``doc_id``, ``class_id`` (its class's smallest id) and ``kept``.
 
     A class holds the documents that a chain of similarities at or above the threshold connects.
-    Words end at ASCII white space and A to Z count as lower case. A text with too few words for a
-    shingle matches only texts of the same words; null, empty and blank texts form one class. Rows
-    without an id are left out, rows that share one count once, and other columns are ignored.
+    Exact copies, however many, change no other document's class. Words end at ASCII white space and
+    A to Z count as lower case. A text with too few words for a shingle matches only texts of the
+    same words; null, empty and blank texts form one class. A very long text is compared whole, and
+    takes the room of several in a tile. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table stays empty.
     """
     corpus.bound_batches(docs.sparkSession)
     texts = corpus.one_row_per_id(
         docs.select(F.col("doc_id").cast("long"), corpus.whole_text().alias("text"))
     )
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     with corpus.scratch(docs.sparkSession) as store:
-        idf = docs.sparkSession.sparkContext.broadcast(common_shingles(digested, settings))
-        signed = store.save("signed", _sign(digested, idf, settings))
-        firsts = store.save("firsts", signed.groupBy("digest").agg(F.min("doc_id").alias("node")))
-        distinct = signed.join(firsts.select(F.col("node").alias("doc_id")), "doc_id")
-        seats = store.save("seats", _shared_buckets(distinct, settings, store))
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        digests = store.save("digests", texts.select("doc_id", digest))
+        firsts = store.save("firsts", digests.groupBy("digest").agg(F.min("doc_id").alias("node")))
+        nodes = store.save("nodes", digests.join(firsts, "digest").drop("digest"))
+        distinct = store.save("distinct", _without(texts, nodes.where("doc_id != node")))
 
-        def links(name: str, tiles: DataFrame) -> DataFrame:
-            return _verify(sifted_join(texts, store.save(name, tiles), "doc_id"), idf, settings)
-
-        roots = component_roots(links("first_tiles", _first_tiles(seats)), store)
-        crowded = seats.where(F.col("n_slices") > 1)
-        if not crowded.isEmpty():
-            tiles = _remaining_tiles(crowded, roots, settings, store)
-            roots = component_roots(roots.union(links("remaining_tiles", tiles)), store)
-
-        class_id = F.coalesce("root", "node").alias("class_id")
-        classes = firsts.join(roots, "node", "left").select("digest", class_id)
-        members = signed.join(store.save("classes", classes), "digest")
-        kept = F.col("doc_id") == F.col("class_id")
-        return corpus.saved(members.select("doc_id", "class_id", kept.alias("kept")))
+        roots = _linked_texts(distinct, settings, store)
+        class_id = F.coalesce("root", "node")
+        classes = {"class_id": class_id, "kept": F.col("doc_id") == class_id}
+        members = nodes.join(roots, "node", "left").withColumns(classes)
+        return corpus.saved(members.select("doc_id", *classes))
 
 
 def drop_near_duplicates(
@@ -108,145 +112,91 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that :func:`duplicate_classes` keeps, with all their columns."""
     docs = corpus.one_row_per_id(docs)
-    mark = corpus.unused_name(docs, "_copy_of")
-    copies = duplicate_classes(docs, settings).where(~F.col("kept"))
-    copies = copies.select("doc_id", F.col("class_id").alias(mark))
-    marked = sifted_join(docs, copies, "doc_id", keep_unmatched=True)
-    return marked.where(F.col(mark).isNull()).drop(mark)
+    return _without(docs, duplicate_classes(docs, settings).where(~F.col("kept")))
 
 
-def common_shingles(texts: DataFrame, settings: NearDuplicateSettings) -> pd.Series:
-    """The IDF of the common shingles in a table of ``text, digest``, relative to that of the rest.
+def weigh_texts(
+    texts: DataFrame, settings: NearDuplicateSettings, store: Store
+) -> tuple[DataFrame, Weighing]:
+    """The weights of the shingles of distinct texts, and the texts in the form that these need."""
+    n_texts, width = max(texts.count(), 1), settings.shingle_words
+    floor = max(1, settings.rare_share * n_texts)
+    texts, common = count_frequencies(texts, "common", width, floor, settings.max_broadcast, store)
+    return texts, Weighing(common, width, n_texts, floor)
 
-    Among N distinct texts, a shingle in n of them has the IDF 1 + ln(N / max(n, floor)). The floor
-    is ``rare_share`` of N, or more if that is needed to bound the table by ``MAX_COMMON``. A first
-    pass adds all shingles into hashed counters, which can only overestimate; a second counts
-    exactly those whose counter exceeds the floor (Park, Chen and Yu, 1995).
-    """
-    width = settings.shingle_words
-    n_texts = max(texts.select("digest").distinct().count(), 1)
-    counters = _hashed_counts(texts, width)
-    floor = max(1, settings.rare_share * n_texts, counters.sum() / MAX_COMMON)
-    crowded_bits = np.packbits(counters > floor)
 
-    def suspects(part: pa.Array) -> pa.Array:
-        crowded = np.unpackbits(crowded_bits).view(bool)
-        each = [own[crowded[own & (N_COUNTERS - 1)]] for own, _ in count_shingles(part, width)]
-        return pa.array(each, pa.list_(pa.int64()))
+def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    mark = corpus.unused_name(docs, "_is_copy")
+    marks = unwanted.select("doc_id", F.lit(True).alias(mark))
+    marked = sifted_join(docs, marks, "doc_id", keep_unmatched=True)
+    return marked.where(F.col(mark).isNull()).drop(mark)
 
-    listed = arrays.per_slice(suspects, F.col("text"), "array<long>").alias("suspects")
-    shingles = texts.select("digest", listed).distinct().select(F.explode("suspects").alias("key"))
-    common = shingles.groupBy("key").count().where(F.col("count") > floor).toArrow()
-    idf = 1 + np.log(n_texts / common["count"].to_numpy())
-    return pd.Series(idf / (1 + np.log(n_texts / floor)), common["key"].to_numpy())
 
+def _linked_texts(texts: DataFrame, settings: NearDuplicateSettings, store: Store) -> DataFrame:
+    """``node, root`` for every distinct text that is not the first of its class."""
+    texts, weighing = weigh_texts(texts, settings, store)
+    signed = store.save("signed", _sign(texts, weighing, settings))
+    seats = store.save("seats", _shared_buckets(signed, store))
+    room = settings.slice_texts * SHINGLES_PER_SEAT
+    is_crowded = F.col("bucket_room") > room // 4
 
-def _hashed_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many distinct shingles of all texts fall on each counter."""
+    def links(tiles: DataFrame) -> DataFrame:
+        return _verify(sifted_join(texts, store.save("tiles", tiles), "doc_id"), weighing, settings)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(N_COUNTERS, np.uint32)
-        for batch in batches:
-            for shingles, _ in count_shingles(batch["text"], width):
-                np.add.at(counters, shingles & (N_COUNTERS - 1), np.uint32(1))
-        if counters.any():
-            segments = [part.tobytes() for part in np.split(counters, N_SEGMENTS)]
-            yield pa.record_batch({"segment": np.arange(N_SEGMENTS), "counts": segments})
-
-    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(N_COUNTERS // N_SEGMENTS, np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_py(), np.uint32)
-        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [total.tobytes()]})
+    tiles = seats.where(~is_crowded).select(F.col("bucket").alias("tile"), "doc_id")
+    members = store.save("members", seats.where(is_crowded).select("doc_id", "room").distinct())
+    if members.isEmpty():
+        return component_roots(links(tiles), store)
 
-    schema = "segment long, counts binary"
-    per_task = texts.select("text").mapInArrow(count, schema)
-    segments = sorted(per_task.groupBy("segment").applyInArrow(add, schema).collect())
-    joined = b"".join(segment["counts"] for segment in segments)
-    return np.frombuffer(joined, np.int64) if segments else np.zeros(N_COUNTERS, np.int64)
+    crowd = store.save("crowd", sifted_join(texts, members, "doc_id"))
+    crowd, shared = count_frequencies(
+        crowd, "shared", weighing.width, floor=1, max_broadcast=settings.max_broadcast, store=store
+    )
+    threshold = settings.threshold - 2 * TOLERANCE
+    prefixed = store.save("prefixes", crowds.prefixes(crowd, weighing, shared, threshold))
+    roots = component_roots(links(tiles.union(crowds.hub_tiles(prefixed, room // 4, store))), store)
+    tiles = crowds.remaining_tiles(prefixed, roots, room, store)
+    return roots if tiles is None else component_roots(roots.union(links(tiles)), store)
 
 
-def _sign(texts: DataFrame, idf: Broadcast, settings: NearDuplicateSettings) -> DataFrame:
+def _sign(texts: DataFrame, weighing: Weighing, settings: NearDuplicateSettings) -> DataFrame:
     """Each text's buckets, one per band, and the ``room`` that it takes in a tile."""
+    shape = settings.bands, settings.band_samples
+    sampler = WeightedMinHash(settings.bands * settings.band_samples, settings.seed)
 
-    def sign(part: pa.Array) -> pa.Array:
-        sampler = WeightedMinHash(settings.bands * settings.band_samples, settings.seed)
-        buckets, room = [], []
-        for bag in weigh_shingles(part, settings.shingle_words, idf.value):
-            signature = sampler.signature(bag.shingles, bag.counts * bag.idf)
-            buckets.append(signature.reshape(settings.bands, -1).sum(axis=1).view(np.int64))
-            room.append(max(int(bag.counts.sum()), SHINGLES_PER_SEAT))
-        return pa.StructArray.from_arrays([pa.array(buckets), pa.array(room)], ["buckets", "room"])
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, room = [], []
+            for bag in weighing.bags(batch):
+                signature = sampler.signature(bag.shingles, bag.counts * bag.idf)
+                buckets.append(signature.reshape(shape).sum(axis=1).view(np.int64))
+                room.append(max(int(bag.counts.sum()), SHINGLES_PER_SEAT))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "buckets": buckets, "room": room})
 
-    signed = arrays.per_slice(sign, F.col("text"), "buckets array<long>, room long")
-    return texts.withColumn("signed", signed).select("doc_id", "digest", "signed.*")
+    return texts.mapInArrow(sign, "doc_id long, buckets array<long>, room long")
 
 
-def _shared_buckets(signed: DataFrame, settings: NearDuplicateSettings, store: Store) -> DataFrame:
+def _shared_buckets(signed: DataFrame, store: Store) -> DataFrame:
     """The members of the buckets that have several. Buckets with the same members count once."""
     seats = signed.select("doc_id", "room", F.explode("buckets").alias("bucket"))
     buckets = seats.groupBy("bucket").agg(
         F.count("*").alias("n"),
-        _n_slices(F.sum("room"), settings).alias("n_slices"),
+        F.sum("room").alias("bucket_room"),
         F.min("doc_id").alias("first"),
         F.bit_xor(F.xxhash64("doc_id")).alias("members"),
     )
-    alike = buckets.where(F.col("n") > 1).groupBy("first", "members", "n_slices")
-    shared = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "n_slices")
+    alike = buckets.where(F.col("n") > 1).groupBy("first", "members", "bucket_room")
+    shared = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "bucket_room")
     return sifted_join(seats, store.save("buckets", shared), "bucket")
 
 
-def _n_slices(room: Column, settings: NearDuplicateSettings) -> Column:
-    return F.ceil(room / (settings.slice_texts * SHINGLES_PER_SEAT))
-
-
-def _slice(n_slices: Column, deal: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id", deal), n_slices)
-
-
-def _first_tiles(seats: DataFrame) -> DataFrame:
-    """A small bucket is one tile. A crowded one is dealt into slices in two different ways.
-
-    The two deals overlap, so a large family of similar texts is connected with linear work.
-    """
-    deals = F.sequence(F.lit(1), F.least("n_slices", F.lit(2)))
-    tile = F.xxhash64("bucket", "deal", _slice(F.col("n_slices"), F.col("deal")))
-    return seats.withColumn("deal", F.explode(deals)).select(tile.alias("tile"), "doc_id")
-
-
-def _remaining_tiles(
-    seats: DataFrame, roots: DataFrame, settings: NearDuplicateSettings, store: Store
-) -> DataFrame:
-    """Tiles in which each text outside its bucket's largest class meets every other member."""
-    classed = seats.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    classed = store.save("classed", classed.withColumn("root", F.coalesce("root", "doc_id")))
-    classes = classed.groupBy("bucket", "root").agg(F.sum("room").alias("room"))
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("room", "root"))["root"].alias("core"),
-        _n_slices(F.max("room"), settings).alias("inner"),
-        _n_slices(F.sum("room") - F.max("room"), settings).alias("outer"),
-    )
-    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("root") == F.col("core")
-    own = F.when(in_core, outer + _slice(inner, F.lit(0))).otherwise(_slice(outer, F.lit(0)))
-    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    open_seats = classed.join(store.save("open_buckets", buckets.where(outer > 0)), "bucket")
-    return open_seats.withColumn("other", F.explode(others)).select(tile.alias("tile"), "doc_id")
-
-
-def _verify(tiles: DataFrame, idf: Broadcast, settings: NearDuplicateSettings) -> DataFrame:
+def _verify(tiles: DataFrame, weighing: Weighing, settings: NearDuplicateSettings) -> DataFrame:
     """Link each text to the smallest id that exact similarities connect it to in its tile."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seats = (
-            seat
+        seats = chain.from_iterable(
+            zip(batch["tile"].to_pylist(), batch["doc_id"].to_pylist(), weighing.bags(batch))
             for batch in batches
-            for seat in zip(
-                batch["tile"].to_pylist(),
-                batch["doc_id"].to_pylist(),
-                weigh_shingles(batch["text"], settings.shingle_words, idf.value),
-            )
         )
         links = set()
         for _, members in groupby(seats, lambda seat: seat[0]):
@@ -255,8 +205,10 @@ def _verify(tiles: DataFrame, idf: Broadcast, settings: NearDuplicateSettings) -
             links.update((ids[node], ids[root]) for node, root in _stars(similar))
         yield pa.record_batch([*np.array([*links], np.int64).reshape(-1, 2).T], ["node", "root"])
 
-    ordered = spread(tiles, ["tile"], waves=2).sortWithinPartitions("tile", "doc_id")
-    return ordered.mapInArrow(verify, "node long, root long")
+    # The full tiles of a crowd have consecutive numbers, so they are dealt out in turn.
+    n_tasks = task_count(tiles.sparkSession, waves=2)
+    dealt = tiles.repartitionById(n_tasks, F.pmod("tile", F.lit(n_tasks)).cast("int"))
+    return dealt.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "node long, root long")
 
 
 def _stars(adjacent: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -4,10 +4,10 @@ import itertools
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sectorloom.llm import corpus, near_duplicates, shingles
 from sectorloom.llm.components import component_roots
@@ -29,15 +29,16 @@ def plain_bag(text):
     return Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)))
 
 
-def plain_classes(texts):
+def plain_classes(texts, threshold=0.8, rare_share=0.001):
     bags = {text or "": plain_bag(text or "") for text in texts}
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
-    idf = {shingle: 1 + math.log(len(bags) / n) for shingle, n in frequency.items()}
+    floor = rare_share * len(bags)
+    idf = {shingle: 1 + math.log(len(bags) / max(n, floor)) for shingle, n in frequency.items()}
     weighted = [Counter({s: n * idf[s] for s, n in bags[text or ""].items()}) for text in texts]
     links = [
         (m, n)
         for (m, one), (n, other) in itertools.combinations(enumerate(weighted), 2)
-        if (shared := (one & other).total()) and shared >= 0.8 * (one | other).total()
+        if (shared := (one & other).total()) and shared >= threshold * (one | other).total()
     ]
     return [(n, root, n == root) for n, root in plain_roots(range(len(texts)), links).items()]
 
@@ -69,7 +70,7 @@ def test_odd_long_and_repeated_rows(spark):
     texts += [long_text, f"{long_text} and more", f"{long_text[:9_000]} {prose(9_000, 'other')}"]
     docs = docs_of(spark, texts)
     unnamed = frame(spark, [(None, "no id")], "doc_id long, text string")
-    odd = with_clashes(docs.union(docs).union(unnamed), "kept", "class_id", "digest", "_copy_of")
+    odd = with_clashes(docs.union(docs).union(unnamed), "kept", "class_id", "digest", "_is_copy")
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
     assert_identical(kept.select("doc_id"), [(n,) for n, _, stays in plain_classes(texts) if stays])
@@ -79,12 +80,58 @@ def test_an_empty_table(spark):
     assert near_duplicates.duplicate_classes(docs_of(spark, [])).collect() == []
 
 
-def test_frequencies_are_exact_and_count_each_distinct_text_once(spark):
+@pytest.mark.parametrize("max_broadcast", [2, 1])
+def test_broadcast_and_joined_frequencies_are_exact_above_the_floor(spark, max_broadcast):
     texts = [f"all {'half' * (n < 50)} {'few' * (n < 10)} own{n}" for n in range(100)]
-    docs = docs_of(spark, texts + 300 * texts[:1]).withColumn("digest", F.md5("text"))
-    settings = NearDuplicateSettings(shingle_words=1, rare_share=0.1)
-    idf = near_duplicates.common_shingles(docs, settings) * (1 + math.log(10))
-    assert sorted(idf) == pytest.approx([1, 1 + math.log(2)])
+    settings = NearDuplicateSettings(shingle_words=1, rare_share=0.1, max_broadcast=max_broadcast)
+    with corpus.scratch(spark) as store:
+        rows, weighing = near_duplicates.weigh_texts(docs_of(spark, texts), settings, store)
+        (bag,) = weighing.bags(*rows.where("doc_id = 0").toArrow().combine_chunks().to_batches())
+    assert ("common" in rows.columns) == (max_broadcast == 1)
+    highest = 1 + math.log(10)
+    assert sorted(bag.idf * highest) == pytest.approx([1, 1 + math.log(2), highest, highest])
+
+
+def test_a_binding_floor_with_joined_weights_and_a_flood_of_unrelated_copies(spark):
+    texts = [" ".join(edited(words(120, n % 10), n // 10 % 4, n)) for n in range(80)]
+    texts += [f"{prose(90, 'template')} {prose(n % 9 + 1, -n)}" for n in range(1, 40)]
+    texts += [None, prose(5_000, "unrelated")]
+    expected = plain_classes(texts, rare_share=0.1)
+    assert expected != plain_classes(texts)
+
+    settings = NearDuplicateSettings(rare_share=0.1, slice_texts=20, max_broadcast=0)
+    found = near_duplicates.duplicate_classes(docs_of(spark, texts + 250 * texts[-1:]), settings)
+    copies = [(len(texts) + n, len(texts) - 1, False) for n in range(250)]
+    assert_identical(found, expected + copies)
+
+
+def test_the_bands_follow_a_lower_threshold(spark):
+    settings = NearDuplicateSettings(threshold=0.5, slice_texts=10)
+    assert (settings.bands, NearDuplicateSettings().bands) == (48, 24)
+    texts = [" ".join(edited(words(100, n % 12), n // 12, n)) for n in range(150)]
+    expected = plain_classes(texts, threshold=0.5)
+    assert_identical(near_duplicates.duplicate_classes(docs_of(spark, texts), settings), expected)
+    assert 12 < sum(kept for *_, kept in expected) < sum(kept for *_, kept in plain_classes(texts))
+
+
+@pytest.mark.parametrize("n_pages", [1_500, 6_000])
+def test_pages_of_one_template_cost_at_most_a_few_copies_each(spark, n_pages):
+    # All shingles weigh the same here, so two pages are similar if they add at most 24 words.
+    added = [10 + n % 30 for n in range(n_pages)]
+    template = prose(100, "template")
+    texts = [template + "".join(f" {n}x{k}" for k in range(size)) for n, size in enumerate(added)]
+    verify, copies = near_duplicates._verify, []
+
+    def counting(tiles, *arguments):
+        copies.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    with mock.patch.object(near_duplicates, "_verify", counting):
+        settings = NearDuplicateSettings(rare_share=1)
+        found = near_duplicates.duplicate_classes(docs_of(spark, texts), settings)
+    expected = [(n, 0 if size <= 14 else n) for n, size in enumerate(added)]
+    assert_identical(found.drop("kept"), expected)
+    assert sum(copies) < 2 * n_pages
 
 
 @pytest.mark.parametrize("levels", [[1.0], [0.2, 1.0, 1.0, 3.0], [0.1, 0.5, 7.0]])
