@@ -8,10 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorloom.llm import arrays
+from sectorloom.sources.store import Store
 
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
@@ -60,12 +61,13 @@ def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> TermCounts:
     return TermCounts(row, term, count, count / np.sqrt(np.bincount(rows)[row] + 50))
 
 
-def marker_terms(examples: DataFrame, max_candidates: int) -> list[str]:
-    """The terms that mark the positive rows of a table of ``text`` and ``label`` (from 0 to 1).
+def marker_terms(examples: DataFrame, store: Store, name: str) -> list[str]:
+    """The terms that mark the positive rows of a table of distinct ``text`` and ``label`` (0 to 1).
 
-    Terms are ranked by a lower confidence bound of the positive share of their occurrences. Each
-    positive text then names its best few terms of every form, and those named twice remain. That
-    leaves out most words which merely happen to stand in positive texts.
+    All terms are ranked by a lower confidence bound of the positive share of their occurrences.
+    Each positive text then names its best few terms of every form, and those named twice remain.
+    That leaves out most words which merely happen to stand in positive texts, and returns at most
+    five terms for each of those texts. The ranking is saved under ``name``.
     """
     tallies = examples.select("text", "label").mapInArrow(
         _tally, "term string, n double, positive double, positive_texts double"
@@ -73,27 +75,21 @@ def marker_terms(examples: DataFrame, max_candidates: int) -> list[str]:
     totals = tallies.groupBy("term").sum().toDF(*tallies.columns)
     ranked = totals.withColumn("bound", _lower_bound(F.col("positive"), F.col("n")))
     ranked = ranked.where((F.col("positive_texts") > 1.5) & (F.col("bound") > LEAST_BOUND))
-    best = ranked.orderBy(F.desc(F.round("bound", 9)), "term").limit(max_candidates)
-    candidates = [row.term for row in best.select("term").collect()]
-    forms = np.array([*map(stem_length, candidates)], int)
+    ranked = store.save(name, ranked.select("term", "bound"))
 
-    def nominate(texts: pa.Array) -> pa.Array:
-        found = count_terms(texts, candidates)
-        ballot = found.row * (max(STEM_LENGTHS) + 1) + forms[found.term]
-        place = arrays.ranges(0, np.bincount(ballot))
-        named = np.argsort(ballot, kind="stable")[place < NOMINATIONS]
-        firsts = np.searchsorted(found.row[named], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(firsts, found.term[named])
+    positives = examples.where(F.col("label") >= 0.5).select("text", F.xxhash64("text").alias("id"))
+    uses = positives.mapInArrow(_uses, "id long, form int, term string")
+    ballot = Window.partitionBy("id", "form").orderBy(F.desc(F.round("bound", 9)), "term")
+    places = uses.join(ranked, "term").withColumn("place", F.row_number().over(ballot))
+    votes = places.where(F.col("place") <= NOMINATIONS).groupBy("term").count()
+    return sorted(row.term for row in votes.where(F.col("count") >= 2).collect())
 
-    named = arrays.per_slice(nominate, F.col("text"), "array<long>", SLICE_BYTES)
-    votes = examples.where(F.col("label") >= 0.5).select(F.explode(named).alias("number"))
-    elected = votes.groupBy("number").count().where(F.col("count") >= 2).collect()
-    return sorted(candidates[row.number] for row in elected)
 
-
-def labelled_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def labelled_slices(
+    batch: pa.RecordBatch, label: str = "label"
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The ``text`` of a batch in slices of bounded size, each with its ``label`` values."""
-    remaining = batch["label"].to_numpy()
+    remaining = batch[label].to_numpy()
     for texts in arrays.slices(batch["text"], SLICE_BYTES):
         labels, remaining = np.split(remaining, [len(texts)])
         yield texts, labels
@@ -109,15 +105,29 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each term's weighted occurrences: all, those in positive texts, and those texts."""
     for batch in batches:
         for texts, labels in labelled_slices(batch):
-            rows, words = _words(texts)
-            for form in map(pc.dictionary_encode, _forms(words.dictionary)):
-                term = form.indices.fill_null(-1).to_numpy()[words.indices]
-                pair, count = np.unique(rows[term >= 0] << 32 | term[term >= 0], return_counts=True)
-                label, term = labels[pair >> 32], pair & (2**32 - 1)
-                n = np.minimum(count, MAX_WEIGHT)
+            for spellings, row, term, count in _all_terms(texts):
+                label, n = labels[row], np.minimum(count, MAX_WEIGHT)
                 sums = [np.bincount(term, part).astype(float) for part in (n, n * label, label)]
                 names = ["term", "n", "positive", "positive_texts"]
-                yield pa.record_batch([form.dictionary, *sums], names)
+                yield pa.record_batch([spellings, *sums], names)
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every distinct term of every text, with the number of its form."""
+    for batch in batches:
+        for texts, ids in labelled_slices(batch, "id"):
+            for form, (spellings, row, term, _) in enumerate(_all_terms(texts)):
+                forms = np.full(len(row), form, np.int32)
+                yield pa.record_batch({"id": ids[row], "form": forms, "term": spellings.take(term)})
+
+
+def _all_terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each form its terms, and which text has which of them how often."""
+    rows, words = _words(texts)
+    for form in map(pc.dictionary_encode, _forms(words.dictionary)):
+        term = form.indices.fill_null(-1).to_numpy()[words.indices]
+        pair, count = np.unique(rows[term >= 0] << 32 | term[term >= 0], return_counts=True)
+        yield form.dictionary, *np.divmod(pair, 2**32), count
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

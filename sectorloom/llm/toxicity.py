@@ -3,6 +3,7 @@
 1. Lexicons and patterns vote on every document. Besides the hand-written ones there is a lexicon
    of words and one for each stem length, induced from whatever labels exist.
 2. A label model estimates the voters' accuracies and correlations from all documents' votes.
+   On a labelled document it takes the votes of lexicons induced without that half of the labels.
 3. A logistic regression on words and stems learns from the label model's posteriors, which are
    certain where a label is known. It also picks up terms that no voter has, and it alone gives
    the score, from the text alone.
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from sectorloom.llm import arrays, corpus, terms
 from sectorloom.llm.label_model import LabelModel
 from sectorloom.llm.logistic import fit_logistic, sigmoid
 from sectorloom.llm.voters import LEXICONS, PATTERNS, Lexicon, Pattern
+from sectorloom.session import side_by_side
+from sectorloom.sources.store import Store
 
 # The counts of the vote patterns are collected, so their number must be bounded.
 MAX_VOTERS = 20
@@ -40,7 +45,7 @@ class ToxicitySettings:
     """The voters, the bounds of the training sample and the classifier's L2 penalty.
 
     The classifier and the induced lexicons learn from at most ``max_labelled`` labelled documents
-    and about ``max_unlabelled`` others, and choose among the ``max_terms`` most telling terms.
+    and about ``max_unlabelled`` others, and choose among all the terms of those.
     Votes are counted, and scores given, for all documents.
     """
 
@@ -48,7 +53,6 @@ class ToxicitySettings:
     patterns: Sequence[Pattern] = PATTERNS
     max_labelled: int = 12_000
     max_unlabelled: int = 12_000
-    max_terms: int = 20_000
     penalty: float = 0.1
 
 
@@ -128,23 +132,33 @@ def fit_toxicity(
     """Fit the model to the documents and, if given, to ``labels`` with ``doc_id, toxic`` (0 or 1).
 
     Null labels and labels of unknown documents are ignored, and a document labelled both ways is
-    toxic. A null text counts as empty. With no documents the model calls everything clean.
+    toxic. A null text counts as empty, and a very long one is read whole. Repeated texts count once
+    in the training sample, but every time in the votes. With no documents the model calls
+    everything clean.
     """
     spark = docs.sparkSession
     corpus.bound_batches(spark)
-    texts = docs.select("doc_id", corpus.whole_text().alias("text"))
-    texts = _with_known_labels(texts, labels, settings.max_labelled)
     share = settings.max_unlabelled / max(docs.count(), 1)
     is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < share * 2**40
-    drawn = texts.where(F.col("label").isNotNull() | is_drawn)
+    is_known = F.col("label").isNotNull()
     cores = spark.sparkContext.defaultParallelism
 
     with corpus.scratch(spark) as store:
-        distinct = drawn.groupBy("text").agg(F.max("label").alias("label"))
+        texts = docs.select("doc_id", corpus.whole_text().alias("text"))
+        texts = _with_known_labels(texts, labels, settings.max_labelled, store)
+        drawn = texts.where(is_known | is_drawn).groupBy("text")
+        distinct = drawn.agg(F.max("label").alias("label"), F.count("label").alias("n"))
         sample = store.save("sample", distinct.repartition(cores).sortWithinPartitions("text"))
-        markers = terms.marker_terms(sample.where(F.col("label").isNotNull()), settings.max_terms)
-        panel = Panel([*settings.lexicons, *_induced_lexicons(markers)], settings.patterns)
-        label_model = _fit_label_model(texts, panel)
+
+        def induce(name: str, examples: DataFrame) -> Panel:
+            induced = _induced_lexicons(terms.marker_terms(examples, store, name))
+            return Panel([*settings.lexicons, *induced], settings.patterns)
+
+        known, is_even = sample.where(is_known), F.xxhash64("text") % 2 == 0
+        parts = {"all": known, "even": known.where(is_even), "odd": known.where(~is_even)}
+        panel, even, odd = side_by_side(spark, *(partial(induce, *part) for part in parts.items()))
+        unknown = texts.where(~is_known).withColumn("n", F.lit(1))
+        label_model = _fit_label_model((unknown, panel), (parts["even"], odd), (parts["odd"], even))
 
         def posterior(part: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(panel.votes(part)))
@@ -152,7 +166,7 @@ def fit_toxicity(
         soft = arrays.per_slice(posterior, F.col("text"), "double", terms.SLICE_BYTES)
         taught = store.save("taught", sample.withColumn("label", F.coalesce("label", soft)))
         listed = (term for lexicon in panel.lexicons for term in lexicon.terms)
-        vocabulary = sorted({*listed, *terms.marker_terms(taught, settings.max_terms)})
+        vocabulary = sorted({*listed, *terms.marker_terms(taught, store, "terms")})
         weights, bias = _fit_classifier(taught, vocabulary, settings.penalty)
     return ToxicityModel(vocabulary, weights, bias, panel, label_model)
 
@@ -161,17 +175,20 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5 on, else 0.
 
     Every row is scored by itself and whole. A null or empty text gets the lowest score there is.
+    Columns with those two names are replaced, and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.score(corpus.whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _with_known_labels(texts: DataFrame, labels: DataFrame | None, limit: int) -> DataFrame:
+def _with_known_labels(
+    texts: DataFrame, labels: DataFrame | None, limit: int, store: Store
+) -> DataFrame:
     if labels is None:
         return texts.withColumn("label", F.lit(None).cast("double"))
     toxic = F.col("toxic").cast("double")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("label"))
-    known = corpus.saved(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    known = store.save("labels", known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     return texts.join(F.broadcast(known), "doc_id", "left")
 
 
@@ -187,14 +204,19 @@ def _induced_lexicons(markers: Sequence[str]) -> list[Lexicon]:
     ]
 
 
-def _fit_label_model(texts: DataFrame, panel: Panel) -> LabelModel:
-    bits = 1 << np.arange(len(panel.names))
+def _fit_label_model(*parts: tuple[DataFrame, Panel]) -> LabelModel:
+    """Fit to the votes of each panel on its table of ``text``, ``label`` and ``n`` documents."""
+    bits = 1 << np.arange(len(parts[0][1].names))
+
+    def voted(texts: DataFrame, panel: Panel) -> DataFrame:
+        def vote(part: pa.Array) -> pa.Array:
+            return pa.array(panel.votes(part) @ bits)
 
-    def vote(part: pa.Array) -> pa.Array:
-        return pa.array(panel.votes(part) @ bits)
+        pattern = arrays.per_slice(vote, F.col("text"), "long", terms.SLICE_BYTES)
+        return texts.select(pattern.alias("pattern"), "label", "n")
 
-    pattern = arrays.per_slice(vote, F.col("text"), "long", terms.SLICE_BYTES).alias("pattern")
-    table = texts.select(pattern, "label").groupBy("pattern", "label").count().toArrow()
+    votes = reduce(DataFrame.union, starmap(voted, parts))
+    table = votes.groupBy("pattern", "label").sum("n").toArrow()
     table = table.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, known, counts = (column.to_numpy() for column in table.columns)
     return LabelModel.fit(patterns[:, None] & bits > 0, counts, known)
