@@ -34,9 +34,9 @@ SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|---|\[[^\[\]\n]+\][ \t\r]*\n)")
 class Detector(NamedTuple):
     """A pattern for one part of a credential, in the syntax that Python and RE2 share.
 
-    The part's value is the pattern's last group, or the whole match if it has none. A match is
+    The part's value is the last group that matched, or the whole match if there is none. A match is
     dropped if the value is shorter than ``min_length`` or has under ``min_entropy`` bits per
-    character.
+    character. One that ``extends`` others is reported only where it reaches beyond their values.
     """
 
     kind: str
@@ -45,6 +45,7 @@ class Detector(NamedTuple):
     weak: bool = False
     min_length: int = 1
     min_entropy: float = 0.0
+    extends: bool = False
 
 
 class Finding(NamedTuple):
@@ -59,22 +60,36 @@ class Finding(NamedTuple):
 
 
 def _assigned(names: str, value: str) -> str:
-    return rf"""(?i)({names})["']?\x20*[:=]\x20*["']?({value})"""
+    return rf"""{_name(names)}["']?({value})"""
 
 
+def _whole_values(names: str) -> tuple[str, str]:
+    """Patterns for a value up to its closing quote on that line, and for one up to white space.
+
+    They are apart so that neither hides a match of the other. The second passes over quoted values.
+    """
+    quoted = "|".join(rf"{mark}((?:\\.|{mark * 2}|[^{mark}\\\n])*){mark}" for mark in "\"'")
+    return rf"{_name(names)}(?:{quoted})", rf"""{_name(names)}(?:(?:{quoted})()|["']?(\S+))"""
+
+
+def _name(names: str) -> str:
+    return rf"""(?i)({names})["']?\x20*[:=]\x20*"""
+
+
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
+
 BASE_DETECTORS = (
-    Detector(
-        "assign",
-        "secret",
-        _assigned("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"),
-        min_length=8,
-    ),
+    Detector("assign", "secret", _assigned(SECRET_NAMES, "[A-Za-z0-9+/_.=-]+"), min_length=8),
     Detector("access", "identifier", "AKIA[A-Z0-9]{12,}"),
     Detector("hex", "secret", "[0-9a-f]{32,}"),
 )
 
 DETECTORS = (
     *BASE_DETECTORS,
+    *(
+        Detector("whole_value", "secret", pattern, min_length=8, extends=True)
+        for pattern in _whole_values(SECRET_NAMES)
+    ),
     Detector(
         "private_key",
         "secret",
@@ -82,12 +97,9 @@ DETECTORS = (
     ),
     Detector("service_token", "secret", r"\b(?:gh[pousr]_|glpat-|xox[abpr]-|sk_live_)[\w-]{20,}"),
     Detector("url_password", "secret", r"://[\w.%+-]+:([^\s/@]+)@[\w.-]+"),
-    Detector(
-        "password",
-        "secret",
-        _assigned(r"password|passwd|passphrase|pwd|secret(?:_access)?_?key", r"""[^\s"',;]+"""),
-        weak=True,
-        min_length=3,
+    *(
+        Detector("password", "secret", pattern, weak=True, min_length=3)
+        for pattern in _whole_values("password|passwd|passphrase|pwd|secret(?:_access)?_?key")
     ),
     Detector("random_key", "secret", "[A-Za-z0-9+/]{32,}={0,2}", weak=True, min_entropy=4.3),
     Detector(
@@ -115,8 +127,8 @@ def scan(text: str, detectors: Sequence[Detector], max_gap: int = MAX_GAP) -> li
     """The findings of one text by start, and then in the order of the detectors.
 
     A secret is linked to an identifier or an endpoint, and they to it, if both are in one scope
-    with at most ``max_gap`` characters between them. A weak candidate whose value lies within
-    that of a strong finding adds nothing, and is dropped.
+    with at most ``max_gap`` characters between them. A weak or extending candidate whose value lies
+    within that of a stronger finding adds nothing, and is dropped.
     """
     found = sorted(
         (finding for detector in detectors for finding in _candidates(text, detector)),
@@ -127,7 +139,11 @@ def scan(text: str, detectors: Sequence[Detector], max_gap: int = MAX_GAP) -> li
     start, end, value_start, value_end = np.array([finding[:4] for finding in found]).T
     weak = np.array([finding.detector.weak for finding in found])
     secret = np.array([finding.detector.role == "secret" for finding in found])
-    counts = ~weak | (_reach(value_start[~weak], value_end[~weak], value_start) < value_end)
+    extends = np.array([finding.detector.extends for finding in found])
+    counts = np.ones(len(found), bool)
+    for own, stronger in ((extends, ~extends & ~weak), (weak, ~weak)):
+        covered = _reach(value_start[stronger], value_end[stronger], value_start[own])
+        counts[own] = covered < value_end[own]
 
     # Moving the scopes further apart than any gap or match lets one join serve them all.
     breaks = [match.start() for match in SCOPE_BREAK.finditer(text)]
@@ -139,8 +155,8 @@ def scan(text: str, detectors: Sequence[Detector], max_gap: int = MAX_GAP) -> li
         linked[own] = _reach(start[other], end[other], end[own] + max_gap) >= start[own] - max_gap
     return [
         finding._replace(linked=link)
-        for finding, link in zip(found, linked.tolist())
-        if link or not finding.detector.weak
+        for finding, link, is_strong in zip(found, linked.tolist(), counts & ~weak)
+        if link or is_strong
     ]
 
 
@@ -150,7 +166,8 @@ def find_secrets(
     """Add ``findings``: the ``kind, role, start, end, linked`` of what :func:`scan` reports.
 
     Spans are whole matches, leftmost and not overlapping within a kind. Every row is scanned by
-    itself and whole; a null or empty text has no findings.
+    itself and whole, however long it is; a null or empty text has no findings. A column of that
+    name is replaced, and an empty table stays empty.
     """
     corpus.bound_batches(docs.sparkSession)
     result = to_arrow_type(DataType.fromDDL(FINDINGS))
@@ -172,7 +189,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace the value of every finding in ``text``; overlapping values share one placeholder.
 
-    Texts without findings, null ones among them, stay as they are.
+    An assigned secret goes up to its closing quote, or else up to white space. Texts without
+    findings, null ones among them, stay as they are, and so do all other columns.
     """
     corpus.bound_batches(docs.sparkSession)
 
@@ -207,9 +225,10 @@ def _scan_all(
 def _candidates(text: str, detector: Detector) -> Iterator[Finding]:
     pattern = re.compile(detector.pattern, re.ASCII)
     for match in pattern.finditer(text):
-        value = match[pattern.groups]
+        group = match.lastindex or 0
+        value = match[group]
         if len(value) >= detector.min_length and _entropy(value) >= detector.min_entropy:
-            yield Finding(*match.span(), *match.span(pattern.groups), detector)
+            yield Finding(*match.span(), *match.span(group), detector)
 
 
 def _entropy(value: str) -> float:
