@@ -50,6 +50,7 @@ def top_k(
     Ties go to the smaller ``vec_id``, and a query gets fewer rows if there are fewer candidates.
     Rows with a null id, a null vector or a null or non-finite component take no part. Of rows that
     share an id the greatest vector counts. Shorter and empty vectors count as padded with zeros.
+    An empty table on either side gives no rows. An integer score that no long holds fails the job.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -210,4 +211,10 @@ def _products(
     step = math.ceil(BLOCK_VALUES / left.shape[1])
     for first in range(0, len(left_rows), step):
         part = slice(first, first + step)
-        yield (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)
+        factors = left[left_rows[part]], right[right_rows[part]]
+        scores = np.multiply(*factors).sum(axis=1)
+        if scores.dtype.kind == "i":
+            rounded = np.multiply(*factors, dtype=float).sum(axis=1)
+            if (np.abs(rounded - scores) > 2.0**63).any():
+                raise OverflowError("an inner product exceeds 64 bits; pass the vectors as doubles")
+        yield scores

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from sectorloom.llm import vector_search
 from tests.helpers import assert_identical, assert_same_rows, frame
@@ -72,3 +73,9 @@ def test_bounds_drop_the_hopeless_and_only_those():
     needed = np.sort(scores)[:, -10]
     survivors = vector_search.surviving_pairs(*blocks, needed)
     assert set(zip(*survivors)) == set(zip(*np.nonzero(scores >= needed[:, None])))
+
+
+def test_an_integer_score_beyond_a_long_fails_the_job(spark):
+    vectors = frame(spark, [(0, [2**32]), (1, [2**31])], "vec_id long, embedding array<long>")
+    with pytest.raises(PythonException, match="exceeds 64 bits"):
+        vector_search.top_k(vectors, vectors).collect()
