@@ -21,6 +21,9 @@ TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|mc_cid|mc_eid|ref)(=|$)"
 # The percent escapes of letters, digits and - . _ ~, which mean the same as those characters.
 _NEEDLESS_ESCAPE = r"(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
+# Words that mark a host of spam, gambling, adult content or advertising.
+SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
+
 
 class UrlRule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
@@ -69,6 +72,12 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), F.nullif(query, F.lit(""))))
 
 
+def suspect_urls(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
+    """Entries for a blocklist: the ``url`` of every page whose host has one of these words."""
+    host_words = F.split(url_host(whole_text("url")), r"\W+")
+    return pages.where(F.arrays_overlap(host_words, F.lit([*words]))).select("url")
+
+
 def judge_urls(
     pages: DataFrame,
     blocklist: DataFrame,
@@ -85,6 +94,8 @@ def judge_urls(
 
     A null URL or one without ``://`` has an empty host and path, is never listed and is allowed.
     Repeated pages are each judged; repeated, null or hostless entries of the list change nothing.
+    A very long URL is compared whole. Columns named like a result are replaced, and an empty table
+    of pages stays empty.
     """
     url = whole_text("url")
     entries = blocklist.select(canonical_url(url).alias("canonical_url")).distinct()
