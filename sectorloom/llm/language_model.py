@@ -41,8 +41,11 @@ def count_contexts(docs: DataFrame, learn: Column | bool = True, order: int = OR
     A term is ``order`` bytes of context and the byte after them, as a big-endian number. Only
     documents where ``learn`` holds are counted; the terms of the others get the count 0.
     """
+    return _count_terms(docs, learn, _byte_terms(order))
+
+
+def _count_terms(docs: DataFrame, learn: Column | bool, terms: Terms) -> DataFrame:
     corpus.bound_batches(docs.sparkSession)
-    terms = _byte_terms(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +116,8 @@ def score_documents(
 
     A null text counts as empty and has only its end, and a null ``learn`` counts as false. With
     nothing learned every symbol costs eight bits. Rows without an id are left out, rows that share
-    one count once, and other columns are ignored.
+    one count once, and other columns are ignored. A very long text is scored whole, and an empty
+    table stays empty.
     """
     spark = docs.sparkSession
     columns = corpus.whole_text().alias("text"), _flag(learn).alias("learned")
@@ -127,9 +131,10 @@ def score_documents(
             both = counts.unionByName(pretrained.select("term", "count"))
             counts = both.groupBy("term").agg(F.sum("count").alias("count"))
         model = store.save("model", symbol_probabilities(store.save("counts", counts), order))
+        words = store.save("words", _count_terms(docs, F.col("learned"), _word_terms))
         # Both parts are in one plan, so that they share a single shuffle of the texts.
         sums = _code_lengths(blocks, n_blocks, model, order)
-        sums = corpus.saved(sums.join(_word_sums(blocks, n_blocks), "doc_id"))
+        sums = corpus.saved(sums.join(_word_sums(blocks, n_blocks, words), "doc_id"))
 
     totals = sums.where("learned").agg(F.sum("n_tokens"), F.sum("vocabulary_share")).first()
     train_tokens, vocabulary = (round(total or 0) for total in totals)
@@ -154,13 +159,12 @@ def _code_lengths(blocks: DataFrame, n_blocks: int, model: DataFrame, order: int
     return sums.withColumnRenamed("n_terms", "n_symbols").drop("learned")
 
 
-def _word_sums(blocks: DataFrame, n_blocks: int) -> DataFrame:
-    corpus_count = F.sum("count").over(Window.partitionBy("term"))
+def _word_sums(blocks: DataFrame, n_blocks: int, words: DataFrame) -> DataFrame:
     return _add_up(
         blocks,
         n_blocks,
         _word_terms,
-        _block_terms(blocks, _word_terms).withColumn("value", corpus_count),
+        _block_terms(blocks, _word_terms).join(words.toDF("term", "value"), "term"),
         log_counts=lambda count: np.log10(count + SMOOTHING),
         n_known=np.sign,
         # A word's occurrences in training add up to one, so all of them count the vocabulary.
@@ -169,13 +173,13 @@ def _word_sums(blocks: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _block_terms(blocks: DataFrame, terms: Terms) -> DataFrame:
-    """Each block's distinct terms, with their counts in its learned documents."""
+    """Each block's distinct terms. They meet a saved table, so Spark can split a common one."""
 
-    def tally(block: pa.Table) -> pa.Table:
-        counts = _tally(terms, block)
-        return counts.append_column("block", pa.repeat(block["block"][0], len(counts)))
+    def distinct(block: pa.Table) -> pa.Table:
+        found = _tally(terms, block)["term"]
+        return pa.table({"term": found, "block": pa.repeat(block["block"][0], len(found))})
 
-    return blocks.groupBy("block").applyInArrow(tally, "term long, count long, block int")
+    return blocks.groupBy("block").applyInArrow(distinct, "term long, block int")
 
 
 def _add_up(
