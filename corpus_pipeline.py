@@ -4,16 +4,19 @@ Every stage takes the session, the documents that the stage before it kept and t
 All but the last return the columns that they were given, with ``n_chars`` following the text.
 Null and empty texts are neither toxic nor secret, and are copies of each other, so one of them
 stays. From the second stage on, rows without an id are left out and rows that share one count once.
-An empty table stays empty.
+An empty table stays empty. Every stage reads a very long text whole, in one task.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorloom.llm import corpus, credentials, jobs, near_duplicates, packing, passages, toxicity
 from sectorloom.sources.store import Store
+from sectorloom.sources.tables import table_version
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
-    """Filter, deduplicate, redact and pack ``documents``, saving each stage under its name."""
+    """Filter, deduplicate, redact and pack ``documents``, saving each stage under its name.
+
+    Run again with the same ``output``, it goes on from the first unfinished stage, unless a file
+    of the documents or the labels has changed.
+    """
     store = Store(spark, output)
+    version = table_version(spark, sf_dir, "documents", "labels")
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store.save(name, stage(spark, docs, sf_dir))
+        docs = store.stage(name, partial(stage, spark, docs, sf_dir), version)
     return docs
 
 
