@@ -82,7 +82,10 @@ def by_block(rows: DataFrame, n_blocks: int, number: str = "block") -> DataFrame
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared folder, which outlives any executor."""
+    """The rows as a table in the shared folder, which outlives any executor.
+
+    It stays, since an operator's result reads from it. Working tables go to :func:`scratch`.
+    """
     return Store(rows.sparkSession).save("rows", rows)
 
 

@@ -249,12 +249,13 @@ def whitened_embeddings(
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, *, model: str = PIECE_MODEL) -> DataFrame:
-    """Encode every document with SentencePiece and decode it, and give the digests of both forms."""
+    """Encode every document with SentencePiece and decode it, and give the digests of both."""
     tokenizer = sentence_pieces.PieceTokenizer(spark, tokenizer_path(model))
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return tokenizer.encode(read(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
 
@@ -296,7 +297,8 @@ def run_summary(searched: DataFrame) -> DataFrame:
     ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
     longest = F.array_min(ranked)["run"]
     fields = periodic_runs.RUN_FIELDS
-    lines = F.transform("runs", lambda run: F.printf(F.lit("%d,%d,%d\n"), *map(run.getField, fields)))
+    line = F.lit("%s,%s,%s\n")
+    lines = F.transform("runs", lambda run: F.printf(line, *map(run.getField, fields)))
     words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return searched.withColumns({name: longest[name] for name in fields}).select(
         "doc_id",

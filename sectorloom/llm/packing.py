@@ -103,6 +103,7 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Rows without an id are left out, rows that share one count once, and other columns are ignored.
+    An empty table gives no pieces.
     """
     docs = corpus.one_row_per_id(
         docs.select(F.col("doc_id").cast("long"), corpus.whole_text().alias("text"))

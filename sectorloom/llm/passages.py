@@ -88,7 +88,7 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, and a full copy keeps only its outer white space.
     Rows without an id are left out, and rows that share one count once. Other columns are kept, and
-    an empty table stays empty.
+    an empty table stays empty. A very long text is searched and cut whole, by one task.
     """
     if min_words < HASH_WORDS + 2:
         raise ValueError(f"min_words must be at least {HASH_WORDS + 2}")

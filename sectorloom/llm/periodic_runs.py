@@ -95,12 +95,15 @@ def _candidates(index: SuffixIndex, blocks: Blocks) -> Iterator[tuple[np.ndarray
     # The step of a progression is a period of the block. A run with a longer period breaks that
     # one, and does so again a period later: it lines up the starts or the ends of both stretches.
     at, step = blocks.starts[~alone], (second - first)[~alone]
-    for shift in index.periodic_stretch(at + first[~alone], step) - index.periodic_stretch(at, step):
+    own_stretch = index.periodic_stretch(at, step)
+    for shift in index.periodic_stretch(at + first[~alone], step) - own_stretch:
         in_window = (nearest <= shift) & (shift < too_far)
         yield at[in_window], shift[in_window]
 
 
-def _without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _without(
+    data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """The texts without the bytes of these spans, which may overlap."""
     kept = np.ones(len(data), bool)
     for start, end in zip(starts.tolist(), ends.tolist()):

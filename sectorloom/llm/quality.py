@@ -205,7 +205,8 @@ def apply_cascade(
     """Add the measures in ``report``, ``rejected_by`` (the first rule that rejects) and ``kept``.
 
     Every row is judged by itself and whole, without a shuffle. A null text counts as empty, and a
-    rule that gives null does not reject.
+    rule that gives null does not reject. Columns named like a result are replaced, and an empty
+    table stays empty.
     """
     outcome = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:

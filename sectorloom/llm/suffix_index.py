@@ -75,7 +75,7 @@ class SuffixIndex:
 
     Positions count through all texts, each of which is followed by an end mark of its own, so no
     match leaves its text. ``text_no`` and ``offset`` tell where a position lies. ``dyadic_blocks``
-    has, for each power of two, the repeated stretches of that length that start at a multiple of it.
+    has, for each power of two, the repeated stretches of that length at its multiples.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray):
@@ -112,7 +112,7 @@ class SuffixIndex:
         return self._tree.successor(blocks.spans, own + distance) - own
 
     def periodic_stretch(self, at: np.ndarray, period: np.ndarray) -> np.ndarray:
-        """The start and end of the longest stretch around ``[at, at + period)`` with that period."""
+        """The ends of the longest stretch around ``[at, at + period)`` with that period."""
         start, end = at.copy(), at.copy()
         for level, rank in reversed([*enumerate(self._ranks)]):
             end += (rank[end] == rank[end + period]) << level

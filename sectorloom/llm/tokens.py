@@ -99,7 +99,11 @@ class Utf8Stream:
 
 
 class Tokenizer:
-    """A vocabulary that is broadcast once; each Python worker keeps the transducer it compiles."""
+    """A vocabulary that is broadcast once; each Python worker keeps the transducer it compiles.
+
+    Its methods are column expressions: every row is handled by itself and whole, repeated ones too,
+    other columns are not touched, and an empty table stays empty.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -88,5 +88,6 @@ def test_the_digests_of_the_job(spark, tiny_data):
     for doc_id, text in tuples(read_input(tiny_data, "documents").select(["doc_id", "text"])):
         ids = library.encode(text or "", add_eos=True)
         forms = " ".join(map(str, ids)), library.decode(ids)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(f.encode()).hexdigest() for f in forms)))
+        digests = (hashlib.sha256(form.encode()).hexdigest() for form in forms)
+        expected.append((doc_id, len(ids), *digests))
     assert_identical(jobs.piece_round_trip(spark, tiny_data), expected)

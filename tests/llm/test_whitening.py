@@ -80,7 +80,8 @@ def test_odd_and_repeated_rows_and_fewer_directions_than_components(spark):
     rows = with_clashes(frame(spark, enumerate(vectors), VECTORS), "vector", "pos", "col")
     fit = fit_whitening(rows.union(rows))
     assert (fit.n, fit.variances) == (10, pytest.approx([3.6, 0.4]))
-    white = [own for (own,) in rows.orderBy("vec_id").select(fit.whiten(F.col("embedding"))).collect()]
+    whitened = rows.orderBy("vec_id").select(fit.whiten(F.col("embedding")))
+    white = [own for (own,) in whitened.collect()]
     unit = np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [0, 0]])
     assert np.array(white[:5]) == pytest.approx(math.sqrt(2.5) * unit) and white[5:] == [None] * 2
 
