@@ -94,8 +94,8 @@ class PieceTokenizer:
             asked = [*map(_unpack, requests["parcel"])]
             chunks = pa.concat_arrays(asked).dictionary_encode()
             ids = _segment(chunks.dictionary, model.value)
-            bounds = arrays.bounds_of([*map(len, asked)])
-            parcels = [_pack(ids.take(chunks.indices[start:end])) for start, end in pairwise(bounds)]
+            spans = pairwise(arrays.bounds_of([*map(len, asked)]))
+            parcels = [_pack(ids.take(chunks.indices[start:end])) for start, end in spans]
             return pa.table([requests["block"], requests["shard"], parcels], _PARCEL_COLUMNS)
 
         def join_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -109,8 +109,8 @@ class PieceTokenizer:
 
         blocks = corpus.in_blocks(texts, n_blocks).groupBy("block")
         requests = corpus.by_block(blocks.applyInArrow(ask, _PARCELS), n_blocks, "shard")
-        answers = corpus.by_block(requests.groupBy("shard").applyInArrow(answer, _PARCELS), n_blocks)
-        encoded = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        answers = requests.groupBy("shard").applyInArrow(answer, _PARCELS)
+        encoded = blocks.cogroup(corpus.by_block(answers, n_blocks).groupBy("block")).applyInArrow(
             join_back, "doc_id long, token_ids array<int>"
         )
         begin, end = (F.lit(ids).cast("array<int>") for ids in marks)
@@ -169,10 +169,18 @@ def _segment(chunks: pa.Array, model: bytes) -> pa.ListArray:
 
 
 def _pack(values: pa.Array) -> bytes:
-    """An array as one compressed value, at under half of what its rows would take in a shuffle."""
+    """Chunks or their ids as one compressed value. They are sorted, so neighbours begin alike."""
     sink = pa.BufferOutputStream()
-    options = {"use_dictionary": pa.types.is_list(values.type), "write_statistics": False}
-    pq.write_table(pa.table({"values": values}), sink, compression="zstd", **options)
+    pq.write_table(
+        pa.table({"values": values}),
+        sink,
+        compression="zstd",
+        compression_level=6,
+        use_dictionary=False,
+        column_encoding="PLAIN" if pa.types.is_list(values.type) else "DELTA_BYTE_ARRAY",
+        write_statistics=False,
+        store_schema=False,
+    )
     return sink.getvalue().to_pybytes()
 
 
