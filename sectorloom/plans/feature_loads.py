@@ -103,11 +103,14 @@ class FeatureLoads:
 
         rows = indicators.clean_series(levels, series).join(due.select(*keys, "first_day"), keys)
         rows = rows.where(F.col(series.time) >= F.col("first_day")).drop("first_day")
-        continued = self.store.save("last_load", indicators.continue_features(rows, tails, series))
+        continued = indicators.continue_features(rows, tails, series).persist()
 
         oldest = F.when(F.col("is_revised"), year).otherwise(load_no)
         stale = due.withColumn("load_no", F.explode(F.sequence(oldest, load_no, F.lit(NEXT_LOAD))))
         features = indicators.new_features(continued, series).withColumn("load_no", load_no)
-        self.features.merge(features, batch, removed=stale)
         ends = indicators.series_tails(continued, series).join(due.select(*keys, "n_rows"), keys)
-        self.tails.upsert(ends.withColumns({"year": F.lit(year), "load_no": load_no}), batch)
+        try:
+            self.features.upsert(features, batch, removed=stale)
+            self.tails.upsert(ends.withColumns({"year": F.lit(year), "load_no": load_no}), batch)
+        finally:
+            continued.unpersist()
