@@ -15,7 +15,6 @@ from functools import partial
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
