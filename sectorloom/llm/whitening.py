@@ -1,13 +1,13 @@
 """Whitening embeddings along their leading principal components.
 
-The covariance is never formed. A pass multiplies each batch of centred vectors X by a thin matrix Q
+The covariance is never formed. A pass multiplies each block of centred vectors X by a thin matrix Q
 and back, and Spark adds the tasks' XᵀXQ up. Only Q and that sum reach the driver, and their size is
 set by the dimension and the number of components, not by the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorloom.llm import arrays, corpus
+from sectorloom.llm import arrays, corpus, vector_blocks
 from sectorloom.llm.subspace import leading_eigenpairs
 
 
@@ -69,12 +69,13 @@ class Whitening:
         mean, axes = self.sums / max(self.n, 1), self.components / np.sqrt(self.variances)
 
         def project(vectors: pa.Array) -> pa.Array:
-            coordinates = _centred(vectors, mean) @ axes
-            bounds = np.arange(len(vectors) + 1) * axes.shape[1]
-            return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=vectors.is_null())
+            usable = vector_blocks.usable(vectors)
+            matrix = vector_blocks.dense(vectors.filter(usable), len(mean))
+            coordinates = (matrix[:, : len(mean)] - mean) @ axes
+            bounds = arrays.bounds_of(usable * axes.shape[1])
+            return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=pa.array(~usable))
 
-        usable = F.when(is_usable(vector), vector.cast("array<double>"))
-        return arrays.computed_once(project, "array<double>")(usable)
+        return arrays.computed_once(project, "array<double>")(vector.cast("array<double>"))
 
 
 def is_usable(vector: Column) -> Column:
@@ -94,18 +95,13 @@ def fit_whitening(
     empty table or a single vector gives none. Other columns are not read.
     """
     with corpus.scratch(rows.sparkSession) as store:
-        named = rows.select(F.col(vector).alias("vector"))
-        vectors = store.save("vectors", named.where(is_usable(F.col("vector"))))
-        entries = vectors.select(F.posexplode("vector")).groupBy("pos")
-        varies = (F.min("col") < F.max("col")).alias("varies")
-        totals = entries.agg(F.sum("col").alias("sum"), F.count("*").alias("n"), varies)
-        totals, n = totals.toArrow().sort_by("pos"), vectors.count()
-        sums, counts, varying = (totals[name].to_numpy() for name in ("sum", "n", "varies"))
-        if not (varying | ((counts < n) & (sums != 0))).any():
+        blocks = store.save("blocks", vector_blocks.packed(rows, vector))
+        n, sums, any_varies = _totals(blocks)
+        if not any_varies:
             return Whitening(n, sums, np.zeros((len(sums), 0)), np.zeros(0))
 
         def average(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-            return _sum_over_batches(vectors, sums / n, term) / n
+            return vector_blocks.centred_sum(blocks, sums / n, term) / n
 
         found = leading_eigenpairs(
             lambda thin: average(lambda x: x.T @ (x @ thin)).reshape(thin.shape),
@@ -127,22 +123,15 @@ def fit_whitening(
     return Whitening(n, sums, components, variances, float(total), error, *certificate)
 
 
-def _sum_over_batches(
-    vectors: DataFrame, mean: np.ndarray, term: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """One pass: the flat sum of ``term`` of every batch of centred vectors."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((term(_centred(batch["vector"], mean)) for batch in batches), 0.0))
-        yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
-
-    per_task = vectors.mapInArrow(add, "cell long, value double")
-    cells = per_task.groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.toArrow().sort_by("cell")["value"].to_numpy()
-
-
-def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
-    lengths = vectors.value_lengths().fill_null(0).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=len(mean))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, : len(mean)] - mean
+def _totals(blocks: DataFrame) -> tuple[int, np.ndarray, bool]:
+    """The number of vectors, their sums per dimension, and whether any two of them differ."""
+    cells = blocks.select("n_rows", F.posexplode(F.arrays_zip("sums", "lowest", "highest")))
+    totals = cells.groupBy("pos").agg(
+        F.sum("col.sums").alias("sum"),
+        F.sum("n_rows").alias("n"),
+        (F.min("col.lowest") < F.max("col.highest")).alias("varies"),
+    )
+    totals = totals.toArrow().sort_by("pos")
+    sums, counts, varying = (totals[name].to_numpy() for name in ("sum", "n", "varies"))
+    n = blocks.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    return n, sums, bool((varying | ((counts < n) & (sums != 0))).any())
