@@ -11,7 +11,7 @@ both its bucket and its period, and is just the period while that is undivided.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +44,11 @@ def located(rows: DataFrame, key: str, period: str, parts: Collection[int]) -> D
     """Add ``_part``: the one of ``parts`` that a row falls into, or the gap between them."""
     halved = defaultdict(set)
     for part in parts:
-        for depth in range(_depth(part)):
-            bucket = _bucket(part) >> _depth(part) - depth
-            halved[depth].add((bucket - 1) * PERIOD_RANGE + period_of(part))
+        for depth in reversed(range(_depth(part))):
+            part = _part(_bucket(part) // 2, period_of(part))
+            if part in halved[depth]:
+                break
+            halved[depth].add(part)
     stops = (F.when(~_is_among(halved[n], n), F.expr(_number(n))) for n in sorted(halved))
     return _with_part(rows, key, period, F.coalesce(*stops, F.expr(_number(len(halved)))))
 
@@ -67,6 +69,10 @@ def divided(
     return _with_part(rows, key, period, F.coalesce(*cases, F.expr(_number(0))))
 
 
+def _part(bucket: int, period: int) -> int:
+    return (bucket - 1) * PERIOD_RANGE + period
+
+
 def _bucket(part: int) -> int:
     return part // PERIOD_RANGE + 1
 
@@ -82,7 +88,18 @@ def _number(depth: int) -> str:
 
 
 def _is_among(parts: Collection[int], depth: int) -> Column:
-    return F.expr(f"{_number(depth)} IN ({', '.join(map(str, sorted(parts)))})")
+    """Whether a row is in one of these ``parts`` after so many halvings.
+
+    A period's buckets fill evenly, so mostly all or none of them are among the parts. Naming such
+    periods and then only the exceptions keeps the plan small however many partitions there are.
+    """
+    periods = [period for period, n in Counter(map(period_of, parts)).items() if 2 * n > 2**depth]
+    implied = {_part(2**depth + n, period) for period in periods for n in range(2**depth)}
+    return _is_in("_period", periods) != _is_in(_number(depth), implied.symmetric_difference(parts))
+
+
+def _is_in(number: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{number} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
 
 def _with_part(rows: DataFrame, key: str, period: str, part: Column) -> DataFrame:

@@ -34,6 +34,7 @@ class Store:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._versions: dict[str, int] = {}
+        self._last_read: dict[str, tuple[int, dict]] = {}
 
     def save(
         self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: str = ""
@@ -76,10 +77,10 @@ class Store:
             raise ValueError(f"{name} is not partitioned by {layout}; start a new output")
         path = self._begin(name)
         _write(rows.hint("rebalance", "_part").write.format("parquet").partitionBy("_part"), path)
-        listed = (at.getPath().getName() for at in self._files.listStatus(self._hadoop_path(path)))
-        new = {at.partition("=")[2]: f"{path}/{at}" for at in listed if at.startswith("_part=")}
+        written = _part_sizes(self.spark, path)
+        new = {part: f"{path}/_part={part}" for part in written}
         kept = {part: at for part, at in before["folders"].items() if int(part) not in parts}
-        sizes = {part: before["bytes"][part] for part in kept} | {n: self.size(new[n]) for n in new}
+        sizes = {part: before["bytes"][part] for part in kept} | written
         self._commit(name, batch, rows.drop("_part").schema, kept | new, layout=layout, bytes=sizes)
 
     def export(self, name: str, writer: DataFrameWriter) -> str:
@@ -163,16 +164,21 @@ class Store:
             raise OSError(f"could not write {path}")
 
     def _latest(self, name: str) -> dict:
-        return next(self._notes(name), {})
+        version, known = self._version(name), self._last_read.get(name, (0, {}))
+        if known[0] != version:
+            known = self._last_read[name] = version, self._note(name, version)
+        return known[1]
 
     def _notes(self, name: str) -> Iterator[dict]:
-        for version in range(self._version(name), 0, -1):
-            stream = self._files.open(self._hadoop_path(self._note_path(name, version)))
-            try:
-                note = json.loads(bytes(stream.readAllBytes()))
-            finally:
-                stream.close()
-            yield note | {"folders": {n: self.folder + at for n, at in note["folders"].items()}}
+        return (self._note(name, version) for version in range(self._version(name), 0, -1))
+
+    def _note(self, name: str, version: int) -> dict:
+        stream = self._files.open(self._hadoop_path(self._note_path(name, version)))
+        try:
+            note = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        return note | {"folders": {n: self.folder + at for n, at in note["folders"].items()}}
 
     def _version(self, name: str) -> int:
         """The number of the latest note, found in doubling steps from the last one seen."""
@@ -192,5 +198,12 @@ class Store:
         return self._files.exists(self._hadoop_path(path))
 
 
+def _part_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each part in a folder. Spark lists many folders on the cluster, all at once."""
+    files = spark.read.format("binaryFile").load(path)
+    sizes = files.groupBy("_part").sum("length").collect() if "_part" in files.columns else []
+    return {str(part): size for part, size in sorted(sizes)}
+
+
 def _write(writer: DataFrameWriter, path: str) -> None:
     writer.mode("errorifexists").save(path)

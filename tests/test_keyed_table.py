@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sectorloom.sources import buckets
 from sectorloom.sources.keyed_table import KeyedTable, by_period
 from sectorloom.sources.store import Store
-from tests.helpers import Stopped, assert_identical, frame, stop_before
+from tests.helpers import Stopped, assert_identical, frame, stop_before, tuples
 
 
 @pytest.fixture
@@ -55,6 +55,29 @@ def test_a_bucket_is_a_thousandth_of_its_table_within_bounds(spark, table_bytes,
     assert buckets.size_limit(spark, table_bytes) == limit
 
 
+def test_the_plan_stays_small_for_a_hundred_thousand_partitions(spark):
+    """Period 0 is evenly divided, 1 has one bucket behind, 2 one ahead, and 3 is still empty."""
+    even = set(range(2**15, 2**16))
+    leaves = [even, {n for n in even if n >> 13 != 4} | {4}, even - {2**15} | {2**16, 2**16 + 1}]
+    parts = [(n - 1) * buckets.PERIOD_RANGE + p for p, own in enumerate(leaves) for n in own]
+    rows = spark.range(400_000).withColumn("hash", F.xxhash64(F.col("id").cast("string")))
+    placed = buckets.located(rows, "id", "id % 4", parts)
+    for key, hashed, part in tuples(placed.toArrow()):
+        path = ((2**64 + hashed % 2**64) >> 64 - depth for depth in (15, 2, 16))
+        bucket = next(n for n in path if n in leaves[key % 4]) if key % 4 < 3 else 1
+        assert divmod(part, buckets.PERIOD_RANGE) == (bucket - 1, key % 4)
+
+    evenly = buckets.located(rows, "id", "id % 4", [n for n in parts if buckets.period_of(n) != 1])
+    assert len(evenly._jdf.queryExecution().analyzed().toJSON()) < 200_000
+
+
+def test_two_handles_see_each_others_upserts(spark, store):
+    first, second = (KeyedTable(own, "t", ["key"]) for own in (store, Store(spark, store.folder)))
+    for n, table in enumerate([first, second, first]):
+        table.upsert(numbered(spark, n, n + 1))
+        assert_identical(second.store.load("t"), numbered(spark, n + 1))
+
+
 def test_only_a_touched_bucket_is_divided_and_a_crowded_key_ends_up_alone(spark, store, setting):
     setting(buckets.MIN_BYTES_SETTING, 20_000)
     table = KeyedTable(store, "t", ["key"])
