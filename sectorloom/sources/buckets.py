@@ -6,6 +6,9 @@ of partitions follows the size of the table, and growth never rewrites one that
 
 Bucket 1 has the halves 2 and 3, bucket 2 has 4 and 5, and so on. The number of a partition holds
 both its bucket and its period, and is just the period while that is undivided.
+
+A batch with one day of all keys would touch every bucket of its month. So in a table that is fed by
+day, a period that outgrows its size first falls into its days, which then count as periods.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ TABLE_SHARE = 1 / 1024
 HASH_BITS = 24
 PERIOD_RANGE = 10**10
 
+# A day has the number of its period, with two digits in front that tell it from the next 98 days.
+DAY_UNIT = 10**8
+
 
 def size_limit(spark: SparkSession, table_bytes: float) -> float:
     """The bytes beyond which a bucket of such a table is divided."""
@@ -40,6 +46,35 @@ def period_of(part: int) -> int:
     return part % PERIOD_RANGE
 
 
+def day_number(period: str, day: str) -> str:
+    """SQL for the number that a row's day has once its period has fallen into days."""
+    digits = f"1 + pmod(zeroifnull(unix_date(date({day}))), {PERIOD_RANGE // DAY_UNIT - 1})"
+    return f"({digits}) * {DAY_UNIT}L + pmod({period}, {DAY_UNIT})"
+
+
+def day_or_period(period: str, day: str, parts: Collection[int]) -> str:
+    """SQL for a row's :func:`day_number` if ``parts`` has days of its period, else for that."""
+    whole = f"pmod({period}, {DAY_UNIT})"
+    in_days = {part % DAY_UNIT for part in parts if period_of(part) >= DAY_UNIT}
+    return f"if({_is_in(whole, in_days)}, {day_number(period, day)}, {whole})"
+
+
+def grown(
+    sizes: Mapping[int, int], added: Mapping[tuple[int, int | None], float], limit: float
+) -> dict[int, float]:
+    """The sizes of the partitions that gain bytes, which are ``added`` by partition and day.
+
+    A whole period that outgrows the limit gives way to its days, if they are known. What it held
+    before was within the limit, and is not counted towards any of them.
+    """
+    totals = {part: sizes.get(part, 0) for part, _ in added}
+    for (part, _), size in added.items():
+        totals[part] += size
+    full = {part for part, day in added if day and part < DAY_UNIT and totals[part] > limit}
+    days = {day: size for (part, day), size in added.items() if part in full}
+    return {part: size for part, size in totals.items() if part not in full} | days
+
+
 def located(rows: DataFrame, key: str, period: str, parts: Collection[int]) -> DataFrame:
     """Add ``_part``: the one of ``parts`` that a row falls into, or the gap between them."""
     halved = defaultdict(set)
@@ -95,11 +130,12 @@ def _is_among(parts: Collection[int], depth: int) -> Column:
     """
     periods = [period for period, n in Counter(map(period_of, parts)).items() if 2 * n > 2**depth]
     implied = {_part(2**depth + n, period) for period in periods for n in range(2**depth)}
-    return _is_in("_period", periods) != _is_in(_number(depth), implied.symmetric_difference(parts))
+    exceptions = implied.symmetric_difference(parts)
+    return F.expr(_is_in("_period", periods)) != F.expr(_is_in(_number(depth), exceptions))
 
 
-def _is_in(number: str, numbers: Collection[int]) -> Column:
-    return F.expr(f"{number} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
+def _is_in(number: str, numbers: Collection[int]) -> str:
+    return f"{number} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
 
 
 def _with_part(rows: DataFrame, key: str, period: str, part: Column) -> DataFrame:

@@ -34,13 +34,13 @@ def stream_closing_prices(
 
     Upserts changed closes into ``closing_prices`` and sets aside the ``rejected_quotes``. Copies
     are recognised by the ``seen_quotes``. A micro-batch reads and rewrites only the partitions of
-    its own keys in the ``period`` of their dates, and the stream keeps no other state.
+    its own keys and days, and the stream keeps no other state.
     """
     store = Store(spark, output)
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     closes = daily_table(store, "closing_prices", COMPANY, period)
-    seen = KeyedTable(store, "seen_quotes", ["quote_id"], closes.period)
+    seen = KeyedTable(store, "seen_quotes", ["quote_id"], closes.period, closes.day)
 
     def merge(arrived: DataFrame, batch: str) -> None:
         usable = quotes.usable_quotes(arrived, calendar).drop("day_no")

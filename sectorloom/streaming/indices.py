@@ -9,7 +9,7 @@ from sectorloom.models import network
 from sectorloom.operators import evaluation, indicators
 from sectorloom.operators.joins import semi_join
 from sectorloom.operators.smoothing import Smoothing
-from sectorloom.plans.incremental import daily_table
+from sectorloom.plans.incremental import daily_table, series_table
 from sectorloom.series import INDEX, Series
 from sectorloom.session import side_by_side
 from sectorloom.sources.keyed_table import KeyedTable
@@ -101,9 +101,9 @@ def stream_forecast_errors(
     ).drop("model_kind")
     actuals = stream_table(spark, data_dir, "index_levels", files_per_batch)
     per_run = Series(("index_id", "run_id"), "trade_date", "predicted")
-    forecasts = daily_table(store, "seen_forecasts", per_run)
-    levels = daily_table(store, "seen_levels", INDEX)
-    errors = daily_table(store, "monthly_errors", Series(("run_id",), "month_start", "rmse"))
+    forecasts = series_table(store, "seen_forecasts", per_run)
+    levels = series_table(store, "seen_levels", INDEX)
+    errors = series_table(store, "monthly_errors", Series(("run_id",), "month_start", "rmse"))
     month = F.trunc("trade_date", "month").alias("month_start")
 
     def revise(arrived: DataFrame, batch: str) -> None:

@@ -23,6 +23,10 @@ def numbered(spark, *span, value=0):
     return spark.range(*span).select(F.col("id").alias("key"), F.lit(value).alias("value"), filler)
 
 
+def on_day(rows, day):
+    return rows.withColumn("day", F.lit(date(2024, 1, day)))
+
+
 def test_fifty_keys_leave_most_of_a_large_table_untouched(spark, store, setting):
     setting(buckets.MIN_BYTES_SETTING, 32_000)
     table = KeyedTable(store, "t", ["key"])
@@ -91,9 +95,58 @@ def test_only_a_touched_bucket_is_divided_and_a_crowded_key_ends_up_alone(spark,
     assert store.load("t").count() == 1_499 + 5_000
 
 
-def test_random_upserts_and_removals_match_a_dictionary(spark, store, setting):
+def test_a_day_of_all_keys_rewrites_no_other_day(spark, store, setting):
+    setting(buckets.MIN_BYTES_SETTING, 40_000)
+    table = KeyedTable(store, "t", ["key", "day"], by_period("day"), "day")
+    for day in (2, 3):
+        table.upsert(on_day(numbered(spark, 100), day))
+    assert len(store.locations("t")) == 1
+
+    # The month falls into its days, and the one large day into buckets, in the same write.
+    table.upsert(on_day(numbered(spark, 2_000), 4))
+    before = set(store.locations("t"))
+    assert len(before) == 2 + 4 and max(store.part_sizes("t").values()) < 40_000
+
+    new_day = on_day(numbered(spark, 2_000), 5)
+    assert table.around(new_day).inputFiles() == []
+    table.upsert(new_day)
+    after = set(store.locations("t"))
+    assert before < after and len(after - before) == 4
+    assert_identical(table.during(new_day.select("day")), new_day)
+
+    table.upsert(on_day(numbered(spark, 1, value=1), 4))
+    assert len(after - set(store.locations("t"))) == 1
+    counts = store.load("t").groupBy(F.day("day"), "value").count()
+    assert_identical(counts, [(2, 0, 100), (3, 0, 100), (4, 0, 1_999), (4, 1, 1), (5, 0, 2_000)])
+    with pytest.raises(ValueError, match="not partitioned by"):
+        KeyedTable(store, "t", table.keys, table.period).upsert(new_day)
+
+
+def test_a_month_that_loses_all_its_days_starts_as_one_partition_again(spark, store, small_buckets):
+    table = KeyedTable(store, "t", ["key", "day"], by_period("day"), "day")
+    large = on_day(numbered(spark, 100), 2).union(on_day(numbered(spark, 100), 3))
+    table.upsert(large)
+    table.upsert(large.limit(0), removed=large)
+    small = large.where("key < 3").coalesce(1)
+    table.upsert(small)
+    assert list(store.part_sizes("t")) == [20240101]
+    assert_identical(store.load("t"), small)
+
+
+def test_days_of_a_year_that_share_a_number_and_days_of_far_off_years(spark, store, setting):
+    setting(buckets.MAX_BYTES_SETTING, 600)
+    table = KeyedTable(store, "t", ["key", "day"], by_period("day", "year"), "day")
+    offsets = [-900_000, 0, 99, 198, 3_652_425]
+    day = F.date_add(F.lit(date(2024, 1, 1)), F.lit(offsets)[F.col("key") % 5]).alias("day")
+    table.upsert(numbered(spark, 50).select("*", day))
+    table.upsert(numbered(spark, 25, value=1).select("*", day))
+    assert_identical(store.load("t").select("key", "value"), [(n, int(n < 25)) for n in range(50)])
+
+
+@pytest.mark.parametrize("day", [None, "day"])
+def test_random_upserts_and_removals_match_a_dictionary(spark, store, setting, day):
     rng, expected = random.Random(0), {}
-    table = KeyedTable(store, "t", ["key", "day"], by_period("day"))
+    table = KeyedTable(store, "t", ["key", "day"], by_period("day"), day)
     days = [None, date(2024, 1, 5), date(2024, 1, 6), date(2024, 2, 1)]
     keys = [(key, day) for key in (None, *range(40)) for day in days]
     batches = [(3, 9_999), (9, 100), (80, 900), (2, 50), (0, 50), (60, 900)]
@@ -111,16 +164,18 @@ def test_random_upserts_and_removals_match_a_dictionary(spark, store, setting):
     rows = [(*key, value) for key, value in expected.items()]
     two_keys = table.history(frame(spark, [(None,), (3,), (3,)], "key long"))
     assert_identical(two_keys, [row for row in rows if row[0] in (None, 3)])
-    assert len(two_keys.inputFiles()) <= 6 < len(store.locations("t"))
-    january = table.during(frame(spark, [(date(2024, 1, 31),)], "day date"))
-    assert_identical(january, [row for row in rows if row[1] in days[1:3]])
+    assert len(two_keys.inputFiles()) <= (8 if day else 6) < len(store.locations("t"))
+    january = table.during(frame(spark, [(days[1],)], "day date"))
+    assert_identical(january, [row for row in rows if row[1] in days[1 : 2 if day else 3]])
 
 
-def test_a_stop_while_dividing_leaves_the_table_as_it_was(spark, store, small_buckets):
-    table = KeyedTable(store, "t", ["key"])
-    table.upsert(numbered(spark, 5), "first")
+@pytest.mark.parametrize("layout", [(), (by_period("day"), "day")])
+def test_a_stop_while_dividing_leaves_the_table_as_it_was(spark, store, small_buckets, layout):
+    first, second = on_day(numbered(spark, 5), 2), on_day(numbered(spark, 500, value=1), 2)
+    table = KeyedTable(store, "t", ["key"], *layout)
+    table.upsert(first, "first")
     with stop_before("t"), pytest.raises(Stopped):
-        table.upsert(numbered(spark, 500, value=1), "second")
-    assert_identical(store.load("t"), numbered(spark, 5))
-    KeyedTable(Store(spark, store.folder), "t", ["key"]).upsert(numbered(spark, 0), "second")
-    assert_identical(store.load("t"), numbered(spark, 500, value=1))
+        table.upsert(second, "second")
+    assert_identical(store.load("t"), first)
+    KeyedTable(Store(spark, store.folder), "t", ["key"], *layout).upsert(first.limit(0), "second")
+    assert_identical(store.load("t"), second)
