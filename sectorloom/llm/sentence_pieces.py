@@ -7,7 +7,8 @@ chunks, each a word with the markers before it. Encoding takes three steps:
 2. A shard segments each of its distinct chunks once, and answers every block with their ids.
 3. Each block joins those ids back to the positions at which the chunks stand in its texts.
 
-So texts are shuffled once, and a chunk travels once per block however often it occurs.
+So texts are shuffled once, normalised and compressed, and a chunk travels once per block however
+often it occurs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -84,7 +86,7 @@ class PieceTokenizer:
 
         def ask(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
             block = key[0].as_py()
-            distinct = pc.unique(_chunks(rows["text"], model.value).values)
+            distinct = pc.unique(_chunks(rows["marked"]).values)
             order, bounds = _by_shard(distinct, n_shards)
             parcels = [_pack(distinct.take(order[start:end])) for start, end in pairwise(bounds)]
             shards = block - block % n_shards + np.arange(n_shards, dtype=np.int32)
@@ -99,7 +101,7 @@ class PieceTokenizer:
             return pa.table([requests["block"], requests["shard"], parcels], _PARCEL_COLUMNS)
 
         def join_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            per_text = _chunks(rows["text"], model.value)
+            per_text = _chunks(rows["marked"])
             chunks = per_text.values.dictionary_encode()
             order, _ = _by_shard(chunks.dictionary, n_shards)
             table = pa.concat_arrays([*map(_unpack, answers.sort_by("shard")["parcel"])])
@@ -107,7 +109,8 @@ class PieceTokenizer:
             token_ids = pa.ListArray.from_arrays(ids.offsets.take(per_text.offsets), ids.values)
             return pa.table({"doc_id": rows["doc_id"], "token_ids": token_ids})
 
-        blocks = corpus.in_blocks(texts, n_blocks).groupBy("block")
+        marked = texts.select("doc_id", self._marked(F.col("text")).alias("marked"))
+        blocks = corpus.in_blocks(marked, n_blocks).groupBy("block")
         requests = corpus.by_block(blocks.applyInArrow(ask, _PARCELS), n_blocks, "shard")
         answers = requests.groupBy("shard").applyInArrow(answer, _PARCELS)
         encoded = blocks.cogroup(corpus.by_block(answers, n_blocks).groupBy("block")).applyInArrow(
@@ -129,18 +132,33 @@ class PieceTokenizer:
 
         return arrays.computed_once(run, "string")(token_ids)
 
+    def _marked(self, texts: Column) -> Column:
+        """Each text as the model normalises it, with spaces for markers, compressed by itself.
+
+        A shuffle's default codec only finds repeats. Coding the letters too saves another third.
+        """
+        model = self._model
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            normalise = _processor(model.value).normalize
+            compress = zstandard.ZstdCompressor(level=1).compress
+            for part in chain.from_iterable(map(arrays.slices, batches)):
+                marked = (normalise(text).replace(MARKER, " ") for text in part.to_pylist())
+                yield pa.array([compress(text.encode()) for text in marked], pa.binary())
+
+        return arrays.computed_once(run, "binary")(texts)
+
 
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
-def _chunks(texts: pa.ChunkedArray, model: bytes) -> pa.ListArray:
-    """Each normalised text, cut before every marker that follows a word. A space is a marker."""
-    normalise = _processor(model).normalize
+def _chunks(marked: pa.ChunkedArray) -> pa.ListArray:
+    """Each marked text, cut before every marker that follows a word."""
+    decompress = zstandard.ZstdDecompressor().decompress
     lists = []
-    for part in arrays.slices(texts):
-        marked = [normalise(text).replace(MARKER, " ") for text in part.to_pylist()]
-        data, bounds = arrays.byte_view(pa.array(marked, pa.string()))
+    for part in arrays.slices(marked):
+        data, bounds = arrays.byte_view(pa.array(map(decompress, part.to_pylist()), pa.binary()))
         is_marker, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = is_marker[1:] & ~is_marker[:-1]
         is_cut[bounds] = True

@@ -65,6 +65,13 @@ def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark, monkeypatch)
     assert segmented.value == len({word for text in texts for word in text.split()})
 
 
+def test_texts_are_normalised_and_shuffled_once(spark):
+    encoded = PieceTokenizer(spark, MODEL).encode(docs_of(spark, [prose(50, n) for n in range(20)]))
+    encoded.collect()
+    plan = encoded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == plan.count("ReusedExchange") == 1
+
+
 def test_an_empty_table_and_one_of_empty_texts(spark):
     tokenizer = PieceTokenizer(spark, MODEL)
     assert tokenizer.encode(docs_of(spark, [])).collect() == []
