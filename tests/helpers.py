@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -160,6 +161,26 @@ def run_cases(request: pytest.FixtureRequest, case: Callable) -> dict[tuple, Fut
         return {tuple(given.values()): pool.submit(case, **given) for given in parameters}
 
 
+def shuffles(rows: DataFrame) -> str:
+    """What the plan says of its exchanges: the columns that they move, and into how many parts."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    steps = explain(rows._jdf.queryExecution(), "formatted").split("\n\n")
+    return "\n".join(step for step in steps if re.match(r"\s*\(\d+\) \w*Exchange", step))
+
+
+@contextmanager
+def shuffles_by_table() -> Iterator[dict[str, str]]:
+    """Collect the :func:`shuffles` behind each table that is saved."""
+    save, found = Store.save, {}
+
+    def note_and_save(store: Store, name: str, rows: DataFrame, **layout) -> DataFrame:
+        found[name] = shuffles(rows)
+        return save(store, name, rows, **layout)
+
+    with mock.patch.object(Store, "save", note_and_save):
+        yield found
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
