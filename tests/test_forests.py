@@ -195,6 +195,17 @@ def test_the_evaluation_never_shuffles_its_saved_trees(spark, tmp_path):
     assert spark.catalog.listTables(pattern="sectorloom_*") == []
 
 
+def test_more_trees_are_saved_and_scored_by_more_tasks(spark, tmp_path, monkeypatch):
+    n_trees = 2 * forest.fitting_tasks(spark, 0, ForestSettings())
+    monkeypatch.setattr(forest, "TASK_DRAWS", 49)
+    data = add_files(tmp_path, index_levels=level_rows(1, walk(110)))
+    with shuffles_by_table() as moved:
+        scored = forests.forest_holdout_predictions(spark, data, settings=ForestSettings(n_trees))
+    assert scored.count() == 12
+    assert f", {n_trees})" in moved["forests"] and f", {n_trees})" in moved["forest_predictions"]
+    assert "node_value" not in moved["forest_predictions"]
+
+
 def test_huge_levels_are_scored_like_any_others(spark, tmp_path):
     levels = np.array(walk(110))
     data = add_files(tmp_path, index_levels=level_rows(1, levels) + level_rows(2, levels * 1e70))
