@@ -354,6 +354,14 @@ def test_exported_forests_are_whole_trees_in_the_imported_layout(spark, tmp_path
     assert Store(spark, tmp_path).load("forest_metrics").agg(F.min("r2")).first()[0] > 0.9
 
 
+def test_nodes_are_listed_by_the_task_that_grew_them(spark, tmp_path):
+    data = add_files(tmp_path, index_levels=level_rows(1, walk(110)))
+    with shuffles_by_table() as moved:
+        nodes = forests.forest_model_export(spark, data, settings=ForestSettings(n_trees=120))
+    assert "index_id" in moved["forest_nodes"] and "node_value" not in moved["forest_nodes"]
+    assert_identical(nodes.where("node_no = 1").select("tree_no"), zip(range(1, 121)))
+
+
 def test_a_large_move_reaches_the_pooled_fit_whole(spark):
     features = [f"1.0D AS {name}" for name in FOREST_FEATURES]
     examples = spark.range(20).selectExpr("2.0D AS price", "200.0D AS label", *features)
