@@ -6,6 +6,9 @@ as large as all the others together.
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from sectorloom.operators.joins import lookup_join, sliced_join
 from sectorloom.operators.quotes import CLOSE_KEY
 from sectorloom.operators.ranking import latest_by
 from sectorloom.series import Series
+from sectorloom.session import task_count
 
 CELL_KEY = ("sheet_id", "line_no", "column_no")
 COLUMN_KEY = ("sheet_id", "column_no")
@@ -29,6 +33,16 @@ CELL_COLUMNS = (*CELL_KEY, "company", "trade_date", "price")
 SLICE_BYTES = 250_000
 SLICE_LINES = 5_000
 
+# A profile has a task for about so many fields, whose distinct texts it holds at once.
+TASK_FIELDS = 500_000
+
+
+class Extent(NamedTuple):
+    """Upper bounds of the fields in all sheets, and of the lines in any one."""
+
+    n_fields: int
+    n_lines: int
+
 
 def _slice_no(line_no: str = "line_no") -> Column:
     return F.floor(F.col(line_no) / SLICE_LINES)
@@ -131,24 +145,68 @@ def cells(fields: DataFrame) -> DataFrame:
     return fields.where(IS_CELL).select(*CELL_COLUMNS)
 
 
-def profile_columns(columns: DataFrame, fields: DataFrame, **extra: Column) -> DataFrame:
+def extent_of(lines: DataFrame) -> Extent:
+    """How large the sheets are, from their commas and without parsing them."""
+    n_commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    sizes = lines.groupBy("sheet_id").agg(
+        F.sum(n_commas + 1).alias("n_fields"), F.count("*").alias("n_lines")
+    )
+    return Extent(*sizes.agg(*map(F.zeroifnull, (F.sum("n_fields"), F.max("n_lines")))).first())
+
+
+def _counted_texts(fields: DataFrame, extent: Extent | None) -> DataFrame:
+    """Each column's texts with a ``count``, and the first row of every text and number marked.
+
+    A column is dealt out by value, in as many shares as the longest sheet has slices. The slices
+    of long sheets are counted first, so a text that fills a column crowds no task.
+    """
+    n_tasks = n_shares = task_count(fields.sparkSession)
+    if extent is None:
+        counted = fields.groupBy(*COLUMN_KEY, "text").count()
+    else:
+        n_tasks = max(n_tasks, math.ceil(extent.n_fields / TASK_FIELDS))
+        n_shares = extent.n_lines // SLICE_LINES + 1
+        counted = fields.withColumn("count", F.lit(1))
+        if n_shares > 1:
+            in_slice = [*COLUMN_KEY, "slice_no"]
+            slices = fields.withColumn("slice_no", _slice_no()).repartition(n_tasks, *in_slice)
+            counted = slices.groupBy(*in_slice, "text").count()
+
+    # Adding zero turns -0 into 0.
+    number = text.parse_number("text") + 0.0
+    value = F.xxhash64("number", F.when(F.isnull("number"), F.col("text")))
+    if n_shares > 1:
+        place = [*COLUMN_KEY, "share"]
+        shared = counted.withColumn("number", number).withColumn("share", F.pmod(value, n_shares))
+        dealt = shared.repartition(n_tasks, *place)
+    else:
+        place = COLUMN_KEY
+        dealt = counted.repartition(n_tasks, *place).withColumn("number", number)
+    by_value = Window.partitionBy(*place).orderBy("number", "text")
+    return dealt.withColumns(
+        {f"is_new_{c}": ~F.col(c).eqNullSafe(F.lag(c).over(by_value)) for c in ("number", "text")}
+    )
+
+
+def profile_columns(
+    columns: DataFrame, fields: DataFrame, extent: Extent | None = None, **extra: Column
+) -> DataFrame:
     """Per header column: its inferred class and its counts of rows, missing and distinct values.
 
-    ``extra`` names further aggregates, of each distinct ``text`` of a column.
+    With the sheets' :func:`extent_of`, more fields take more tasks rather than more memory.
+    ``extra`` names further aggregates of a column, which see each distinct ``text`` at least once.
     """
     missing = text.is_missing_text("text")
-    number = F.col("number")
+    is_new_text, is_number = F.col("is_new_text"), F.isnotnull("number")
     counts = (
-        fields.groupBy(*COLUMN_KEY, "text")
-        .count()
-        .withColumn("number", text.parse_number("text"))
+        _counted_texts(fields, extent)
         .groupBy(*COLUMN_KEY)
         .agg(
             F.sum("count").alias("n_rows"),
             F.sum(F.when(missing, F.col("count"))).alias("n_missing"),
-            F.count_if(~missing).alias("n_texts"),
-            F.count(number).alias("n_numeric_texts"),
-            F.count_distinct(number).alias("n_numbers"),
+            F.count_if(is_new_text & ~missing).alias("n_texts"),
+            F.count_if(is_new_text & is_number).alias("n_numeric_texts"),
+            F.count_if(F.col("is_new_number") & is_number).alias("n_numbers"),
             *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )

@@ -39,7 +39,8 @@ def sheet_column_profile(
 ) -> DataFrame:
     """Profile every column of every export: its class and its missing and distinct values."""
     lines = inputs.sheet_lines(spark, data_dir, csv_folder)
-    return sheets.profile_columns(sheets.header_columns(lines), sheets.parse_fields(lines))
+    columns, fields = sheets.header_columns(lines), sheets.parse_fields(lines)
+    return sheets.profile_columns(columns, fields, sheets.extent_of(lines))
 
 
 def sheet_date_audit(
