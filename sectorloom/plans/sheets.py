@@ -97,7 +97,7 @@ def clean_price_sheets(
     store = Store(spark, output)
     lines = inputs.sheet_lines(spark, data_dir, csv_folder)
     fields = store.save("sheet_fields", sheets.parse_fields(lines))
-    profile = sheets.profile_columns(sheets.header_columns(lines), fields)
+    profile = sheets.profile_columns(sheets.header_columns(lines), fields, sheets.extent_of(lines))
     cleaned, *_ = side_by_side(
         spark,
         lambda: _clean(store, sheets.cells(fields), max_missing),
