@@ -35,10 +35,16 @@ class Bucketing(NamedTuple):
 
 
 class Store:
-    """The tables of one output folder; without a folder, a new one in the shared folder."""
+    """The tables of one output folder; without a folder, a new one in the shared folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    ``compression`` names the Parquet codec, if it is not to be the session's.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, compression: str | None = None
+    ):
         self.spark = spark
+        self.compression = compression
         self.folder = str(folder).rstrip("/") if folder else new_run_folder(spark)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,9 +63,7 @@ class Store:
     ) -> DataFrame:
         """Replace the table and return it as saved, which also cuts the lineage of ``rows``."""
         path = self._begin(name)
-        writer = rows.write.format("parquet").partitionBy(*partition_by)
-        if compression:
-            writer = writer.option("compression", compression)
+        writer = self._writer(rows, compression).partitionBy(*partition_by)
         if bucketing:
             with self._passing_table() as table:
                 writer.bucketBy(bucketing.n_buckets, *bucketing.keys).saveAsTable(table, path=path)
@@ -90,7 +94,7 @@ class Store:
                 pieces = [self._read(rows.schema, *recent).coalesce(1), rows]
             for piece in pieces:
                 folders.append(self._begin(name))
-                _write(piece.write.format("parquet"), folders[-1])
+                _write(self._writer(piece), folders[-1])
             self._commit(name, batch, rows.schema, dict(enumerate(folders)))
         return self._read(rows.schema, self.locations(name)[-1])
 
@@ -102,7 +106,7 @@ class Store:
         if before.get("layout") != layout:
             raise ValueError(f"{name} is not partitioned by {layout}; start a new output")
         path = self._begin(name)
-        _write(rows.hint("rebalance", "_part").write.format("parquet").partitionBy("_part"), path)
+        _write(self._writer(rows.hint("rebalance", "_part")).partitionBy("_part"), path)
         written = _part_sizes(self.spark, path)
         new = {part: f"{path}/_part={part}" for part in written}
         kept = {part: at for part, at in before["folders"].items() if int(part) not in parts}
@@ -184,6 +188,10 @@ class Store:
         ever = {at for note in self._notes(name) for at in note["folders"].values()}
         return sorted(ever.difference(self.locations(name)))
 
+    def _writer(self, rows: DataFrame, compression: str | None = None) -> DataFrameWriter:
+        writer, codec = rows.write.format("parquet"), compression or self.compression
+        return writer.option("compression", codec) if codec else writer
+
     def _read(self, schema: StructType, *paths: str) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema.toNullable()).limit(0)

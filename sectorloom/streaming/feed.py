@@ -36,7 +36,7 @@ def stream_closing_prices(
     are recognised by the ``seen_quotes``. A micro-batch reads and rewrites only the partitions of
     its own keys and days, and the stream keeps no other state.
     """
-    store = Store(spark, output)
+    store = Store(spark, output, compression="zstd")
     calendar = inputs.calendar(spark, data_dir)
     feed = stream_table(spark, data_dir, "price_quotes", files_per_batch)
     closes = daily_table(store, "closing_prices", COMPANY, period)
