@@ -1,6 +1,7 @@
 """Forests: the splits against a brute-force search, and the jobs against held-out accuracy."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sectorloom import COMPANY, INDEX
-from sectorloom.models import forest, node_forest, pooled_forest, tree_math
+from sectorloom.models import forest, node_forest, pooled_forest, tree_math, tree_packing
 from sectorloom.models.forest import ForestSettings
 from sectorloom.models.tree_math import LEAF, Trees
 from sectorloom.operators.datasets import FOREST_FEATURES
@@ -174,6 +175,31 @@ def test_the_size_of_the_blocks_changes_no_tree(
         assert_same_rows(*(measure(forests, INDEX.keys) for forests in both))
 
 
+@pytest.mark.parametrize("n_rows", [1, 6, 40, 400])
+@pytest.mark.parametrize("node_size, max_depth", [(5, 62), (1, 62), (5, 2), (5, 0)])
+def test_packing_a_block_changes_no_node(n_rows, node_size, max_depth):
+    x, y, bags, _, _ = random_trees(0, n_rows)
+    leaves = []
+    feature, value, _ = tree_math.grow(x, y, bags, 2, node_size, max_depth, np.arange(5), leaves)
+    trees = Trees.in_level_order(5, feature, np.where(feature == LEAF, 8 * value, value))
+    found = tree_packing.unpack(5, tree_packing.pack(trees, leaves, x, y, 8.0))
+    assert [part.tobytes() for part in found] == [part.tobytes() for part in trees]
+
+
+def test_trees_with_few_nodes_are_saved_without_their_training_rows(toy_forests):
+    packed = toy_forests.where("error_text IS NULL").select("index_id", F.isnull("node_feature"))
+    assert_identical(packed.distinct(), [(1, True), (2, False), (4, True)])
+
+
+def test_saved_forests_take_under_three_bytes_a_node(spark, tmp_path):
+    n_series = spark.sparkContext.defaultParallelism + 1
+    levels = [row for n in range(n_series) for row in level_rows(n, walk(400, n))]
+    data, store = add_files(tmp_path, index_levels=levels), Store(spark)
+    forests.forest_holdout_predictions(spark, data, store.folder)
+    n_nodes = sum(forest.trees_of(block).value.size for block in store.load("forests").collect())
+    assert store.size(*store.locations("forests")) < 3 * n_nodes
+
+
 def test_rows_are_shuffled_once_when_series_outnumber_cores(spark, toy):
     copies = F.explode(F.lit([*range(spark.sparkContext.defaultParallelism + 1)]))
     many = toy.where("index_id = 1").withColumn("index_id", copies)
