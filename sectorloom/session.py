@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,6 +70,16 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     return max(int(configured), waves * spark.sparkContext.defaultParallelism)
 
 
+def list_folders_in_bulk(spark: SparkSession) -> None:
+    """Have two tasks per core list a table's folders, unless the session says how many.
+
+    Spark would start a task for each of up to 10,000 folders, which takes far longer than the
+    listing itself, and it lists a table anew whenever one is opened.
+    """
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        spark.conf.set(LISTING_SETTING, 2 * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of a stage that costs more than its bytes say.
 

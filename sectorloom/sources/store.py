@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from sectorloom.session import new_run_folder, side_by_side
+from sectorloom.session import list_folders_in_bulk, new_run_folder, side_by_side
 
 # So many appends in a row become one file if they are this small together. The folders of a table
 # then follow its size, and not its age.
@@ -43,6 +43,7 @@ class Store:
     def __init__(
         self, spark: SparkSession, folder: str | None = None, compression: str | None = None
     ):
+        list_folders_in_bulk(spark)
         self.spark = spark
         self.compression = compression
         self.folder = str(folder).rstrip("/") if folder else new_run_folder(spark)

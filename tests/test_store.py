@@ -171,3 +171,25 @@ def test_the_task_count_follows_the_session_but_covers_every_core(spark, setting
     assert session.task_count(spark, waves=3) == 3 * cores
     setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 50_000)
     assert session.task_count(spark) == 50_000
+
+
+def test_a_table_of_many_folders_is_listed_by_a_few_tasks(spark, store):
+    context = spark.sparkContext
+    n_parts = 2 * context.defaultParallelism + 40
+    store.rewrite("t", spark.range(n_parts).withColumn("_part", F.col("id")), "id", [])
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    try:
+        rows = store.load("t")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == n_parts
+    tracker = context.statusTracker()
+    (listing,) = tracker.getJobIdsForGroup("opening")
+    (stage,) = tracker.getJobInfo(listing).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 2 * context.defaultParallelism
+
+
+def test_the_session_may_say_how_many_tasks_list_folders(spark, tmp_path, setting):
+    setting(session.LISTING_SETTING, 3)
+    Store(spark, tmp_path)
+    assert spark.conf.get(session.LISTING_SETTING) == "3"
