@@ -2,11 +2,12 @@
 
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from sectorloom.sources import buckets
+from sectorloom.sources import buckets, keyed_table
 from sectorloom.sources.keyed_table import KeyedTable, by_period
 from sectorloom.sources.store import Store
 from tests.helpers import Stopped, assert_identical, frame, stop_before, tuples
@@ -179,3 +180,15 @@ def test_a_stop_while_dividing_leaves_the_table_as_it_was(spark, store, small_bu
     assert_identical(store.load("t"), first)
     KeyedTable(Store(spark, store.folder), "t", ["key"], *layout).upsert(first.limit(0), "second")
     assert_identical(store.load("t"), second)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_only_keys_of_existing_partitions_are_joined(spark, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_table, "BROADCAST_KEYS", broadcast_keys)
+    table = KeyedTable(store, "t", ["key", "day"], by_period("day", "day"))
+    table.upsert(on_day(numbered(spark, 50), 1))
+    late, new = on_day(numbered(spark, 3, value=1), 1), on_day(numbered(spark, 500, value=2), 2)
+    with mock.patch.object(keyed_table, "_matched", wraps=keyed_table._matched) as joined:
+        table.upsert(late.union(new))
+    assert joined.call_args.args[1].count() == 3
+    assert_identical(store.load("t"), on_day(numbered(spark, 3, 50), 1).union(late).union(new))
