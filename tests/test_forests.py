@@ -1,5 +1,6 @@
 """Forests: the splits against a brute-force search, and the jobs against held-out accuracy."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -83,6 +84,26 @@ def test_a_tree_grown_to_single_rows_recalls_labels_of_any_magnitude(table):
     np.testing.assert_array_equal(votes, [y, y])
 
 
+@pytest.mark.parametrize("at_once", [1, 70, 10**9])
+@pytest.mark.parametrize("n_rows", [40, 3000])
+def test_trees_do_not_depend_on_how_many_samples_are_searched_at_once(monkeypatch, n_rows, at_once):
+    expected = random_trees(6, n_rows)
+    monkeypatch.setattr(tree_math, "_SEARCHED_AT_ONCE", at_once)
+    np.testing.assert_equal(random_trees(6, n_rows), expected)
+
+
+def test_the_search_never_holds_every_candidate_for_all_samples_of_a_block():
+    rng = np.random.default_rng(0)
+    x, bags = rng.normal(size=(600, 21)), np.ones((100, 600), int)
+    tracemalloc.start()
+    try:
+        tree_math.grow(x, x[:, 0], bags, 21, 5, 2, np.arange(100))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * len(bags) * x.nbytes
+
+
 def test_walking_only_the_affected_paths_equals_scoring_every_variant():
     x, _, _, trees, _ = random_trees(5)
     tree, row = np.divmod(np.arange(5 * 40), 40)
