@@ -18,11 +18,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sectorloom import catalog
+from sectorloom.operators import datasets
 from sectorloom.sources.store import Store
 from sectorloom.sources.tables import SCHEMAS
 
@@ -181,6 +183,24 @@ def shuffles_by_table() -> Iterator[dict[str, str]]:
         yield found
 
 
+@contextmanager
+def counted_moves(spark: SparkSession) -> Iterator[Accumulator]:
+    """Count the rows of ``datasets.as_moves``, each as often as it is computed."""
+    as_moves, n_rows = datasets.as_moves, spark.sparkContext.accumulator(0)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_rows.add(len(batch))
+            yield batch
+
+    def counted(examples: DataFrame, level: str) -> DataFrame:
+        moves = as_moves(examples, level)
+        return moves.mapInArrow(tally, moves.schema)
+
+    with mock.patch.object(datasets, "as_moves", counted):
+        yield n_rows
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
