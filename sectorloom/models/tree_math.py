@@ -253,7 +253,7 @@ def swapped_votes(
     """Each ``tree``'s vote on its ``row``: as it is, and with each feature taken from ``donor``.
 
     A swap matters only from the first node of the row's path at which the donor's value would turn
-    the other way. So the plain walk notes those forks, and only they are followed afterwards.
+    the other way. So the plain walk notes where those turns lead, and only they are followed.
     """
     width = x.shape[1]
     own, other = row * width, donor * width
@@ -262,19 +262,20 @@ def swapped_votes(
     def read_and_note(walk: np.ndarray, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
         value = x.take(own[walk] + feature)
         threshold = trees.value[node]
-        turns = (value > threshold) != (x.take(other[walk] + feature) > threshold)
-        swap = walk * width + feature
-        first = np.flatnonzero(turns & (fork[swap] < 0))
-        fork[swap[first]] = node[first]
+        donor_side = x.take(other[walk] + feature) > threshold
+        turns = np.flatnonzero((value > threshold) != donor_side)
+        swap = walk[turns] * width + feature[turns]
+        noted, beyond = fork[swap], trees.children.take(2 * node[turns] + donor_side[turns])
+        fork[swap] = np.where(noted < 0, beyond, noted)
         return value
 
     plain = _descend(trees, trees.roots[tree], read_and_note)
     forked = np.flatnonzero(fork >= 0)
-    origin, moved = np.divmod(forked, width)
+    origin = forked // width
+    moved, start, to_donor = forked - origin * width, own[origin], (other - own)[origin]
 
     def read_swapped(walk: np.ndarray, _: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        source = origin[walk]
-        return x.take(np.where(feature == moved[walk], other[source], own[source]) + feature)
+        return x.take(start[walk] + (feature == moved[walk]) * to_donor[walk] + feature)
 
     swapped = np.repeat(plain, width)
     swapped[forked] = _descend(trees, fork[forked], read_swapped)
@@ -283,13 +284,13 @@ def swapped_votes(
 
 def _descend(trees: Trees, node: np.ndarray, read: Callable[..., np.ndarray]) -> np.ndarray:
     """The leaf value below each ``node``; ``read(walks, nodes, features)`` supplies the inputs."""
-    reached = np.empty(node.size)
-    walk = np.arange(node.size)
+    reached = np.empty(node.size, int)
+    walk, features = np.arange(node.size), trees.feature.astype(int)
     while walk.size:
-        feature, value = trees.feature[node], trees.value[node]
-        if (feature == LEAF).any():
-            reached[walk] = value
-            going = np.flatnonzero(feature != LEAF)
-            walk, node, feature, value = (part[going] for part in (walk, node, feature, value))
-        node = trees.children.take(2 * node + (read(walk, node, feature) > value))
-    return reached
+        feature = features[node]
+        if not (goes_on := feature != LEAF).all():
+            reached[walk] = node
+            going = np.flatnonzero(goes_on)
+            walk, node, feature = walk[going], node[going], feature[going]
+        node = trees.children.take(2 * node + (read(walk, node, feature) > trees.value[node]))
+    return trees.value[reached]

@@ -3,6 +3,7 @@
 import tracemalloc
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -115,6 +116,15 @@ def test_walking_only_the_affected_paths_equals_scoring_every_variant():
         np.testing.assert_array_equal(swapped[:, feature], tree_math.votes(trees, variant).ravel())
 
 
+def test_a_swapped_walk_starts_below_the_node_at_which_it_turns():
+    stump = Trees.in_level_order(1, np.array([0, LEAF, LEAF]), np.array([0.5, 10.0, 20.0]))
+    x, row = np.array([[0.0, 7.0], [1.0, 8.0]]), np.arange(2)
+    with mock.patch.object(tree_math, "_descend", wraps=tree_math._descend) as descend:
+        plain, swapped = tree_math.swapped_votes(stump, x, np.zeros(2, int), row, 1 - row)
+    assert (plain.tolist(), swapped.tolist()) == ([10, 20], [[20, 10], [10, 20]])
+    assert [call.args[1].tolist() for call in descend.call_args_list] == [[0, 0], [2, 1]]
+
+
 @pytest.fixture(scope="module")
 def toy(spark):
     """Series 1 follows its signal, 2 is constant, 3 has a broken label and 4 huge ones."""
