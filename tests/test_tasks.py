@@ -6,6 +6,11 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
+from sectorloom.models import tasks
+from tests.helpers import frame
+
 FAULTS_OF_REPEATED_FITS = """
 import resource
 import numpy as np
@@ -26,3 +31,20 @@ def test_growing_trees_reuses_memory_without_any_setting():
     command = [sys.executable, "-c", FAULTS_OF_REPEATED_FITS]
     n_faults = int(subprocess.check_output(command, env=plain, cwd=Path(__file__).parents[1]))
     assert n_faults < 2000 or platform.libc_ver()[0] != "glibc"
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 1000])
+def test_a_step_across_groups_gets_each_whole_and_in_order(spark, setting, rows_per_batch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    groups = {("a", 1): [*range(8)], ("a", None): [5], (None, 1): [None, None, 2, 2], ("b", 1): [0]}
+    flat = [(*key, n) for key, numbers in groups.items() for n in numbers]
+    rows = frame(spark, flat[::-1], "name string, part int, n int").repartition(2, "name", "part")
+
+    def last_first(found):
+        for key, table in reversed(list(found)):
+            yield key, tasks.one_row(numbers=table["n"].to_pylist())
+
+    result = tasks.result_type(rows, [], "numbers array<int>")
+    listed = tasks.across_groups(rows, ["name", "part"], "n", last_first, result).collect()
+    assert len(listed) == len(groups)
+    assert {row[:2]: row.numbers for row in listed} == groups
